@@ -8,7 +8,7 @@ on small inputs and compare with the Spark results.
 # Characters trimmed from both ends of a line: space, tab, CR, LF.
 _BLANKS = "(' ' || chr(9) || chr(13) || chr(10))"
 
-ITEMS = f"""
+_PRELUDE = f"""
 WITH trimmed AS (
     SELECT stream_id, seq, recv_ts, line, trim(line, {_BLANKS}) AS t FROM item_lines
 ), checked AS (
@@ -25,16 +25,7 @@ WITH trimmed AS (
     FROM hash_draws h JOIN runs r ON r.run_id = h.run_id AND h.rep >= 0 AND h.rep < r.depth
 ), stream_hist AS (
     SELECT stream_id, item, count(*) AS freq FROM items GROUP BY stream_id, item
-), hist AS (
-    SELECT r.run_id, h.item, h.freq FROM stream_hist h
-    JOIN runs r ON r.stream_id = h.stream_id AND h.item BETWEEN r.lo AND r.hi
-), totals AS (
-    SELECT r.run_id, r.stream_id,
-           coalesce((SELECT sum(freq) FROM stream_hist s WHERE s.stream_id = r.stream_id), 0)
-               AS n_total,
-           coalesce((SELECT sum(freq) FROM hist h WHERE h.run_id = r.run_id), 0) AS n_in_range,
-           (SELECT count(*) FROM hist h WHERE h.run_id = r.run_id) AS n_distinct
-    FROM runs r
+), @HIST@
 ), probes AS (
     SELECT h.run_id, h.item, h.freq, d.rep, d.width,
            (d.a * (((h.item % 8191) + 8191) % 8191) + d.b) % 8191 AS r
@@ -77,6 +68,53 @@ WITH trimmed AS (
 )
 """
 
+_WHOLE_STREAM = """hist AS (
+    SELECT r.run_id, h.item, h.freq FROM stream_hist h
+    JOIN runs r ON r.stream_id = h.stream_id AND h.item BETWEEN r.lo AND r.hi
+), totals AS (
+    SELECT r.run_id, r.stream_id,
+           coalesce((SELECT sum(freq) FROM stream_hist s WHERE s.stream_id = r.stream_id), 0)
+               AS n_total,
+           coalesce((SELECT sum(freq) FROM hist h WHERE h.run_id = r.run_id), 0) AS n_in_range,
+           (SELECT count(*) FROM hist h WHERE h.run_id = r.run_id) AS n_distinct
+    FROM runs r"""
+
+# Covered prefix of a bounded run: every arrival second of its stream up to
+# and including the first after which the running item count reaches the
+# threshold (all seconds when there is none or it is never reached).
+_SECOND = "make_timestamp((floor(epoch_us({c}) / 1000000) * 1000000)::BIGINT)"
+
+_COVERED_PREFIX = f"""seconds AS (
+    SELECT DISTINCT stream_id, {_SECOND.format(c='recv_ts')} AS second FROM item_lines
+), item_seconds AS (
+    SELECT stream_id, {_SECOND.format(c='recv_ts')} AS second, count(*) AS n FROM items
+    GROUP BY ALL
+), run_seconds AS (
+    SELECT r.run_id, r.threshold, s.second, coalesce(i.n, 0) AS n,
+           sum(coalesce(i.n, 0)) OVER (PARTITION BY r.run_id ORDER BY s.second) AS cum
+    FROM runs r JOIN seconds s ON s.stream_id = r.stream_id
+    LEFT JOIN item_seconds i ON i.stream_id = s.stream_id AND i.second = s.second
+), stops AS (
+    SELECT run_id, min(second) FILTER (WHERE threshold IS NOT NULL AND cum >= threshold) AS cross,
+           max(second) AS last
+    FROM run_seconds GROUP BY run_id
+), covered AS (
+    SELECT r.run_id, i.item, i.item BETWEEN r.lo AND r.hi AS inr
+    FROM items i JOIN runs r ON r.stream_id = i.stream_id
+    JOIN stops s ON s.run_id = r.run_id
+    WHERE {_SECOND.format(c='i.recv_ts')} <= coalesce(s.cross, s.last)
+), hist AS (
+    SELECT run_id, item, count(*) AS freq FROM covered WHERE inr GROUP BY run_id, item
+), totals AS (
+    SELECT r.run_id, r.stream_id,
+           (SELECT count(*) FROM covered c WHERE c.run_id = r.run_id) AS n_total,
+           coalesce((SELECT sum(freq) FROM hist h WHERE h.run_id = r.run_id), 0) AS n_in_range,
+           (SELECT count(*) FROM hist h WHERE h.run_id = r.run_id) AS n_distinct
+    FROM runs r"""
+
+ITEMS = _PRELUDE.replace("@HIST@", _WHOLE_STREAM)
+BOUNDED_ITEMS = _PRELUDE.replace("@HIST@", _COVERED_PREFIX)
+
 ITEMS_IN_RANGE = ITEMS + """
 SELECT r.run_id, i.seq, i.item FROM items i
 JOIN runs r ON r.stream_id = i.stream_id AND i.item BETWEEN r.lo AND r.hi
@@ -233,9 +271,10 @@ SKETCH_DAILY_FOLD = ITEMS + f"""
     CROSS JOIN LATERAL (SELECT unnest(range(d.width)) AS i) b
 )
 SELECT g.run_id, g.day, g.rep::INTEGER AS rep, g.bucket::INTEGER AS bucket,
-       (SELECT coalesce(sum(c.counter), 0) FROM dcells c WHERE c.run_id = g.run_id
-            AND c.rep = g.rep AND c.bucket = g.bucket AND c.day <= g.day)::BIGINT AS counter
-FROM grid g
+       sum(coalesce(c.counter, 0)) OVER (PARTITION BY g.run_id, g.rep, g.bucket ORDER BY g.day)::BIGINT
+           AS counter
+FROM grid g LEFT JOIN dcells c
+  ON c.run_id = g.run_id AND c.rep = g.rep AND c.bucket = g.bucket AND c.day = g.day
 """
 
 STREAM_HOURLY_PROGRESS = ITEMS + f"""
@@ -250,32 +289,80 @@ STREAM_HOURLY_PROGRESS = ITEMS + f"""
     SELECT r.run_id, {_HOUR.format(c='i.recv_ts')} AS hour, i.item,
            i.item BETWEEN r.lo AND r.hi AS inr
     FROM items i JOIN runs r ON r.stream_id = i.stream_id
-), hprobes AS (
-    SELECT t.run_id, t.hour, d.rep, d.width,
-           (d.a * (((t.item % 8191) + 8191) % 8191) + d.b) % 8191 AS r
-    FROM timed t JOIN draws d ON d.run_id = t.run_id WHERE t.inr
-), cum AS (
-    SELECT h.run_id, h.hour, d.rep, p.r % p.width AS bucket,
-           sum(CASE WHEN p.r % 2 = 1 THEN 1 ELSE -1 END) AS counter
+), hourly AS (
+    SELECT run_id, hour, count(*) AS n, count(*) FILTER (WHERE inr) AS n_in FROM timed GROUP BY ALL
+), first_seen AS (
+    SELECT run_id, hour, count(*) AS n_new FROM (
+        SELECT run_id, item, min(hour) AS hour FROM timed WHERE inr GROUP BY ALL
+    ) GROUP BY ALL
+), hcells AS (
+    SELECT t.run_id, t.hour, d.rep,
+           ((d.a * (((t.item % 8191) + 8191) % 8191) + d.b) % 8191) % d.width AS bucket,
+           sum(CASE WHEN ((d.a * (((t.item % 8191) + 8191) % 8191) + d.b) % 8191) % 2 = 1
+                    THEN 1 ELSE -1 END) AS delta
+    FROM timed t JOIN draws d ON d.run_id = t.run_id WHERE t.inr GROUP BY ALL
+), cell_path AS (
+    SELECT run_id, rep, hour, delta,
+           sum(delta) OVER (PARTITION BY run_id, rep, bucket ORDER BY hour) AS c
+    FROM hcells
+), sq_moves AS (
+    SELECT run_id, rep, hour, sum(c::HUGEINT * c - (c - delta)::HUGEINT * (c - delta)) AS dsq
+    FROM cell_path GROUP BY ALL
+), rep_path AS (
+    SELECT h.run_id, h.hour, d.rep,
+           sum(coalesce(m.dsq, 0)) OVER (PARTITION BY h.run_id, d.rep ORDER BY h.hour)::DOUBLE AS sq
     FROM hours h JOIN draws d ON d.run_id = h.run_id
-    JOIN hprobes p ON p.run_id = h.run_id AND p.rep = d.rep AND p.hour <= h.hour
-    GROUP BY ALL
+    LEFT JOIN sq_moves m ON m.run_id = h.run_id AND m.rep = d.rep AND m.hour = h.hour
 ), f2 AS (
-    SELECT run_id, hour, quantile_cont(sq, 0.5) AS f2_est FROM (
-        SELECT h.run_id, h.hour, d.rep,
-               coalesce((SELECT sum(c.counter::HUGEINT * c.counter) FROM cum c
-                         WHERE c.run_id = h.run_id AND c.hour = h.hour AND c.rep = d.rep), 0)::DOUBLE
-                   AS sq
-        FROM hours h JOIN draws d ON d.run_id = h.run_id
-    ) GROUP BY run_id, hour
+    SELECT run_id, hour, quantile_cont(sq, 0.5) AS f2_est FROM rep_path GROUP BY ALL
 )
 SELECT h.run_id, h.hour,
-       (SELECT count(*) FROM timed t WHERE t.run_id = h.run_id AND t.hour <= h.hour)::BIGINT
-           AS n_total,
-       (SELECT count(*) FROM timed t WHERE t.run_id = h.run_id AND t.hour <= h.hour AND t.inr)::BIGINT
-           AS n_in_range,
-       (SELECT count(DISTINCT t.item) FROM timed t WHERE t.run_id = h.run_id AND t.hour <= h.hour
-            AND t.inr)::BIGINT AS n_distinct,
-       coalesce(f.f2_est, 0)::DOUBLE AS f2_est
-FROM hours h LEFT JOIN f2 f ON f.run_id = h.run_id AND f.hour = h.hour
+       sum(coalesce(x.n, 0)) OVER w::BIGINT AS n_total,
+       sum(coalesce(x.n_in, 0)) OVER w::BIGINT AS n_in_range,
+       sum(coalesce(f.n_new, 0)) OVER w::BIGINT AS n_distinct,
+       coalesce(q.f2_est, 0)::DOUBLE AS f2_est
+FROM hours h
+LEFT JOIN hourly x ON x.run_id = h.run_id AND x.hour = h.hour
+LEFT JOIN first_seen f ON f.run_id = h.run_id AND f.hour = h.hour
+LEFT JOIN f2 q ON q.run_id = h.run_id AND q.hour = h.hour
+WINDOW w AS (PARTITION BY h.run_id ORDER BY h.hour)
+"""
+
+ITEM_STREAM_INGEST = ITEMS + """
+SELECT stream_id, seq, recv_ts, item FROM items
+"""
+
+STREAM_BATCH_COUNTS = f"""
+WITH per_second AS (
+    SELECT stream_id, {_SECOND.format(c='recv_ts')} AS batch_start, count(*) AS batch_size
+    FROM item_lines GROUP BY ALL
+)
+SELECT stream_id, batch_start, batch_size::BIGINT AS batch_size,
+       sum(batch_size) OVER (PARTITION BY stream_id ORDER BY batch_start)::BIGINT AS n_received
+FROM per_second
+"""
+
+STREAM_UNTIL_THRESHOLD = BOUNDED_ITEMS + """
+SELECT r.run_id, s.cross IS NOT NULL AS reached, coalesce(s.cross, s.last) AS stop_batch,
+       t.n_total::BIGINT AS n_total, t.n_in_range::BIGINT AS n_in_range,
+       t.n_distinct::BIGINT AS n_distinct
+FROM runs r JOIN totals t ON t.run_id = r.run_id LEFT JOIN stops s ON s.run_id = r.run_id
+"""
+
+STREAM_TOP_K_ESTIMATES = BOUNDED_ITEMS + """
+SELECT run_id, rank::INTEGER AS rank, item, freq::BIGINT AS freq, est_freq::DOUBLE AS est_freq
+FROM top_est
+"""
+
+STREAM_FREQUENCY_REPORT = BOUNDED_ITEMS + """
+SELECT r.run_id, r.stream_id, r.depth::INTEGER AS depth, r.width::INTEGER AS width, r.lo, r.hi,
+       r.top_k::INTEGER AS k, t.n_total::BIGINT AS n_total, t.n_in_range::BIGINT AS n_in_range,
+       t.n_distinct::BIGINT AS n_distinct, e.avg_rel_error::DOUBLE AS avg_rel_error,
+       CASE WHEN t.n_in_range > 0 THEN m.f2::DOUBLE / (t.n_in_range::DOUBLE * t.n_in_range) END
+           AS f2_norm,
+       CASE WHEN t.n_in_range > 0 THEN m.f2_est / (t.n_in_range::DOUBLE * t.n_in_range) END
+           AS f2_est_norm,
+       coalesce(s.cross, s.last) AS stop_batch
+FROM runs r JOIN totals t ON t.run_id = r.run_id JOIN top_err e ON e.run_id = r.run_id
+JOIN moments m ON m.run_id = r.run_id LEFT JOIN stops s ON s.run_id = r.run_id
 """
