@@ -66,3 +66,33 @@ def diff(spark_rows, duck_rows, limit: int = 5) -> str:
     only_d = sorted(b - a, key=_key)[:limit]
     return (f"spark rows {len(spark_rows)}, sql rows {len(duck_rows)}; "
             f"only in spark {only_s}; only in sql {only_d}")
+
+
+def mismatches(df, con, sql: str, folder: str) -> tuple[int, int, int]:
+    """Rows only in the Spark result, rows only in the SQL result, and Spark's row count.
+
+    The Spark result is written to ``folder`` and compared inside DuckDB with
+    ``EXCEPT ALL`` both ways; doubles are compared to six decimals and
+    timestamps as microseconds since the epoch.
+    """
+    df.write.mode("overwrite").parquet(folder)
+    exprs = []
+    for f in df.schema.fields:
+        t = f.dataType.simpleString()
+        c = f'"{f.name}"'
+        if t in ("double", "float"):
+            exprs.append(f"round({c}::DOUBLE, 6) AS {c}")
+        elif t.startswith("timestamp"):
+            exprs.append(f"epoch_us({c}) AS {c}")
+        elif t.startswith("decimal"):
+            exprs.append(f"{c}::HUGEINT AS {c}")
+        else:
+            exprs.append(c)
+    cols = ", ".join(exprs)
+    got = f"SELECT {cols} FROM read_parquet('{folder}/*.parquet')"
+    want = f"SELECT {cols} FROM ({sql})"
+    q = (f"WITH a AS ({got}), b AS ({want}) SELECT "
+         f"(SELECT count(*) FROM (SELECT * FROM a EXCEPT ALL SELECT * FROM b)), "
+         f"(SELECT count(*) FROM (SELECT * FROM b EXCEPT ALL SELECT * FROM a)), "
+         f"(SELECT count(*) FROM a)")
+    return tuple(con.execute(q).fetchone())

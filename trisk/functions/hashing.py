@@ -18,7 +18,10 @@ POLY_PRIME = 2_147_483_647
 
 
 def _col(x) -> Column:
-    return x if isinstance(x, Column) else F.lit(x)
+    """A Column as is, a string as a column name, anything else as a literal."""
+    if isinstance(x, Column):
+        return x
+    return F.col(x) if isinstance(x, str) else F.lit(x)
 
 
 def affine_residue(x, a, b) -> Column:

@@ -45,8 +45,8 @@ def vertex_degrees(canon: DataFrame) -> DataFrame:
     return ends.groupBy("graph_id", "vertex").agg(F.count(F.lit(1)).alias("degree"))
 
 
-def hot_vertices(rows: DataFrame, max_hot: int = HOT_MAX_VERTICES,
-                 min_degree: int = HOT_MIN_DEGREE) -> DataFrame | None:
+def hot_vertices(rows: DataFrame, max_hot: int | None = None,
+                 min_degree: int | None = None) -> DataFrame | None:
     """Measure a graph's hot vertices before the main plan is built.
 
     Endpoint counts over the raw rows bound every degree from above, so a
@@ -56,6 +56,8 @@ def hot_vertices(rows: DataFrame, max_hot: int = HOT_MAX_VERTICES,
     ``graph_id, vertex, splits`` with ``splits = ceil(count / T)``, or None
     when no vertex is hot, in which case plain shuffle joins are used.
     """
+    max_hot = max_hot or HOT_MAX_VERTICES
+    min_degree = min_degree or HOT_MIN_DEGREE
     valid = rows.where(F.col("src").isNotNull() & F.col("dst").isNotNull())
     ends = valid.select("graph_id", F.explode(F.array("src", "dst")).alias("vertex"))
     counts = ends.groupBy("graph_id", "vertex").agg(F.count(F.lit(1)).alias("n"))
