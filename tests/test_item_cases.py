@@ -72,3 +72,16 @@ def test_stream_quality_counts_faults(spark, root):
     q = I.item_stream_quality(spark, root).collect()[0]
     assert (q["n_rows"], q["n_deliveries"], q["n_redelivered"], q["n_invalid"], q["n_items"]) == (
         14, 13, 1, 1, 12)
+
+
+def test_sketch_of_a_split_equals_sketch_of_the_whole(spark, root):
+    from trisk.operators.sketch import sketch_cells, update_sketch
+
+    job = I.ItemJob(spark, root)
+    hist = job.run_hist
+    left = hist.where("item % 2 = 0")
+    right = hist.where("item % 2 = 1")
+    folded = update_sketch(sketch_cells(left, job.draws), right, job.draws)
+    whole = sketch_cells(hist, job.draws)
+    assert sorted(map(tuple, folded.where("counter != 0").collect())) == sorted(
+        map(tuple, whole.where("counter != 0").collect()))

@@ -23,7 +23,7 @@ from trisk.operators.skew import salted_join
 # receives more than about T of its edges, and the copies of dimension rows
 # sum to at most 2 * HOT_MAX_VERTICES per graph.
 HOT_MAX_VERTICES = 100_000
-HOT_MIN_DEGREE = 100_000
+HOT_MIN_DEGREE = 1_000_000
 
 
 def canonical_edges(rows: DataFrame, keys: list[str] | None = None) -> DataFrame:
@@ -46,7 +46,7 @@ def vertex_degrees(canon: DataFrame) -> DataFrame:
 
 
 def hot_vertices(rows: DataFrame, max_hot: int | None = None,
-                 min_degree: int | None = None) -> DataFrame | None:
+                 min_degree: int | None = None, row_bound: int | None = None) -> DataFrame | None:
     """Measure a graph's hot vertices before the main plan is built.
 
     Endpoint counts over the raw rows bound every degree from above, so a
@@ -55,9 +55,13 @@ def hot_vertices(rows: DataFrame, max_hot: int | None = None,
     such vertices per graph, which bounds the collected table. Returns
     ``graph_id, vertex, splits`` with ``splits = ceil(count / T)``, or None
     when no vertex is hot, in which case plain shuffle joins are used.
+    ``row_bound``, an upper bound on the number of rows known from table
+    metadata, skips the measurement when no vertex could reach ``min_degree``.
     """
     max_hot = max_hot or HOT_MAX_VERTICES
     min_degree = min_degree or HOT_MIN_DEGREE
+    if row_bound is not None and row_bound < min_degree:
+        return None
     valid = rows.where(F.col("src").isNotNull() & F.col("dst").isNotNull())
     ends = valid.select("graph_id", F.explode(F.array("src", "dst")).alias("vertex"))
     counts = ends.groupBy("graph_id", "vertex").agg(F.count(F.lit(1)).alias("n"))

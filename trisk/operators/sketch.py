@@ -62,3 +62,15 @@ def f2_estimates(cells: DataFrame, draws: DataFrame) -> DataFrame:
     filled = grid.join(per_rep, ["run_id", "rep"], "left").select(
         "run_id", F.coalesce(F.col("sq").cast("double"), F.lit(0.0)).alias("sq"))
     return filled.groupBy("run_id").agg(F.median("sq").alias("f2_est"))
+
+
+def update_sketch(cells: DataFrame, run_hist: DataFrame, draws: DataFrame) -> DataFrame:
+    """Fold new items (a histogram ``run_id, item, freq``) into existing sketch cells.
+
+    The sketch is linear, so the result equals the sketch of all the data
+    seen so far; cells are summed per ``(run_id, rep, bucket)``.
+    """
+    fresh = sketch_cells(run_hist, draws)
+    return (cells.select("run_id", "rep", "bucket", "counter").unionByName(fresh)
+            .groupBy("run_id", "rep", "bucket")
+            .agg(F.sum("counter").cast("bigint").alias("counter")))

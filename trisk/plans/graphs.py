@@ -58,9 +58,14 @@ class GraphJob:
     def degrees(self) -> DataFrame:
         return vertex_degrees(self.canon)
 
+    @cached_property
+    def raw_row_bound(self) -> int:
+        """Rows of ``edges`` plus lines of ``edge_lines``: at least every graph's row count."""
+        return self.table("edges").count() + self.table("edge_lines").count()
+
     @cached_property
     def hot(self) -> DataFrame | None:
-        return hot_vertices(self.rows)
+        return hot_vertices(self.rows, row_bound=self.raw_row_bound)
 
     @cached_property
     def oriented(self) -> DataFrame:
@@ -429,7 +434,7 @@ def triangles_as_of_load(spark: SparkSession, root: str) -> DataFrame:
                               ["graph_id", "loaded_at"])
               .groupBy("graph_id", "src", "dst").agg(F.min("loaded_at").alias("t")))
     degrees = vertex_degrees(firsts)
-    hot = hot_vertices(edges)
+    hot = hot_vertices(edges, row_bound=edges.count())
     oriented = orient_edges(firsts, degrees, hot)
     closed = closing_neighbours(oriented, ["graph_id"], hot, payload=["t"])
     load_lists = loads.groupBy("graph_id").agg(F.collect_list("loaded_at").alias("loads"))
