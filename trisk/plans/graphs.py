@@ -26,7 +26,7 @@ from trisk.operators.graph import (
     vertex_degrees,
     zero_fill,
 )
-from trisk.runtime import bounded_broadcast
+from trisk.runtime import parameter_table
 from trisk.sources.edges import graph_rows
 from trisk.sources.tables import read_table
 
@@ -74,7 +74,7 @@ class GraphJob:
     @cached_property
     def runs(self) -> DataFrame:
         """Valid triangle runs (``colors >= 1`` and ``reps >= 1``)."""
-        return valid_triangle_runs(self.table("triangle_runs"))
+        return parameter_table(valid_triangle_runs(self.table("triangle_runs")))
 
     @cached_property
     def run_reps(self) -> DataFrame:
@@ -88,7 +88,7 @@ class GraphJob:
         reps = (self.runs.join(draws, "run_id")
                 .where((F.col("rep") >= 0) & (F.col("rep") < F.col("reps")))
                 .select("run_id", "graph_id", "colors", "rep", "ha", "hb"))
-        return bounded_broadcast(reps)
+        return parameter_table(reps)
 
     @cached_property
     def first_reps(self) -> DataFrame:
@@ -97,7 +97,7 @@ class GraphJob:
 
     @cached_property
     def run_grid(self) -> DataFrame:
-        return bounded_broadcast(self.runs.select("run_id", "graph_id", "colors", "reps", "salt"))
+        return self.runs.select("run_id", "graph_id", "colors", "reps", "salt")
 
     def runs_on_edges(self, edges: DataFrame, params: DataFrame) -> DataFrame:
         """Pair every edge with every run (or run repetition) of its graph."""

@@ -30,7 +30,7 @@ from trisk.operators.frequency import (
 )
 from trisk.operators.graph import zero_fill
 from trisk.operators.sketch import f2_estimates, full_grid, point_estimates, sketch_cells
-from trisk.runtime import bounded_broadcast
+from trisk.runtime import parameter_table
 from trisk.sources.items import item_line_rejects, parse_item_lines
 from trisk.sources.tables import read_table
 
@@ -76,7 +76,7 @@ class ItemJob:
 
     @cached_property
     def runs(self) -> DataFrame:
-        return bounded_broadcast(valid_sketch_runs(self.table("sketch_runs")))
+        return parameter_table(valid_sketch_runs(self.table("sketch_runs")))
 
     @cached_property
     def k_max(self) -> int:
@@ -92,7 +92,7 @@ class ItemJob:
         joined = (self.runs.select("run_id", "depth", "width").join(draws, "run_id")
                   .where((F.col("rep") >= 0) & (F.col("rep") < F.col("depth")))
                   .select("run_id", "rep", "ha", "hb", "width"))
-        return bounded_broadcast(joined)
+        return parameter_table(joined)
 
     @cached_property
     def stream_hist(self) -> DataFrame:

@@ -56,11 +56,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(conf).exists(p)
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = PARAM_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast ``df`` only after checking that it holds at most ``max_rows``.
+def parameter_table(df: DataFrame, max_rows: int = PARAM_BROADCAST_ROWS) -> DataFrame:
+    """A parameter table (runs, hash draws) as a broadcast local table, after a size check.
 
-    Used for parameter tables (runs, hash draws, graphs). Beyond the limit the
-    frame is returned as is and Spark plans an ordinary shuffle join.
+    Up to ``max_rows`` rows are read once and planned as a local relation, so
+    later joins need no scan and no further size check. A larger table is
+    returned unchanged, and Spark joins it by shuffle.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    rows = df.limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        return df
+    return F.broadcast(df.sparkSession.createDataFrame(rows, df.schema))

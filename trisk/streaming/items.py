@@ -286,13 +286,15 @@ def bounded_runs(spark: SparkSession, root: str, lines: DataFrame, out: str,
         return start_state
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.join(runs.select("run_id", "stream_id", "lo", "hi"), "stream_id").persist()
+        cached = batch.persist()
         try:
             state = state_before(batch_id)
-            per_sec = rows.groupBy("run_id", "second").agg(F.count("item").alias("n"))
+            per_second = (cached.groupBy("stream_id", "second")
+                          .agg(F.count("item").alias("n"))
+                          .join(F.broadcast(runs.select("run_id", "stream_id")), "stream_id"))
             w = (Window.partitionBy("run_id").orderBy("second")
                  .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-            secs = (per_sec.join(state, "run_id")
+            secs = (per_second.join(F.broadcast(state), "run_id")
                     .withColumn("cum", F.col("n_total") + F.sum("n").over(w)))
             crossing = (secs.where(~F.col("reached") & F.col("threshold").isNotNull()
                                    & (F.col("cum") >= F.col("threshold")))
@@ -311,19 +313,27 @@ def bounded_runs(spark: SparkSession, root: str, lines: DataFrame, out: str,
                 (F.col("reached") | F.col("cross").isNotNull()).alias("reached"),
                 F.when(F.col("reached"), F.col("stop_batch"))
                 .when(F.col("cross").isNotNull(), F.col("cross"))
-                .otherwise(F.greatest("stop_batch", "upto")).alias("stop_batch"))
-            kept = (rows.join(summary.select("run_id", "upto"), "run_id")
-                    .where((F.col("second") <= F.col("upto")) & F.col("item").isNotNull()
+                .otherwise(F.greatest("stop_batch", "upto")).alias("stop_batch"),
+                "upto")
+            # One row per run: the new state and how far this batch is covered.
+            rows = progress.collect()
+            schema = "run_id bigint, n_total bigint, reached boolean, stop_batch timestamp"
+            _publish(spark.createDataFrame([r[:4] for r in rows], schema), f"{out}/progress",
+                     batch_id)
+            limits = spark.createDataFrame(
+                [(r["run_id"], r["upto"]) for r in rows if r["upto"] is not None],
+                "run_id bigint, upto timestamp")
+            bounds = F.broadcast(runs.select("run_id", "stream_id", "lo", "hi").join(limits,
+                                                                                     "run_id"))
+            kept = (cached.join(bounds, "stream_id")
+                    .where((F.col("second") <= F.col("upto"))
                            & F.col("item").between(F.col("lo"), F.col("hi"))))
             hist = kept.groupBy("run_id", "item").agg(F.count(F.lit(1)).alias("freq"))
             _publish(hist, f"{out}/histogram", batch_id)
-            _publish(progress, f"{out}/progress", batch_id)
-            if stop_when_reached and all_bounded:
-                published = spark.read.parquet(f"{out}/progress/batch_id={batch_id}")
-                if published.where(~F.col("reached")).limit(1).count() == 0:
-                    done.set()
+            if stop_when_reached and all_bounded and all(r["reached"] for r in rows):
+                done.set()
         finally:
-            rows.unpersist()
+            cached.unpersist()
 
     _run(parsed.writeStream.foreachBatch(handle), f"{out}/_checkpoint", done)
 
