@@ -31,12 +31,31 @@ from trisk.sources.edges import graph_rows
 from trisk.sources.tables import read_table
 
 
+# Kinds of triangle counts that one plan can compute together.
+EXACT, COLOR, GROUP = 0, 1, 2
+COUNT_KEYS = ["graph_id", "run_id", "kind", "rep", "part"]
+
+
 class GraphJob:
-    """Shared inputs of one graph query over the tables in ``root``."""
+    """Shared inputs of one graph query over the tables in ``root``.
+
+    ``kinds`` names the triangle counts the query needs (exact per graph,
+    single-colour per run, rep and colour, same-group per run and group).
+    They are counted in a single pass of the triangle counter, each kind
+    and group being its own subgraph, so a report costs one adjacency build
+    and one probe join however many counts it combines. ``color_runs``
+    optionally limits colour sampling to some runs, and ``exact_graphs`` the
+    exact count to some graphs.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str,
+                 kinds: tuple[int, ...] = (EXACT, COLOR, GROUP),
+                 color_runs: DataFrame | None = None, exact_graphs: DataFrame | None = None):
         self.spark = spark
         self.root = root
+        self.kinds = set(kinds)
+        self.color_runs = color_runs
+        self.exact_graphs = exact_graphs
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)
@@ -108,14 +127,46 @@ class GraphJob:
     @cached_property
     def mono_oriented(self) -> DataFrame:
         """Oriented edges whose endpoints share a colour, per run and rep."""
-        paired = color_pair(self.runs_on_edges(self.oriented, self.run_reps))
+        reps = self.run_reps
+        if self.color_runs is not None:
+            reps = reps.join(self.color_runs.select("run_id"), "run_id", "left_semi")
+        paired = color_pair(self.runs_on_edges(self.oriented, reps))
         return (paired.where(F.col("cu") == F.col("cv"))
                 .select("graph_id", "run_id", "rep", F.col("cu").alias("color"), "x", "y"))
 
+    @cached_property
+    def counts(self) -> DataFrame:
+        """Triangles of every requested kind: ``graph_id, run_id, kind, rep, part, triangles``."""
+        parts = []
+        if EXACT in self.kinds:
+            edges = self.oriented
+            if self.exact_graphs is not None:
+                edges = edges.join(self.exact_graphs.select("graph_id"), "graph_id", "left_semi")
+            parts.append(edges.select("graph_id", F.lit(-1).cast("bigint").alias("run_id"),
+                                      F.lit(EXACT).alias("kind"), F.lit(0).alias("rep"),
+                                      F.lit(0).alias("part"), "x", "y"))
+        if COLOR in self.kinds:
+            parts.append(self.mono_oriented.select("graph_id", "run_id", F.lit(COLOR).alias("kind"),
+                                                   "rep", F.col("color").alias("part"), "x", "y"))
+        if GROUP in self.kinds:
+            parts.append(self.grouped_oriented.select("graph_id", "run_id",
+                                                      F.lit(GROUP).alias("kind"),
+                                                      F.lit(0).alias("rep"),
+                                                      F.col("grp").alias("part"), "x", "y"))
+        edges = parts[0]
+        for p in parts[1:]:
+            edges = edges.unionByName(p)
+        return count_triangles(edges, COUNT_KEYS, self.hot)
+
+    def counts_of(self, kind: int) -> DataFrame:
+        if kind not in self.kinds:
+            raise ValueError(f"this job does not count kind {kind}")
+        return self.counts.where(F.col("kind") == kind)
+
     @cached_property
     def mono_triangles_by_color(self) -> DataFrame:
-        keys = ["graph_id", "run_id", "rep", "color"]
-        return count_triangles(self.mono_oriented, keys, self.hot)
+        return self.counts_of(COLOR).select("graph_id", "run_id", "rep",
+                                            F.col("part").alias("color"), "triangles")
 
     @cached_property
     def color_estimates(self) -> DataFrame:
@@ -148,10 +199,10 @@ class GraphJob:
     @cached_property
     def group_triangles(self) -> DataFrame:
         """``run_id, grp, triangles`` for every run and group, zeros included."""
-        counts = count_triangles(self.grouped_oriented, ["graph_id", "run_id", "grp"], self.hot)
+        counts = self.counts_of(GROUP).select("run_id", F.col("part").alias("grp"), "triangles")
         grid = self.run_grid.select("run_id", F.explode(F.sequence(F.lit(0), F.col("colors") - 1))
                                     .alias("grp"))
-        return zero_fill(grid, counts.drop("graph_id"), ["run_id", "grp"], ["triangles"])
+        return zero_fill(grid, counts, ["run_id", "grp"], ["triangles"])
 
     @cached_property
     def partition_estimates(self) -> DataFrame:
@@ -172,7 +223,7 @@ class GraphJob:
     @cached_property
     def exact(self) -> DataFrame:
         """``graph_id, triangles`` for every graphs row (0 without edges)."""
-        counts = count_triangles(self.oriented.select("graph_id", "x", "y"), ["graph_id"], self.hot)
+        counts = self.counts_of(EXACT).select("graph_id", "triangles")
         return zero_fill(self.graphs.select("graph_id"), counts, ["graph_id"], ["triangles"])
 
     @cached_property
@@ -212,7 +263,7 @@ def vertex_degrees_job(spark: SparkSession, root: str) -> DataFrame:
 
 def triangle_count_exact(spark: SparkSession, root: str) -> DataFrame:
     """Exact triangles of every graph: ``graph_id, triangles``."""
-    return GraphJob(spark, root).exact
+    return GraphJob(spark, root, (EXACT,)).exact
 
 
 def edge_quality(spark: SparkSession, root: str) -> DataFrame:
@@ -268,12 +319,12 @@ def monochromatic_edges(spark: SparkSession, root: str) -> DataFrame:
 
 def triangle_estimate_colors(spark: SparkSession, root: str) -> DataFrame:
     """Colour-sampling estimate per run and rep: ``run_id, rep, mono_triangles, estimate``."""
-    return GraphJob(spark, root).color_estimates
+    return GraphJob(spark, root, (COLOR,)).color_estimates
 
 
 def triangle_estimate_median(spark: SparkSession, root: str) -> DataFrame:
     """Median colour-sampling estimate per run: ``run_id, estimate``."""
-    return GraphJob(spark, root).median_estimates
+    return GraphJob(spark, root, (COLOR,)).median_estimates
 
 
 def edge_groups(spark: SparkSession, root: str) -> DataFrame:
@@ -287,12 +338,12 @@ def edge_groups(spark: SparkSession, root: str) -> DataFrame:
 
 def triangle_estimate_partitions(spark: SparkSession, root: str) -> DataFrame:
     """Edge-group estimate per run: ``run_id, same_group_triangles, estimate``."""
-    return GraphJob(spark, root).partition_estimates
+    return GraphJob(spark, root, (GROUP,)).partition_estimates
 
 
 def triangles_by_edge_group(spark: SparkSession, root: str) -> DataFrame:
     """Triangles whose three edges share a group: ``run_id, grp, triangles``."""
-    return GraphJob(spark, root).group_triangles
+    return GraphJob(spark, root, (GROUP,)).group_triangles
 
 
 def edges_by_color_triple(spark: SparkSession, root: str) -> DataFrame:
@@ -353,7 +404,7 @@ def triangles_by_color_triple(spark: SparkSession, root: str) -> DataFrame:
 
 def color_class_loads(spark: SparkSession, root: str) -> DataFrame:
     """Per run, rep and colour: vertices, single-colour edges and triangles."""
-    job = GraphJob(spark, root)
+    job = GraphJob(spark, root, (COLOR,))
     verts = (job.degrees.select("graph_id", "vertex").join(job.run_reps, "graph_id")
              .select("run_id", "rep",
                      affine_color(F.col("vertex"), F.col("ha"), F.col("hb"), F.col("colors"))
@@ -391,7 +442,7 @@ def triangle_estimate_error(spark: SparkSession, root: str) -> DataFrame:
 
 def triangle_estimator_report(spark: SparkSession, root: str) -> DataFrame:
     """Per run: edge rows, median colour estimate and edge-group estimate."""
-    job = GraphJob(spark, root)
+    job = GraphJob(spark, root, (COLOR, GROUP))
     return (job.runs.select("run_id", "graph_id", "colors", "reps")
             .join(job.row_counts, "graph_id", "left")
             .join(job.median_estimates, "run_id")
@@ -404,8 +455,14 @@ def triangle_estimator_report(spark: SparkSession, root: str) -> DataFrame:
 
 def triangle_count_report(spark: SparkSession, root: str) -> DataFrame:
     """Per run: edge rows and either the median colour estimate (flag 0) or
-    the exact count (any other flag)."""
-    job = GraphJob(spark, root)
+    the exact count (any other flag).
+
+    Only runs with flag 0 are colour-sampled, and only graphs of the other
+    runs are counted exactly.
+    """
+    runs = GraphJob(spark, root).runs
+    job = GraphJob(spark, root, (EXACT, COLOR), color_runs=runs.where(F.col("flag") == 0),
+                   exact_graphs=runs.where(F.col("flag") != 0))
     base = (job.runs.select("run_id", "graph_id", "colors", "reps", "flag")
             .join(job.row_counts, "graph_id", "left"))
     est = (base.where(F.col("flag") == 0).join(job.median_estimates, "run_id")
