@@ -29,6 +29,7 @@ from trisk.operators.frequency import (
     utc_floor,
 )
 from trisk.operators.graph import zero_fill
+from trisk.operators.prefix import prefix_sum
 from trisk.operators.sketch import f2_estimates, full_grid, point_estimates, sketch_cells
 from trisk.runtime import parameter_table
 from trisk.sources.items import item_line_rejects, parse_item_lines
@@ -222,11 +223,17 @@ def top_k_items(spark: SparkSession, root: str) -> DataFrame:
     return ItemJob(spark, root).top
 
 
+# Item values per block when ranking a long tail of tied items.
+TIE_BLOCK = 1 << 20
+
+
 def top_k_items_with_ties(spark: SparkSession, root: str) -> DataFrame:
     """Top items by exact count, keeping every item tied with the K-th.
 
     Items past rank K all have frequency ``phi_k`` and larger ids than the
-    K-th item, so their ranks continue from K in item order.
+    K-th item, so their ranks continue from K in item order; the tail is
+    ranked with a two-level prefix count, as it can be as long as the run's
+    distinct items.
     """
     job = ItemJob(spark, root)
     top = job.top
@@ -236,9 +243,10 @@ def top_k_items_with_ties(spark: SparkSession, root: str) -> DataFrame:
             .select("run_id", "k", F.col("item").alias("last_item"), "phi_k"))
     extra = (job.run_hist.join(last, "run_id")
              .where((F.col("freq") == F.col("phi_k")) & (F.col("item") > F.col("last_item"))))
-    w = Window.partitionBy("run_id").orderBy("item")
-    extra = extra.select("run_id", (F.col("k") + F.row_number().over(w)).cast("int").alias("rank"),
-                         "item", "freq", "phi_k")
+    ranked = prefix_sum(extra, ["run_id"], "item", F.lit(1), "tail_rank",
+                        F.floor(F.col("item") / F.lit(TIE_BLOCK)))
+    extra = ranked.select("run_id", (F.col("k") + F.col("tail_rank")).cast("int").alias("rank"),
+                          "item", "freq", "phi_k")
     return top.unionByName(extra)
 
 

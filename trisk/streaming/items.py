@@ -18,12 +18,12 @@ import threading
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from trisk.functions.hashing import affine_bucket, affine_sign
 from trisk.functions.parse import strict_long
 from trisk.operators.frequency import MICROS_PER_SECOND, utc_day, utc_floor
 from trisk.operators.graph import zero_fill
+from trisk.operators.prefix import prefix_sum
 from trisk.operators.sketch import full_grid
 from trisk.plans.items import ItemJob
 from trisk.runtime import fresh_dir, path_exists
@@ -136,23 +136,10 @@ def count_batches(spark: SparkSession, lines: DataFrame, out: str) -> None:
 
 
 def running_total(df: DataFrame, key: str, time_col: str, value: str, name: str) -> DataFrame:
-    """Running sum of ``value`` per ``key`` in ``time_col`` order, in two levels.
-
-    Totals per UTC day are accumulated first, then each day's rows are
-    accumulated on top of the days before, so no window holds more than one
-    day of rows for a key.
-    """
-    with_day = df.withColumn("_day", utc_day(F.col(time_col)))
-    daily = with_day.groupBy(key, "_day").agg(F.sum(value).alias("_d"))
-    wd = (Window.partitionBy(key).orderBy("_day")
-          .rowsBetween(Window.unboundedPreceding, -1))
-    before = daily.select(key, "_day", F.coalesce(F.sum("_d").over(wd), F.lit(0)).alias("_before"))
-    wi = (Window.partitionBy(key, "_day").orderBy(time_col)
-          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    within = with_day.withColumn("_within", F.sum(value).over(wi))
-    return (within.join(before, [key, "_day"])
-            .withColumn(name, (F.col("_before") + F.col("_within")).cast("bigint"))
-            .drop("_day", "_within", "_before"))
+    """Running sum of ``value`` per ``key`` in ``time_col`` order, accumulated per UTC day
+    first so no window holds more than one day of one key's rows."""
+    out = prefix_sum(df, [key], time_col, F.col(value), name, utc_day(F.col(time_col)))
+    return out.withColumn(name, F.col(name).cast("bigint"))
 
 
 def stream_batch_counts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -292,10 +279,10 @@ def bounded_runs(spark: SparkSession, root: str, lines: DataFrame, out: str,
             per_second = (cached.groupBy("stream_id", "second")
                           .agg(F.count("item").alias("n"))
                           .join(F.broadcast(runs.select("run_id", "stream_id")), "stream_id"))
-            w = (Window.partitionBy("run_id").orderBy("second")
-                 .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-            secs = (per_second.join(F.broadcast(state), "run_id")
-                    .withColumn("cum", F.col("n_total") + F.sum("n").over(w)))
+            running = prefix_sum(per_second, ["run_id"], "second", F.col("n"), "in_batch",
+                                 utc_day(F.col("second")))
+            secs = (running.join(F.broadcast(state), "run_id")
+                    .withColumn("cum", F.col("n_total") + F.col("in_batch")))
             crossing = (secs.where(~F.col("reached") & F.col("threshold").isNotNull()
                                    & (F.col("cum") >= F.col("threshold")))
                         .groupBy("run_id").agg(F.min("second").alias("cross")))
