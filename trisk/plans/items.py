@@ -294,27 +294,43 @@ def sketch_bucket_load(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sketch_daily_fold(spark: SparkSession, root: str) -> DataFrame:
-    """Cumulative sketch of each run at the end of every UTC day.
+    """Cumulative sketch of each run at the end of every UTC day, every cell included.
 
-    Each day's items are sketched on their own (sparse cells), laid on the
-    full grid of days and cells, and summed forward per cell.
+    Each day's items are sketched on their own (sparse cells). Only touched
+    cells are accumulated over days, each running value then filling the
+    days until the cell next changes; cells no item ever touches are laid
+    over all days as zeros without a shuffle. Only the touched cells are
+    shuffled and sorted, not the full grid of days and cells.
     """
     job = ItemJob(spark, root)
     days = job.items.select("stream_id", utc_day(F.col("recv_ts")).alias("day"))
     span = days.groupBy("stream_id").agg(F.min("day").alias("d0"), F.max("day").alias("d1"))
-    run_days = (job.runs.select("run_id", "stream_id").join(span, "stream_id")
-                .select("run_id", F.explode(F.sequence("d0", "d1")).alias("day")))
+    run_span = job.runs.select("run_id", "stream_id").join(span, "stream_id").drop("stream_id")
     daily_hist = histogram(job.items.select("stream_id", "item", utc_day(F.col("recv_ts"))
                                             .alias("day")), ["stream_id", "day"])
     runs = job.runs.select("run_id", "stream_id", "lo", "hi")
     run_daily = in_range(daily_hist, runs).select("run_id", "day", "item", "freq")
     cells = sketch_cells(run_daily, job.draws, ["day"])
-    grid = run_days.join(full_grid(job.draws), "run_id")
-    filled = zero_fill(grid, cells, ["run_id", "day", "rep", "bucket"], ["counter"])
-    w = (Window.partitionBy("run_id", "rep", "bucket").orderBy("day")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return filled.select("run_id", "day", "rep", "bucket",
-                         F.sum("counter").over(w).cast("bigint").alias("counter"))
+    cell = ["run_id", "rep", "bucket"]
+    w = Window.partitionBy(*cell).orderBy("day")
+    path = (cells.select(*cell, "day",
+                         F.sum("counter").over(w.rowsBetween(Window.unboundedPreceding,
+                                                             Window.currentRow)).alias("c"),
+                         F.lead("day").over(w).alias("next_day"),
+                         F.row_number().over(w).alias("n"))
+            .join(run_span, "run_id"))
+    held = path.select(*cell, F.explode(F.sequence(
+        "day", F.coalesce(F.date_sub("next_day", 1), F.col("d1")))).alias("day"),
+        F.col("c").alias("counter"))
+    leading = (path.where((F.col("n") == 1) & (F.col("day") > F.col("d0")))
+               .select(*cell, F.explode(F.sequence("d0", F.date_sub("day", 1))).alias("day"),
+                       F.lit(0).cast("bigint").alias("counter")))
+    untouched = (full_grid(job.draws).join(cells.select(*cell).distinct(), cell, "left_anti")
+                 .join(run_span, "run_id")
+                 .select(*cell, F.explode(F.sequence("d0", "d1")).alias("day"),
+                         F.lit(0).cast("bigint").alias("counter")))
+    out = held.unionByName(leading).unionByName(untouched)
+    return out.select("run_id", "day", "rep", "bucket", F.col("counter").cast("bigint"))
 
 
 def stream_hourly_progress(spark: SparkSession, root: str) -> DataFrame:
