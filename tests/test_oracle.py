@@ -29,6 +29,8 @@ CASES = {
                                  graphs_sql.TRIANGLE_ESTIMATE_COLORS),
     "triangle_estimate_median": (graphs.triangle_estimate_median,
                                  graphs_sql.TRIANGLE_ESTIMATE_MEDIAN),
+    "triangle_estimate_median_poly": (graphs.triangle_estimate_median_poly,
+                                      graphs_sql.TRIANGLE_ESTIMATE_MEDIAN_POLY),
     "edge_groups": (graphs.edge_groups, graphs_sql.EDGE_GROUPS),
     "triangle_estimate_partitions": (graphs.triangle_estimate_partitions,
                                      graphs_sql.TRIANGLE_ESTIMATE_PARTITIONS),
@@ -65,6 +67,7 @@ CASES = {
     "sketch_daily_fold": (items.sketch_daily_fold, items_sql.SKETCH_DAILY_FOLD),
     "stream_hourly_progress": (items.stream_hourly_progress, items_sql.STREAM_HOURLY_PROGRESS),
     "frequency_report": (items.frequency_report, items_sql.FREQUENCY_REPORT),
+    "frequency_report_poly": (items.frequency_report_poly, items_sql.FREQUENCY_REPORT_POLY),
     "item_line_rejects": (items.item_line_rejects_job, items_sql.ITEM_LINE_REJECTS),
     "item_stream_quality": (items.item_stream_quality, items_sql.ITEM_STREAM_QUALITY),
     "item_stream_ingest": (streaming.item_stream_ingest, items_sql.ITEM_STREAM_INGEST),

@@ -13,20 +13,36 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trisk.functions.hashing import affine_bucket, affine_sign
+from trisk.functions.hashing import affine_bucket, affine_sign, poly_hash
+
+
+def bucket_and_sign(x, draws_columns: list[str]):
+    """Bucket and sign of item ``x`` under the hash described by a draws row.
+
+    Draws with ``ha, hb`` use the affine family (one residue gives both);
+    draws with ``b0..b3, s0..s3`` use separate polynomial hashes for bucket
+    and sign, so collisions cancel in expectation for any width.
+    """
+    if "ha" in draws_columns:
+        return (affine_bucket(x, F.col("ha"), F.col("hb"), F.col("width")),
+                affine_sign(x, F.col("ha"), F.col("hb")))
+    b = poly_hash(x, [F.col(f"b{j}") for j in range(4)])
+    s = poly_hash(x, [F.col(f"s{j}") for j in range(4)])
+    return ((b % F.col("width").cast("bigint")).cast("int"),
+            F.when(s % 2 == 1, F.lit(1)).otherwise(F.lit(-1)))
 
 
 def probes(run_hist: DataFrame, draws: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """One row per distinct item and sketch row: ``run_id, item, freq, rep, bucket, sign``.
 
-    ``draws`` holds ``run_id, rep, ha, hb, width``, one row per run and rep.
+    ``draws`` holds one row per run and rep with ``width`` and the hash
+    (``ha, hb`` for the affine family, ``b0..b3, s0..s3`` for polynomials).
     """
     extra = extra or []
     joined = run_hist.join(draws, "run_id")
-    x = F.col("item")
-    return joined.select("run_id", "item", "freq", "rep", *extra,
-                         affine_bucket(x, F.col("ha"), F.col("hb"), F.col("width")).alias("bucket"),
-                         affine_sign(x, F.col("ha"), F.col("hb")).alias("sign"))
+    bucket, sign = bucket_and_sign(F.col("item"), draws.columns)
+    return joined.select("run_id", "item", "freq", "rep", *extra, bucket.alias("bucket"),
+                         sign.alias("sign"))
 
 
 def sketch_cells(run_hist: DataFrame, draws: DataFrame, keys: list[str] | None = None) -> DataFrame:

@@ -50,12 +50,16 @@ class GraphJob:
 
     def __init__(self, spark: SparkSession, root: str,
                  kinds: tuple[int, ...] = (EXACT, COLOR, GROUP),
-                 color_runs: DataFrame | None = None, exact_graphs: DataFrame | None = None):
+                 color_runs: DataFrame | None = None, exact_graphs: DataFrame | None = None,
+                 family: str = "affine"):
+        if family not in ("affine", "poly"):
+            raise ValueError("family must be 'affine' or 'poly'")
         self.spark = spark
         self.root = root
         self.kinds = set(kinds)
         self.color_runs = color_runs
         self.exact_graphs = exact_graphs
+        self.family = family
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)
@@ -109,6 +113,22 @@ class GraphJob:
                 .select("run_id", "graph_id", "colors", "rep", "ha", "hb"))
         return parameter_table(reps)
 
+    @cached_property
+    def poly_reps(self) -> DataFrame:
+        """Polynomial colour hashes per run and rep: ``run_id, graph_id, colors, rep, k0..k3``.
+
+        Coefficients come from the run's salt, so every run and repetition
+        gets its own four-wise independent hash without stored draws.
+        """
+        rows = []
+        for r in self.runs.collect():
+            for rep in range(r["reps"]):
+                rows.append((r["run_id"], r["graph_id"], r["colors"], rep,
+                             *[poly_coefficient(r["salt"], "color", rep, j) for j in range(4)]))
+        schema = ("run_id bigint, graph_id bigint, colors int, rep int, "
+                  "k0 bigint, k1 bigint, k2 bigint, k3 bigint")
+        return parameter_table(self.spark.createDataFrame(rows, schema))
+
     @cached_property
     def first_reps(self) -> DataFrame:
         """The rep-0 hash of each run, used to colour colour-triple shards."""
@@ -127,10 +147,17 @@ class GraphJob:
     @cached_property
     def mono_oriented(self) -> DataFrame:
         """Oriented edges whose endpoints share a colour, per run and rep."""
-        reps = self.run_reps
+        reps = self.run_reps if self.family == "affine" else self.poly_reps
         if self.color_runs is not None:
             reps = reps.join(self.color_runs.select("run_id"), "run_id", "left_semi")
-        paired = color_pair(self.runs_on_edges(self.oriented, reps))
+        paired = self.runs_on_edges(self.oriented, reps)
+        if self.family == "affine":
+            paired = color_pair(paired)
+        else:
+            k = [F.col(f"k{j}") for j in range(4)]
+            c = F.col("colors").cast("bigint")
+            paired = (paired.withColumn("cu", (poly_hash(F.col("x"), k) % c).cast("int"))
+                      .withColumn("cv", (poly_hash(F.col("y"), k) % c).cast("int")))
         return (paired.where(F.col("cu") == F.col("cv"))
                 .select("graph_id", "run_id", "rep", F.col("cu").alias("color"), "x", "y"))
 
@@ -173,7 +200,8 @@ class GraphJob:
         """``run_id, rep, mono_triangles, estimate`` for every run and rep."""
         per_rep = (self.mono_triangles_by_color.groupBy("run_id", "rep")
                    .agg(F.sum("triangles").alias("mono_triangles")))
-        grid = self.run_reps.select("run_id", "rep", "colors")
+        reps = self.run_reps if self.family == "affine" else self.poly_reps
+        grid = reps.select("run_id", "rep", "colors")
         filled = zero_fill(grid, per_rep, ["run_id", "rep"], ["mono_triangles"])
         c = F.col("colors").cast("bigint")
         return filled.select("run_id", "rep", "mono_triangles",
@@ -327,6 +355,20 @@ def triangle_estimate_median(spark: SparkSession, root: str) -> DataFrame:
     return GraphJob(spark, root, (COLOR,)).median_estimates
 
 
+def triangle_estimate_median_poly(spark: SparkSession, root: str) -> DataFrame:
+    """Median colour-sampling estimate with seeded four-wise independent colourings.
+
+    Like :func:`triangle_estimate_median`, but vertex ``v`` of run ``r`` and
+    repetition ``i`` gets colour ``h(v) mod C`` with ``h`` a degree-3
+    polynomial modulo 2^31 - 1 whose coefficients derive from the run's salt.
+    The colours of any three vertices are then independent (up to the tiny
+    bias of reducing modulo ``C``, and ids equal modulo the prime), so the
+    ``C^2`` scaling is unbiased, which the pairwise-independent affine hash
+    does not guarantee. ``run_id, estimate``.
+    """
+    return GraphJob(spark, root, (COLOR,), family="poly").median_estimates
+
+
 def edge_groups(spark: SparkSession, root: str) -> DataFrame:
     """Salted group of every canonical edge per run: ``run_id, src, dst, grp``."""
     job = GraphJob(spark, root)

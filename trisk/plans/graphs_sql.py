@@ -117,11 +117,18 @@ SELECT r.run_id, r.rep::INTEGER AS rep, v.vertex, {_color('v.vertex', 'r.a', 'r.
 FROM vertices v JOIN run_reps r ON r.graph_id = v.graph_id
 """
 
-_MONO = f"""
+
+def _mono_block(reps: str, color) -> str:
+    """Single-colour edges, their triangles per run, rep and colour, and the estimates.
+
+    ``reps`` names the table of run repetitions and ``color(v)`` gives the
+    colour expression of vertex ``v`` for a repetition row ``r``.
+    """
+    return f"""
 , mono AS (
-    SELECT r.run_id, r.rep, r.colors, {_color('c.src', 'r.a', 'r.b', 'r.colors')} AS color, c.src, c.dst
-    FROM canon c JOIN run_reps r ON r.graph_id = c.graph_id
-    WHERE {_color('c.src', 'r.a', 'r.b', 'r.colors')} = {_color('c.dst', 'r.a', 'r.b', 'r.colors')}
+    SELECT r.run_id, r.rep, r.colors, {color('c.src')} AS color, c.src, c.dst
+    FROM canon c JOIN {reps} r ON r.graph_id = c.graph_id
+    WHERE {color('c.src')} = {color('c.dst')}
 ), mono_tri AS (
     SELECT e1.run_id, e1.rep, e1.color, count(*) AS n
     FROM mono e1
@@ -131,7 +138,7 @@ _MONO = f"""
 ), color_est AS (
     SELECT r.run_id, r.rep, coalesce(sum(t.n), 0) AS mono_triangles,
            r.colors::BIGINT * r.colors * coalesce(sum(t.n), 0) AS estimate
-    FROM run_reps r LEFT JOIN mono_tri t ON t.run_id = r.run_id AND t.rep = r.rep
+    FROM {reps} r LEFT JOIN mono_tri t ON t.run_id = r.run_id AND t.rep = r.rep
     GROUP BY r.run_id, r.rep, r.colors
 ), color_median AS (
     SELECT ru.run_id, coalesce(quantile_cont(e.estimate::DOUBLE, 0.5), 0) AS estimate
@@ -140,6 +147,37 @@ _MONO = f"""
 )
 """
 
+
+_MONO = _mono_block("run_reps", lambda v: _color(v, "r.a", "r.b", "r.colors"))
+
+
+def _coefficient(seed: str, role: str, rep: str, power: int) -> str:
+    """First 15 hex digits of md5('seed,role,rep,power') modulo 2^31 - 1."""
+    return (f"(('0x' || substr(md5(concat_ws(',', {seed}, '{role}', {rep}, {power})), 1, 15))"
+            f"::BIGINT % 2147483647)")
+
+
+def _poly(x: str, k: list[str]) -> str:
+    """Degree-3 polynomial in Horner form modulo 2^31 - 1, reducing after every step."""
+    p = "2147483647"
+    xr = f"((({x}) % {p} + {p}) % {p})"
+    acc = k[3]
+    for c in (k[2], k[1], k[0]):
+        acc = f"((({acc}) * {xr} + {c}) % {p})"
+    return acc
+
+
+_POLY_REPS = f"""
+, poly_reps AS (
+    SELECT r.run_id, r.graph_id, r.colors, i.i AS rep,
+           {', '.join(_coefficient('r.salt', 'color', 'i.i', j) + f' AS k{j}' for j in range(4))}
+    FROM runs r CROSS JOIN LATERAL (SELECT unnest(range(r.reps)) AS i) i
+)
+"""
+
+_MONO_POLY = _POLY_REPS + _mono_block(
+    "poly_reps", lambda v: f"({_poly(v, ['r.k0', 'r.k1', 'r.k2', 'r.k3'])} % r.colors)")
+
 MONOCHROMATIC_EDGES = GRAPH_ROWS + _MONO + """
 SELECT run_id, rep::INTEGER AS rep, color::INTEGER AS color, src, dst FROM mono
 """
@@ -154,6 +192,10 @@ TRIANGLE_ESTIMATE_MEDIAN = GRAPH_ROWS + _MONO + """
 SELECT run_id, estimate::DOUBLE AS estimate FROM color_median
 """
 
+TRIANGLE_ESTIMATE_MEDIAN_POLY = GRAPH_ROWS + _MONO_POLY + """
+SELECT run_id, estimate::DOUBLE AS estimate FROM color_median
+"""
+
 _GROUPS = """
 , grouped AS (
     SELECT r.run_id, r.colors, c.src, c.dst,

@@ -53,11 +53,19 @@ def rejected_sketch_runs(spark: SparkSession, root: str) -> DataFrame:
 
 
 class ItemJob:
-    """Shared inputs of one frequency query over the tables in ``root``."""
+    """Shared inputs of one frequency query over the tables in ``root``.
 
-    def __init__(self, spark: SparkSession, root: str):
+    ``family`` selects the sketch hashes: ``affine`` uses the run's drawn
+    ``(a, b)`` per row; ``poly`` uses separate four-wise independent
+    polynomial hashes for bucket and sign, seeded by the run id.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, family: str = "affine"):
+        if family not in ("affine", "poly"):
+            raise ValueError("family must be 'affine' or 'poly'")
         self.spark = spark
         self.root = root
+        self.family = family
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)
@@ -86,7 +94,15 @@ class ItemJob:
 
     @cached_property
     def draws(self) -> DataFrame:
-        """``run_id, rep, ha, hb, width``: one hash per run and sketch row."""
+        """One hash per run and sketch row: ``run_id, rep, width`` and its coefficients."""
+        if self.family == "poly":
+            rows = [(r["run_id"], rep, r["width"],
+                     *[poly_coefficient(r["run_id"], "bucket", rep, j) for j in range(4)],
+                     *[poly_coefficient(r["run_id"], "sign", rep, j) for j in range(4)])
+                    for r in self.runs.collect() for rep in range(r["depth"])]
+            cols = ", ".join([f"b{j} bigint" for j in range(4)] + [f"s{j} bigint" for j in range(4)])
+            return parameter_table(self.spark.createDataFrame(
+                rows, f"run_id bigint, rep int, width int, {cols}"))
         draws = (self.table("hash_draws").select("run_id", "rep", F.col("a").alias("ha"),
                                                   F.col("b").alias("hb"))
                  .dropDuplicates(["run_id", "rep"]))
@@ -387,9 +403,9 @@ def stream_hourly_progress(spark: SparkSession, root: str) -> DataFrame:
                     F.coalesce("f2_est", F.lit(0.0)).alias("f2_est")))
 
 
-def frequency_report(spark: SparkSession, root: str) -> DataFrame:
+def frequency_report(spark: SparkSession, root: str, family: str = "affine") -> DataFrame:
     """One summary row per sketch run over its whole stream."""
-    job = ItemJob(spark, root)
+    job = ItemJob(spark, root, family)
     return (job.runs.select("run_id", "stream_id", "depth", "width", "lo", "hi",
                             F.col("top_k").alias("k"))
             .join(job.totals.drop("stream_id"), "run_id")
@@ -399,6 +415,16 @@ def frequency_report(spark: SparkSession, root: str) -> DataFrame:
                     "n_in_range", "n_distinct", "avg_rel_error", "f2_norm", "f2_est_norm"))
 
 
+def frequency_report_poly(spark: SparkSession, root: str) -> DataFrame:
+    """The frequency report with polynomial sketch hashes (separate bucket and sign).
+
+    Same columns as :func:`frequency_report`. With independent signs,
+    colliding items cancel in expectation, so the sketch's error no longer
+    depends on whether the width is even.
+    """
+    return frequency_report(spark, root, "poly")
+
+
 def item_line_rejects_job(spark: SparkSession, root: str) -> DataFrame:
     """``stream_id, seq, recv_ts, line`` of deliveries that are not valid integers."""
     return item_line_rejects(read_table(spark, root, "item_lines"))

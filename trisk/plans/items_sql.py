@@ -26,19 +26,14 @@ WITH trimmed AS (
 ), stream_hist AS (
     SELECT stream_id, item, count(*) AS freq FROM items GROUP BY stream_id, item
 ), @HIST@
-), probes AS (
-    SELECT h.run_id, h.item, h.freq, d.rep, d.width,
-           (d.a * (((h.item % 8191) + 8191) % 8191) + d.b) % 8191 AS r
-    FROM hist h JOIN draws d ON d.run_id = h.run_id
+), @PROBES@
 ), cells AS (
-    SELECT run_id, rep, r % width AS bucket,
-           sum(CASE WHEN r % 2 = 1 THEN freq ELSE -freq END) AS counter,
+    SELECT run_id, rep, bucket, sum(sgn * freq) AS counter,
            count(*) AS n_items, sum(freq) AS n_occurrences
-    FROM probes GROUP BY run_id, rep, r % width
+    FROM probes GROUP BY run_id, rep, bucket
 ), est AS (
-    SELECT p.run_id, p.item, p.freq,
-           quantile_cont((CASE WHEN p.r % 2 = 1 THEN 1 ELSE -1 END) * c.counter, 0.5) AS est_freq
-    FROM probes p JOIN cells c ON c.run_id = p.run_id AND c.rep = p.rep AND c.bucket = p.r % p.width
+    SELECT p.run_id, p.item, p.freq, quantile_cont(p.sgn * c.counter, 0.5) AS est_freq
+    FROM probes p JOIN cells c ON c.run_id = p.run_id AND c.rep = p.rep AND c.bucket = p.bucket
     GROUP BY p.run_id, p.item, p.freq
 ), ranked AS (
     SELECT h.run_id, h.item, h.freq, r.top_k,
@@ -112,8 +107,50 @@ _COVERED_PREFIX = f"""seconds AS (
            (SELECT count(*) FROM hist h WHERE h.run_id = r.run_id) AS n_distinct
     FROM runs r"""
 
-ITEMS = _PRELUDE.replace("@HIST@", _WHOLE_STREAM)
-BOUNDED_ITEMS = _PRELUDE.replace("@HIST@", _COVERED_PREFIX)
+# Affine sketch hashes: r = (a*x + b) mod 8191, bucket r mod W, sign +1 for odd r.
+_AFFINE_PROBES = """affine AS (
+    SELECT h.run_id, h.item, h.freq, d.rep, d.width,
+           (d.a * (((h.item % 8191) + 8191) % 8191) + d.b) % 8191 AS r
+    FROM hist h JOIN draws d ON d.run_id = h.run_id
+), probes AS (
+    SELECT run_id, item, freq, rep, r % width AS bucket,
+           CASE WHEN r % 2 = 1 THEN 1 ELSE -1 END AS sgn
+    FROM affine"""
+
+
+def _poly_coefficient(seed: str, role: str, rep: str, power: int) -> str:
+    """First 15 hex digits of md5('seed,role,rep,power') modulo 2^31 - 1."""
+    return (f"(('0x' || substr(md5(concat_ws(',', {seed}, '{role}', {rep}, {power})), 1, 15))"
+            f"::BIGINT % 2147483647)")
+
+
+def poly_hash_sql(x: str, k: list[str]) -> str:
+    """Degree-3 polynomial in Horner form modulo 2^31 - 1, reducing after every step."""
+    p = "2147483647"
+    xr = f"((({x}) % {p} + {p}) % {p})"
+    acc = k[3]
+    for c in (k[2], k[1], k[0]):
+        acc = f"((({acc}) * {xr} + {c}) % {p})"
+    return acc
+
+
+# Polynomial sketch hashes seeded by the run id: separate bucket and sign polynomials.
+_POLY_PROBES = f"""poly_draws AS (
+    SELECT r.run_id, i.i AS rep, r.width,
+           {', '.join(_poly_coefficient('r.run_id', 'bucket', 'i.i', j) + f' AS b{j}' for j in range(4))},
+           {', '.join(_poly_coefficient('r.run_id', 'sign', 'i.i', j) + f' AS s{j}' for j in range(4))}
+    FROM runs r CROSS JOIN LATERAL (SELECT unnest(range(r.depth)) AS i) i
+), probes AS (
+    SELECT h.run_id, h.item, h.freq, d.rep,
+           {poly_hash_sql('h.item', ['d.b0', 'd.b1', 'd.b2', 'd.b3'])} % d.width AS bucket,
+           CASE WHEN {poly_hash_sql('h.item', ['d.s0', 'd.s1', 'd.s2', 'd.s3'])} % 2 = 1
+                THEN 1 ELSE -1 END AS sgn
+    FROM hist h JOIN poly_draws d ON d.run_id = h.run_id"""
+
+ITEMS = _PRELUDE.replace("@HIST@", _WHOLE_STREAM).replace("@PROBES@", _AFFINE_PROBES)
+BOUNDED_ITEMS = _PRELUDE.replace("@HIST@", _COVERED_PREFIX).replace("@PROBES@", _AFFINE_PROBES)
+POLY_ITEMS = (_PRELUDE.replace("@HIST@", _WHOLE_STREAM).replace("@PROBES@", _POLY_PROBES)
+              .replace("FROM draws d LEFT JOIN cells c", "FROM poly_draws d LEFT JOIN cells c"))
 
 ITEMS_IN_RANGE = ITEMS + """
 SELECT r.run_id, i.seq, i.item FROM items i
@@ -213,7 +250,7 @@ SELECT r.run_id,
 FROM runs r LEFT JOIN est e ON e.run_id = r.run_id GROUP BY r.run_id
 """
 
-FREQUENCY_REPORT = ITEMS + """
+_REPORT = """
 SELECT r.run_id, r.stream_id, r.depth::INTEGER AS depth, r.width::INTEGER AS width, r.lo, r.hi,
        r.top_k::INTEGER AS k, t.n_total::BIGINT AS n_total, t.n_in_range::BIGINT AS n_in_range,
        t.n_distinct::BIGINT AS n_distinct, e.avg_rel_error::DOUBLE AS avg_rel_error,
@@ -225,6 +262,9 @@ FROM runs r JOIN totals t ON t.run_id = r.run_id JOIN top_err e ON e.run_id = r.
 JOIN moments m ON m.run_id = r.run_id
 """
 
+FREQUENCY_REPORT = ITEMS + _REPORT
+FREQUENCY_REPORT_POLY = POLY_ITEMS + _REPORT
+
 ITEM_LINE_REJECTS = ITEMS + """
 SELECT DISTINCT stream_id, seq, recv_ts, line FROM checked WHERE item IS NULL
 """
