@@ -83,3 +83,18 @@ def poly_hash(x, coefficients) -> Column:
     for c in (c2, c1, c0):
         acc = F.pmod(acc * xr + c, p)
     return acc
+
+
+def poly_repetitions(seed: int, reps: int, roles: list[str]) -> Column:
+    """Literal array with one struct per repetition: ``rep`` and ``<role><j>`` coefficients.
+
+    Use with ``F.inline`` to give every row one copy per repetition with its
+    hash coefficients, without joining to a parameter table.
+    """
+    structs = []
+    for r in range(reps):
+        fields = [F.lit(r).alias("rep")]
+        fields += [F.lit(poly_coefficient(seed, role, r, j)).cast("bigint").alias(f"{role}{j}")
+                   for role in roles for j in range(4)]
+        structs.append(F.struct(*fields))
+    return F.array(*structs)

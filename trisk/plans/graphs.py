@@ -15,7 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from trisk.functions.hashing import affine_color, edge_group, poly_coefficient, poly_hash
+from trisk.functions.hashing import (
+    affine_color,
+    edge_group,
+    poly_coefficient,
+    poly_hash,
+    poly_repetitions,
+)
 from trisk.operators.coloring import color_pair, color_triples, sorted_triple
 from trisk.operators.graph import (
     canonical_edges,
@@ -574,12 +580,10 @@ def approx_triangle_count(spark: SparkSession, root: str, edges_per_color: int =
     job = GraphJob(spark, root)
     sizes = job.canon.groupBy("graph_id").agg(F.count(F.lit(1)).alias("m"))
     colors = F.greatest(F.lit(1), F.ceil(F.col("m") / F.lit(edges_per_color))).cast("bigint")
-    coeff_rows = [(r, *[poly_coefficient(seed, "color", r, j) for j in range(4)])
-                  for r in range(reps)]
-    coeffs = spark.createDataFrame(coeff_rows, "rep int, k0 long, k1 long, k2 long, k3 long")
-    params = sizes.select("graph_id", colors.alias("colors")).crossJoin(F.broadcast(coeffs))
+    params = sizes.select("graph_id", colors.alias("colors"),
+                          F.inline(poly_repetitions(seed, reps, ["color"])))
     paired = job.oriented.join(params, "graph_id")
-    k = [F.col(f"k{j}") for j in range(4)]
+    k = [F.col(f"color{j}") for j in range(4)]
     cx = poly_hash(F.col("x"), k) % F.col("colors")
     cy = poly_hash(F.col("y"), k) % F.col("colors")
     mono = paired.where(cx == cy).select("graph_id", "rep", cx.alias("color"), "x", "y")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from trisk.functions.hashing import poly_coefficient, poly_hash
+from trisk.functions.hashing import poly_coefficient, poly_hash, poly_repetitions
 from trisk.functions.parse import strict_long
 from trisk.operators.frequency import (
     MICROS_PER_HOUR,
@@ -493,13 +493,6 @@ def approx_distinct_items(spark: SparkSession, root: str, rsd: float = DISTINCT_
     return zero_fill(job.runs.select("run_id"), est, ["run_id"], ["n_distinct_est"])
 
 
-def _poly_params(spark: SparkSession, seed: int, reps: int, roles: list[str]) -> DataFrame:
-    rows = [(r, *[poly_coefficient(seed, role, r, j) for role in roles for j in range(4)])
-            for r in range(reps)]
-    cols = ", ".join(f"{role}{j} long" for role in roles for j in range(4))
-    return spark.createDataFrame(rows, f"rep int, {cols}")
-
-
 def approx_second_moment(spark: SparkSession, root: str, depth: int = 7, width: int = 1 << 14,
                          seed: int = 42) -> DataFrame:
     """``run_id, f2_est``: Count Sketch estimate of each run's second moment.
@@ -512,9 +505,9 @@ def approx_second_moment(spark: SparkSession, root: str, depth: int = 7, width:
     per run.
     """
     job = ItemJob(spark, root)
-    params = F.broadcast(_poly_params(spark, seed, depth, ["bucket", "sign"]))
     runs = job.runs.select("run_id", "stream_id", "lo", "hi")
-    vals = in_range(job.items.select("stream_id", "item"), runs).join(params)
+    vals = in_range(job.items.select("stream_id", "item"), runs).select(
+        "run_id", "item", F.inline(poly_repetitions(seed, depth, ["bucket", "sign"])))
     x = F.col("item")
     bucket = poly_hash(x, [F.col(f"bucket{j}") for j in range(4)]) % width
     sign = F.when(poly_hash(x, [F.col(f"sign{j}") for j in range(4)]) % 2 == 1, 1).otherwise(-1)
