@@ -55,6 +55,7 @@ CASES = {
     "distinct_items": (items.distinct_items, items_sql.DISTINCT_ITEMS),
     "second_moment": (items.second_moment_job, items_sql.SECOND_MOMENT),
     "count_sketch": (items.count_sketch, items_sql.COUNT_SKETCH),
+    "count_sketch_poly": (items.count_sketch_poly, items_sql.COUNT_SKETCH_POLY),
     "sketch_point_estimates": (items.sketch_point_estimates, items_sql.SKETCH_POINT_ESTIMATES),
     "second_moment_estimate": (items.second_moment_estimate, items_sql.SECOND_MOMENT_ESTIMATE),
     "top_k_items": (items.top_k_items, items_sql.TOP_K_ITEMS),

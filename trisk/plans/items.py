@@ -218,12 +218,21 @@ def second_moment_job(spark: SparkSession, root: str) -> DataFrame:
     return ItemJob(spark, root).moments.select("run_id", "f2", "f2_norm")
 
 
-def count_sketch(spark: SparkSession, root: str) -> DataFrame:
+def count_sketch(spark: SparkSession, root: str, family: str = "affine") -> DataFrame:
     """``run_id, rep, bucket, counter``: every cell of each run's sketch."""
-    job = ItemJob(spark, root)
+    job = ItemJob(spark, root, family)
     return zero_fill(full_grid(job.draws), job.cells, ["run_id", "rep", "bucket"], ["counter"])
 
 
+def count_sketch_poly(spark: SparkSession, root: str) -> DataFrame:
+    """Every cell of each run's sketch under polynomial bucket and sign hashes.
+
+    Same shape as :func:`count_sketch`, so cell loads and cancellations of
+    the two hash families can be compared run by run.
+    """
+    return count_sketch(spark, root, "poly")
+
+
 def sketch_point_estimates(spark: SparkSession, root: str) -> DataFrame:
     """``run_id, item, freq, est_freq`` for every distinct in-range item."""
     return ItemJob(spark, root).estimates

@@ -189,6 +189,16 @@ SELECT g.run_id, g.rep::INTEGER AS rep, g.bucket::INTEGER AS bucket,
 FROM grid g LEFT JOIN cells c ON c.run_id = g.run_id AND c.rep = g.rep AND c.bucket = g.bucket
 """
 
+COUNT_SKETCH_POLY = POLY_ITEMS + """
+, grid AS (
+    SELECT d.run_id, d.rep, b.i AS bucket FROM poly_draws d
+    CROSS JOIN LATERAL (SELECT unnest(range(d.width)) AS i) b
+)
+SELECT g.run_id, g.rep::INTEGER AS rep, g.bucket::INTEGER AS bucket,
+       coalesce(c.counter, 0)::BIGINT AS counter
+FROM grid g LEFT JOIN cells c ON c.run_id = g.run_id AND c.rep = g.rep AND c.bucket = g.bucket
+"""
+
 SKETCH_BUCKET_LOAD = ITEMS + """
 , grid AS (
     SELECT d.run_id, d.rep, b.i AS bucket FROM draws d
