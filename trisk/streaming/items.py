@@ -275,6 +275,10 @@ def bounded_runs(spark: SparkSession, root: str, lines: DataFrame, out: str,
     def handle(batch: DataFrame, batch_id: int) -> None:
         cached = batch.persist()
         try:
+            if cached.isEmpty():
+                # A batch that only advances the watermark changes no run's
+                # state; the previous batch's published state stays the latest.
+                return
             state = state_before(batch_id)
             per_second = (cached.groupBy("stream_id", "second")
                           .agg(F.count("item").alias("n"))
