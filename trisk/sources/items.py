@@ -48,12 +48,15 @@ def read_item_stream(spark: SparkSession, root: str, max_files_per_trigger: int
     return reader.parquet(table_path(root, "item_lines") + "*")
 
 
-def read_socket_items(spark: SparkSession, host: str, port: int) -> DataFrame:
-    """Lines from a TCP feed as a streaming DataFrame ``line, recv_ts``.
+def read_socket_items(spark: SparkSession, host: str, port: int, stream_id: int) -> DataFrame:
+    """Lines from a live TCP feed as a streaming DataFrame ``stream_id, recv_ts, line``.
 
-    The socket source cannot replay after a failure; use it for live feeds
-    only and land the lines in a table for anything that must be exact.
+    The socket source stamps each line with its arrival time but carries no
+    sequence number, so redeliveries cannot be told apart, and it cannot
+    replay after a failure. Use it for live monitoring; land the lines in a
+    table (with sequence numbers) for anything that must be exact.
     """
     return (spark.readStream.format("socket").option("host", host).option("port", port)
             .option("includeTimestamp", True).load()
-            .select(F.col("value").alias("line"), F.col("timestamp").alias("recv_ts")))
+            .select(F.lit(stream_id).cast("bigint").alias("stream_id"),
+                    F.col("timestamp").alias("recv_ts"), F.col("value").alias("line")))
