@@ -10,7 +10,7 @@ from trisk.plans import graphs, ingest, items
 from trisk.plans import graphs_sql
 
 
-@pytest.fixture(scope="module", params=["sf0.001", "sf0.01"])
+@pytest.fixture(scope="module", params=["sf0.001", "sf0.01", "odd"])
 def root(request, data_dir):
     return os.path.join(data_dir, request.param)
 
