@@ -56,8 +56,13 @@ def test_physical_partitions_estimator_runs_every_run(spark, root):
     got = graphs.triangle_estimate_physical_partitions(spark, root).collect()
     runs = spark.read.parquet(os.path.join(root, "triangle_runs.parquet")).count()
     assert len(got) == runs
+    exact = {r[0]: r[1] for r in graphs.triangle_count_exact(spark, root).collect()}
+    graph_of = {r[0]: r[1] for r in spark.read.parquet(
+        os.path.join(root, "triangle_runs.parquet")).select("run_id", "graph_id").collect()}
     for r in got:
         assert r["estimate"] == r["colors"] ** 2 * r["partition_triangles"]
+        if r["colors"] == 1:
+            assert r["estimate"] == exact[graph_of[r["run_id"]]]
 
 
 def test_export_round_trip(spark, data_dir, scratch):

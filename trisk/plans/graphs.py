@@ -600,27 +600,19 @@ def approx_triangle_count(spark: SparkSession, root: str, edges_per_color: int =
 def triangle_estimate_physical_partitions(spark: SparkSession, root: str) -> DataFrame:
     """The layout-dependent partition estimator, kept for comparison.
 
-    For each run the raw valid rows of its graph are dealt round-robin into
-    ``C`` Spark partitions; triangles are counted inside each partition (as a
-    group of the distributed counter, not in one task) and the sum is scaled
-    by ``C^2``. Copies of one edge in different partitions each count, as in
-    the original estimator, so the result depends on physical layout.
-    ``run_id, colors, partition_triangles, estimate``.
+    Each run deals the raw valid rows of its graph round-robin into ``C``
+    parts by their position in the scan (row ids follow the input splits),
+    counts triangles inside each part (as a group of the distributed
+    counter, not in one task) and scales the sum by ``C^2``. Copies of one
+    edge in different parts each count, so the result depends on physical
+    layout, like counting inside ``C`` physical partitions, but no stage is
+    narrowed to ``C`` tasks. ``run_id, colors, partition_triangles, estimate``.
     """
     job = GraphJob(spark, root)
-    runs = job.runs.select("run_id", "graph_id", "colors").orderBy("run_id").collect()
-    parts = []
-    for run in runs:
-        rows = (job.rows.where(F.col("graph_id") == run["graph_id"]).repartition(run["colors"])
-                .withColumn("run_id", F.lit(run["run_id"]).cast("bigint"))
-                .withColumn("part", F.spark_partition_id()))
-        parts.append(rows)
-    if not parts:
-        return spark.createDataFrame(
-            [], "run_id bigint, colors int, partition_triangles bigint, estimate bigint")
-    rows = parts[0]
-    for p in parts[1:]:
-        rows = rows.unionByName(p)
+    positioned = job.rows.withColumn("_pos", F.monotonically_increasing_id())
+    rows = (positioned.join(job.runs.select("run_id", "graph_id", "colors"), "graph_id")
+            .withColumn("part", F.pmod(F.col("_pos"), F.col("colors").cast("bigint")).cast("int"))
+            .select("graph_id", "run_id", "part", "src", "dst"))
     keys = ["graph_id", "run_id", "part"]
     canon = canonical_edges(rows, keys)
     oriented = orient_edges(canon, job.degrees, job.hot)
