@@ -7,6 +7,8 @@ and always give non-negative residues.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -64,8 +66,6 @@ def poly_coefficient(seed: int, role: str, rep: int, power: int) -> int:
     The first 15 hex digits of ``md5("seed,role,rep,power")``, reduced modulo
     2^31 - 1. Derived from the seed alone, so results are reproducible.
     """
-    import hashlib
-
     digest = hashlib.md5(f"{seed},{role},{rep},{power}".encode()).hexdigest()
     return int(digest[:15], 16) % POLY_PRIME
 

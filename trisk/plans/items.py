@@ -30,7 +30,13 @@ from trisk.operators.frequency import (
 )
 from trisk.operators.graph import zero_fill
 from trisk.operators.prefix import prefix_sum
-from trisk.operators.sketch import f2_estimates, full_grid, point_estimates, sketch_cells
+from trisk.operators.sketch import (
+    f2_estimates,
+    full_grid,
+    point_estimates,
+    probes,
+    sketch_cells,
+)
 from trisk.runtime import parameter_table
 from trisk.sources.items import item_line_rejects, parse_item_lines
 from trisk.sources.tables import read_table
@@ -308,8 +314,6 @@ def sketch_error_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def sketch_bucket_load(spark: SparkSession, root: str) -> DataFrame:
     """Per cell: distinct items sharing it, their occurrences and the counter."""
-    from trisk.operators.sketch import probes
-
     job = ItemJob(spark, root)
     load = probes(job.run_hist, job.draws).groupBy("run_id", "rep", "bucket").agg(
         F.count(F.lit(1)).alias("n_items"), F.sum("freq").alias("n_occurrences"),
