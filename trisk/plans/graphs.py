@@ -47,10 +47,8 @@ class GraphJob:
     """Shared inputs of one graph query over the tables in ``root``.
 
     ``kinds`` names the triangle counts the query needs (exact per graph,
-    single-colour per run, rep and colour, same-group per run and group).
-    They are counted in a single pass of the triangle counter, each kind
-    and group being its own subgraph, so a report costs one adjacency build
-    and one probe join however many counts it combines. ``color_runs``
+    single-colour per run, rep and colour, same-group per run and group);
+    only those are built. ``color_runs``
     optionally limits colour sampling to some runs, and ``exact_graphs`` the
     exact count to some graphs.
     """
@@ -168,34 +166,37 @@ class GraphJob:
         return (paired.where(F.col("cu") == F.col("cv"))
                 .select("graph_id", "run_id", "rep", F.col("cu").alias("color"), "x", "y"))
 
-    @cached_property
-    def counts(self) -> DataFrame:
-        """Triangles of every requested kind: ``graph_id, run_id, kind, rep, part, triangles``."""
-        parts = []
-        if EXACT in self.kinds:
+    def kind_edges(self, kind: int) -> DataFrame:
+        """Oriented edges of one kind of count: ``graph_id, run_id, kind, rep, part, x, y``."""
+        if kind == EXACT:
             edges = self.oriented
             if self.exact_graphs is not None:
                 edges = edges.join(self.exact_graphs.select("graph_id"), "graph_id", "left_semi")
-            parts.append(edges.select("graph_id", F.lit(-1).cast("bigint").alias("run_id"),
-                                      F.lit(EXACT).alias("kind"), F.lit(0).alias("rep"),
-                                      F.lit(0).alias("part"), "x", "y"))
-        if COLOR in self.kinds:
-            parts.append(self.mono_oriented.select("graph_id", "run_id", F.lit(COLOR).alias("kind"),
-                                                   "rep", F.col("color").alias("part"), "x", "y"))
-        if GROUP in self.kinds:
-            parts.append(self.grouped_oriented.select("graph_id", "run_id",
-                                                      F.lit(GROUP).alias("kind"),
-                                                      F.lit(0).alias("rep"),
-                                                      F.col("grp").alias("part"), "x", "y"))
-        edges = parts[0]
-        for p in parts[1:]:
-            edges = edges.unionByName(p)
-        return count_triangles(edges, COUNT_KEYS, self.hot)
+            return edges.select("graph_id", F.lit(-1).cast("bigint").alias("run_id"),
+                                F.lit(EXACT).alias("kind"), F.lit(0).alias("rep"),
+                                F.lit(0).alias("part"), "x", "y")
+        if kind == COLOR:
+            return self.mono_oriented.select("graph_id", "run_id", F.lit(COLOR).alias("kind"),
+                                             "rep", F.col("color").alias("part"), "x", "y")
+        return self.grouped_oriented.select("graph_id", "run_id", F.lit(GROUP).alias("kind"),
+                                            F.lit(0).alias("rep"), F.col("grp").alias("part"),
+                                            "x", "y")
+
+    @cached_property
+    def _counts(self) -> dict:
+        return {}
 
     def counts_of(self, kind: int) -> DataFrame:
+        """Triangles of one kind per group: ``graph_id, run_id, kind, rep, part, triangles``.
+
+        Each kind runs its own pass of the counter; the passes share the
+        canonical graph and its orientation, whose exchanges Spark reuses.
+        """
         if kind not in self.kinds:
             raise ValueError(f"this job does not count kind {kind}")
-        return self.counts.where(F.col("kind") == kind)
+        if kind not in self._counts:
+            self._counts[kind] = count_triangles(self.kind_edges(kind), COUNT_KEYS, self.hot)
+        return self._counts[kind]
 
     @cached_property
     def mono_triangles_by_color(self) -> DataFrame:
