@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +20,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder named by ``spark.checkpoint.dir``.
 
     Streaming checkpoints, merged tables and quarantines live below it, so
-    that every executor and a restarted driver see the same files.
+    that every executor and a restarted driver see the same files. A local
+    session without the setting gets a temporary folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -26,6 +29,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         chosen = spark.sparkContext._jsc.sc().getCheckpointDir()
         root = chosen.get() if chosen.isDefined() else None
+    if not root and re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        root = tempfile.mkdtemp(prefix="trisk-checkpoints-")
+        spark.sparkContext.setCheckpointDir(root)
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by the cluster"
