@@ -1,0 +1,40 @@
+"""Connected components of a graph given as an edge table."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from trisk.llm.common import stored
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``node, component`` for every node of ``edges`` (columns ``a, b``).
+
+    ``component`` is the smallest node reachable. Each round links every
+    neighbour of a node to the smallest node of its neighbourhood, first the
+    larger and then the smaller neighbours, until only stars remain. Rounds
+    grow with the logarithm of the longest path. A node with very many
+    neighbours is only ever aggregated or joined, never gathered.
+    """
+    links = stored(edges.where("a != b").select(F.greatest("a", "b").alias("a"),
+                                                F.least("a", "b").alias("b")).distinct(), "links")
+    before = None
+    while True:
+        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        lowest = both.groupBy("a").agg(F.min("b").alias("low")).select(
+            "a", F.least("a", "low").alias("low"))
+        large = (both.where("b > a").join(lowest, "a")
+                 .select(F.col("b").alias("a"), F.col("low").alias("b")).where("a != b").distinct())
+        lowest = large.groupBy("a").agg(F.min("b").alias("low"))
+        small = (large.join(lowest, "a")
+                 .select(F.explode(F.array(F.struct("b", "low"), F.struct(F.col("a").alias("b"), "low")))
+                         .alias("e")).select(F.col("e.b").alias("a"), F.col("e.low").alias("b"))
+                 .where("a != b").distinct())
+        links = stored(small, "links")
+        now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
+        if now == before:
+            break
+        before = now
+    return links.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
+        links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
