@@ -20,7 +20,7 @@ _BASE = 0x9E3779B97F4A7C15
 PIECE = 100_000
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=32)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     up, down = np.ones(size, np.uint64), np.ones(size, np.uint64)
     up[1:] = _BASE

@@ -20,8 +20,8 @@ from trisk.llm.training import Adam, sigmoid, spread_sample
 
 PASSAGE = 64
 # Labelled documents used for training.
-MAX_LABELLED = 4000
-HIDDEN, STEPS, RATE, DECAY, SEED = 16, 400, 0.02, 1e-4, 5
+MAX_LABELLED = 2500
+HIDDEN, STEPS, RATE, DECAY, SEED = 16, 250, 0.02, 1e-4, 5
 
 # Classes of characters whose shares describe a passage; other ones form the last class.
 CLASSES = [b"abcdefghijklmnopqrstuvwxyz", b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789",

@@ -21,8 +21,9 @@ from trisk.llm.training import Adam, sigmoid, spread_sample
 
 # Documents used for training.
 MAX_TOXIC, MAX_UNLABELLED = 3000, 8000
-# Hashed features; those kept are over-represented in toxic texts by this factor.
-SPACE, MAX_FEATURES, MIN_LIFT, MIN_TEXTS = 1 << 22, 4000, 3.0, 3
+# Hashed features. Those kept are over-represented in toxic texts by the factor MIN_LIFT
+# and by MIN_DEVIATIONS standard deviations of a chance count.
+SPACE, MAX_FEATURES, MIN_LIFT, MIN_DEVIATIONS = 1 << 22, 4000, 5.0, 5.0
 STEPS, RATE, DECAY = 300, 0.05, 1e-4
 PREFIXES = (4, 5)
 
@@ -48,8 +49,11 @@ class ToxicityModel:
 
         in_toxic, in_any = counts(toxic), counts(unlabelled)
         share = in_toxic / max(1, len(toxic))
-        lift = share / ((in_any + 1) / (len(unlabelled) + 1))
-        known = np.flatnonzero((in_toxic >= MIN_TEXTS) & (lift >= MIN_LIFT))
+        usual = in_any / max(1, len(unlabelled))
+        lift = share / (usual + 0.5 / (len(unlabelled) + 1))
+        chance = usual * len(toxic)
+        known = np.flatnonzero((lift >= MIN_LIFT)
+                               & (in_toxic - chance >= MIN_DEVIATIONS * np.sqrt(chance + 0.5)))
         known = np.sort(known[np.argsort(-share[known] * np.log(lift[known]), kind="stable")][:MAX_FEATURES])
         self.known = known.astype(np.int32)
         self.parameters = {"weights": np.zeros(len(known)), "bias": np.array([np.log(prior / (1 - prior))])}
