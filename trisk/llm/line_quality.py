@@ -22,21 +22,23 @@ MAX_TEXTS_WITH_LINE = 20
 MAX_BOILERPLATE_PERCENT = 80
 
 # Words covered by three-word windows that occur at least twice in `_words`.
-# Windows are sorted by hash, so that equal ones become neighbours. Their positions,
-# sorted again, tell how many words each window adds to those already covered.
+# Most texts repeat no window, which their distinct hashes show. Otherwise windows are
+# sorted by hash, so that equal ones become neighbours. Their positions, sorted again,
+# tell how many words each window adds to those already covered.
 # `transform(array(x), name -> ...)[0]` gives the value x a name, so it is computed once.
 REPEATED_WORDS = """
 CASE WHEN size(_words) < 4 THEN 0L ELSE
 transform(array(transform(_words, w -> xxhash64(w))), h ->
-  transform(array(sort_array(transform(sequence(0, size(h) - 3),
-                                       i -> struct(xxhash64(h[i], h[i + 1], h[i + 2]) AS hash, i AS at)))), s ->
-    aggregate(
-      sort_array(transform(
-        filter(s, (x, i) -> get(s, i - 1).hash <=> x.hash OR get(s, i + 1).hash <=> x.hash),
-        x -> x.at)),
-      named_struct('last', -3, 'covered', 0L),
-      (a, at) -> named_struct('last', at, 'covered', a.covered + least(3, at - a.last)),
-      a -> a.covered))[0])[0]
+  transform(array(transform(sequence(0, size(h) - 3), i -> xxhash64(h[i], h[i + 1], h[i + 2]))), v ->
+    CASE WHEN size(array_distinct(v)) = size(v) THEN 0L ELSE
+    transform(array(sort_array(transform(v, (x, i) -> struct(x AS hash, i AS at)))), s ->
+      aggregate(
+        sort_array(transform(
+          filter(s, (x, i) -> get(s, i - 1).hash <=> x.hash OR get(s, i + 1).hash <=> x.hash),
+          x -> x.at)),
+        named_struct('last', -3, 'covered', 0L),
+        (a, at) -> named_struct('last', at, 'covered', a.covered + least(3, at - a.last)),
+        a -> a.covered))[0] END)[0])[0]
 END
 """
 
@@ -89,14 +91,14 @@ def boilerplate_lines(docs: DataFrame, host: str = "source", text: str = "text",
                         F.xxhash64(F.col(text)).alias("_text"), line.alias("l"))
             .select("_host", "_text", "l.line", "l.line_words").where("line_words > 0")
             .groupBy("_host", "_text", "line").agg(F.max("line_words").alias("line_words")))
-    common = (held.groupBy("_host", "line").count().where(F.col("count") > max_texts)
-              .select("_host", "line", F.lit(True).alias("common")))
-    # Only texts that hold a common line are of interest, and few lines are common.
+    common = (held.groupBy("_host", "line")
+              .agg(F.count("*").alias("texts"), F.max("line_words").alias("common_words"))
+              .where(F.col("texts") > max_texts).drop("texts"))
     return (held.join(common, ["_host", "line"], "left")
             .groupBy("_host", "_text")
-            .agg((100 * F.sum(F.when(F.col("common"), F.col("line_words")).otherwise(0))
+            .agg((100 * F.sum(F.coalesce("common_words", F.lit(0)))
                   / F.sum("line_words")).alias("boilerplate_percent"),
-                 F.collect_set(F.when(F.col("common"), F.col("line"))).alias("boilerplate"))
+                 F.collect_set(F.when(F.col("common_words").isNotNull(), F.col("line"))).alias("boilerplate"))
             .where(F.size("boilerplate") > 0))
 
 
