@@ -37,3 +37,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = fresh_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def join_spread(df: DataFrame, found: DataFrame, key: str, spread: int = 32) -> DataFrame:
+    """Left join with ``found``, which has one row per ``key``, when very many rows of ``df`` may share a key.
+
+    The rows of a key go to ``spread`` tasks, and ``found`` is copied to each.
+    Only use it where ``found`` is much smaller than ``df``.
+    """
+    part = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]), F.lit(spread))
+    copies = found.withColumn("_spread", F.explode(F.sequence(F.lit(0), F.lit(spread - 1))))
+    return df.withColumn("_spread", part).join(copies, [key, "_spread"], "left").drop("_spread")

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trisk.llm.common import with_columns
+from trisk.llm.common import join_spread, with_columns
 from trisk.runtime import path_exists
 
 RULES_VERSION = "1"
@@ -29,7 +29,6 @@ MIN_SECRET, MIN_ACCESS = 6, 20
 
 FINDINGS = {"kinds": "array<string>", "starts": "array<int>", "ends": "array<int>"}
 LEDGER = "blob string, rules string, " + ", ".join(f"{name} {kind}" for name, kind in FINDINGS.items())
-SPREAD = 32
 
 
 def find_secrets(text: str) -> list[tuple[int, int, int]]:
@@ -83,18 +82,12 @@ def scan_versions(docs: DataFrame, ledger: str, text: str = "text") -> DataFrame
               .groupBy("blob").agg(F.first("text").alias("text"))
               .join(read_ledger(spark, ledger).select("blob"), "blob", "left_anti"))
     unseen.mapInArrow(_scan, LEDGER).write.mode("append").parquet(ledger)
-    # One content may be in very many documents, so its rows are spread over several keys.
-    # Only contents with findings are copied to all of them.
-    spread = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in docs.columns if c != text]), F.lit(SPREAD))
     findings = (read_ledger(spark, ledger).drop("rules").where(F.size("kinds") > 0)
-                .dropDuplicates(["blob"])
-                .withColumn("_spread", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1)))))
-    named = with_columns(docs, {"blob": blob}).withColumn("_spread", spread)
-    found = named.drop(text, *FINDINGS).join(
-        findings, (named["blob"] == findings["blob"]) & (named["_spread"] == findings["_spread"]), "left")
-    return found.select(
-        *[named[f"`{c}`"] for c in named.columns if c not in (text, "_spread", *FINDINGS)],
-        *[F.coalesce(findings[c], F.array().cast(kind)).alias(c) for c, kind in FINDINGS.items()])
+                .dropDuplicates(["blob"]))
+    # One content may be in very many documents, but few contents have findings.
+    named = with_columns(docs, {"blob": blob}).drop(text, *FINDINGS)
+    return with_columns(join_spread(named, findings, "blob"), {
+        c: F.coalesce(F.col(c), F.array().cast(kind)) for c, kind in FINDINGS.items()})
 
 
 def span_list() -> Column:

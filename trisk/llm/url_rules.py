@@ -12,7 +12,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trisk.llm.common import with_columns
+from trisk.llm.common import join_spread, with_columns
 
 # (verdict, host, path): holds for the host and its subdomains, and paths that start so.
 FIXED_RULES = [
@@ -107,7 +107,7 @@ def judge_urls(pages: DataFrame, labelled: DataFrame, url: str = "url",
     open_sets = parts.where("_fixed IS NULL").select(F.col("_tokens").alias("tokens")).distinct()
     bad = (matching_sets(open_sets, mine_rules(labelled))
            .select(F.col("tokens").alias("_tokens"), F.lit("block").alias("_mined")))
-    return with_columns(parts.join(bad, "_tokens", "left"), {
+    return with_columns(join_spread(parts, bad, "_tokens"), {
         "rule": F.col("_fixed.rule"),
         "verdict": F.coalesce("_fixed.verdict", "_mined", F.lit("allow")),
     }).drop("_fixed", "_tokens", "_mined")
