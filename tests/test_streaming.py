@@ -58,15 +58,15 @@ def one_file_per_batch(spark, root):
 
 def test_histogram_and_sketch_equal_batch_results(spark, replay, scratch):
     S.count_frequencies(spark, one_file_per_batch(spark, replay), os.path.join(scratch, "h"))
-    hist = S._latest(spark, os.path.join(scratch, "h", "histogram"), ["stream_id", "item"],
-                     ["freq"]).select("stream_id", "item", "freq")
+    hist = S._latest(spark, os.path.join(scratch, "h", "histogram"), S.HISTOGRAM,
+                     ["stream_id", "item"], "freq").select("stream_id", "item", "freq")
     batches = spark.read.parquet(os.path.join(scratch, "h", "histogram")).select(
         "batch_id").distinct().count()
     assert batches == PARTS
     assert compare.rows_of_spark(hist) == compare.rows_of_spark(I.item_frequencies(spark, replay))
     S.sketch_stream(spark, replay, one_file_per_batch(spark, replay), os.path.join(scratch, "s"))
-    cells = S._latest(spark, os.path.join(scratch, "s", "cells"), ["run_id", "rep", "bucket"],
-                      ["counter"]).where("counter != 0")
+    cells = S._latest(spark, os.path.join(scratch, "s", "cells"), S.CELLS,
+                      ["run_id", "rep", "bucket"], "counter").where("counter != 0")
     want = I.count_sketch(spark, replay).where("counter != 0")
     assert compare.rows_of_spark(cells.select("run_id", "rep", "bucket", "counter")) == \
         compare.rows_of_spark(want)
@@ -103,3 +103,51 @@ def test_restart_resumes_from_checkpoint(spark, source, replay, tmp_path_factory
         "stream_id", "seq", "recv_ts", "item")
     assert compare.mismatches(items, con, items_sql.ITEM_STREAM_INGEST,
                               os.path.join(scratch, "cmp2"))[:2] == (0, 0)
+
+
+SQL_BY_JOB = {
+    S.item_stream_ingest: items_sql.ITEM_STREAM_INGEST,
+    S.stream_batch_counts: items_sql.STREAM_BATCH_COUNTS,
+    S.stream_frequencies: items_sql.ITEM_FREQUENCIES,
+    S.stream_until_threshold: items_sql.STREAM_UNTIL_THRESHOLD,
+}
+
+
+def test_streams_landed_out_of_order_lose_no_rows(spark, source, tmp_path_factory, monkeypatch, scratch):
+    """One stream lands in later files than another, although its rows arrived a day earlier."""
+    root = str(tmp_path_factory.mktemp("late"))
+    copy_tables(spark, source, root)
+    lines = spark.read.parquet(os.path.join(source, "item_lines.parquet"))
+    early = F.col("recv_ts") - F.expr("INTERVAL 1 DAY")
+    monkeypatch.setattr(S, "read_item_stream", one_file_per_batch)
+    outs = {job: os.path.join(scratch, job.__name__) for job in SQL_BY_JOB}
+    for part in (lines.where("stream_id = 31"),
+                 lines.where("stream_id != 31").withColumn("recv_ts", early)):
+        part.coalesce(1).write.mode("append").parquet(os.path.join(root, "item_lines.parquet"))
+        # The second pass restarts every job from its checkpoint.
+        found = {job: job(spark, root, out) for job, out in outs.items()}
+    con = compare.duck(root)
+    for number, (job, sql) in enumerate(SQL_BY_JOB.items()):
+        assert compare.mismatches(found[job], con, sql, os.path.join(scratch, f"c{number}"))[:2] == (0, 0), job
+
+
+def test_crossing_second_counts_whole_when_split_over_files(spark, source, tmp_path_factory, scratch):
+    """All runs have thresholds; ten items of the crossing second come in two files, the rest later."""
+    root = str(tmp_path_factory.mktemp("split"))
+    copy_tables(spark, source, root)
+    runs = spark.read.parquet(os.path.join(source, "sketch_runs.parquet")).where("stream_id = 31")
+    runs.withColumn("threshold", F.lit(5).cast("bigint")).write.parquet(os.path.join(root, "bounded.parquet"))
+    spark.read.parquet(os.path.join(root, "bounded.parquet")).write.mode("overwrite").parquet(
+        os.path.join(root, "sketch_runs.parquet"))
+    for first, last in ((0, 6), (6, 10), (10, 20), (20, 30)):
+        spark.range(first, last).select(
+            F.lit(31).cast("bigint").alias("stream_id"), F.col("id").alias("seq"),
+            F.timestamp_seconds(F.floor(F.col("id") / 10) + 1_772_409_600).alias("recv_ts"),
+            F.lit("7").alias("line"),
+        ).coalesce(1).write.mode("append").parquet(os.path.join(root, "item_lines.parquet"))
+    out = os.path.join(scratch, "split")
+    # The query would run for ever if it did not stop by itself.
+    S.bounded_runs(spark, root, one_file_per_batch(spark, root), out, every="1 second")
+    progress = S.BoundedItemJob(spark, root, out).progress.collect()
+    assert progress and all(r.reached and r.n_total == 10 for r in progress)
+    assert len(os.listdir(os.path.join(out, "snapshots"))) == 1

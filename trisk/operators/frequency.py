@@ -6,6 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+# Parts of one run that are ranked separately before its top K.
+TOP_K_SLICES = 64
+
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_HOUR = 3_600 * MICROS_PER_SECOND
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
@@ -54,13 +57,17 @@ def top_k(run_hist: DataFrame, k_col: str, k_max: int, order: list[Column],
           value_cols: list[str]) -> DataFrame:
     """First ``k`` rows per run in ``order``: ``run_id, rank, *value_cols``.
 
-    ``k`` varies per run; the literal bound ``k_max`` lets Spark keep only
-    the top rows of each run inside every task before the shuffle.
+    Each hashed slice of a run's items is cut to its own first ``k`` rows, and
+    only those are ranked together, so no task sorts a whole run. ``k`` varies
+    per run; up to its literal bound ``k_max`` Spark can drop rows even before
+    the shuffle.
     """
-    w = Window.partitionBy("run_id").orderBy(*order)
-    ranked = run_hist.withColumn("rank", F.row_number().over(w))
-    kept = ranked.where((F.col("rank") <= F.lit(k_max)) & (F.col("rank") <= F.col(k_col)))
-    return kept.select("run_id", F.col("rank").cast("int").alias("rank"), *value_cols)
+    sliced = run_hist.withColumn("_slice", F.pmod(F.xxhash64("item"), F.lit(TOP_K_SLICES)))
+    for keys in (["run_id", "_slice"], ["run_id"]):
+        rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+        sliced = sliced.withColumn("rank", rank).where(
+            (F.col("rank") <= F.lit(k_max)) & (F.col("rank") <= F.col(k_col)))
+    return sliced.select("run_id", F.col("rank").cast("int").alias("rank"), *value_cols)
 
 
 def by_frequency() -> list[Column]:

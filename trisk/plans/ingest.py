@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trisk import __version__
+from trisk.functions.parse import edge_fields
 from trisk.operators.graph import canonical_edges
 from trisk.runtime import job_dir, path_exists
 from trisk.sources.edges import edge_line_rejects, graph_rows, parse_edge_lines, read_edge_list
@@ -45,8 +46,7 @@ def edge_list_ingest(spark: SparkSession, root: str, out: str | None = None,
     valid = parse_edge_lines(lines)
     valid.write.mode("overwrite").partitionBy("graph_id").parquet(f"{out}/edges")
     rejects.write.mode("overwrite").parquet(f"{out}/rejects")
-    written = spark.read.parquet(f"{out}/edges")
-    return written.select(F.col("graph_id").cast("bigint"), "file_name", "line_no", "src", "dst")
+    return spark.read.schema(valid.schema).parquet(f"{out}/edges").select(valid.columns)
 
 
 def edge_line_rejects_job(spark: SparkSession, root: str) -> DataFrame:
@@ -57,12 +57,8 @@ def edge_line_rejects_job(spark: SparkSession, root: str) -> DataFrame:
 def edge_file_validation(spark: SparkSession, root: str) -> DataFrame:
     """Per landed file: lines, invalid lines, the first invalid line and a pass flag."""
     lines = read_table(spark, root, "edge_lines")
-    src = parse_edge_lines(lines.select("graph_id", "file_name", "line_no", "line"))
-    flagged = (lines.select("graph_id", "file_name", "line_no")
-               .join(src.select("file_name", "line_no", F.lit(True).alias("ok")),
-                     ["file_name", "line_no"], "left"))
-    bad = F.col("ok").isNull()
-    return (flagged.groupBy("file_name").agg(
+    bad = edge_fields(F.col("line"))[0].isNull()
+    return (lines.groupBy("file_name").agg(
         F.min("graph_id").alias("graph_id"), F.count(F.lit(1)).alias("n_lines"),
         F.count_if(bad).alias("n_invalid"),
         F.min(F.when(bad, F.col("line_no"))).alias("first_invalid_line"))
@@ -88,7 +84,8 @@ def canonical_edge_merge(spark: SparkSession, root: str, state: str | None = Non
     loads = edges.select("graph_id", "loaded_at").distinct()
     ledger_path = f"{state}/ledger"
     if path_exists(spark, ledger_path):
-        ledger = spark.read.parquet(ledger_path)
+        # A commit that was interrupted leaves a folder without rows.
+        ledger = spark.read.schema("graph_id bigint, loaded_at timestamp, version int").parquet(ledger_path)
         version = ledger.agg(F.max("version")).first()[0]
         done = ledger.select("graph_id", "loaded_at")
     else:
@@ -143,6 +140,9 @@ def canonical_edge_export(spark: SparkSession, root: str, out: str | None = None
                                                 F.col("dst").cast("string")).alias("value"))
     text.write.mode("overwrite").partitionBy("graph_id").text(out)
     back = spark.read.text(out)
+    if "graph_id" not in back.columns:
+        # Without any edge there is no folder to take the id from.
+        back = back.withColumn("graph_id", F.lit(None))
     return back.select(F.col("graph_id").cast("bigint"), F.col("value").alias("line"))
 
 

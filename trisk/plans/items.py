@@ -272,6 +272,8 @@ def top_k_items_with_ties(spark: SparkSession, root: str) -> DataFrame:
                                       F.min("phi_k").alias("phi_k")))
     last = (top.join(last.select("run_id", "k"), "run_id").where(F.col("rank") == F.col("k"))
             .select("run_id", "k", F.col("item").alias("last_item"), "phi_k"))
+    # One row per run. Joined by shuffle, all items of one frequency would meet in one task.
+    last = parameter_table(last)
     extra = (job.run_hist.join(last, "run_id")
              .where((F.col("freq") == F.col("phi_k")) & (F.col("item") > F.col("last_item"))))
     ranked = prefix_sum(extra, ["run_id"], "item", F.lit(1), "tail_rank",

@@ -4,9 +4,8 @@ Every job reads ``item_lines`` as a stream (or any streaming DataFrame with
 ``stream_id, seq, recv_ts, line``), keeps its state in a checkpoint, and
 publishes through ``foreachBatch`` into folders named by micro-batch id.
 A replayed micro-batch overwrites its own folder, so a restart neither
-loses nor repeats rows. Redeliveries repeat a row exactly, including its
-arrival time, so they are removed with a watermarked deduplication whose
-state expires once arrivals have moved past it.
+loses nor repeats rows. Redeliveries are removed by ``(stream_id, seq)``,
+however late they or the files that hold them arrive; no watermark drops rows.
 
 A "batch" in the results is one UTC second of arrival time, independent of
 how the engine happens to cut micro-batches.
@@ -15,13 +14,14 @@ how the engine happens to cut micro-batches.
 from __future__ import annotations
 
 import threading
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trisk.functions.hashing import affine_bucket, affine_sign
 from trisk.functions.parse import strict_long
-from trisk.operators.frequency import MICROS_PER_SECOND, utc_day, utc_floor
+from trisk.operators.frequency import MICROS_PER_SECOND, in_range, utc_day, utc_floor
 from trisk.operators.graph import zero_fill
 from trisk.operators.prefix import prefix_sum
 from trisk.operators.sketch import full_grid
@@ -29,25 +29,27 @@ from trisk.plans.items import ItemJob
 from trisk.runtime import fresh_dir, path_exists
 from trisk.sources.items import read_item_stream
 
-# How far arrivals may run ahead before deduplication state for a
-# (stream_id, seq) is dropped.
-DEDUP_WATERMARK = "10 minutes"
 
+def deduplicated(lines: DataFrame) -> DataFrame:
+    """Drop redeliveries: one row per ``(stream_id, seq)``.
 
-def deduplicated(lines: DataFrame, watermark: str = DEDUP_WATERMARK) -> DataFrame:
-    """Drop redeliveries: one row per ``(stream_id, seq)`` within the watermark."""
-    return (lines.withWatermark("recv_ts", watermark)
-            .dropDuplicatesWithinWatermark(["stream_id", "seq"]))
+    The state holds every sequence number seen, so rows of any age are
+    recognised. Keep it in RocksDB for long streams.
+    """
+    return lines.dropDuplicates(["stream_id", "seq"])
 
 
 def _run(query_builder, checkpoint: str, stop_flag: threading.Event | None = None,
-         poll_seconds: float = 0.5) -> None:
+         poll_seconds: float = 0.5, every: str | None = None) -> None:
     """Start a streaming query over all available input and wait for it.
 
+    With ``every`` (such as ``"1 second"``) the query goes on looking for new
+    input at that interval, until ``stop_flag`` is set.
     ``stop_flag`` lets a batch handler end the query early; the query is then
     stopped between micro-batches.
     """
-    q = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    when = {"processingTime": every} if every else {"availableNow": True}
+    q = query_builder.option("checkpointLocation", checkpoint).trigger(**when).start()
     try:
         while q.isActive:
             if stop_flag is not None and stop_flag.is_set():
@@ -61,10 +63,22 @@ def _run(query_builder, checkpoint: str, stop_flag: threading.Event | None = Non
             q.stop()
 
 
-def _latest(spark: SparkSession, path: str, keys: list[str], cols: list[str]) -> DataFrame:
-    """Latest published value per key over per-batch folders ``batch_id=<n>``."""
-    rows = spark.read.parquet(path)
-    return rows.groupBy(*keys).agg(*[F.max_by(c, "batch_id").alias(c) for c in cols])
+def _batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Rows published to ``batch_id=<n>`` folders; none if no batch was written completely."""
+    schema += ", batch_id bigint"
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
+HISTOGRAM = "stream_id bigint, item bigint, freq bigint"
+CELLS = "run_id bigint, rep int, bucket int, counter bigint"
+SECONDS = "stream_id bigint, batch_start timestamp, batch_size bigint"
+
+
+def _latest(spark: SparkSession, path: str, schema: str, keys: list[str], col: str) -> DataFrame:
+    """Latest published value of ``col`` per key."""
+    return _batches(spark, path, schema).groupBy(*keys).agg(F.max_by(col, "batch_id").alias(col))
 
 
 def _publish(df: DataFrame, path: str, batch_id: int) -> None:
@@ -101,15 +115,8 @@ def item_stream_ingest(spark: SparkSession, root: str, out: str | None = None) -
     """
     out = out or fresh_dir(spark, "item_stream_ingest")
     ingest_items(spark, read_item_stream(spark, root), out)
-    return _read_or_empty(spark, f"{out}/items",
-                          "stream_id bigint, seq bigint, recv_ts timestamp, item bigint",
-                          ["stream_id", "seq", "recv_ts", "item"])
-
-
-def _read_or_empty(spark: SparkSession, path: str, schema: str, cols: list[str]) -> DataFrame:
-    if path_exists(spark, path):
-        return spark.read.parquet(path).select(*cols)
-    return spark.createDataFrame([], schema)
+    return _batches(spark, f"{out}/items",
+                    "stream_id bigint, seq bigint, recv_ts timestamp, item bigint").drop("batch_id")
 
 
 # ---------------------------------------------------------------------------
@@ -120,12 +127,10 @@ def _read_or_empty(spark: SparkSession, path: str, schema: str, cols: list[str])
 def count_batches(spark: SparkSession, lines: DataFrame, out: str) -> None:
     """Count rows per stream and arrival second into ``<out>/seconds``.
 
-    A windowed streaming count in update mode; the watermark lets state for
-    past seconds expire, and every micro-batch publishes the seconds it
-    changed.
+    A windowed streaming count in update mode. The state holds one number per
+    second and stream, and every micro-batch publishes the seconds it changed.
     """
-    counts = (lines.withWatermark("recv_ts", DEDUP_WATERMARK)
-              .groupBy("stream_id", F.window("recv_ts", "1 second"))
+    counts = (lines.groupBy("stream_id", F.window("recv_ts", "1 second"))
               .agg(F.count(F.lit(1)).alias("batch_size")))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -150,10 +155,7 @@ def stream_batch_counts(spark: SparkSession, root: str, out: str | None = None)
     """
     out = out or fresh_dir(spark, "stream_batch_counts")
     count_batches(spark, read_item_stream(spark, root), out)
-    if not path_exists(spark, f"{out}/seconds"):
-        return spark.createDataFrame(
-            [], "stream_id bigint, batch_start timestamp, batch_size bigint, n_received bigint")
-    seconds = _latest(spark, f"{out}/seconds", ["stream_id", "batch_start"], ["batch_size"])
+    seconds = _latest(spark, f"{out}/seconds", SECONDS, ["stream_id", "batch_start"], "batch_size")
     return running_total(seconds, "stream_id", "batch_start", "batch_size", "n_received").select(
         "stream_id", "batch_start", "batch_size", "n_received")
 
@@ -188,9 +190,7 @@ def stream_frequencies(spark: SparkSession, root: str, out: str | None = None) -
     """Histogram of every stream since its start: ``stream_id, item, freq``."""
     out = out or fresh_dir(spark, "stream_frequencies")
     count_frequencies(spark, read_item_stream(spark, root), out)
-    if not path_exists(spark, f"{out}/histogram"):
-        return spark.createDataFrame([], "stream_id bigint, item bigint, freq bigint")
-    return _latest(spark, f"{out}/histogram", ["stream_id", "item"], ["freq"]).select(
+    return _latest(spark, f"{out}/histogram", HISTOGRAM, ["stream_id", "item"], "freq").select(
         "stream_id", "item", "freq")
 
 
@@ -224,9 +224,7 @@ def stream_count_sketch(spark: SparkSession, root: str, out: str | None = None)
     sketch_stream(spark, root, read_item_stream(spark, root), out)
     job = ItemJob(spark, root)
     grid = full_grid(job.draws)
-    if not path_exists(spark, f"{out}/cells"):
-        return grid.withColumn("counter", F.lit(0).cast("bigint"))
-    cells = _latest(spark, f"{out}/cells", ["run_id", "rep", "bucket"], ["counter"])
+    cells = _latest(spark, f"{out}/cells", CELLS, ["run_id", "rep", "bucket"], "counter")
     return zero_fill(grid, cells, ["run_id", "rep", "bucket"], ["counter"])
 
 
@@ -235,98 +233,60 @@ def stream_count_sketch(spark: SparkSession, root: str, out: str | None = None)
 # ---------------------------------------------------------------------------
 
 
+COUNTED = "stream_id bigint, second timestamp, item bigint, n bigint"
+
+
+def covered_prefix(runs: DataFrame, counted: DataFrame) -> DataFrame:
+    """How far each run reads: ``run_id, reached, stop_batch, n_total, complete``.
+
+    ``counted`` holds items per stream and arrival second, from any number of
+    micro-batches. ``stop_batch`` is the first second after which the stream
+    has ``threshold`` items, or else the last one. A run is complete once a
+    later second was seen, as more items of that second may come until then.
+    """
+    seconds = counted.groupBy("stream_id", "second").agg(
+        F.sum(F.when(F.col("item").isNotNull(), F.col("n")).otherwise(0)).alias("n"))
+    total = prefix_sum(seconds, ["stream_id"], "second", F.col("n"), "total", utc_day(F.col("second")))
+    over = F.col("total") >= F.col("threshold")
+    return (runs.select("run_id", "stream_id", "threshold").join(total, "stream_id")
+            .groupBy("run_id")
+            .agg(F.min(F.when(over, F.col("second"))).alias("cross"), F.max("second").alias("last"),
+                 F.coalesce(F.min(F.when(over, F.col("total"))), F.max("total")).cast("bigint").alias("n_total"))
+            .select("run_id", F.col("cross").isNotNull().alias("reached"),
+                    F.coalesce("cross", "last").alias("stop_batch"), "n_total",
+                    F.coalesce(F.col("cross") < F.col("last"), F.lit(False)).alias("complete")))
+
+
 def bounded_runs(spark: SparkSession, root: str, lines: DataFrame, out: str,
-                 stop_when_reached: bool = True) -> None:
-    """Consume whole arrival seconds per run until its item threshold is reached.
-
-    For each micro-batch the handler counts items per run and arrival second,
-    adds the run's total so far (the state published by the previous
-    micro-batch), finds the first second after which the total reaches the
-    threshold, and keeps only items up to and including that second; later
-    seconds count nothing. It publishes the covered in-range histogram per
-    run to ``<out>/histogram`` and the full state ``run_id, n_total,
-    reached, stop_batch`` to ``<out>/progress``. Once every run has a
-    threshold and has reached it, the stream is stopped.
+                 every: str | None = None) -> None:
+    """Consume a line stream until every run has all it needs, or the input ends.
+
+    Each micro-batch publishes its items, counted per stream and arrival
+    second, to ``<out>/counted``. Which seconds a run covers follows from all
+    of them together, so neither the cut into micro-batches nor a restart
+    changes it. The stream stops early once each run has a threshold and is
+    complete. At the end, the histogram and the sketch of every run's covered
+    prefix are written to a new folder below ``<out>/snapshots``.
     """
-    job = ItemJob(spark, root)
-    runs = job.runs.select("run_id", "stream_id", "lo", "hi", "threshold")
-    run_rows = runs.collect()
-    all_bounded = bool(run_rows) and all(r["threshold"] is not None for r in run_rows)
+    runs = ItemJob(spark, root).runs
+    all_bounded = not runs.isEmpty() and runs.where("threshold IS NULL").isEmpty()
     done = threading.Event()
     parsed = deduplicated(lines).select(
         "stream_id", utc_floor(F.col("recv_ts"), MICROS_PER_SECOND).alias("second"),
         strict_long(F.col("line")).alias("item"))
-    start_state = runs.select("run_id", "threshold", F.lit(0).cast("bigint").alias("n_total"),
-                              F.lit(False).alias("reached"),
-                              F.lit(None).cast("timestamp").alias("stop_batch"))
-
-    def state_before(batch_id: int) -> DataFrame:
-        path = f"{out}/progress"
-        if path_exists(spark, path):
-            prog = spark.read.parquet(path).where(F.col("batch_id") < batch_id)
-            last = prog.agg(F.max("batch_id")).first()[0]
-            if last is not None:
-                prev = prog.where(F.col("batch_id") == last).drop("batch_id")
-                return runs.select("run_id", "threshold").join(prev, "run_id", "left").select(
-                    "run_id", "threshold", F.coalesce("n_total", F.lit(0)).alias("n_total"),
-                    F.coalesce("reached", F.lit(False)).alias("reached"), "stop_batch")
-        return start_state
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        cached = batch.persist()
-        try:
-            if cached.isEmpty():
-                # A batch that only advances the watermark changes no run's
-                # state; the previous batch's published state stays the latest.
-                return
-            state = state_before(batch_id)
-            per_second = (cached.groupBy("stream_id", "second")
-                          .agg(F.count("item").alias("n"))
-                          .join(F.broadcast(runs.select("run_id", "stream_id")), "stream_id"))
-            running = prefix_sum(per_second, ["run_id"], "second", F.col("n"), "in_batch",
-                                 utc_day(F.col("second")))
-            secs = (running.join(F.broadcast(state), "run_id")
-                    .withColumn("cum", F.col("n_total") + F.col("in_batch")))
-            crossing = (secs.where(~F.col("reached") & F.col("threshold").isNotNull()
-                                   & (F.col("cum") >= F.col("threshold")))
-                        .groupBy("run_id").agg(F.min("second").alias("cross")))
-            secs = secs.join(crossing, "run_id", "left")
-            covered = secs.where(
-                (F.col("reached") & (F.col("second") <= F.col("stop_batch")))
-                | (~F.col("reached") & (F.col("cross").isNull()
-                                        | (F.col("second") <= F.col("cross")))))
-            summary = covered.groupBy("run_id").agg(
-                F.sum("n").alias("n_new"), F.max("second").alias("upto"),
-                F.max("cross").alias("cross"))
-            progress = state.join(summary, "run_id", "left").select(
-                "run_id",
-                (F.col("n_total") + F.coalesce("n_new", F.lit(0))).cast("bigint").alias("n_total"),
-                (F.col("reached") | F.col("cross").isNotNull()).alias("reached"),
-                F.when(F.col("reached"), F.col("stop_batch"))
-                .when(F.col("cross").isNotNull(), F.col("cross"))
-                .otherwise(F.greatest("stop_batch", "upto")).alias("stop_batch"),
-                "upto")
-            # One row per run: the new state and how far this batch is covered.
-            rows = progress.collect()
-            schema = "run_id bigint, n_total bigint, reached boolean, stop_batch timestamp"
-            _publish(spark.createDataFrame([r[:4] for r in rows], schema), f"{out}/progress",
-                     batch_id)
-            limits = spark.createDataFrame(
-                [(r["run_id"], r["upto"]) for r in rows if r["upto"] is not None],
-                "run_id bigint, upto timestamp")
-            bounds = F.broadcast(runs.select("run_id", "stream_id", "lo", "hi").join(limits,
-                                                                                     "run_id"))
-            kept = (cached.join(bounds, "stream_id")
-                    .where((F.col("second") <= F.col("upto"))
-                           & F.col("item").between(F.col("lo"), F.col("hi"))))
-            hist = kept.groupBy("run_id", "item").agg(F.count(F.lit(1)).alias("freq"))
-            _publish(hist, f"{out}/histogram", batch_id)
-            if stop_when_reached and all_bounded and all(r["reached"] for r in rows):
+        _publish(batch.groupBy("stream_id", "second", "item").agg(F.count(F.lit(1)).alias("n")),
+                 f"{out}/counted", batch_id)
+        if all_bounded:
+            covered = covered_prefix(runs, _batches(spark, f"{out}/counted", COUNTED))
+            if runs.join(covered.where("complete"), "run_id", "left_anti").isEmpty():
                 done.set()
-        finally:
-            cached.unpersist()
 
-    _run(parsed.writeStream.foreachBatch(handle), f"{out}/_checkpoint", done)
+    _run(parsed.writeStream.foreachBatch(handle), f"{out}/_checkpoint", done, every=every)
+    job, snapshot = BoundedItemJob(spark, root, out), f"{out}/snapshots/{uuid.uuid4().hex}"
+    job.run_hist.write.parquet(f"{snapshot}/histogram")
+    job.cells.write.parquet(f"{snapshot}/sketch")
 
 
 class BoundedItemJob(ItemJob):
@@ -334,29 +294,21 @@ class BoundedItemJob(ItemJob):
 
     def __init__(self, spark: SparkSession, root: str, out: str):
         super().__init__(spark, root)
-        self.out = out
+        self.counted = _batches(spark, f"{out}/counted", COUNTED)
 
     @property
     def progress(self) -> DataFrame:
-        path = f"{self.out}/progress"
-        base = self.runs.select("run_id")
-        if not path_exists(self.spark, path):
-            return base.select("run_id", F.lit(0).cast("bigint").alias("n_total"),
-                               F.lit(False).alias("reached"),
-                               F.lit(None).cast("timestamp").alias("stop_batch"))
-        prog = self.spark.read.parquet(path)
-        last = prog.agg(F.max("batch_id")).first()[0]
-        latest = prog.where(F.col("batch_id") == last)
-        return zero_fill(base, latest.select("run_id", "n_total"), ["run_id"], ["n_total"]).join(
-            latest.select("run_id", "reached", "stop_batch"), "run_id", "left")
+        covered = covered_prefix(self.runs, self.counted)
+        return self.runs.select("run_id").join(covered, "run_id", "left").select(
+            "run_id", F.coalesce("n_total", F.lit(0)).cast("bigint").alias("n_total"),
+            F.coalesce("reached", F.lit(False)).alias("reached"), "stop_batch")
 
     @property
     def run_hist(self) -> DataFrame:
-        path = f"{self.out}/histogram"
-        if not path_exists(self.spark, path):
-            return self.spark.createDataFrame([], "run_id bigint, item bigint, freq bigint")
-        deltas = self.spark.read.parquet(path)
-        return deltas.groupBy("run_id", "item").agg(F.sum("freq").cast("bigint").alias("freq"))
+        limits = self.runs.select("run_id", "stream_id", "lo", "hi").join(
+            covered_prefix(self.runs, self.counted).select("run_id", "stop_batch"), "run_id")
+        return (in_range(self.counted, limits).where("second <= stop_batch")
+                .groupBy("run_id", "item").agg(F.sum("n").cast("bigint").alias("freq")))
 
     @property
     def totals(self) -> DataFrame:
