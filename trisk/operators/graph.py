@@ -4,24 +4,23 @@ Triangles are counted by adjacency intersection over a degree-ordered
 orientation: every canonical edge points from the endpoint with the smaller
 ``(degree, id)`` to the larger one, so each vertex's forward list holds at
 most ``sqrt(2m)`` neighbours even when it is a hub. For each oriented edge
-``x -> y`` the triangles it closes are ``|out(x) & out(y)|``; summing over
-edges counts every triangle exactly once. No wedge or vertex-pair lists are
-materialised.
+``x -> y`` the vertices that close a triangle come after ``y`` in that order.
+So only the part of ``x``'s list behind ``y`` travels to ``y``, and the last
+edge of every list sends nothing. Each triangle is found exactly once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trisk.operators.skew import salted_join
 
-# A graph's hot vertices are those with degree >= T, T = max(HOT_MIN_DEGREE,
-# 2m / HOT_MAX_VERTICES). By the handshake lemma there are at most
-# HOT_MAX_VERTICES of them per graph, which bounds the broadcast hot table.
-# A hot vertex of degree d is split over ceil(d / T) join tasks, so no task
-# receives more than about T of its edges, and the copies of dimension rows
-# sum to at most 2 * HOT_MAX_VERTICES per graph.
+# A vertex is hot when it ends at least T of the n edge rows of all graphs,
+# T = max(HOT_MIN_DEGREE, 2n / HOT_MAX_VERTICES). At most HOT_MAX_VERTICES are
+# hot, which bounds the broadcast table of hot vertices. A hot vertex of degree
+# d is split over ceil(d / T) join tasks. Any other vertex holds less than
+# HOT_MIN_DEGREE rows or less than 1 / HOT_MAX_VERTICES of all of them.
 HOT_MAX_VERTICES = 100_000
 HOT_MIN_DEGREE = 1_000_000
 
@@ -45,36 +44,24 @@ def vertex_degrees(canon: DataFrame) -> DataFrame:
     return ends.groupBy("graph_id", "vertex").agg(F.count(F.lit(1)).alias("degree"))
 
 
-def hot_vertices(rows: DataFrame, max_hot: int | None = None,
-                 min_degree: int | None = None, row_bound: int | None = None) -> DataFrame | None:
-    """Measure a graph's hot vertices before the main plan is built.
+def hot_vertices(rows: DataFrame, n_rows: int) -> DataFrame | None:
+    """Measure which vertices need several join tasks: ``graph_id, vertex, splits``.
 
-    Endpoint counts over the raw rows bound every degree from above, so a
-    vertex counts as hot when it appears ``>= T = max(min_degree, 2n / max_hot)``
-    times among the ``n`` rows of its graph; there are at most ``max_hot``
-    such vertices per graph, which bounds the collected table. Returns
-    ``graph_id, vertex, splits`` with ``splits = ceil(count / T)``, or None
-    when no vertex is hot, in which case plain shuffle joins are used.
-    ``row_bound``, an upper bound on the number of rows known from table
-    metadata, skips the measurement when no vertex could reach ``min_degree``.
+    ``n_rows`` is the number of edge rows of all graphs, or a bound on it.
+    Endpoint counts over the raw rows bound every degree from above. Returns
+    None when no vertex is hot; with fewer rows than the threshold none can
+    be, and nothing is measured.
     """
-    max_hot = max_hot or HOT_MAX_VERTICES
-    min_degree = min_degree or HOT_MIN_DEGREE
-    if row_bound is not None and row_bound < min_degree:
+    cut = max(HOT_MIN_DEGREE, -(-2 * n_rows // HOT_MAX_VERTICES))
+    if 2 * n_rows < cut:
         return None
-    valid = rows.where(F.col("src").isNotNull() & F.col("dst").isNotNull())
-    ends = valid.select("graph_id", F.explode(F.array("src", "dst")).alias("vertex"))
-    counts = ends.groupBy("graph_id", "vertex").agg(F.count(F.lit(1)).alias("n"))
-    per_graph = valid.groupBy("graph_id").agg((2 * F.count(F.lit(1))).alias("_ends"))
-    cut = F.greatest(F.lit(min_degree), F.ceil(F.col("_ends") / F.lit(max_hot)))
-    hot = (counts.join(per_graph, "graph_id")
+    ends = (rows.where(F.col("src").isNotNull() & F.col("dst").isNotNull())
+            .select("graph_id", F.explode(F.array("src", "dst")).alias("vertex")))
+    hot = (ends.groupBy("graph_id", "vertex").agg(F.count(F.lit(1)).alias("n"))
            .where(F.col("n") >= cut)
-           .select("graph_id", "vertex", F.ceil(F.col("n") / cut).cast("int").alias("splits")))
+           .select("graph_id", "vertex", F.ceil(F.col("n") / F.lit(cut)).cast("int").alias("splits")))
     found = hot.collect()
-    if not found:
-        return None
-    spark = rows.sparkSession
-    return spark.createDataFrame(found, "graph_id bigint, vertex bigint, splits int")
+    return rows.sparkSession.createDataFrame(found, hot.schema) if found else None
 
 
 def _join_vertices(fact: DataFrame, dim: DataFrame, on: list[str], hot: DataFrame | None,
@@ -86,9 +73,9 @@ def _join_vertices(fact: DataFrame, dim: DataFrame, on: list[str], hot: DataFram
 
 
 def orient_edges(canon: DataFrame, degrees: DataFrame, hot: DataFrame | None) -> DataFrame:
-    """Point each canonical edge from lower to higher ``(degree, id)``: ``graph_id, x, y``.
+    """Point each canonical edge from lower to higher ``(degree, id)``: ``graph_id, x, y, deg_y``.
 
-    Degrees are attached with :func:`salted_join`, so a hub's many edges
+    ``deg_y`` is the degree of ``y`` in the whole graph. Degrees are attached with :func:`salted_join`, so a hub's many edges
     never pile into one shuffle partition. Extra columns of ``canon`` are kept.
     """
     extra = [c for c in canon.columns if c not in ("graph_id", "src", "dst")]
@@ -107,47 +94,49 @@ def orient_edges(canon: DataFrame, degrees: DataFrame, hot: DataFrame | None) ->
         "graph_id",
         F.when(src_first, F.col("src")).otherwise(F.col("dst")).alias("x"),
         F.when(src_first, F.col("dst")).otherwise(F.col("src")).alias("y"),
+        F.greatest("deg_src", "deg_dst").alias("deg_y"),
         *extra)
 
 
-def closing_neighbours(oriented: DataFrame, keys: list[str], hot: DataFrame | None,
-                       payload: list[str] | None = None) -> DataFrame:
-    """For each oriented edge ``x -> y`` within a group, both forward lists.
+def closing_lists(oriented: DataFrame, keys: list[str], hot: DataFrame | None,
+                  payload: list[str] | None = None, sampled: Column | None = None) -> DataFrame:
+    """For each oriented edge ``x -> y``, the two lists that share its closing vertices.
 
-    Returns ``*keys, x, y, out_x, out_y`` (plus the edge's ``payload``
-    columns). ``keys`` must include ``graph_id``; each group is counted as its
-    own subgraph. With ``payload`` the lists hold structs ``(v, *payload)``.
-    Forward lists are gathered per ``(group, x)`` and reach the edges of
-    ``y`` through :func:`salted_join`, as hub vertices are the target of
-    many edges.
+    ``oriented`` holds ``*keys, x, y, deg_y`` from :func:`orient_edges`, possibly
+    filtered to subgraphs; ``keys`` must include ``graph_id``, and each group is
+    its own subgraph. Returns ``*keys, x, y, behind, out_y``: the neighbours of
+    ``x`` behind ``y``, and the forward list of ``y``. Edges with an empty list
+    are left out. With ``payload``, lists hold structs ``(v, *payload)`` and the
+    edge's own payload columns are returned too. Forward lists reach the edges
+    of ``y`` through :func:`salted_join`, as hubs are the target of many edges.
+    ``sampled``, a condition on ``x`` and ``y``, limits the edges that are looked at.
     """
     payload = payload or []
-    if payload:
-        elem = F.struct(F.col("y").alias("v"), *[F.col(c) for c in payload])
-    else:
-        elem = F.col("y")
-    adj = oriented.groupBy(*keys, "x").agg(F.collect_list(elem).alias("out"))
-    exploded = F.explode("out").alias("e")
-    probes = adj.select(*keys, "x", F.col("out").alias("out_x"), exploded)
-    if payload:
-        probes = probes.select(*keys, "x", "out_x", F.col("e.v").alias("y"),
-                               *[F.col(f"e.{c}").alias(c) for c in payload])
-    else:
-        probes = probes.withColumnRenamed("e", "y")
-    adj_y = adj.select(*keys, F.col("x").alias("y"), F.col("out").alias("out_y"))
-    return _join_vertices(probes, adj_y, keys + ["y"], hot, "y", ["x"])
+    ordered = F.sort_array(F.collect_list(F.struct("deg_y", F.col("y").alias("v"), *payload)))
+    entry = (lambda e: F.struct(e["v"].alias("v"), *[e[c].alias(c) for c in payload])) if payload else (
+        lambda e: e["v"])
+    adj = (oriented.groupBy(*keys, "x").agg(ordered.alias("out"))
+           .select(*keys, "x", F.transform("out", entry).alias("out")))
+    edges = (adj.select(*keys, "x", "out", F.posexplode("out").alias("i", "e"))
+             .where(F.col("i") < F.size("out") - 1))
+    target = F.col("e.v") if payload else F.col("e")
+    probes = edges.select(*keys, "x", target.alias("y"), *[F.col(f"e.{c}").alias(c) for c in payload],
+                          F.slice("out", F.col("i") + 2, F.size("out")).alias("behind"))
+    if sampled is not None:
+        probes = probes.where(sampled)
+    forward = adj.select(*keys, F.col("x").alias("y"), F.col("out").alias("out_y"))
+    return _join_vertices(probes, forward, keys + ["y"], hot, "y", ["x"])
 
 
 def count_triangles(oriented: DataFrame, keys: list[str], hot: DataFrame | None) -> DataFrame:
-    """Triangles per group: ``*keys, triangles`` for groups with at least one edge.
+    """Triangles per group: ``*keys, triangles``.
 
-    ``oriented`` holds ``*keys, x, y`` from :func:`orient_edges` (possibly
-    filtered to subgraphs). A group without triangles gives 0; a group
-    without edges gives no row, so callers left-join from their key grid.
+    ``oriented`` is as in :func:`closing_lists`. Groups without triangles may
+    be missing, so callers left-join from their key grid.
     """
-    closed = closing_neighbours(oriented.select(*keys, "x", "y"), keys, hot)
-    common = F.size(F.array_intersect("out_x", "out_y"))
-    return closed.groupBy(*keys).agg(F.sum(common).cast("bigint").alias("triangles"))
+    lists = closing_lists(oriented.select(*keys, "x", "y", "deg_y"), keys, hot)
+    common = F.size(F.array_intersect("behind", "out_y"))
+    return lists.groupBy(*keys).agg(F.sum(common).cast("bigint").alias("triangles"))
 
 
 def zero_fill(grid: DataFrame, counts: DataFrame, keys: list[str], cols: list[str]) -> DataFrame:

@@ -1,7 +1,7 @@
 """Graph jobs over the ``graphs``, ``edges``, ``edge_lines``, ``triangle_runs``
 and ``hash_draws`` tables.
 
-Each public function takes ``(spark, root)`` and returns a lazy DataFrame.
+Each public function takes ``(spark, root)`` and returns a DataFrame.
 A :class:`GraphJob` builds the shared pieces of one plan (valid rows,
 canonical graph, degrees, hot vertices, orientation) once, so that every use
 inside the same plan reads the same exchanges.
@@ -20,13 +20,12 @@ from trisk.functions.hashing import (
     edge_group,
     poly_coefficient,
     poly_hash,
-    poly_repetitions,
 )
 from trisk.functions.parse import edge_fields
 from trisk.operators.coloring import color_pair, color_triples, sorted_triple
 from trisk.operators.graph import (
     canonical_edges,
-    closing_neighbours,
+    closing_lists,
     count_triangles,
     hot_vertices,
     orient_edges,
@@ -93,7 +92,7 @@ class GraphJob:
 
     @cached_property
     def hot(self) -> DataFrame | None:
-        return hot_vertices(self.rows, row_bound=self.raw_row_bound)
+        return hot_vertices(self.rows, self.raw_row_bound)
 
     @cached_property
     def oriented(self) -> DataFrame:
@@ -164,23 +163,23 @@ class GraphJob:
             paired = (paired.withColumn("cu", (poly_hash(F.col("x"), k) % c).cast("int"))
                       .withColumn("cv", (poly_hash(F.col("y"), k) % c).cast("int")))
         return (paired.where(F.col("cu") == F.col("cv"))
-                .select("graph_id", "run_id", "rep", F.col("cu").alias("color"), "x", "y"))
+                .select("graph_id", "run_id", "rep", F.col("cu").alias("color"), "x", "y", "deg_y"))
 
     def kind_edges(self, kind: int) -> DataFrame:
-        """Oriented edges of one kind of count: ``graph_id, run_id, kind, rep, part, x, y``."""
+        """Oriented edges of one kind of count: ``graph_id, run_id, kind, rep, part, x, y, deg_y``."""
         if kind == EXACT:
             edges = self.oriented
             if self.exact_graphs is not None:
                 edges = edges.join(self.exact_graphs.select("graph_id"), "graph_id", "left_semi")
             return edges.select("graph_id", F.lit(-1).cast("bigint").alias("run_id"),
                                 F.lit(EXACT).alias("kind"), F.lit(0).alias("rep"),
-                                F.lit(0).alias("part"), "x", "y")
+                                F.lit(0).alias("part"), "x", "y", "deg_y")
         if kind == COLOR:
             return self.mono_oriented.select("graph_id", "run_id", F.lit(COLOR).alias("kind"),
-                                             "rep", F.col("color").alias("part"), "x", "y")
+                                             "rep", F.col("color").alias("part"), "x", "y", "deg_y")
         return self.grouped_oriented.select("graph_id", "run_id", F.lit(GROUP).alias("kind"),
                                             F.lit(0).alias("rep"), F.col("grp").alias("part"),
-                                            "x", "y")
+                                            "x", "y", "deg_y")
 
     @cached_property
     def _counts(self) -> dict:
@@ -227,10 +226,10 @@ class GraphJob:
 
     @cached_property
     def grouped_oriented(self) -> DataFrame:
-        """Oriented edges with their salted group per run: ``graph_id, run_id, grp, x, y``."""
+        """Oriented edges with their salted group per run: ``graph_id, run_id, grp, x, y, deg_y``."""
         paired = self.runs_on_edges(self.oriented, self.run_grid)
         grp = edge_group(F.col("salt"), F.least("x", "y"), F.greatest("x", "y"), F.col("colors"))
-        return paired.select("graph_id", "run_id", grp.alias("grp"), "x", "y")
+        return paired.select("graph_id", "run_id", grp.alias("grp"), "x", "y", "deg_y")
 
     @cached_property
     def group_triangles(self) -> DataFrame:
@@ -429,23 +428,16 @@ def color_triple_shard_sizes(spark: SparkSession, root: str) -> DataFrame:
 def triangles_by_color_triple(spark: SparkSession, root: str) -> DataFrame:
     """Exact triangles per colour triple: ``run_id, c1, c2, c3, triangles``.
 
-    Each triangle is found once, at its first oriented edge, and filed under
-    the sorted colours of its three vertices, so the shards partition the
-    triangles without copying any edge C times.
+    Triangles are found once per graph, whatever its number of runs. Every run
+    then files them under the sorted colours of their three vertices, so the
+    shards partition the triangles without copying any edge C times.
     """
     job = GraphJob(spark, root)
-    keyed = job.oriented.join(job.first_reps, "graph_id").select(
-        "graph_id", "run_id", "x", "y", "ha", "hb", "colors")
-    closed = closing_neighbours(keyed.select("graph_id", "run_id", "x", "y"),
-                                ["graph_id", "run_id"], job.hot)
-    closed = closed.join(job.first_reps.select("run_id", "ha", "hb", "colors"), "run_id")
-    ha, hb, cc = F.col("ha"), F.col("hb"), F.col("colors")
-    third = F.transform(F.array_intersect("out_x", "out_y"),
-                        lambda z: affine_color(z, ha, hb, cc))
-    per_triangle = closed.select("run_id", affine_color(F.col("x"), ha, hb, cc).alias("cx"),
-                                 affine_color(F.col("y"), ha, hb, cc).alias("cy"),
-                                 F.explode(third).alias("cz"))
-    counts = (per_triangle.select("run_id", *sorted_triple(F.col("cx"), F.col("cy"), F.col("cz")))
+    closed = (closing_lists(job.oriented, ["graph_id"], job.hot)
+              .select("graph_id", "x", "y", F.explode(F.array_intersect("behind", "out_y")).alias("z")))
+    runs = job.first_reps.select("run_id", "graph_id", "ha", "hb", "colors")
+    colour = [affine_color(F.col(v), F.col("ha"), F.col("hb"), F.col("colors")) for v in ("x", "y", "z")]
+    counts = (closed.join(runs, "graph_id").select("run_id", *sorted_triple(*colour))
               .groupBy("run_id", "c1", "c2", "c3").agg(F.count(F.lit(1)).alias("triangles")))
     return zero_fill(color_triples(job.runs), counts, ["run_id", "c1", "c2", "c3"], ["triangles"])
 
@@ -527,73 +519,50 @@ def triangle_count_report(spark: SparkSession, root: str) -> DataFrame:
 def triangles_as_of_load(spark: SparkSession, root: str) -> DataFrame:
     """Canonical edges and exact triangles of each edge-table graph after each load.
 
-    Every canonical edge carries the first load that brought it. A triangle
-    exists after load ``L`` when its three edges arrived at or before ``L``;
-    for each oriented edge the closing vertices are counted per load by
-    filtering both forward lists on arrival time, so the graph is never copied
-    once per load.
+    Every canonical edge carries the first load that brought it, and a
+    triangle appears with the latest of its three edges. Each triangle is found
+    once and counted under that load; the loads are then summed up in order.
     """
     edges = read_table(spark, root, "edges")
     loads = edges.select("graph_id", "loaded_at").distinct()
     firsts = (canonical_edges(edges.select("graph_id", "src", "dst", "loaded_at"),
                               ["graph_id", "loaded_at"])
               .groupBy("graph_id", "src", "dst").agg(F.min("loaded_at").alias("t")))
-    degrees = vertex_degrees(firsts)
-    hot = hot_vertices(edges, row_bound=edges.count())
-    oriented = orient_edges(firsts, degrees, hot)
-    closed = closing_neighbours(oriented, ["graph_id"], hot, payload=["t"])
-    load_lists = loads.groupBy("graph_id").agg(F.collect_list("loaded_at").alias("loads"))
-    closed = closed.join(load_lists, "graph_id")
-
-    def upto(arr, cutoff):
-        return F.transform(F.filter(arr, lambda e: e["t"] <= cutoff), lambda e: e["v"])
-
-    per_load = closed.select("graph_id", "t", "out_x", "out_y", F.explode("loads").alias("L"))
-    per_load = per_load.where(F.col("t") <= F.col("L")).select(
-        "graph_id", "L",
-        F.size(F.array_intersect(upto(F.col("out_x"), F.col("L")),
-                                 upto(F.col("out_y"), F.col("L")))).alias("n"))
-    tri = per_load.groupBy("graph_id", F.col("L").alias("loaded_at")).agg(
-        F.sum("n").cast("bigint").alias("triangles"))
+    hot = hot_vertices(edges, edges.count())
+    lists = closing_lists(orient_edges(firsts, vertex_degrees(firsts), hot), ["graph_id"], hot, ["t"])
+    # A closing vertex is in both lists, so sorting them together puts its two entries side by side.
+    both = lists.select("graph_id", "t", F.sort_array(F.concat("behind", "out_y")).alias("both"))
+    latest = F.transform("both", lambda e, i: F.when(
+        F.get("both", i + 1)["v"] == e["v"], F.greatest("t", e["t"], F.get("both", i + 1)["t"])))
+    new_triangles = (both.select("graph_id", F.explode(F.array_compact(latest)).alias("loaded_at"))
+                     .groupBy("graph_id", "loaded_at").agg(F.count(F.lit(1)).alias("new_triangles")))
     new_edges = firsts.groupBy("graph_id", F.col("t").alias("loaded_at")).agg(
         F.count(F.lit(1)).alias("new_edges"))
     out = zero_fill(loads, new_edges, ["graph_id", "loaded_at"], ["new_edges"])
-    out = zero_fill(out, tri, ["graph_id", "loaded_at"], ["triangles"])
-    w = Window.partitionBy("graph_id").orderBy("loaded_at").rowsBetween(
+    out = zero_fill(out, new_triangles, ["graph_id", "loaded_at"], ["new_triangles"])
+    so_far = Window.partitionBy("graph_id").orderBy("loaded_at").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     return out.select("graph_id", "loaded_at",
-                      F.sum("new_edges").over(w).cast("bigint").alias("n_canonical_edges"),
-                      "triangles")
+                      F.sum("new_edges").over(so_far).alias("n_canonical_edges"),
+                      F.sum("new_triangles").over(so_far).alias("triangles"))
 
 
-def approx_triangle_count(spark: SparkSession, root: str, edges_per_color: int = 50_000_000,
-                          reps: int = 3, seed: int = 42) -> DataFrame:
-    """Fast triangle estimate per graph: ``graph_id, estimate``.
+def approx_triangle_count(spark: SparkSession, root: str, rate: float = 0.7, seed: int = 42) -> DataFrame:
+    """Triangle estimate per graph from a sample of its edges: ``graph_id, estimate``.
 
-    Colour sampling with a four-wise independent polynomial hash: a graph
-    with ``m`` canonical edges gets ``C = ceil(m / edges_per_color)`` colours,
-    so each repetition keeps about ``edges_per_color`` single-colour edges
-    whatever the graph's size; the estimate is the median over ``reps`` of
-    ``C^2`` times the single-colour triangles. Small graphs get ``C = 1`` and
-    an exact count. The result depends only on the data and ``seed``.
+    Every triangle is found at one of its edges. A hash of the edge and
+    ``seed`` keeps the share ``rate`` of them, whatever the size of the graph,
+    and only these have their neighbour lists sent and compared. The estimate
+    is the triangles found, divided by ``rate``. Its variance is ``(1 - rate) /
+    rate`` times the sum of squared triangles per edge, so the relative error
+    falls as the graph grows, and very large graphs allow much lower rates.
     """
     job = GraphJob(spark, root)
-    sizes = job.canon.groupBy("graph_id").agg(F.count(F.lit(1)).alias("m"))
-    colors = F.greatest(F.lit(1), F.ceil(F.col("m") / F.lit(edges_per_color))).cast("bigint")
-    params = sizes.select("graph_id", colors.alias("colors"),
-                          F.inline(poly_repetitions(seed, reps, ["color"])))
-    paired = job.oriented.join(params, "graph_id")
-    k = [F.col(f"color{j}") for j in range(4)]
-    cx = poly_hash(F.col("x"), k) % F.col("colors")
-    cy = poly_hash(F.col("y"), k) % F.col("colors")
-    mono = paired.where(cx == cy).select("graph_id", "rep", cx.alias("color"), "x", "y")
-    tri = count_triangles(mono, ["graph_id", "rep", "color"], job.hot)
-    per_rep = tri.groupBy("graph_id", "rep").agg(F.sum("triangles").alias("t"))
-    grid = params.select("graph_id", "rep", "colors")
-    est = (zero_fill(grid, per_rep, ["graph_id", "rep"], ["t"])
-           .select("graph_id", (F.col("colors") * F.col("colors") * F.col("t")).alias("e"))
-           .groupBy("graph_id").agg(F.median(F.col("e").cast("double")).alias("estimate")))
-    return (job.graphs.select("graph_id").join(est, "graph_id", "left")
+    sampled = F.pmod(F.xxhash64(F.lit(seed), "x", "y"), F.lit(1_000_000)) < int(rate * 1_000_000)
+    lists = closing_lists(job.oriented, ["graph_id"], job.hot, sampled=sampled)
+    found = lists.groupBy("graph_id").agg(
+        (F.sum(F.size(F.array_intersect("behind", "out_y"))) / F.lit(rate)).alias("estimate"))
+    return (job.graphs.select("graph_id").join(found, "graph_id", "left")
             .select("graph_id", F.coalesce("estimate", F.lit(0.0)).alias("estimate")))
 
 
