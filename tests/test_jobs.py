@@ -69,7 +69,7 @@ def test_export_round_trip(spark, data_dir, scratch):
     root = os.path.join(data_dir, "sf0.001")
     out = os.path.join(scratch, "export")
     first = ingest.canonical_edge_export(spark, root, out).count()
-    again = ingest.canonical_edge_export(spark, root, out)
+    again = ingest.canonical_edge_export(spark, root, os.path.join(scratch, "again"))
     assert first == again.count()
     canon = graphs.canonical_edges_job(spark, root)
     back = None
@@ -86,12 +86,12 @@ def test_merge_is_idempotent_and_resumable(spark, data_dir, scratch):
     first = ingest.canonical_edge_merge(spark, root, state, loads_per_commit=7)
     assert compare.mismatches(first, con, graphs_sql.CANONICAL_EDGE_MERGE,
                               os.path.join(scratch, "c1"))[:2] == (0, 0)
-    commits = spark.read.parquet(os.path.join(state, "ledger")).select("version").distinct().count()
+    commits = spark.read.parquet(os.path.join(state, "ledger")).select("commit").distinct().count()
     assert commits > 1
     again = ingest.canonical_edge_merge(spark, root, state)
     assert compare.mismatches(again, con, graphs_sql.CANONICAL_EDGE_MERGE,
                               os.path.join(scratch, "c2"))[:2] == (0, 0)
-    after = spark.read.parquet(os.path.join(state, "ledger")).select("version").distinct().count()
+    after = spark.read.parquet(os.path.join(state, "ledger")).select("commit").distinct().count()
     assert after == commits
 
 
@@ -103,7 +103,7 @@ def test_strict_ingest_names_first_bad_line(spark, data_dir, scratch):
     assert f"{first['file_name']}:{first['line_no']}" in str(err.value)
     out = os.path.join(scratch, "lenient")
     a = ingest.edge_list_ingest(spark, root, out).count()
-    b = ingest.edge_list_ingest(spark, root, out).count()
+    b = ingest.edge_list_ingest(spark, root, os.path.join(scratch, "again")).count()
     rejects = spark.read.parquet(os.path.join(out, "rejects")).count()
     total = spark.read.parquet(os.path.join(root, "edge_lines.parquet")).count()
     assert a == b and a + rejects == total

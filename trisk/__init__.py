@@ -13,4 +13,4 @@ Every function takes and returns DataFrames; query-level jobs in
 holds the input tables as ``<name>.parquet``.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -1,20 +1,22 @@
 """Landing jobs for edge data: ingest with quarantine, incremental merge, export.
 
 These jobs write tables. Unless a folder is given they write below the
-session's checkpoint root (``spark.checkpoint.dir``), in a folder keyed by
-the input path, so a rerun over the same input finds and replaces its own
-output.
+session's checkpoint root (``spark.checkpoint.dir``): ingest and export into a
+new folder per run, the merge into one folder per input, which it adds to.
+Nothing that exists is overwritten or removed.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trisk import __version__
 from trisk.functions.parse import edge_fields
 from trisk.operators.graph import canonical_edges
-from trisk.runtime import job_dir, path_exists
+from trisk.runtime import fresh_dir, job_dir, parameter_table, path_exists
 from trisk.sources.edges import edge_line_rejects, graph_rows, parse_edge_lines, read_edge_list
 from trisk.sources.tables import read_table, table_path
 
@@ -28,14 +30,14 @@ def edge_list_ingest(spark: SparkSession, root: str, out: str | None = None,
     """Parse landed edge-list lines into typed edges, setting invalid lines aside.
 
     Valid edges are written to ``<out>/edges`` partitioned by graph, invalid
-    lines verbatim to ``<out>/rejects``; both are overwritten on every run.
+    lines verbatim to ``<out>/rejects``. Neither folder may exist yet.
     With ``on_invalid="fail"`` the job raises :class:`InvalidEdgeLine` naming
     the first invalid line (by file and line number) and writes nothing.
     Returns the written edges: ``graph_id, file_name, line_no, src, dst``.
     """
     if on_invalid not in ("quarantine", "fail"):
         raise ValueError("on_invalid must be 'quarantine' or 'fail'")
-    out = out or job_dir(spark, "edge_list_ingest", __version__, table_path(root, "edge_lines"))
+    out = out or fresh_dir(spark, "edge_list_ingest")
     lines = read_table(spark, root, "edge_lines")
     rejects = edge_line_rejects(lines)
     if on_invalid == "fail":
@@ -44,8 +46,8 @@ def edge_list_ingest(spark: SparkSession, root: str, out: str | None = None,
             r = first[0]
             raise InvalidEdgeLine(f"{r['file_name']}:{r['line_no']}: {r['line']!r}")
     valid = parse_edge_lines(lines)
-    valid.write.mode("overwrite").partitionBy("graph_id").parquet(f"{out}/edges")
-    rejects.write.mode("overwrite").parquet(f"{out}/rejects")
+    valid.write.partitionBy("graph_id").parquet(f"{out}/edges")
+    rejects.write.parquet(f"{out}/rejects")
     return spark.read.schema(valid.schema).parquet(f"{out}/edges").select(valid.columns)
 
 
@@ -66,79 +68,69 @@ def edge_file_validation(spark: SparkSession, root: str) -> DataFrame:
                 (F.col("n_invalid") == 0).alias("passed")))
 
 
+LEDGER = "graph_id bigint, loaded_at timestamp, commit string"
+MERGED = "graph_id bigint, u bigint, v bigint, first_loaded_at timestamp, n_rows bigint"
+
+
 def canonical_edge_merge(spark: SparkSession, root: str, state: str | None = None,
                          loads_per_commit: int | None = None) -> DataFrame:
     """Upsert daily loads of edge rows into one canonical edge table per graph.
 
-    A load is the set of ``edges`` rows sharing ``(graph_id, loaded_at)``.
-    The table holds ``graph_id, u, v, first_loaded_at, n_rows``; merging
-    takes the earliest load time and adds row counts, so the result does
-    not depend on merge order. Each commit writes a new table version and
-    then records its loads in a ledger; loads already in the ledger are
-    skipped, and a stopped job resumes from the first unrecorded load.
-    ``loads_per_commit`` merges at most that many loads per commit (in load
-    order); by default all pending loads are merged in one commit.
+    A load is the set of ``edges`` rows sharing ``(graph_id, loaded_at)``. The
+    table holds ``graph_id, u, v, first_loaded_at, n_rows``. A commit reduces
+    its loads to one row per edge, adds them as new files, and then records
+    the loads in a ledger; earlier files stay as they are. Reading takes the
+    earliest load time and adds the row counts over all commits in the ledger,
+    so the order of merging does not matter. Loads in the ledger are skipped,
+    and files of a commit that was stopped before its ledger entry are never
+    read. ``loads_per_commit`` merges at most that many loads per commit, in
+    load order; by default one commit merges all pending loads.
     """
     state = state or job_dir(spark, "canonical_edge_merge", __version__, table_path(root, "edges"))
+    ledger_path, table = f"{state}/ledger", f"{state}/table"
     edges = read_table(spark, root, "edges")
-    loads = edges.select("graph_id", "loaded_at").distinct()
-    ledger_path = f"{state}/ledger"
-    if path_exists(spark, ledger_path):
-        # A commit that was interrupted leaves a folder without rows.
-        ledger = spark.read.schema("graph_id bigint, loaded_at timestamp, version int").parquet(ledger_path)
-        version = ledger.agg(F.max("version")).first()[0]
-        done = ledger.select("graph_id", "loaded_at")
-    else:
-        version, done = None, None
-    pending = loads if done is None else loads.join(done, ["graph_id", "loaded_at"], "left_anti")
+    loads = parameter_table(edges.select("graph_id", "loaded_at").distinct())
+    load = ["graph_id", "loaded_at"]
+
+    def ledger() -> DataFrame:
+        if not path_exists(spark, ledger_path):
+            return spark.createDataFrame([], LEDGER)
+        return spark.read.schema(LEDGER).parquet(ledger_path)
+
     while True:
-        todo = pending.orderBy("loaded_at", "graph_id")
+        todo = loads.join(ledger(), load, "left_anti")
         if loads_per_commit:
-            todo = todo.limit(loads_per_commit)
-        batch_loads = todo.collect()
-        if not batch_loads:
-            break
-        load_df = spark.createDataFrame(batch_loads, loads.schema)
-        rows = edges.join(F.broadcast(load_df), ["graph_id", "loaded_at"], "left_semi")
-        counted = (rows.where(F.col("src").isNotNull() & F.col("dst").isNotNull()
-                              & (F.col("src") != F.col("dst")))
-                   .groupBy("graph_id", F.least("src", "dst").alias("u"),
-                            F.greatest("src", "dst").alias("v"))
-                   .agg(F.min("loaded_at").alias("first_loaded_at"),
-                        F.count(F.lit(1)).alias("n_rows")))
-        nxt = 0 if version is None else version + 1
-        if version is not None:
-            current = spark.read.parquet(f"{state}/table/version={version}")
-            counted = (current.unionByName(counted)
-                       .groupBy("graph_id", "u", "v")
-                       .agg(F.min("first_loaded_at").alias("first_loaded_at"),
-                            F.sum("n_rows").alias("n_rows")))
-        counted.write.mode("overwrite").parquet(f"{state}/table/version={nxt}")
-        (load_df.withColumn("version", F.lit(nxt))
-         .write.mode("overwrite").parquet(f"{ledger_path}/commit={nxt}"))
-        version = nxt
-        pending = pending.join(F.broadcast(load_df), ["graph_id", "loaded_at"], "left_anti")
-        if not loads_per_commit:
+            todo = todo.orderBy("loaded_at", "graph_id").limit(loads_per_commit)
+        todo = parameter_table(todo)
+        if todo.isEmpty():
             break
-    if version is None:
-        return spark.createDataFrame(
-            [], "graph_id bigint, u bigint, v bigint, first_loaded_at timestamp, n_rows bigint")
-    table = spark.read.parquet(f"{state}/table/version={version}")
-    return table.select("graph_id", "u", "v", "first_loaded_at", F.col("n_rows").cast("bigint"))
+        commit = f"c{uuid.uuid4().hex}"
+        (edges.join(todo, load, "left_semi").where(F.col("src") != F.col("dst"))
+         .groupBy("graph_id", F.least("src", "dst").alias("u"), F.greatest("src", "dst").alias("v"))
+         .agg(F.min("loaded_at").alias("first_loaded_at"), F.count(F.lit(1)).alias("n_rows"))
+         .write.parquet(f"{table}/commit={commit}"))
+        # One file, so that the entry appears as a whole or not at all.
+        todo.withColumn("commit", F.lit(commit)).coalesce(1).write.mode("append").parquet(ledger_path)
+    commits = parameter_table(ledger().select("commit").distinct())
+    if commits.isEmpty():
+        return spark.createDataFrame([], MERGED)
+    return (spark.read.schema(f"{MERGED}, commit string").parquet(table)
+            .join(commits, "commit", "left_semi").groupBy("graph_id", "u", "v")
+            .agg(F.min("first_loaded_at").alias("first_loaded_at"), F.sum("n_rows").alias("n_rows")))
 
 
 def canonical_edge_export(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write each graph's canonical edges as ``u,v`` text files, one folder per graph.
 
-    Folders are ``<out>/graph_id=<id>/`` with no header line, replaced on
-    every run. Returns the lines read back from the written files:
+    Folders are ``<out>/graph_id=<id>/`` with no header line; ``out`` may not
+    exist yet. Returns the lines read back from the written files:
     ``graph_id, line``.
     """
-    out = out or job_dir(spark, "canonical_edge_export", __version__, root)
+    out = out or fresh_dir(spark, "canonical_edge_export")
     canon = canonical_edges(graph_rows(spark, root))
     text = canon.select("graph_id", F.concat_ws(",", F.col("src").cast("string"),
                                                 F.col("dst").cast("string")).alias("value"))
-    text.write.mode("overwrite").partitionBy("graph_id").text(out)
+    text.write.partitionBy("graph_id").text(out)
     back = spark.read.text(out)
     if "graph_id" not in back.columns:
         # Without any edge there is no folder to take the id from.
