@@ -59,15 +59,33 @@ def full_grid(draws: DataFrame) -> DataFrame:
                         .alias("bucket"))
 
 
+# Cells that one broadcast may hold, at about 100 bytes each; more are joined by shuffle.
+MAX_BROADCAST_CELLS = 2_000_000
+# Tasks over which that shuffle spreads the items of one cell.
+CELL_PARTS = 32
+
+
 def point_estimates(run_hist: DataFrame, cells: DataFrame, draws: DataFrame) -> DataFrame:
     """``run_id, item, freq, est_freq``: median over rows of ``sign * counter[bucket]``.
 
-    Every probed cell exists, as the item itself landed there.
+    Every probed cell exists, as the item itself landed there. The draws give
+    the number of cells, so the broadcast is bounded before it is chosen. A
+    narrow sketch puts many items into one cell; without a broadcast they go
+    to ``CELL_PARTS`` tasks. Further key columns of ``run_hist``, such as
+    ``stream_id``, let Spark take the median where the items already are.
     """
-    p = probes(run_hist, draws)
-    joined = p.join(cells, ["run_id", "rep", "bucket"])
-    return joined.groupBy("run_id", "item", "freq").agg(
+    keys = [c for c in run_hist.columns if c not in ("run_id", "item", "freq")]
+    p = probes(run_hist, draws, keys)
+    cell = ["run_id", "rep", "bucket"]
+    if (draws.agg(F.sum(F.col("width").cast("bigint"))).first()[0] or 0) <= MAX_BROADCAST_CELLS:
+        joined = p.join(F.broadcast(cells), cell)
+    else:
+        parts = cells.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(CELL_PARTS - 1))))
+        spread = F.pmod(F.xxhash64("item"), F.lit(CELL_PARTS)).cast("int")
+        joined = p.withColumn("_part", spread).join(parts, [*cell, "_part"])
+    return (joined.groupBy("run_id", *keys, "item", "freq").agg(
         F.median((F.col("sign") * F.col("counter")).cast("double")).alias("est_freq"))
+        .select("run_id", "item", "freq", "est_freq"))
 
 
 def f2_estimates(cells: DataFrame, draws: DataFrame) -> DataFrame:

@@ -32,8 +32,9 @@ from trisk.operators.graph import (
     vertex_degrees,
     zero_fill,
 )
-from trisk.runtime import parameter_table
-from trisk.sources.edges import graph_rows
+from trisk.plans.reports import stored_report, with_reason
+from trisk.runtime import fresh_dir, parameter_table
+from trisk.sources.edges import edge_line_rejects, graph_rows
 from trisk.sources.tables import read_table
 
 
@@ -275,10 +276,15 @@ def valid_triangle_runs(runs: DataFrame) -> DataFrame:
 
 
 def rejected_triangle_runs(spark: SparkSession, root: str) -> DataFrame:
-    """Triangle runs refused because ``colors < 1`` or ``reps < 1``."""
-    runs = read_table(spark, root, "triangle_runs")
-    return runs.where(~((F.col("colors") >= 1) & (F.col("reps") >= 1))
-                      | F.col("colors").isNull() | F.col("reps").isNull())
+    """Triangle runs that cannot be executed, with the ``reason``."""
+    return with_reason(read_table(spark, root, "triangle_runs"), {
+        "colors is below 1": F.col("colors") >= 1, "reps is below 1": F.col("reps") >= 1})
+
+
+def stored_triangle_report(spark: SparkSession, root: str, report: DataFrame, out: str) -> DataFrame:
+    """Store a report in ``<out>/report``, with ``rejected_runs`` and ``invalid_lines`` beside it."""
+    return stored_report(report, out, rejected_runs=rejected_triangle_runs(spark, root),
+                         invalid_lines=edge_line_rejects(read_table(spark, root, "edge_lines")))
 
 
 # ---------------------------------------------------------------------------
@@ -480,10 +486,13 @@ def triangle_estimate_error(spark: SparkSession, root: str) -> DataFrame:
                       rel(F.col("partition_estimate")).alias("partition_rel_error"))
 
 
-def triangle_estimator_report(spark: SparkSession, root: str) -> DataFrame:
-    """Per run: edge rows, median colour estimate and edge-group estimate."""
+def triangle_estimator_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Per run: edge rows, median colour estimate and edge-group estimate.
+
+    Stored as :func:`stored_triangle_report` says.
+    """
     job = GraphJob(spark, root, (COLOR, GROUP))
-    return (job.runs.select("run_id", "graph_id", "colors", "reps")
+    report = (job.runs.select("run_id", "graph_id", "colors", "reps")
             .join(job.row_counts, "graph_id", "left")
             .join(job.median_estimates, "run_id")
             .join(job.partition_estimates.select("run_id", "estimate")
@@ -491,14 +500,15 @@ def triangle_estimator_report(spark: SparkSession, root: str) -> DataFrame:
             .select("run_id", "graph_id", F.coalesce("n_edges", F.lit(0)).alias("n_edges"),
                     "colors", "reps", F.col("estimate").alias("color_estimate"),
                     "partition_estimate"))
+    return stored_triangle_report(spark, root, report, out or fresh_dir(spark, "triangle_estimator_report"))
 
 
-def triangle_count_report(spark: SparkSession, root: str) -> DataFrame:
+def triangle_count_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Per run: edge rows and either the median colour estimate (flag 0) or
     the exact count (any other flag).
 
     Only runs with flag 0 are colour-sampled, and only graphs of the other
-    runs are counted exactly.
+    runs are counted exactly. Stored as :func:`stored_triangle_report` says.
     """
     runs = GraphJob(spark, root).runs
     job = GraphJob(spark, root, (EXACT, COLOR), color_runs=runs.where(F.col("flag") == 0),
@@ -511,9 +521,10 @@ def triangle_count_report(spark: SparkSession, root: str) -> DataFrame:
     exact = (base.where(F.col("flag") != 0).join(job.exact, "graph_id", "left")
              .select("run_id", F.lit("exact").alias("method"),
                      F.coalesce("triangles", F.lit(0)).cast("double").alias("triangles")))
-    return (base.join(est.unionByName(exact), "run_id")
-            .select("run_id", "graph_id", F.coalesce("n_edges", F.lit(0)).alias("n_edges"),
-                    "colors", "reps", "method", "triangles"))
+    report = (base.join(est.unionByName(exact), "run_id")
+              .select("run_id", "graph_id", F.coalesce("n_edges", F.lit(0)).alias("n_edges"),
+                      "colors", "reps", "method", "triangles"))
+    return stored_triangle_report(spark, root, report, out or fresh_dir(spark, "triangle_count_report"))
 
 
 def triangles_as_of_load(spark: SparkSession, root: str) -> DataFrame:

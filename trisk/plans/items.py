@@ -37,7 +37,8 @@ from trisk.operators.sketch import (
     probes,
     sketch_cells,
 )
-from trisk.runtime import parameter_table
+from trisk.plans.reports import stored_report, with_reason
+from trisk.runtime import fresh_dir, parameter_table
 from trisk.sources.items import item_line_rejects, parse_item_lines
 from trisk.sources.tables import read_table
 
@@ -51,11 +52,10 @@ def valid_sketch_runs(runs: DataFrame) -> DataFrame:
 
 
 def rejected_sketch_runs(spark: SparkSession, root: str) -> DataFrame:
-    """Sketch runs refused because a size is below 1 or ``lo > hi``."""
-    runs = read_table(spark, root, "sketch_runs")
-    ok = ((F.col("depth") >= 1) & (F.col("width") >= 1) & (F.col("top_k") >= 1)
-          & (F.col("lo") <= F.col("hi")))
-    return runs.where(~F.coalesce(ok, F.lit(False)))
+    """Sketch runs that cannot be executed, with the ``reason``."""
+    return with_reason(read_table(spark, root, "sketch_runs"), {
+        "depth is below 1": F.col("depth") >= 1, "width is below 1": F.col("width") >= 1,
+        "top_k is below 1": F.col("top_k") >= 1, "lo is above hi": F.col("lo") <= F.col("hi")})
 
 
 class ItemJob:
@@ -123,10 +123,14 @@ class ItemJob:
         return histogram(self.items.select("stream_id", "item"), ["stream_id"])
 
     @cached_property
-    def run_hist(self) -> DataFrame:
-        """``run_id, item, freq``: histogram of each run's in-range items."""
+    def stream_run_hist(self) -> DataFrame:
+        """``run_id, stream_id, item, freq``: histogram of each run's in-range items."""
         runs = self.runs.select("run_id", "stream_id", "lo", "hi")
-        return in_range(self.stream_hist, runs).select("run_id", "item", "freq")
+        return in_range(self.stream_hist, runs).select("run_id", "stream_id", "item", "freq")
+
+    @property
+    def run_hist(self) -> DataFrame:
+        return self.stream_run_hist.drop("stream_id")
 
     @cached_property
     def totals(self) -> DataFrame:
@@ -144,7 +148,7 @@ class ItemJob:
 
     @cached_property
     def estimates(self) -> DataFrame:
-        return point_estimates(self.run_hist, self.cells, self.draws)
+        return point_estimates(self.stream_run_hist, self.cells, self.draws)
 
     @cached_property
     def top(self) -> DataFrame:
@@ -418,16 +422,24 @@ def stream_hourly_progress(spark: SparkSession, root: str) -> DataFrame:
                     F.coalesce("f2_est", F.lit(0.0)).alias("f2_est")))
 
 
-def frequency_report(spark: SparkSession, root: str, family: str = "affine") -> DataFrame:
-    """One summary row per sketch run over its whole stream."""
+def frequency_report(spark: SparkSession, root: str, family: str = "affine",
+                     out: str | None = None) -> DataFrame:
+    """One summary row per sketch run over its whole stream.
+
+    Stored in ``<out>/report``; runs that cannot be executed are in
+    ``<out>/rejected_runs`` and lines without an item in ``<out>/invalid_lines``.
+    """
     job = ItemJob(spark, root, family)
-    return (job.runs.select("run_id", "stream_id", "depth", "width", "lo", "hi",
+    report = (job.runs.select("run_id", "stream_id", "depth", "width", "lo", "hi",
                             F.col("top_k").alias("k"))
             .join(job.totals.drop("stream_id"), "run_id")
             .join(job.top_error.select("run_id", "avg_rel_error"), "run_id")
             .join(job.moments.select("run_id", "f2_norm", "f2_est_norm"), "run_id")
             .select("run_id", "stream_id", "depth", "width", "lo", "hi", "k", "n_total",
                     "n_in_range", "n_distinct", "avg_rel_error", "f2_norm", "f2_est_norm"))
+    return stored_report(report, out or fresh_dir(spark, "frequency_report"),
+                         rejected_runs=rejected_sketch_runs(spark, root),
+                         invalid_lines=item_line_rejects(job.lines))
 
 
 def frequency_report_poly(spark: SparkSession, root: str) -> DataFrame:

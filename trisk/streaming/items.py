@@ -25,7 +25,8 @@ from trisk.operators.frequency import MICROS_PER_SECOND, in_range, utc_day, utc_
 from trisk.operators.graph import zero_fill
 from trisk.operators.prefix import prefix_sum
 from trisk.operators.sketch import full_grid
-from trisk.plans.items import ItemJob
+from trisk.plans.items import ItemJob, rejected_sketch_runs
+from trisk.plans.reports import stored_report
 from trisk.runtime import fresh_dir, path_exists
 from trisk.sources.items import read_item_stream
 
@@ -304,11 +305,11 @@ class BoundedItemJob(ItemJob):
             F.coalesce("reached", F.lit(False)).alias("reached"), "stop_batch")
 
     @property
-    def run_hist(self) -> DataFrame:
+    def stream_run_hist(self) -> DataFrame:
         limits = self.runs.select("run_id", "stream_id", "lo", "hi").join(
             covered_prefix(self.runs, self.counted).select("run_id", "stop_batch"), "run_id")
         return (in_range(self.counted, limits).where("second <= stop_batch")
-                .groupBy("run_id", "item").agg(F.sum("n").cast("bigint").alias("freq")))
+                .groupBy("run_id", "stream_id", "item").agg(F.sum("n").cast("bigint").alias("freq")))
 
     @property
     def totals(self) -> DataFrame:
@@ -344,14 +345,21 @@ def stream_top_k_estimates(spark: SparkSession, root: str, out: str | None = Non
 
 
 def stream_frequency_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """The frequency report of each run over its covered prefix, with where it stopped."""
+    """The frequency report of each run over its covered prefix, with where it stopped.
+
+    Stored in a new folder below ``<out>/reports``, with the runs that cannot be
+    executed in ``rejected_runs`` beside it.
+    """
+    out = out or fresh_dir(spark, "bounded_runs")
     job = _bounded(spark, root, out)
-    return (job.runs.select("run_id", "stream_id", "depth", "width", "lo", "hi",
-                            F.col("top_k").alias("k"))
-            .join(job.totals.drop("stream_id"), "run_id")
-            .join(job.top_error.select("run_id", "avg_rel_error"), "run_id")
-            .join(job.moments.select("run_id", "f2_norm", "f2_est_norm"), "run_id")
-            .join(job.progress.select("run_id", "stop_batch"), "run_id")
-            .select("run_id", "stream_id", "depth", "width", "lo", "hi", "k", "n_total",
-                    "n_in_range", "n_distinct", "avg_rel_error", "f2_norm", "f2_est_norm",
-                    "stop_batch"))
+    report = (job.runs.select("run_id", "stream_id", "depth", "width", "lo", "hi",
+                              F.col("top_k").alias("k"))
+              .join(job.totals.drop("stream_id"), "run_id")
+              .join(job.top_error.select("run_id", "avg_rel_error"), "run_id")
+              .join(job.moments.select("run_id", "f2_norm", "f2_est_norm"), "run_id")
+              .join(job.progress.select("run_id", "stop_batch"), "run_id")
+              .select("run_id", "stream_id", "depth", "width", "lo", "hi", "k", "n_total",
+                      "n_in_range", "n_distinct", "avg_rel_error", "f2_norm", "f2_est_norm",
+                      "stop_batch"))
+    return stored_report(report, f"{out}/reports/{uuid.uuid4().hex}",
+                         rejected_runs=rejected_sketch_runs(spark, root))
