@@ -71,7 +71,7 @@ class GraphJob:
 
     @cached_property
     def graphs(self) -> DataFrame:
-        return self.table("graphs").select("graph_id", "fmt")
+        return parameter_table(self.table("graphs").select("graph_id", "fmt"))
 
     @cached_property
     def rows(self) -> DataFrame:
@@ -312,8 +312,8 @@ def edge_quality(spark: SparkSession, root: str) -> DataFrame:
     vertices and maximum degree."""
     job = GraphJob(spark, root)
     graphs = job.graphs
-    table_ids = F.broadcast(graphs.where(F.col("fmt") == "table").select("graph_id"))
-    text_ids = F.broadcast(graphs.where(F.col("fmt") == "text").select("graph_id"))
+    table_ids = graphs.where(F.col("fmt") == "table").select("graph_id")
+    text_ids = graphs.where(F.col("fmt") == "text").select("graph_id")
     table_raw = (job.table("edges").join(table_ids, "graph_id", "left_semi")
                  .select("graph_id",
                          (F.col("src").isNull() | F.col("dst").isNull()).alias("bad"),

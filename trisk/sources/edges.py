@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trisk.functions.parse import edge_fields
+from trisk.runtime import parameter_table
 from trisk.sources.tables import read_table
 
 
@@ -49,11 +50,11 @@ def graph_rows(spark: SparkSession, root: str, graph_ids: DataFrame | None = Non
     valid lines of ``edge_lines``. Repeats, reversals and self-loops are kept;
     :func:`trisk.operators.graph.canonical_edges` removes them.
     """
-    graphs = read_table(spark, root, "graphs").select("graph_id", "fmt")
+    graphs = parameter_table(read_table(spark, root, "graphs").select("graph_id", "fmt"))
     if graph_ids is not None:
         graphs = graphs.join(graph_ids.select("graph_id").distinct(), "graph_id", "left_semi")
-    table_ids = F.broadcast(graphs.where(F.col("fmt") == "table").select("graph_id"))
-    text_ids = F.broadcast(graphs.where(F.col("fmt") == "text").select("graph_id"))
+    table_ids = graphs.where(F.col("fmt") == "table").select("graph_id")
+    text_ids = graphs.where(F.col("fmt") == "text").select("graph_id")
     table_rows = (read_table(spark, root, "edges")
                   .where(F.col("src").isNotNull() & F.col("dst").isNotNull())
                   .join(table_ids, "graph_id", "left_semi")
