@@ -19,8 +19,8 @@ from trisk.operators.skew import salted_join
 # A vertex is hot when it ends at least T of the n edge rows of all graphs,
 # T = max(HOT_MIN_DEGREE, 2n / HOT_MAX_VERTICES). At most HOT_MAX_VERTICES are
 # hot, which bounds the broadcast table of hot vertices. A hot vertex of degree
-# d is split over ceil(d / T) join tasks. Any other vertex holds less than
-# HOT_MIN_DEGREE rows or less than 1 / HOT_MAX_VERTICES of all of them.
+# d is split over ceil(d / T) join tasks. Any other vertex has less than
+# HOT_MIN_DEGREE rows, or less than 1 / HOT_MAX_VERTICES of all edge ends.
 HOT_MAX_VERTICES = 100_000
 HOT_MIN_DEGREE = 1_000_000
 
