@@ -30,3 +30,52 @@ def test_scan_reads_only_needed_columns(spark, data_dir):
     plan = df._jdf.queryExecution().executedPlan().toString()
     scans = [line for line in plan.splitlines() if "item_lines" in line and "ReadSchema" in line]
     assert scans and all("recv_ts" not in line for line in scans)
+
+
+# A graph, run or stream may hold most rows, and so may the items of one frequency.
+COARSE = {"graph_id", "run_id", "stream_id", "freq"}
+
+
+def members(scala_collection):
+    rest = scala_collection.iterator()
+    while rest.hasNext():
+        yield rest.next()
+
+
+def nodes(plan):
+    yield plan
+    for child in members(plan.children()):
+        yield from nodes(child)
+
+
+def has_few_rows(plan, keys):
+    """True for one row per key, and for tables that were read and measured beforehand."""
+    if any({a.name() for a in members(unique)} <= keys for unique in members(plan.distinctKeys())):
+        return True
+    return plan.nodeName() in ("LocalRelation", "LogicalRDD") or (
+        plan.nodeName() in ("Project", "Filter", "Join", "ResolvedHint")
+        and all(has_few_rows(child, keys) for child in members(plan.children())))
+
+
+def coarse_joins(df):
+    """Joins by shuffle in which all rows of a graph, run or stream meet in one task."""
+    for node in nodes(df._jdf.queryExecution().optimizedPlan()):
+        if node.nodeName() == "Join" and "broadcast" not in node.hint().toString():
+            keys = {a.name() for a in members(node.condition().get().references())}
+            if keys <= COARSE and not all(has_few_rows(side, keys) for side in members(node.children())):
+                yield node.condition().toString()
+
+
+@pytest.mark.parametrize("job", [*JOBS, items.top_k_by_estimate, items.sketch_error_summary],
+                         ids=lambda j: j.__name__)
+def test_large_tables_are_not_joined_by_graph_run_or_stream_alone(spark, data_dir, job):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert not list(coarse_joins(job(spark, os.path.join(data_dir, "sf0.001"))))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_coarse_joins_are_found(spark):
+    rows = spark.range(100).selectExpr("id % 3 AS run_id", "id AS item")
+    assert list(coarse_joins(rows.join(rows.withColumnRenamed("item", "other"), "run_id")))

@@ -74,8 +74,7 @@ def test_histogram_and_sketch_equal_batch_results(spark, replay, scratch):
 
 def test_bounded_runs_match_reference_sql(spark, replay, scratch):
     out = os.path.join(scratch, "bounded")
-    S.bounded_runs(spark, replay, one_file_per_batch(spark, replay), out)
-    job = S.BoundedItemJob(spark, replay, out)
+    job = S.BoundedItemJob(spark, replay, S.bounded_runs(spark, replay, one_file_per_batch(spark, replay), out))
     got = job.progress.join(job.totals.drop("n_total"), "run_id").select(
         "run_id", "reached", "stop_batch", "n_total", "n_in_range", "n_distinct")
     con = compare.duck(replay)
@@ -93,9 +92,8 @@ def test_restart_resumes_from_checkpoint(spark, source, replay, tmp_path_factory
     S.bounded_runs(spark, half, one_file_per_batch(spark, half), out)
     S.ingest_items(spark, one_file_per_batch(spark, half), os.path.join(scratch, "ingest"))
     land_in_parts(spark, source, half, range(2, PARTS))
-    S.bounded_runs(spark, half, one_file_per_batch(spark, half), out)
+    job = S.BoundedItemJob(spark, half, S.bounded_runs(spark, half, one_file_per_batch(spark, half), out))
     S.ingest_items(spark, one_file_per_batch(spark, half), os.path.join(scratch, "ingest"))
-    job = S.BoundedItemJob(spark, half, out)
     con = compare.duck(replay)
     assert compare.mismatches(job.top_estimates, con, items_sql.STREAM_TOP_K_ESTIMATES,
                               os.path.join(scratch, "cmp1"))[:2] == (0, 0)
@@ -147,7 +145,17 @@ def test_crossing_second_counts_whole_when_split_over_files(spark, source, tmp_p
         ).coalesce(1).write.mode("append").parquet(os.path.join(root, "item_lines.parquet"))
     out = os.path.join(scratch, "split")
     # The query would run for ever if it did not stop by itself.
-    S.bounded_runs(spark, root, one_file_per_batch(spark, root), out, every="1 second")
-    progress = S.BoundedItemJob(spark, root, out).progress.collect()
+    snapshot = S.bounded_runs(spark, root, one_file_per_batch(spark, root), out, every="1 second")
+    progress = S.BoundedItemJob(spark, root, snapshot).progress.collect()
     assert progress and all(r.reached and r.n_total == 10 for r in progress)
     assert len(os.listdir(os.path.join(out, "snapshots"))) == 1
+
+
+def test_repeated_and_unfinished_attempts_are_read_once(spark, scratch):
+    path = os.path.join(scratch, "published")
+    rows = spark.range(3)
+    for batch in (0, 0, 1):
+        S._publish(rows, path, batch)
+    rows.write.parquet(f"{path}/batch_id=2/attempt=stopped")
+    found = S._batches(spark, path, "id bigint")
+    assert sorted(map(tuple, found.collect())) == [(i, b) for i in range(3) for b in (0, 1)]

@@ -338,9 +338,11 @@ def sketch_daily_fold(spark: SparkSession, root: str) -> DataFrame:
     shuffled and sorted, not the full grid of days and cells.
     """
     job = ItemJob(spark, root)
-    days = job.items.select("stream_id", utc_day(F.col("recv_ts")).alias("day"))
+    days = parse_item_lines(job.lines).select("stream_id", utc_day(F.col("recv_ts")).alias("day"))
     span = days.groupBy("stream_id").agg(F.min("day").alias("d0"), F.max("day").alias("d1"))
-    run_span = job.runs.select("run_id", "stream_id").join(span, "stream_id").drop("stream_id")
+    # One row per run. Joined by shuffle, all cells of one run would meet in one task.
+    run_span = parameter_table(
+        job.runs.select("run_id", "stream_id").join(span, "stream_id").drop("stream_id"))
     daily_hist = histogram(job.items.select("stream_id", "item", utc_day(F.col("recv_ts"))
                                             .alias("day")), ["stream_id", "day"])
     runs = job.runs.select("run_id", "stream_id", "lo", "hi")
@@ -566,16 +568,13 @@ def approx_heavy_hitters(spark: SparkSession, root: str, share: float = 0.01,
         return poly_hash(F.col("item"), coeffs) % width
 
     tagged = vals.select("run_id", "item", bucket(0).alias("b0"), bucket(1).alias("b1"))
-    counts = (tagged.groupBy("run_id").agg(F.count(F.lit(1)).alias("n")))
-    heavy = []
-    for r in (0, 1):
-        per = tagged.groupBy("run_id", F.col(f"b{r}").alias("b")).agg(F.count(F.lit(1)).alias("c"))
-        heavy.append(per.join(counts, "run_id")
-                     .where(F.col("c") >= F.lit(share) * F.col("n"))
-                     .select("run_id", F.col("b").alias(f"b{r}")))
-    cand = (tagged.join(F.broadcast(heavy[0]), ["run_id", "b0"], "left_semi")
-            .join(F.broadcast(heavy[1]), ["run_id", "b1"], "left_semi"))
-    freq = cand.groupBy("run_id", "item").agg(F.count(F.lit(1)).alias("f"))
-    return (freq.join(counts, "run_id").where(F.col("f") >= F.lit(share) * F.col("n"))
+    counters = (tagged.select("run_id", F.posexplode(F.array("b0", "b1")).alias("row", "b"))
+                .groupBy("run_id", "row", "b").agg(F.count(F.lit(1)).alias("c"))
+                .withColumn("n", F.sum("c").over(Window.partitionBy("run_id", "row"))))
+    heavy = parameter_table(counters.where(F.col("c") >= F.lit(share) * F.col("n")).drop("c"))
+    cand = (tagged.join(heavy.where("row = 0").select("run_id", F.col("b").alias("b0"), "n"), ["run_id", "b0"])
+            .join(heavy.where("row = 1").select("run_id", F.col("b").alias("b1")), ["run_id", "b1"], "left_semi"))
+    freq = cand.groupBy("run_id", "item", "n").agg(F.count(F.lit(1)).alias("f"))
+    return (freq.where(F.col("f") >= F.lit(share) * F.col("n"))
             .select("run_id", "item", F.col("f").cast("double").alias("est_freq")))
 

@@ -62,10 +62,28 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(conf).exists(p)
 
 
+FINISHED = "_FINISHED"
+
+
+def mark_finished(spark: SparkSession, folder: str) -> None:
+    """Leave an empty file in ``folder`` that says that all of its data is written."""
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(f"{folder}/{FINISHED}")
+    marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).createNewFile(marker)
+
+
+def finished_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders that match ``pattern`` and were marked by :func:`mark_finished`, in order."""
+    jvm = spark.sparkContext._jvm
+    markers = jvm.org.apache.hadoop.fs.Path(f"{pattern}/{FINISHED}")
+    found = markers.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(markers)
+    return sorted(status.getPath().getParent().toString() for status in found or [])
+
+
 def parameter_table(df: DataFrame, max_rows: int = PARAM_BROADCAST_ROWS) -> DataFrame:
-    """A parameter table (runs, hash draws) as a broadcast local table, after a size check.
+    """A parameter table (runs, hash draws) as a broadcast table of known rows, after a size check.
 
-    Up to ``max_rows`` rows are read once and planned as a local relation, so
+    Up to ``max_rows`` rows are read once and put into the plan, so
     later joins need no scan and no further size check. A larger table is
     returned unchanged, and Spark joins it by shuffle.
     """

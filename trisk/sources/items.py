@@ -38,14 +38,14 @@ def item_line_rejects(lines: DataFrame) -> DataFrame:
             .dropDuplicates(["stream_id", "seq"]))
 
 
-def read_item_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None
-                     ) -> DataFrame:
-    """``item_lines`` as a streaming DataFrame (file source over the table's files)."""
+def read_item_stream(spark: SparkSession, root: str, max_files_per_trigger: int = 1000) -> DataFrame:
+    """``item_lines`` as a streaming DataFrame (file source over the table's files).
+
+    A micro-batch takes at most ``max_files_per_trigger`` files, so a long backlog is read in steps.
+    """
     schema = read_table(spark, root, "item_lines").schema
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(table_path(root, "item_lines") + "*")
+    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
+            .parquet(table_path(root, "item_lines") + "*"))
 
 
 def read_socket_items(spark: SparkSession, host: str, port: int, stream_id: int) -> DataFrame:

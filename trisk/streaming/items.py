@@ -3,8 +3,8 @@
 Every job reads ``item_lines`` as a stream (or any streaming DataFrame with
 ``stream_id, seq, recv_ts, line``), keeps its state in a checkpoint, and
 publishes through ``foreachBatch`` into folders named by micro-batch id.
-A replayed micro-batch overwrites its own folder, so a restart neither
-loses nor repeats rows. Redeliveries are removed by ``(stream_id, seq)``,
+Every attempt at a micro-batch has its own folder, and readers take one
+finished attempt of each, so a restart neither loses nor repeats rows. Redeliveries are removed by ``(stream_id, seq)``,
 however late they or the files that hold them arrive; no watermark drops rows.
 
 A "batch" in the results is one UTC second of arrival time, independent of
@@ -13,6 +13,7 @@ how the engine happens to cut micro-batches.
 
 from __future__ import annotations
 
+import os
 import threading
 import uuid
 
@@ -24,10 +25,10 @@ from trisk.functions.parse import strict_long
 from trisk.operators.frequency import MICROS_PER_SECOND, in_range, utc_day, utc_floor
 from trisk.operators.graph import zero_fill
 from trisk.operators.prefix import prefix_sum
-from trisk.operators.sketch import full_grid
+from trisk.operators.sketch import full_grid, sketch_cells
 from trisk.plans.items import ItemJob, rejected_sketch_runs
 from trisk.plans.reports import stored_report
-from trisk.runtime import fresh_dir, path_exists
+from trisk.runtime import finished_folders, fresh_dir, mark_finished, parameter_table
 from trisk.sources.items import read_item_stream
 
 
@@ -65,11 +66,14 @@ def _run(query_builder, checkpoint: str, stop_flag: threading.Event | None = Non
 
 
 def _batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Rows published to ``batch_id=<n>`` folders; none if no batch was written completely."""
+    """Rows published below ``path``, with their ``batch_id``: one finished attempt of each micro-batch."""
+    attempts = {os.path.dirname(folder): folder
+                for folder in finished_folders(spark, f"{path}/batch_id=*/attempt=*")}
     schema += ", batch_id bigint"
-    if not path_exists(spark, path):
+    if not attempts:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
+    return (spark.read.schema(schema).option("basePath", path).parquet(*attempts.values())
+            .drop("attempt"))
 
 
 HISTOGRAM = "stream_id bigint, item bigint, freq bigint"
@@ -83,7 +87,9 @@ def _latest(spark: SparkSession, path: str, schema: str, keys: list[str], col: s
 
 
 def _publish(df: DataFrame, path: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+    folder = f"{path}/batch_id={batch_id}/attempt=a{uuid.uuid4().hex}"
+    df.write.parquet(folder)
+    mark_finished(df.sparkSession, folder)
 
 
 # ---------------------------------------------------------------------------
@@ -235,6 +241,8 @@ def stream_count_sketch(spark: SparkSession, root: str, out: str | None = None)
 
 
 COUNTED = "stream_id bigint, second timestamp, item bigint, n bigint"
+RUN_HISTOGRAM = "run_id bigint, stream_id bigint, item bigint, freq bigint"
+PROGRESS = "run_id bigint, n_total bigint, reached boolean, stop_batch timestamp"
 
 
 def covered_prefix(runs: DataFrame, counted: DataFrame) -> DataFrame:
@@ -258,8 +266,29 @@ def covered_prefix(runs: DataFrame, counted: DataFrame) -> DataFrame:
                     F.coalesce(F.col("cross") < F.col("last"), F.lit(False)).alias("complete")))
 
 
+def write_snapshot(spark: SparkSession, root: str, out: str) -> str:
+    """Write what every run covers of the items counted below ``out``; returns the new folder.
+
+    It holds ``progress`` (one row per run), ``histogram`` and ``sketch``.
+    """
+    job, counted = ItemJob(spark, root), _batches(spark, f"{out}/counted", COUNTED)
+    covered = parameter_table(job.runs.select("run_id", "stream_id", "lo", "hi").join(
+        covered_prefix(job.runs, counted), "run_id", "left"))
+    folder = f"{out}/snapshots/{uuid.uuid4().hex}"
+    covered.select(
+        "run_id", F.coalesce("n_total", F.lit(0)).cast("bigint").alias("n_total"),
+        F.coalesce("reached", F.lit(False)).alias("reached"), "stop_batch",
+    ).write.parquet(f"{folder}/progress")
+    (in_range(counted, covered).where("second <= stop_batch")
+     .groupBy("run_id", "stream_id", "item").agg(F.sum("n").cast("bigint").alias("freq"))
+     .write.parquet(f"{folder}/histogram"))
+    hist = spark.read.schema(RUN_HISTOGRAM).parquet(f"{folder}/histogram")
+    sketch_cells(hist, job.draws).write.parquet(f"{folder}/sketch")
+    return folder
+
+
 def bounded_runs(spark: SparkSession, root: str, lines: DataFrame, out: str,
-                 every: str | None = None) -> None:
+                 every: str | None = None) -> str:
     """Consume a line stream until every run has all it needs, or the input ends.
 
     Each micro-batch publishes its items, counted per stream and arrival
@@ -267,7 +296,7 @@ def bounded_runs(spark: SparkSession, root: str, lines: DataFrame, out: str,
     of them together, so neither the cut into micro-batches nor a restart
     changes it. The stream stops early once each run has a threshold and is
     complete. At the end, the histogram and the sketch of every run's covered
-    prefix are written to a new folder below ``<out>/snapshots``.
+    prefix are written to a new folder below ``<out>/snapshots``, which is returned.
     """
     runs = ItemJob(spark, root).runs
     all_bounded = not runs.isEmpty() and runs.where("threshold IS NULL").isEmpty()
@@ -285,31 +314,17 @@ def bounded_runs(spark: SparkSession, root: str, lines: DataFrame, out: str,
                 done.set()
 
     _run(parsed.writeStream.foreachBatch(handle), f"{out}/_checkpoint", done, every=every)
-    job, snapshot = BoundedItemJob(spark, root, out), f"{out}/snapshots/{uuid.uuid4().hex}"
-    job.run_hist.write.parquet(f"{snapshot}/histogram")
-    job.cells.write.parquet(f"{snapshot}/sketch")
+    return write_snapshot(spark, root, out)
 
 
 class BoundedItemJob(ItemJob):
-    """Frequency statistics over the covered prefix of each run's stream."""
+    """Frequency statistics over the covered prefix of each run's stream, from a stored snapshot."""
 
-    def __init__(self, spark: SparkSession, root: str, out: str):
+    def __init__(self, spark: SparkSession, root: str, snapshot: str):
         super().__init__(spark, root)
-        self.counted = _batches(spark, f"{out}/counted", COUNTED)
-
-    @property
-    def progress(self) -> DataFrame:
-        covered = covered_prefix(self.runs, self.counted)
-        return self.runs.select("run_id").join(covered, "run_id", "left").select(
-            "run_id", F.coalesce("n_total", F.lit(0)).cast("bigint").alias("n_total"),
-            F.coalesce("reached", F.lit(False)).alias("reached"), "stop_batch")
-
-    @property
-    def stream_run_hist(self) -> DataFrame:
-        limits = self.runs.select("run_id", "stream_id", "lo", "hi").join(
-            covered_prefix(self.runs, self.counted).select("run_id", "stop_batch"), "run_id")
-        return (in_range(self.counted, limits).where("second <= stop_batch")
-                .groupBy("run_id", "stream_id", "item").agg(F.sum("n").cast("bigint").alias("freq")))
+        self.progress = parameter_table(spark.read.schema(PROGRESS).parquet(f"{snapshot}/progress"))
+        self.stream_run_hist = spark.read.schema(RUN_HISTOGRAM).parquet(f"{snapshot}/histogram")
+        self.cells = spark.read.schema(CELLS).parquet(f"{snapshot}/sketch")
 
     @property
     def totals(self) -> DataFrame:
@@ -322,8 +337,7 @@ class BoundedItemJob(ItemJob):
 
 def _bounded(spark: SparkSession, root: str, out: str | None) -> BoundedItemJob:
     out = out or fresh_dir(spark, "bounded_runs")
-    bounded_runs(spark, root, read_item_stream(spark, root), out)
-    return BoundedItemJob(spark, root, out)
+    return BoundedItemJob(spark, root, bounded_runs(spark, root, read_item_stream(spark, root), out))
 
 
 def stream_until_threshold(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -332,8 +346,7 @@ def stream_until_threshold(spark: SparkSession, root: str, out: str | None = Non
     ``run_id, reached, stop_batch, n_total, n_in_range, n_distinct``.
     """
     job = _bounded(spark, root, out)
-    prog = job.progress.select("run_id", F.coalesce("reached", F.lit(False)).alias("reached"),
-                               "stop_batch")
+    prog = job.progress.select("run_id", "reached", "stop_batch")
     return prog.join(job.totals.select("run_id", "n_total", "n_in_range", "n_distinct"),
                      "run_id").select("run_id", "reached", "stop_batch", "n_total",
                                       "n_in_range", "n_distinct")
