@@ -19,20 +19,24 @@ MARK, BROKEN_MARK = "<|", "< |"
 def turn_prefixes(turns: DataFrame) -> DataFrame:
     """Per turn: ``conversation, place`` (from 1) and ``prefix``, a hash of all turns so far.
 
-    The prefix hash is a running sum of the hashes of (place, role, text), so
-    it needs no more memory for a long conversation. Rows that repeat
+    The prefix hash is a pair of running sums of hashes of (place, role, text),
+    so it needs no more memory for a long conversation, and different prefixes
+    do not share it even among billions of conversations. Rows that repeat
     exactly count once. A row without ``conv_id`` is a conversation of its own.
     """
     distinct = (turns.select(
         F.coalesce(F.concat(F.lit("id="), F.col("conv_id").cast("string")),
                    F.concat(F.lit("row="), F.xxhash64("turn", "role", "text").cast("string")))
         .alias("conversation"), "conv_id", "turn", "role",
-        F.xxhash64("role", "text").alias("said"))
-        .groupBy("conversation", "turn", "said").agg(F.first("conv_id").alias("conv_id")))
+        F.xxhash64("role", "text").alias("said"), F.xxhash64(F.lit(1), "role", "text").alias("check"))
+        .groupBy("conversation", "turn", "said")
+        .agg(F.first("conv_id").alias("conv_id"), F.first("check").alias("check")))
     order = Window.partitionBy("conversation").orderBy(F.col("turn").asc_nulls_last(), "said")
+    so_far = order.rowsBetween(Window.unboundedPreceding, 0)
+    sums = [F.sum(F.xxhash64("place", part).cast("decimal(20,0)")).over(so_far).alias(part)
+            for part in ("said", "check")]
     return (distinct.withColumn("place", F.row_number().over(order))
-            .withColumn("prefix", F.sum(F.xxhash64("place", "said").cast("decimal(20,0)")).over(
-                order.rowsBetween(Window.unboundedPreceding, 0))))
+            .withColumn("prefix", F.struct(*sums)))
 
 
 def maximal_conversations(turns: DataFrame) -> DataFrame:
