@@ -27,35 +27,48 @@ def item_words(text: str | bytes | None) -> list[bytes]:
 
 
 class WindowSet:
-    """All word windows of some benchmark items, by window length."""
+    """All word windows of some benchmark items, by window length.
+
+    A window is kept as its hash, its item and its place in the item's text,
+    which takes 16 bytes. So the set is up to about four times as large as the texts.
+    """
 
     def __init__(self, items: list[tuple[str | None, str | None]], window: int):
-        found: dict[int, dict[bytes, set]] = {}
-        hashes: dict[int, list[np.ndarray]] = {}
-        for item, text in items:
-            words = item_words(text)
+        self.items = [item for item, _ in items]
+        self.texts = [b" ".join(item_words(text)) for _, text in items]
+        found: dict[int, list[tuple[np.ndarray, np.ndarray, np.ndarray]]] = {}
+        for number, text in enumerate(self.texts):
+            words = text.split()
             if not words:
                 continue
             size = min(window, len(words))
-            hashes.setdefault(size, []).append(window_hashes(words, size))
-            for i in range(len(words) - size + 1):
-                found.setdefault(size, {}).setdefault(b" ".join(words[i:i + size]), set()).add(item)
-        self.items = found
-        self.hashes = {size: np.unique(np.concatenate(h)) for size, h in hashes.items()}
+            hashes = window_hashes(words, size)
+            starts = np.concatenate(([0], np.flatnonzero(np.frombuffer(text, np.uint8) == 32) + 1))
+            found.setdefault(size, []).append((
+                hashes, np.full(len(hashes), number, np.int32), starts[:len(hashes)].astype(np.int32)))
+        self.windows = {}
+        for size, parts in found.items():
+            hashes, owners, starts = map(np.concatenate, zip(*parts))
+            order = np.argsort(hashes, kind="stable")
+            self.windows[size] = hashes[order], owners[order], starts[order]
 
     def search(self, words: list[bytes]) -> tuple[list[int], list[int], set]:
         """Word spans covered by windows of the set, and the items they belong to."""
         covered, items = np.zeros(len(words) + 1, np.int32), set()
-        for size, known in self.hashes.items():
+        for size, (known, owners, starts) in self.windows.items():
             hashes = window_hashes(words, size)
             if not len(hashes):
                 continue
-            at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
-            for i in np.flatnonzero(known[at] == hashes).tolist():
+            first = np.searchsorted(known, hashes)
+            hits = np.flatnonzero(known[np.minimum(first, len(known) - 1)] == hashes)
+            last = np.searchsorted(known, hashes[hits], side="right")
+            for i, begin, end in zip(hits.tolist(), first[hits].tolist(), last.tolist()):
+                phrase = b" ".join(words[i:i + size])
                 # Equal hashes are only a hint; the words decide.
-                owners = self.items[size].get(b" ".join(words[i:i + size]))
-                if owners:
-                    items |= owners
+                found = {owner for owner, at in zip(owners[begin:end].tolist(), starts[begin:end].tolist())
+                         if self.texts[owner][at:at + len(phrase) + 1].rstrip(b" ") == phrase}
+                if found:
+                    items.update(self.items[owner] for owner in found)
                     covered[i] += 1
                     covered[i + size] -= 1
         edges = np.diff(np.concatenate(([0], np.cumsum(covered)[:-1] > 0, [0])).astype(np.int8))
