@@ -6,6 +6,7 @@ All texts, credentials and chat turns here are made up for the tests.
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 import plain
 from trisk.llm import jaccard, mixing, sharding
 from trisk.llm.chat import render_conversations
@@ -51,6 +52,16 @@ def test_boilerplate_lines_go_and_depleted_documents_are_rejected(spark):
     assert found[99].clean_text == menu
 
 
+def test_near_copies_leave_the_first_stages_as_one_whole_document(spark):
+    word = lambda i, k: f"w{i * 7919 % 1009}" if i != 3 * k else f"own{k}"
+    copies = ["\n".join(" ".join(word(i, k) for i in range(at, at + 20)) for at in range(0, 300, 20))
+              for k in range(100)]
+    docs = spark.createDataFrame([(k, t, "en", "host", len(t)) for k, t in enumerate(copies)], DOCS)
+    for _, stage in corpus_pipeline.STAGES[:2]:
+        docs = stage(spark, docs, "")
+    assert [(r.doc_id, r.text) for r in docs.collect()] == [(0, copies[0])]
+
+
 def test_near_duplicates(spark, docs):
     found = jaccard.near_duplicates(docs).collect()
     expected = plain.near_groups([(r.doc_id, r.text) for r in docs.collect()])

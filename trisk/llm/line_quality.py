@@ -10,13 +10,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trisk.llm.common import SPACE, with_columns, words
+from trisk.llm.common import SPACE, stored, with_columns, words
+from trisk.llm.text_groups import near_copy_groups, with_sketch
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 SYMBOLS = "#*$%&|<>"
 
 # A line is boilerplate when more than this many different texts of its host hold it.
+# Near copies are not different.
 MAX_TEXTS_WITH_LINE = 20
 # A document is depleted when boilerplate lines hold more than this percentage of its words.
 MAX_BOILERPLATE_PERCENT = 80
@@ -81,17 +83,23 @@ def boilerplate_lines(docs: DataFrame, host: str = "source", text: str = "text",
     """Per host and text: its share of boilerplate words and the hashes of those lines.
 
     Returns ``_host, _text, boilerplate_percent, boilerplate`` for texts
-    with at least one boilerplate line. Copies of one text count once, so a
-    page is no boilerplate merely because it was crawled often.
+    with at least one boilerplate line. Copies and near copies of one text
+    count once, so a page is no boilerplate merely because it was crawled often.
     """
-    line = F.explode(F.transform(
+    lines = F.transform(
         F.split(F.coalesce(F.col(text), F.lit("")), "\n"),
-        lambda x: F.struct(line_key(x).alias("line"), F.size(words(x)).alias("line_words"))))
-    held = (docs.select(F.xxhash64(F.col(host)).alias("_host"),
-                        F.xxhash64(F.col(text)).alias("_text"), line.alias("l"))
-            .select("_host", "_text", "l.line", "l.line_words").where("line_words > 0")
-            .groupBy("_host", "_text", "line").agg(F.max("line_words").alias("line_words")))
-    common = (held.groupBy("_host", "line")
+        lambda x: F.struct(line_key(x).alias("line"), F.size(words(x)).alias("line_words")))
+    texts = stored(with_sketch(docs.select(F.xxhash64(F.col(host)).alias("_host"),
+                                           F.xxhash64(F.col(text)).alias("_text"),
+                                           F.filter(lines, lambda x: x["line_words"] > 0).alias("lines"),
+                                           F.col(text).alias("_content")), "_content")
+                   .drop("_content").dropDuplicates(["_host", "_text"]), "texts")
+    groups = near_copy_groups(texts.select(F.col("_text").alias("node"), "sketch").dropDuplicates(["node"]))
+    held = (texts.drop("sketch").join(groups.withColumnRenamed("node", "_text"), "_text", "left")
+            .select("_host", "_text", F.coalesce("component", "_text").alias("_group"), F.explode("lines").alias("l"))
+            .groupBy("_host", "_text", "_group", "l.line").agg(F.max("l.line_words").alias("line_words")))
+    common = (held.groupBy("_host", "line", "_group").agg(F.max("line_words").alias("line_words"))
+              .groupBy("_host", "line")
               .agg(F.count("*").alias("texts"), F.max("line_words").alias("common_words"))
               .where(F.col("texts") > max_texts).drop("texts"))
     return (held.join(common, ["_host", "line"], "left")
