@@ -160,6 +160,17 @@ def test_mined_url_rules(spark):
     assert judge_urls(pages, labelled.limit(0)).where("rule IS NULL AND verdict = 'block'").count() == 0
 
 
+def test_bad_hosts_are_found_among_any_number_of_labelled_urls(spark):
+    # Invented hosts. Bad are: all pages of one, and of another those under /win/ alone.
+    rows = ([(f"https://bets.org/{i}", True) for i in range(20)]
+            + [(f"https://mixed.org/{'win' if i < 20 else 'news'}/{i}", i < 20) for i in range(60)]
+            + [(f"https://host{i % 700}.org/win/{i}", i % 3 == 0) for i in range(20_000)])
+    pages = spark.createDataFrame([(1, "http://bets.org/x"), (2, "http://mixed.org/win/1"),
+                                   (3, "http://mixed.org/news/1"), (4, "http://host4.org/win/")], "page_id int, url string")
+    found = judge_urls(pages, spark.createDataFrame(rows, "url string, bad boolean"))
+    assert {r.page_id: r.verdict for r in found.collect()} == {1: "block", 2: "block", 3: "allow", 4: "allow"}
+
+
 def test_chat_snapshots(spark):
     # Invented turns. Conversation 2 continues 1, 3 equals 2, and 4 differs in its first turn.
     turns = [(1, 0, "user", "hi"), (2, 0, "user", "hi"), (2, 1, "assistant", "hello <|end|>"),

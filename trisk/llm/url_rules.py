@@ -12,7 +12,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trisk.llm.common import join_spread, with_columns
+from trisk.llm.common import join_spread, stored, with_columns
 
 # (verdict, host, path): holds for the host and its subdomains, and paths that start so.
 FIXED_RULES = [
@@ -24,8 +24,7 @@ FIXED_RULES = [
 ]
 
 BAD = "label=bad"
-# A mined rule must hold for this share of the labelled URLs, and for this many.
-MIN_SUPPORT = 0.002
+# A mined rule must hold for this many bad URLs, however many are labelled.
 MIN_URLS = 20
 MIN_CONFIDENCE = 0.8
 
@@ -61,26 +60,41 @@ def url_tokens(host: Column, path: Column) -> Column:
         F.transform(segments, lambda x: F.concat(F.lit("path="), x))))
 
 
-def mine_rules(labelled: DataFrame, min_support: float = MIN_SUPPORT, min_urls: int = MIN_URLS,
+def mine_rules(labelled: DataFrame, min_urls: int = MIN_URLS,
                min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
     """Token combinations that mean a bad URL: ``key, tokens, confidence``.
 
     ``labelled`` holds ``url`` and the boolean ``bad``; rows with a null in
-    either are left out. ``key`` is the rarest token of a rule.
+    either are left out. ``key`` is the rarest token of a rule. Combinations
+    are sought only among tokens that may add a rule: those in enough bad URLs
+    that are no rule by themselves.
     """
-    known = labelled.where("url IS NOT NULL AND bad IS NOT NULL")
-    items = F.concat(url_tokens(host_of(F.col("url")), path_of(F.col("url"))),
-                     F.when(F.col("bad"), F.array(F.lit(BAD))).otherwise(F.array().cast("array<string>")))
-    baskets = known.select(items.alias("items"))
-    support = max(min_support, min_urls / max(1, known.count()))
-    model = FPGrowth(minSupport=min(1.0, support), minConfidence=min_confidence).fit(baskets)
-    rules = (model.associationRules
-             .where((F.size("consequent") == 1) & (F.col("consequent")[0] == BAD))
-             .select(F.col("antecedent").alias("tokens"), "confidence"))
-    frequency = (model.freqItemsets.where(F.size("items") == 1)
-                 .select(F.col("items")[0].alias("token"), "freq"))
-    return (rules.withColumn("token", F.explode("tokens")).join(frequency, "token")
-            .groupBy("tokens", "confidence").agg(F.min_by("token", "freq").alias("key")))
+    sets = (labelled.where("url IS NOT NULL AND bad IS NOT NULL")
+            .select(url_tokens(host_of(F.col("url")), path_of(F.col("url"))).alias("tokens"), "bad")
+            .groupBy("tokens", "bad").agg(F.count("*").alias("urls")))
+    tokens = stored(sets.select(F.explode("tokens").alias("token"), "bad", "urls").groupBy("token")
+                    .agg(F.sum("urls").alias("freq"), F.sum(F.when(F.col("bad"), F.col("urls"))).alias("bad_urls"))
+                    .where(F.col("bad_urls") >= min_urls)
+                    .withColumn("confidence", F.col("bad_urls") / F.col("freq")), "url_tokens")
+    single = tokens.where(F.col("confidence") >= min_confidence).select(
+        F.array("token").alias("tokens"), "confidence", F.col("token").alias("key"))
+    mixed = tokens.where(F.col("confidence") < min_confidence).select("token", "freq")
+
+    baskets = stored(join_spread(sets.withColumn("token", F.explode("tokens")), mixed, "token")
+                     .where("freq IS NOT NULL").groupBy("tokens", "bad", "urls")
+                     .agg(F.collect_list("token").alias("items"))
+                     .select(F.when(F.col("bad"), F.array_append("items", F.lit(BAD))).otherwise(F.col("items"))
+                             .alias("items"), "urls"), "url_baskets")
+    total = baskets.agg(F.sum("urls")).first()[0] or 1
+    # Half a URL less, so that rounding cannot raise the limit.
+    model = FPGrowth(minSupport=min(1.0, (min_urls - 0.5) / total), minConfidence=min_confidence).fit(
+        baskets.select("items", F.explode(F.sequence(F.lit(1), F.col("urls")))))
+    combined = (model.associationRules
+                .where((F.size("consequent") == 1) & (F.col("consequent")[0] == BAD))
+                .select(F.col("antecedent").alias("tokens"), "confidence"))
+    return single.unionByName(
+        combined.withColumn("token", F.explode("tokens")).join(mixed, "token")
+        .groupBy("tokens", "confidence").agg(F.min_by("token", "freq").alias("key")))
 
 
 def matching_sets(token_sets: DataFrame, rules: DataFrame) -> DataFrame:
