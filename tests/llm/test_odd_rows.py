@@ -52,6 +52,20 @@ def test_boilerplate_lines_go_and_depleted_documents_are_rejected(spark):
     assert found[99].clean_text == menu
 
 
+def test_hosts_of_any_size_lose_the_same_lines(spark):
+    """Of the texts of either host, 10 percent hold a licence line and 0.4 percent a short sentence."""
+    rows = []
+    for host, size in (("small", 150), ("large", 1500)):
+        for i in range(size):
+            own = " ".join(f"{host}{i}x{k}" for k in range(60))
+            shared = ["under the usual licence"] * (i % 10 == 0) + ["he left"] * (i % 250 == 1)
+            rows.append((len(rows), "\n".join([own, *shared]), "en", host, 0))
+    docs = spark.createDataFrame(rows, DOCS)
+    lost = (apply_quality_rules(docs).where("clean_text != text")
+            .select("source", F.expr("substring(text, length(clean_text) + 2)").alias("line")))
+    assert {tuple(r) for r in lost.collect()} == {(h, "under the usual licence") for h in ("small", "large")}
+
+
 def test_near_copies_leave_the_first_stages_as_one_whole_document(spark):
     word = lambda i, k: f"w{i * 7919 % 1009}" if i != 3 * k else f"own{k}"
     copies = ["\n".join(" ".join(word(i, k) for i in range(at, at + 20)) for at in range(0, 300, 20))

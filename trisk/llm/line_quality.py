@@ -10,16 +10,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trisk.llm.common import SPACE, stored, with_columns, words
-from trisk.llm.text_groups import near_copy_groups, with_sketch
+from trisk.llm.common import SPACE, join_spread, stored, with_columns, words
+from trisk.llm.text_groups import near_copy_groups, sketch
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 SYMBOLS = "#*$%&|<>"
 
-# A line is boilerplate when more than this many different texts of its host hold it.
-# Near copies are not different.
-MAX_TEXTS_WITH_LINE = 20
+# A line is boilerplate when more than this percentage of its host's different texts hold it,
+# and more than this many. Near copies are not different.
+MAX_PERCENT_WITH_LINE = 0.5
+MIN_TEXTS_WITH_LINE = 5
 # A document is depleted when boilerplate lines hold more than this percentage of its words.
 MAX_BOILERPLATE_PERCENT = 80
 
@@ -73,35 +74,49 @@ def text_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
         | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")))})
 
 
-def line_key(line: Column) -> Column:
-    """Hash of a line without spaces and letter case."""
-    return F.xxhash64(F.lower(F.translate(line, SPACE, "")))
+def line_words(line: Column) -> Column:
+    """The words of a line without letter case."""
+    return words(F.lower(line))
+
+
+def line_key(found: Column) -> Column:
+    """Hash of a line without spaces and letter case, from its :func:`line_words`."""
+    return F.xxhash64(F.array_join(found, ""))
 
 
 def boilerplate_lines(docs: DataFrame, host: str = "source", text: str = "text",
-                      max_texts: int = MAX_TEXTS_WITH_LINE) -> DataFrame:
+                      max_share: float = MAX_PERCENT_WITH_LINE,
+                      min_texts: int = MIN_TEXTS_WITH_LINE) -> DataFrame:
     """Per host and text: its share of boilerplate words and the hashes of those lines.
 
     Returns ``_host, _text, boilerplate_percent, boilerplate`` for texts
     with at least one boilerplate line. Copies and near copies of one text
     count once, so a page is no boilerplate merely because it was crawled often.
+    The limit is a share of the host's texts, so it means the same for hosts of any size.
     """
-    lines = F.transform(
-        F.split(F.coalesce(F.col(text), F.lit("")), "\n"),
-        lambda x: F.struct(line_key(x).alias("line"), F.size(words(x)).alias("line_words")))
-    texts = stored(with_sketch(docs.select(F.xxhash64(F.col(host)).alias("_host"),
-                                           F.xxhash64(F.col(text)).alias("_text"),
-                                           F.filter(lines, lambda x: x["line_words"] > 0).alias("lines"),
-                                           F.col(text).alias("_content")), "_content")
-                   .drop("_content").dropDuplicates(["_host", "_text"]), "texts")
+    split = docs.select(
+        F.xxhash64(F.col(host)).alias("_host"), F.xxhash64(F.col(text)).alias("_text"),
+        F.transform(F.split(F.coalesce(F.col(text), F.lit("")), "\n"), line_words).alias("_lines"))
+    lines = F.transform(F.filter("_lines", lambda x: F.size(x) > 0),
+                        lambda x: F.struct(line_key(x).alias("line"), F.size(x).alias("line_words")))
+    # Each step reads the split lines through a generator, so that they are split only once.
+    texts = stored(split.select("_host", "_text", F.explode(F.array("_lines")).alias("_lines"))
+                   .select("_host", "_text", lines.alias("lines"), F.flatten("_lines").alias("_words"))
+                   .select("_host", "_text", "lines", sketch("_words").alias("sketch"))
+                   .dropDuplicates(["_host", "_text"]), "texts")
     groups = near_copy_groups(texts.select(F.col("_text").alias("node"), "sketch").dropDuplicates(["node"]))
-    held = (texts.drop("sketch").join(groups.withColumnRenamed("node", "_text"), "_text", "left")
-            .select("_host", "_text", F.coalesce("component", "_text").alias("_group"), F.explode("lines").alias("l"))
+    grouped = (texts.drop("sketch").join(groups.withColumnRenamed("node", "_text"), "_text", "left")
+               .withColumn("_group", F.coalesce("component", "_text")))
+    hosts = (grouped.where(F.size("lines") > 0).select("_host", "_group").distinct()
+             .groupBy("_host").agg(F.count("*").alias("host_texts")))
+    held = (grouped.select("_host", "_text", "_group", F.explode("lines").alias("l"))
             .groupBy("_host", "_text", "_group", "l.line").agg(F.max("l.line_words").alias("line_words")))
     common = (held.groupBy("_host", "line", "_group").agg(F.max("line_words").alias("line_words"))
               .groupBy("_host", "line")
               .agg(F.count("*").alias("texts"), F.max("line_words").alias("common_words"))
-              .where(F.col("texts") > max_texts).drop("texts"))
+              .where(F.col("texts") > min_texts))
+    common = (join_spread(common, hosts, "_host")
+              .where(100 * F.col("texts") > max_share * F.col("host_texts")).drop("texts", "host_texts"))
     return (held.join(common, ["_host", "line"], "left")
             .groupBy("_host", "_text")
             .agg((100 * F.sum(F.coalesce("common_words", F.lit(0)))
@@ -111,7 +126,8 @@ def boilerplate_lines(docs: DataFrame, host: str = "source", text: str = "text",
 
 
 def apply_quality_rules(docs: DataFrame, host: str = "source", text: str = "text",
-                        max_texts: int = MAX_TEXTS_WITH_LINE,
+                        max_share: float = MAX_PERCENT_WITH_LINE,
+                        min_texts: int = MIN_TEXTS_WITH_LINE,
                         max_percent: float = MAX_BOILERPLATE_PERCENT) -> DataFrame:
     """Judge every document and clean its text.
 
@@ -122,11 +138,11 @@ def apply_quality_rules(docs: DataFrame, host: str = "source", text: str = "text
     """
     measured = with_columns(text_statistics(docs, text), {
         "_host": F.xxhash64(F.col(host)), "_text": F.xxhash64(F.col(text))})
-    joined = measured.join(boilerplate_lines(docs, host, text, max_texts),
+    joined = measured.join(boilerplate_lines(docs, host, text, max_share, min_texts),
                            ["_host", "_text"], "left")
     remaining = F.array_join(F.filter(
         F.split(F.col(text), "\n"),
-        lambda x: ~F.array_contains(F.col("boilerplate"), line_key(x))), "\n")
+        lambda x: ~F.array_contains(F.col("boilerplate"), line_key(line_words(x)))), "\n")
     return with_columns(joined, {
         "kept": ~F.col("base_failed")
         & (F.coalesce("boilerplate_percent", F.lit(0.0)) <= max_percent),

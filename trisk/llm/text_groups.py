@@ -8,10 +8,9 @@ near-duplicates is decided exactly in `trisk.llm.jaccard`.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trisk.llm.common import join_spread, with_columns, words
 from trisk.llm.components import connected_components
 
 # Hashes per sketch, and runs of three of them that serve as keys.
@@ -37,10 +36,9 @@ transform(array(slice(sort_array(array_union(sketch, other)), 1, {SKETCH})), low
 """
 
 
-def with_sketch(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Add ``sketch``: the smallest hashes of the text's five-word windows without letter case."""
-    return with_columns(with_columns(docs, {"_words": words(F.lower(F.col(text)))}),
-                        {"sketch": F.expr(SMALLEST)}).drop("_words")
+def sketch(words: str) -> Column:
+    """The smallest hashes of five-word windows, from the column ``words``."""
+    return F.expr(SMALLEST.replace("_words", words))
 
 
 def near_copy_groups(texts: DataFrame) -> DataFrame:
@@ -52,10 +50,10 @@ def near_copy_groups(texts: DataFrame) -> DataFrame:
     """
     keys = texts.select("node", F.explode(F.expr(RUNS)).alias("key"))
     first = keys.groupBy("key").agg(F.min("node").alias("a"), F.max("node").alias("last")).where("a < last")
-    pairs = (join_spread(keys, first.select("key", "a"), "key").where("a < node")
+    pairs = (keys.join(first.select("key", "a"), "key").where("a < node")
              .select("a", F.col("node").alias("b")).distinct())
     compared = pairs.join(texts.select(F.col("node").alias("b"), "sketch"), "b")
     others = texts.select(F.col("node").alias("a"), F.col("sketch").alias("other")).join(
         pairs.select("a").distinct(), "a")
-    links = join_spread(compared, others, "a").where(F.expr(SIMILAR)).select("a", "b")
+    links = compared.join(others, "a").where(F.expr(SIMILAR)).select("a", "b")
     return connected_components(links)
