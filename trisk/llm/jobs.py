@@ -6,6 +6,8 @@ or conversation), with the decision and the figures behind it.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from trisk.llm.decontamination import find_passages
 from trisk.llm.jaccard import near_duplicates
 from trisk.llm.line_quality import apply_quality_rules
 from trisk.llm.mixing import mix, text_size
+from trisk.llm.pieces import decode_ids, encode_texts
 from trisk.llm.quality_model import score_quality, train_quality_model
 from trisk.llm.secret_scan import scan_versions, span_list
 from trisk.llm.sharding import assign_shards
@@ -124,3 +127,17 @@ def secret_findings(spark: SparkSession, root: str) -> DataFrame:
     return found.select("doc_id", count("assign"), count("access"), count("hex"), span_list().alias("spans")).select(
         "doc_id", "n_assign", "n_access", "n_hex",
         F.sha2(F.col("spans").cast("binary"), 256).alias("base_sha256"), "spans")
+
+
+def piece_ids(spark: SparkSession, root: str, model_file: str | None = None) -> DataFrame:
+    """Number and digest of every document's SentencePiece ids, and a digest of the text they decode to.
+
+    The model is a file in the folder that TOKENIZER_DIR names, unless another is given.
+    """
+    model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    encoded = encode_texts(docs, model_file).select("doc_id", "ids")
+    return decode_ids(encoded, model_file).select(
+        "doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
