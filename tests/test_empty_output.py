@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 import tables
 from trisk.plans import ingest
+from trisk.runtime import current_version
 
 
 @pytest.fixture()
@@ -21,7 +22,7 @@ def test_ingest_without_a_valid_line(spark, root, scratch):
     found = ingest.edge_list_ingest(spark, root, os.path.join(scratch, "out"))
     assert found.columns == ["graph_id", "file_name", "line_no", "src", "dst"]
     assert found.count() == 0
-    assert spark.read.parquet(os.path.join(scratch, "out", "rejects")).count() == 2
+    assert spark.read.parquet(f"{current_version(spark, os.path.join(scratch, 'out'))}/rejects").count() == 2
 
 
 def test_export_without_edges(spark, root, scratch):

@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 import compare
-from trisk.plans import graphs, ingest, items
-from trisk.plans import graphs_sql
+from trisk.plans import graphs, graphs_sql, ingest, items
+from trisk.runtime import current_version
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "sf0.01", "odd"])
@@ -69,12 +69,12 @@ def test_export_round_trip(spark, data_dir, scratch):
     root = os.path.join(data_dir, "sf0.001")
     out = os.path.join(scratch, "export")
     first = ingest.canonical_edge_export(spark, root, out).count()
-    again = ingest.canonical_edge_export(spark, root, os.path.join(scratch, "again"))
-    assert first == again.count()
+    # A second run into the same folder replaces the files of the first.
+    assert first == ingest.canonical_edge_export(spark, root, out).count()
     canon = graphs.canonical_edges_job(spark, root)
     back = None
     for g in [r[0] for r in canon.select("graph_id").distinct().collect()]:
-        part = ingest.read_exported_graph(spark, os.path.join(out, f"graph_id={g}"), g)
+        part = ingest.read_exported_graph(spark, f"{current_version(spark, out)}/graph_id={g}", g)
         back = part if back is None else back.unionByName(part)
     assert compare.rows_of_spark(back) == compare.rows_of_spark(canon)
 
@@ -103,7 +103,7 @@ def test_strict_ingest_names_first_bad_line(spark, data_dir, scratch):
     assert f"{first['file_name']}:{first['line_no']}" in str(err.value)
     out = os.path.join(scratch, "lenient")
     a = ingest.edge_list_ingest(spark, root, out).count()
-    b = ingest.edge_list_ingest(spark, root, os.path.join(scratch, "again")).count()
-    rejects = spark.read.parquet(os.path.join(out, "rejects")).count()
+    b = ingest.edge_list_ingest(spark, root, out).count()
+    rejects = spark.read.parquet(f"{current_version(spark, out)}/rejects").count()
     total = spark.read.parquet(os.path.join(root, "edge_lines.parquet")).count()
     assert a == b and a + rejects == total

@@ -10,7 +10,18 @@ import tempfile
 import pytest
 
 import compare
-from trisk.plans import graphs, graphs_sql, ingest, items, items_sql
+from trisk.plans import (
+    communities,
+    communities_sql,
+    graphs,
+    graphs_sql,
+    ingest,
+    items,
+    items_sql,
+    ledger,
+    ledger_sql,
+    updates,
+)
 from trisk.streaming import items as streaming
 
 CASES = {
@@ -47,6 +58,11 @@ CASES = {
                                   graphs_sql.TRIANGLE_ESTIMATOR_REPORT),
     "triangle_count_report": (graphs.triangle_count_report, graphs_sql.TRIANGLE_COUNT_REPORT),
     "triangles_as_of_load": (graphs.triangles_as_of_load, graphs_sql.TRIANGLES_AS_OF_LOAD),
+    "vertex_triangle_updates": (updates.vertex_triangle_updates, graphs_sql.VERTEX_TRIANGLE_UPDATES),
+    "vertex_clustering": (communities.vertex_clustering, communities_sql.VERTEX_CLUSTERING),
+    "connected_components": (communities.graph_components, communities_sql.GRAPH_COMPONENTS),
+    "report_run_ledger": (ledger.report_run_ledger, ledger_sql.REPORT_RUN_LEDGER),
+    "item_daily_movers": (items.item_daily_movers, items_sql.ITEM_DAILY_MOVERS),
     "items_in_range": (items.items_in_range, items_sql.ITEMS_IN_RANGE),
     "item_totals": (items.item_totals, items_sql.ITEM_TOTALS),
     "item_frequencies": (items.item_frequencies, items_sql.ITEM_FREQUENCIES),

@@ -6,7 +6,8 @@ import pytest
 
 import tables
 from trisk.operators import sketch
-from trisk.plans import graphs, items
+from trisk.plans import graphs, items, ledger
+from trisk.runtime import current_version
 
 
 @pytest.fixture()
@@ -23,8 +24,9 @@ def root(spark, scratch):
 
 
 def left_out(spark, out):
-    runs = spark.read.parquet(os.path.join(out, "rejected_runs")).collect()
-    lines = spark.read.parquet(os.path.join(out, "invalid_lines")).collect()
+    folder = current_version(spark, out)
+    runs = spark.read.parquet(f"{folder}/rejected_runs").collect()
+    lines = spark.read.parquet(f"{folder}/invalid_lines").collect()
     return {r["run_id"]: r["reason"] for r in runs}, [r["line"] for r in lines]
 
 
@@ -48,3 +50,19 @@ def test_estimates_agree_with_and_without_a_broadcast(spark, root, monkeypatch):
     monkeypatch.setattr(sketch, "MAX_BROADCAST_CELLS", 0)
     assert sorted(items.sketch_point_estimates(spark, root).collect()) == sorted(with_broadcast)
     assert len(with_broadcast) == 2
+
+
+def test_ledger_of_all_runs(spark, root, scratch):
+    out = os.path.join(scratch, "ledger")
+    found = {(r.job, r.run_id): r[2:] for r in ledger.report_run_ledger(spark, root, out).collect()}
+    assert found == {
+        ("triangle", 1): (True, None, 3, 1), ("triangle", 2): (False, "colors is below 1", 3, 1),
+        ("triangle", 3): (False, "colors is below 1; reps is below 1", 3, 1),
+        ("frequency", 1): (True, None, 3, 1), ("frequency", 2): (False, "lo is above hi", 3, 1)}
+    first = current_version(spark, out)
+    report = spark.read.parquet(f"{current_version(spark, first + '/frequencies')}/report")
+    assert [(r.run_id, r.n_in_range) for r in report.collect()] == [(1, 3)]
+    # A second run replaces the first, and what a stopped run leaves behind is never read.
+    os.makedirs(os.path.join(out, "version=9-stopped", "ledger"))
+    assert ledger.report_run_ledger(spark, root, out).count() == 5
+    assert current_version(spark, out).split("version=")[1].startswith("2-")

@@ -54,8 +54,8 @@ def ratio(num: Column, den: Column) -> Column:
 
 
 def top_k(run_hist: DataFrame, k_col: str, k_max: int, order: list[Column],
-          value_cols: list[str]) -> DataFrame:
-    """First ``k`` rows per run in ``order``: ``run_id, rank, *value_cols``.
+          value_cols: list[str], keys: tuple[str, ...] = ("run_id",)) -> DataFrame:
+    """First ``k`` rows per run (or other ``keys``) in ``order``: ``*keys, rank, *value_cols``.
 
     Each hashed slice of a run's items is cut to its own first ``k`` rows, and
     only those are ranked together, so no task sorts a whole run. ``k`` varies
@@ -63,11 +63,11 @@ def top_k(run_hist: DataFrame, k_col: str, k_max: int, order: list[Column],
     the shuffle.
     """
     sliced = run_hist.withColumn("_slice", F.pmod(F.xxhash64("item"), F.lit(TOP_K_SLICES)))
-    for keys in (["run_id", "_slice"], ["run_id"]):
-        rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    for part in ([*keys, "_slice"], keys):
+        rank = F.row_number().over(Window.partitionBy(*part).orderBy(*order))
         sliced = sliced.withColumn("rank", rank).where(
             (F.col("rank") <= F.lit(k_max)) & (F.col("rank") <= F.col(k_col)))
-    return sliced.select("run_id", F.col("rank").cast("int").alias("rank"), *value_cols)
+    return sliced.select(*keys, F.col("rank").cast("int").alias("rank"), *value_cols)
 
 
 def by_frequency() -> list[Column]:

@@ -282,7 +282,7 @@ def rejected_triangle_runs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stored_triangle_report(spark: SparkSession, root: str, report: DataFrame, out: str) -> DataFrame:
-    """Store a report in ``<out>/report``, with ``rejected_runs`` and ``invalid_lines`` beside it."""
+    """Store a report as the new version of ``out``, with ``rejected_runs`` and ``invalid_lines`` beside it."""
     return stored_report(report, out, rejected_runs=rejected_triangle_runs(spark, root),
                          invalid_lines=edge_line_rejects(read_table(spark, root, "edge_lines")))
 
@@ -307,10 +307,8 @@ def triangle_count_exact(spark: SparkSession, root: str) -> DataFrame:
     return GraphJob(spark, root, (EXACT,)).exact
 
 
-def edge_quality(spark: SparkSession, root: str) -> DataFrame:
-    """Per graph: raw rows, invalid rows, self-loops, valid rows, canonical edges,
-    vertices and maximum degree."""
-    job = GraphJob(spark, root)
+def row_quality(job: GraphJob) -> DataFrame:
+    """``graph_id, n_rows, n_invalid, n_self_loops`` of every graph's landed rows, repeats included."""
     graphs = job.graphs
     table_ids = graphs.where(F.col("fmt") == "table").select("graph_id")
     text_ids = graphs.where(F.col("fmt") == "text").select("graph_id")
@@ -326,12 +324,17 @@ def edge_quality(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_rows"),
         F.count_if(F.col("bad")).alias("n_invalid"),
         F.count_if(~F.col("bad") & F.col("loop")).alias("n_self_loops"))
+    return zero_fill(graphs.select("graph_id"), counts, ["graph_id"], ["n_rows", "n_invalid", "n_self_loops"])
+
+
+def edge_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Per graph: raw rows, invalid rows, self-loops, valid rows, canonical edges,
+    vertices and maximum degree."""
+    job = GraphJob(spark, root)
     canon = job.canon.groupBy("graph_id").agg(F.count(F.lit(1)).alias("n_canonical_edges"))
     verts = job.degrees.groupBy("graph_id").agg(F.count(F.lit(1)).alias("n_vertices"),
                                                 F.max("degree").alias("max_degree"))
-    out = zero_fill(graphs.select("graph_id"), counts, ["graph_id"],
-                    ["n_rows", "n_invalid", "n_self_loops"])
-    out = zero_fill(out, canon, ["graph_id"], ["n_canonical_edges"])
+    out = zero_fill(row_quality(job), canon, ["graph_id"], ["n_canonical_edges"])
     out = zero_fill(out, verts, ["graph_id"], ["n_vertices", "max_degree"])
     return out.select("graph_id", "n_rows", "n_invalid",
                       (F.col("n_rows") - F.col("n_invalid")).alias("n_edges"),

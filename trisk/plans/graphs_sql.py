@@ -369,6 +369,24 @@ SELECT l.graph_id, l.loaded_at,
 FROM loads l
 """
 
+VERTEX_TRIANGLE_UPDATES = """
+WITH firsts AS (
+    SELECT graph_id, least(src, dst) AS src, greatest(src, dst) AS dst, min(loaded_at) AS t
+    FROM edges WHERE src IS NOT NULL AND dst IS NOT NULL AND src <> dst
+    GROUP BY ALL
+), tri AS (
+    SELECT e1.graph_id, greatest(e1.t, e2.t, e3.t) AS loaded_at, unnest([e1.src, e1.dst, e2.dst]) AS vertex
+    FROM firsts e1
+    JOIN firsts e2 ON e2.graph_id = e1.graph_id AND e2.src = e1.dst
+    JOIN firsts e3 ON e3.graph_id = e1.graph_id AND e3.src = e1.src AND e3.dst = e2.dst
+), gains AS (
+    SELECT graph_id, loaded_at, vertex, count(*) AS gained FROM tri GROUP BY ALL
+)
+SELECT graph_id, loaded_at, vertex, gained::BIGINT AS gained,
+       (sum(gained) OVER (PARTITION BY graph_id, vertex ORDER BY loaded_at))::BIGINT AS triangles
+FROM gains
+"""
+
 EDGE_LINE_REJECTS = GRAPH_ROWS + """
 SELECT graph_id, file_name, line_no, line FROM rejected_lines
 """

@@ -1,9 +1,9 @@
 """Landing jobs for edge data: ingest with quarantine, incremental merge, export.
 
 These jobs write tables. Unless a folder is given they write below the
-session's checkpoint root (``spark.checkpoint.dir``): ingest and export into a
-new folder per run, the merge into one folder per input, which it adds to.
-Nothing that exists is overwritten or removed.
+session's checkpoint root (``spark.checkpoint.dir``), into one folder per input.
+Ingest and export write a new version there, which replaces the last one in one step
+(:func:`trisk.runtime.current_version` finds it). The merge adds to its tables.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from trisk import __version__
 from trisk.functions.parse import edge_fields
 from trisk.operators.graph import canonical_edges
-from trisk.runtime import fresh_dir, job_dir, parameter_table, path_exists
+from trisk.runtime import job_dir, mark_finished, next_version, parameter_table, path_exists
 from trisk.sources.edges import edge_line_rejects, graph_rows, parse_edge_lines, read_edge_list
 from trisk.sources.tables import read_table, table_path
 
@@ -29,15 +29,15 @@ def edge_list_ingest(spark: SparkSession, root: str, out: str | None = None,
                      on_invalid: str = "quarantine") -> DataFrame:
     """Parse landed edge-list lines into typed edges, setting invalid lines aside.
 
-    Valid edges are written to ``<out>/edges`` partitioned by graph, invalid
-    lines verbatim to ``<out>/rejects``. Neither folder may exist yet.
+    Valid edges are written to ``edges`` partitioned by graph, invalid lines
+    verbatim to ``rejects``, both in a new version of ``out``.
     With ``on_invalid="fail"`` the job raises :class:`InvalidEdgeLine` naming
     the first invalid line (by file and line number) and writes nothing.
     Returns the written edges: ``graph_id, file_name, line_no, src, dst``.
     """
     if on_invalid not in ("quarantine", "fail"):
         raise ValueError("on_invalid must be 'quarantine' or 'fail'")
-    out = out or fresh_dir(spark, "edge_list_ingest")
+    out = out or job_dir(spark, "edge_list_ingest", table_path(root, "edge_lines"))
     lines = read_table(spark, root, "edge_lines")
     rejects = edge_line_rejects(lines)
     if on_invalid == "fail":
@@ -46,9 +46,11 @@ def edge_list_ingest(spark: SparkSession, root: str, out: str | None = None,
             r = first[0]
             raise InvalidEdgeLine(f"{r['file_name']}:{r['line_no']}: {r['line']!r}")
     valid = parse_edge_lines(lines)
-    valid.write.partitionBy("graph_id").parquet(f"{out}/edges")
-    rejects.write.parquet(f"{out}/rejects")
-    return spark.read.schema(valid.schema).parquet(f"{out}/edges").select(valid.columns)
+    folder = next_version(spark, out)
+    valid.write.partitionBy("graph_id").parquet(f"{folder}/edges")
+    rejects.write.parquet(f"{folder}/rejects")
+    mark_finished(spark, folder)
+    return spark.read.schema(valid.schema).parquet(f"{folder}/edges").select(valid.columns)
 
 
 def edge_line_rejects_job(spark: SparkSession, root: str) -> DataFrame:
@@ -122,16 +124,17 @@ def canonical_edge_merge(spark: SparkSession, root: str, state: str | None = Non
 def canonical_edge_export(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write each graph's canonical edges as ``u,v`` text files, one folder per graph.
 
-    Folders are ``<out>/graph_id=<id>/`` with no header line; ``out`` may not
-    exist yet. Returns the lines read back from the written files:
-    ``graph_id, line``.
+    Folders are ``graph_id=<id>/`` in a new version of ``out``, with no header line.
+    Returns the lines read back from the written files: ``graph_id, line``.
     """
-    out = out or fresh_dir(spark, "canonical_edge_export")
+    out = out or job_dir(spark, "canonical_edge_export", root)
     canon = canonical_edges(graph_rows(spark, root))
     text = canon.select("graph_id", F.concat_ws(",", F.col("src").cast("string"),
                                                 F.col("dst").cast("string")).alias("value"))
-    text.write.partitionBy("graph_id").text(out)
-    back = spark.read.text(out)
+    folder = next_version(spark, out)
+    text.write.partitionBy("graph_id").text(folder)
+    mark_finished(spark, folder)
+    back = spark.read.text(folder)
     if "graph_id" not in back.columns:
         # Without any edge there is no folder to take the id from.
         back = back.withColumn("graph_id", F.lit(None))

@@ -305,6 +305,30 @@ def top_k_by_estimate(spark: SparkSession, root: str) -> DataFrame:
     return top_k(est, "top_k", job.k_max, order, ["item", "est_freq", "freq"])
 
 
+def item_daily_movers(spark: SparkSession, root: str) -> DataFrame:
+    """Per run and UTC day, the items whose frequency changed most against the day before.
+
+    ``run_id, day, rank, item, freq, prev_freq, change``, ordered by the size of the change. A
+    day's count speaks for that day and, as the earlier one, for the next, so
+    both meet in one sum and no two days are joined. Days from the second to the last of
+    the stream are compared, also those without items.
+    """
+    job = ItemJob(spark, root)
+    daily = histogram(job.items.select("stream_id", "item", utc_day(F.col("recv_ts")).alias("day")),
+                      ["stream_id", "day"])
+    span = daily.groupBy("stream_id").agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"))
+    runs = parameter_table(job.runs.select("run_id", "stream_id", "lo", "hi", "top_k").join(span, "stream_id"))
+    none = F.lit(0).cast("bigint")
+    both = F.array(F.struct("day", "freq", none.alias("prev_freq")),
+                   F.struct(F.date_add("day", 1).alias("day"), none.alias("freq"), F.col("freq").alias("prev_freq")))
+    changes = (daily.select("stream_id", "item", F.inline(both)).groupBy("stream_id", "day", "item")
+               .agg(F.sum("freq").alias("freq"), F.sum("prev_freq").alias("prev_freq"))
+               .withColumn("change", F.col("freq") - F.col("prev_freq")).where("change != 0"))
+    moved = in_range(changes, runs).where("day > first_day AND day <= last_day")
+    return top_k(moved, "top_k", job.k_max, [F.abs("change").desc(), F.col("item").asc()],
+                 ["item", "freq", "prev_freq", "change"], ("run_id", "day"))
+
+
 def sketch_error_summary(spark: SparkSession, root: str) -> DataFrame:
     """Under- and overestimates and absolute errors over all in-range items."""
     job = ItemJob(spark, root)
@@ -428,8 +452,8 @@ def frequency_report(spark: SparkSession, root: str, family: str = "affine",
                      out: str | None = None) -> DataFrame:
     """One summary row per sketch run over its whole stream.
 
-    Stored in ``<out>/report``; runs that cannot be executed are in
-    ``<out>/rejected_runs`` and lines without an item in ``<out>/invalid_lines``.
+    Stored as the new version of ``out``, with the runs that cannot be executed in
+    ``rejected_runs`` and lines without an item in ``invalid_lines``.
     """
     job = ItemJob(spark, root, family)
     report = (job.runs.select("run_id", "stream_id", "depth", "width", "lo", "hi",

@@ -327,6 +327,28 @@ FROM grid g LEFT JOIN dcells c
   ON c.run_id = g.run_id AND c.rep = g.rep AND c.bucket = g.bucket AND c.day = g.day
 """
 
+ITEM_DAILY_MOVERS = ITEMS + f"""
+, daily AS (
+    SELECT stream_id, item, {_DAY} AS day, count(*) AS freq FROM items GROUP BY ALL
+), days AS (
+    SELECT stream_id, unnest(generate_series(min(day) + 1, max(day), INTERVAL 1 DAY))::DATE AS day
+    FROM daily GROUP BY stream_id
+), changes AS (
+    SELECT r.run_id, r.top_k, d.day, i.item, coalesce(now.freq, 0) AS freq, coalesce(prev.freq, 0) AS prev_freq
+    FROM runs r JOIN days d ON d.stream_id = r.stream_id
+    JOIN stream_hist i ON i.stream_id = r.stream_id AND i.item BETWEEN r.lo AND r.hi
+    LEFT JOIN daily now ON now.stream_id = r.stream_id AND now.item = i.item AND now.day = d.day
+    LEFT JOIN daily prev ON prev.stream_id = r.stream_id AND prev.item = i.item AND prev.day = d.day - 1
+), ranked_changes AS (
+    SELECT *, freq - prev_freq AS change,
+           row_number() OVER (PARTITION BY run_id, day ORDER BY abs(freq - prev_freq) DESC, item) AS place
+    FROM changes WHERE freq <> prev_freq
+)
+SELECT run_id, day, place::INTEGER AS rank, item, freq::BIGINT AS freq, prev_freq::BIGINT AS prev_freq,
+       change::BIGINT AS change
+FROM ranked_changes WHERE place <= top_k
+"""
+
 STREAM_HOURLY_PROGRESS = ITEMS + f"""
 , hours AS (
     SELECT r.run_id, h.hour FROM runs r

@@ -1,10 +1,15 @@
-"""Stored reports: one row per run, and beside them what the report left out and why."""
+"""Stored reports: one row per run, and beside them what the report left out and why.
+
+Every run of a report writes a new version, which replaces the last one in one step.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trisk.runtime import mark_finished, next_version
+
 
 def with_reason(runs: DataFrame, rules: dict[str, Column]) -> DataFrame:
     """Runs that break at least one rule, with all broken ones in ``reason``. Null breaks a rule."""
@@ -13,11 +18,15 @@ def with_reason(runs: DataFrame, rules: dict[str, Column]) -> DataFrame:
 
 
 def stored_report(report: DataFrame, out: str, **left_out: DataFrame) -> DataFrame:
-    """Write the report and each table of ``left_out`` below ``out``; returns the report as stored.
+    """Write the report and each table of ``left_out`` as the new version of ``out``.
 
-    The folders may not exist yet.
+    Returns the report as stored. Find the folders ``report`` and ``<name>`` of the last
+    finished run with :func:`trisk.runtime.current_version`.
     """
-    report.write.parquet(f"{out}/report")
+    spark = report.sparkSession
+    folder = next_version(spark, out)
+    report.write.parquet(f"{folder}/report")
     for name, rows in left_out.items():
-        rows.write.parquet(f"{out}/{name}")
-    return report.sparkSession.read.schema(report.schema).parquet(f"{out}/report")
+        rows.write.parquet(f"{folder}/{name}")
+    mark_finished(spark, folder)
+    return spark.read.schema(report.schema).parquet(f"{folder}/report")

@@ -91,3 +91,34 @@ def parameter_table(df: DataFrame, max_rows: int = PARAM_BROADCAST_ROWS) -> Data
     if len(rows) > max_rows:
         return df
     return F.broadcast(df.sparkSession.createDataFrame(rows, df.schema))
+
+
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """Write a step of a job to a new shared folder and read it back, so that it is computed once.
+
+    Any executor can read the files, so a lost executor costs no recomputation.
+    """
+    path = fresh_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _versions(spark: SparkSession, out: str) -> list[tuple[int, str]]:
+    folders = finished_folders(spark, f"{out}/version=*")
+    return sorted((int(f.rsplit("version=", 1)[1].split("-")[0]), f) for f in folders)
+
+
+def next_version(spark: SparkSession, out: str) -> str:
+    """A new folder below ``out`` for one run's output.
+
+    :func:`mark_finished` makes it the current one in one step, so readers see
+    either the old output or the new one as a whole. Older versions stay
+    for readers that are still busy with them.
+    """
+    last = max((number for number, _ in _versions(spark, out)), default=0)
+    return f"{out}/version={last + 1}-{uuid.uuid4().hex}"
+
+
+def current_version(spark: SparkSession, out: str) -> str | None:
+    """The folder that the last finished run wrote below ``out``; None before the first."""
+    return max(_versions(spark, out), default=(0, None))[1]
