@@ -91,6 +91,8 @@ CASES = {
     "stream_batch_counts": (streaming.stream_batch_counts, items_sql.STREAM_BATCH_COUNTS),
     "stream_frequencies": (streaming.stream_frequencies, items_sql.ITEM_FREQUENCIES),
     "stream_count_sketch": (streaming.stream_count_sketch, items_sql.COUNT_SKETCH),
+    "live_sketch_snapshot": (streaming.live_sketch_snapshot, items_sql.LIVE_SKETCH_SNAPSHOT),
+    "stream_replay_report": (streaming.stream_replay_report, items_sql.STREAM_FREQUENCY_REPORT),
     "stream_until_threshold": (streaming.stream_until_threshold, items_sql.STREAM_UNTIL_THRESHOLD),
     "stream_top_k_estimates": (streaming.stream_top_k_estimates, items_sql.STREAM_TOP_K_ESTIMATES),
     "stream_frequency_report": (streaming.stream_frequency_report,

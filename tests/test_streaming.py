@@ -1,6 +1,8 @@
 """Streaming jobs replayed in several micro-batches, with a restart in the middle."""
 
 import os
+import threading
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -57,19 +59,14 @@ def one_file_per_batch(spark, root):
 
 
 def test_histogram_and_sketch_equal_batch_results(spark, replay, scratch):
-    S.count_frequencies(spark, one_file_per_batch(spark, replay), os.path.join(scratch, "h"))
-    hist = S._latest(spark, os.path.join(scratch, "h", "histogram"), S.HISTOGRAM,
-                     ["stream_id", "item"], "freq").select("stream_id", "item", "freq")
-    batches = spark.read.parquet(os.path.join(scratch, "h", "histogram")).select(
-        "batch_id").distinct().count()
-    assert batches == PARTS
+    hist = S.count_frequencies(spark, one_file_per_batch(spark, replay), os.path.join(scratch, "h"))
     assert compare.rows_of_spark(hist) == compare.rows_of_spark(I.item_frequencies(spark, replay))
-    S.sketch_stream(spark, replay, one_file_per_batch(spark, replay), os.path.join(scratch, "s"))
-    cells = S._latest(spark, os.path.join(scratch, "s", "cells"), S.CELLS,
-                      ["run_id", "rep", "bucket"], "counter").where("counter != 0")
+    published = spark.read.parquet(os.path.join(scratch, "h", "histogram")).groupBy("batch_id").sum("freq").collect()
+    # Each micro-batch published the histogram of all lines so far.
+    assert len(published) == PARTS and sorted(published) == sorted(published, key=lambda r: r[1])
+    cells = S.sketch_stream(spark, replay, one_file_per_batch(spark, replay), os.path.join(scratch, "s"))
     want = I.count_sketch(spark, replay).where("counter != 0")
-    assert compare.rows_of_spark(cells.select("run_id", "rep", "bucket", "counter")) == \
-        compare.rows_of_spark(want)
+    assert compare.rows_of_spark(cells.where("counter != 0")) == compare.rows_of_spark(want)
 
 
 def test_bounded_runs_match_reference_sql(spark, replay, scratch):
@@ -148,7 +145,59 @@ def test_crossing_second_counts_whole_when_split_over_files(spark, source, tmp_p
     snapshot = S.bounded_runs(spark, root, one_file_per_batch(spark, root), out, every="1 second")
     progress = S.BoundedItemJob(spark, root, snapshot).progress.collect()
     assert progress and all(r.reached and r.n_total == 10 for r in progress)
-    assert len(os.listdir(os.path.join(out, "snapshots"))) == 1
+    assert S.bounded_runs(spark, root, one_file_per_batch(spark, root), out)[:-1] == snapshot[:-1]
+
+
+def test_a_second_over_two_files_is_stored_once(spark, tmp_path_factory, scratch):
+    # Made-up lines: five a second, landed in files of seven.
+    lines = spark.range(28).select(
+        F.lit(1).cast("bigint").alias("stream_id"), F.col("id").alias("seq"),
+        F.timestamp_seconds(F.floor(F.col("id") / 5)).alias("recv_ts"), F.lit("7").alias("line"))
+    root = str(tmp_path_factory.mktemp("seconds"))
+    for at in range(0, 28, 7):
+        lines.where(F.col("seq").between(at, at + 6)).coalesce(1).write.mode("append").parquet(f"{root}/item_lines.parquet")
+    found = S.count_batches(spark, one_file_per_batch(spark, root), scratch)
+    assert sorted((r.batch_start.timestamp(), r.batch_size) for r in found.collect()) == [
+        (s, 5 if s < 5 else 3) for s in range(6)]
+    assert spark.read.parquet(f"{scratch}/steps/batch_id=*/attempt=*/seconds").count() == 5
+
+
+def test_live_job_ends_each_run_while_files_arrive(spark, source, tmp_path_factory, scratch, monkeypatch):
+    """Files come one by one while the job runs. Every run has a threshold, so it stops by itself."""
+    root = str(tmp_path_factory.mktemp("live"))
+    copy_tables(spark, source, root)
+    limits = spark.read.parquet(os.path.join(source, "sketch_runs.parquet")).where("stream_id IN (31, 32)").withColumn(
+        "threshold", (F.col("run_id") % 5 * 100 + 50).cast("bigint"))
+    limits.write.mode("overwrite").parquet(os.path.join(root, "sketch_runs.parquet"))
+    land_in_parts(spark, source, root, range(1))
+    landing = threading.Thread(target=land_in_parts, args=(spark, source, root, range(1, PARTS)))
+    monkeypatch.setattr(S, "read_item_stream", one_file_per_batch)
+    landing.start()
+    found = S.live_sketch_snapshot(spark, root, scratch, idle=60)
+    landing.join()
+    assert compare.mismatches(found, compare.duck(root), items_sql.LIVE_SKETCH_SNAPSHOT,
+                              os.path.join(scratch, "cmp"))[:2] == (0, 0)
+
+
+def test_replay_goes_on_after_a_stop(spark, source, tmp_path_factory, scratch, monkeypatch):
+    root = str(tmp_path_factory.mktemp("stopped"))
+    copy_tables(spark, source, root, thresholds={201: 500, 204: 300, 206: 0})
+    spark.read.parquet(os.path.join(source, "item_lines.parquet")).write.parquet(os.path.join(root, "item_lines.parquet"))
+    write, calls = S.write_snapshot, []
+
+    def stopped(*args):
+        calls.append(args)
+        if len(calls) == 2:
+            raise OSError("stopped for the test")
+        write(*args)
+
+    monkeypatch.setattr(S, "write_snapshot", stopped)
+    with pytest.raises(Exception, match="stopped for the test"):
+        S.stream_replay_report(spark, root, scratch)
+    found = S.stream_replay_report(spark, root, scratch)
+    assert compare.mismatches(found, compare.duck(root), items_sql.STREAM_FREQUENCY_REPORT,
+                              os.path.join(scratch, "cmp"))[:2] == (0, 0)
+    assert len(os.listdir(os.path.join(scratch, "landed"))) == S.REPLAY_FILES
 
 
 def test_repeated_and_unfinished_attempts_are_read_once(spark, scratch):

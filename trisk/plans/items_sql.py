@@ -179,7 +179,7 @@ SELECT run_id, f2::DECIMAL(38, 0) AS f2,
 FROM moments
 """
 
-COUNT_SKETCH = ITEMS + """
+_SKETCH = """
 , grid AS (
     SELECT d.run_id, d.rep, b.i AS bucket FROM draws d
     CROSS JOIN LATERAL (SELECT unnest(range(d.width)) AS i) b
@@ -189,6 +189,8 @@ SELECT g.run_id, g.rep::INTEGER AS rep, g.bucket::INTEGER AS bucket,
 FROM grid g LEFT JOIN cells c ON c.run_id = g.run_id AND c.rep = g.rep AND c.bucket = g.bucket
 """
 
+COUNT_SKETCH = ITEMS + _SKETCH
+
 COUNT_SKETCH_POLY = POLY_ITEMS + """
 , grid AS (
     SELECT d.run_id, d.rep, b.i AS bucket FROM poly_draws d
@@ -438,3 +440,5 @@ SELECT r.run_id, r.stream_id, r.depth::INTEGER AS depth, r.width::INTEGER AS wid
 FROM runs r JOIN totals t ON t.run_id = r.run_id JOIN top_err e ON e.run_id = r.run_id
 JOIN moments m ON m.run_id = r.run_id LEFT JOIN stops s ON s.run_id = r.run_id
 """
+
+LIVE_SKETCH_SNAPSHOT = BOUNDED_ITEMS + _SKETCH

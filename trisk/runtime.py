@@ -62,6 +62,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(conf).exists(p)
 
 
+def move(spark: SparkSession, written: str, to: str) -> None:
+    """Give a folder that this run wrote its final name, so that its files appear together."""
+    jvm = spark.sparkContext._jvm
+    source = jvm.org.apache.hadoop.fs.Path(written)
+    if not source.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).rename(source, jvm.org.apache.hadoop.fs.Path(to)):
+        raise OSError(f"cannot rename {written} to {to}")
+
+
 FINISHED = "_FINISHED"
 
 
