@@ -116,3 +116,30 @@ def secrets(text):
 
 def held_out(doc_id):
     return zlib.crc32(str(doc_id).encode()) % 5 == 0
+
+
+def chat_texts(turns):
+    """Rendered conversations that no other one continues; ``turns`` are (conv_id, turn, role, text)."""
+    whole = defaultdict(set)
+    for conv, *turn in turns:
+        whole[conv].add(tuple(turn))
+    # Turns that share a number keep a fixed but free order, so only conversations without them are compared.
+    clear = {c: [t[1:] for t in sorted(s, key=lambda t: (t[0] is None, t[0]))] for c, s in whole.items()
+             if len({t[0] for t in s}) == len(s)}
+    prefixes = {tuple(t[:n]) for t in clear.values() for n in range(1, len(t))}
+    first, copies = {}, Counter(map(tuple, clear.values()))
+    for c in sorted(clear):
+        first.setdefault(tuple(clear[c]), c)
+    mark = lambda s: s.replace("<|", "< |")
+    render = lambda said: "".join(f"<|{mark(r if r is not None else 'unknown')}|>\n{mark(x or '')}<|end|>\n" for r, x in said)
+    return {(c, len(said), copies[said], render(said)) for said, c in first.items() if said not in prefixes}, set(clear)
+
+
+def auc(rows):
+    """Chance that a row with label 1 scores higher than one with label 0; ``rows`` are (score, label)."""
+    ordered, below, wins = sorted(rows), 0, 0
+    for _, label in ordered:
+        wins += below * label
+        below += 1 - label
+    positive = sum(label for _, label in rows)
+    return wins / (positive * (len(rows) - positive))

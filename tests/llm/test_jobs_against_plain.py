@@ -93,3 +93,20 @@ def test_shard_layout(spark, root):
     assert sorted(slots) == list(range(8))
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
     assert max(map(len, slots.values())) - min(map(len, slots.values())) <= 1
+
+
+def test_chat_texts(spark, root):
+    expected, comparable = plain.chat_texts(table(spark, root, "conversations"))
+    found = {tuple(r) for r in jobs.chat_texts(spark, root).collect()}
+    assert expected and {r for r in found if r[0] in comparable} - expected == set()
+    if len(comparable) == len({r.conv_id for r in table(spark, root, "conversations")}):
+        assert found == expected
+
+
+@pytest.mark.parametrize("job, label, least", [(jobs.quality_scores, "quality", 0.97), (jobs.toxicity_scores, "toxic", 0.9)])
+def test_scores_of_documents_that_were_not_learnt_from(spark, data_dir, job, label, least):
+    root = os.path.join(data_dir, "sf0.01")
+    labels = {r.doc_id: r[label] for r in table(spark, root, "labels") if r[label] is not None}
+    rows = [(r.score, labels[r.doc_id]) for r in job(spark, root).collect() if r.held_out and r.doc_id in labels]
+    assert all(r.held_out == plain.held_out(r.doc_id) for r in job(spark, root).limit(20).collect())
+    assert plain.auc(rows) >= least

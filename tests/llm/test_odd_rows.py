@@ -10,10 +10,12 @@ import corpus_pipeline
 import plain
 from trisk.llm import jaccard, mixing, sharding
 from trisk.llm.chat import render_conversations
+from trisk.llm.common import row_key
 from trisk.llm.decontamination import find_passages, without_passages
 from trisk.llm.line_quality import apply_quality_rules
 from trisk.llm.quality_model import score_quality, train_quality_model
 from trisk.llm.secret_scan import scan_versions
+from trisk.llm.text_groups import near_copy_groups, sketch
 from trisk.llm.toxicity import score_toxicity, train_toxicity_model
 from trisk.llm.url_rules import judge_urls
 
@@ -116,7 +118,11 @@ def test_benchmark_passages(spark, docs):
         assert hits[1] == hits[2] == ([3], [14], ["x"])
         assert hits[8] == ([0], [3], ["y"])
         assert hits[3] == hits[4] == ([], [], [])
-    assert {r.doc_id for r in without_passages(docs, items).collect()} == {3, 4, 5, 6, 7, None}
+    # Two words of an item are no reason to drop document 8, unless asked for.
+    kept = without_passages(docs, items)
+    assert kept.columns == docs.columns
+    assert {r.doc_id for r in kept.collect()} == {3, 4, 5, 6, 7, 8, None}
+    assert {r.doc_id for r in without_passages(docs, items, min_words=1).collect()} == {3, 4, 5, 6, 7, None}
     assert find_passages(docs, items.limit(0)).where("size(hit_starts) > 0").count() == 0
 
 
@@ -197,3 +203,40 @@ def test_chat_snapshots(spark):
         4: (2, 1, "<|user|>\nho<|end|>\n<|unknown|>\n<|end|>\n"),
         None: (1, 1, "<|user|>\nalone<|end|>\n")}
     assert render_conversations(df.limit(0)).count() == 0
+
+
+def test_rows_that_differ_in_where_a_null_is(spark):
+    rows = spark.createDataFrame([("x y", "a", None, [None, "b"]), ("x y", None, "a", ["b", None]), ("x y", None, "a", None)],
+                                 "text string, lang string, source string, extra array<string>")
+    assert rows.select(row_key(rows)).distinct().count() == 3
+    # The mix takes three copies of these two rows of two words, but none three times.
+    mixed = mixing.mixed_documents(rows.drop("extra").limit(2)).collect()
+    assert len(mixed) == 3 and len(set(mixed)) == 2
+    turns = spark.createDataFrame([(1, 0, "user", None), (2, 0, None, "user"), (None, 0, "user", None), (None, 0, None, "user")],
+                                  "conv_id bigint, turn bigint, role string, text string")
+    assert {(r.conv_id, r.text) for r in render_conversations(turns).collect()} == {
+        (1, "<|user|>\n<|end|>\n"), (2, "<|unknown|>\nuser<|end|>\n")}
+    same = spark.createDataFrame([(5, "w1 w2"), (None, "5\tw1 w2"), (5, None), (5, "")], "doc_id bigint, text string")
+    assert same.select(jaccard.row_id()).distinct().count() == 4
+
+
+def test_long_repetitive_texts_are_no_near_copies(spark):
+    """Few different windows, each many times: the sketch must still tell the texts apart."""
+    texts = spark.createDataFrame([(i, (f"a{i} b{i} c{i} d{i} e{i} f{i} " * 400).split()) for i in range(8)],
+                                  "node bigint, words array<string>").select("node", sketch("words").alias("sketch"))
+    assert texts.where("size(sketch) < 3").count() == 0
+    assert near_copy_groups(texts).count() == 0
+
+
+def test_pipeline_passes_user_columns_on(spark, docs):
+    items = spark.createDataFrame([("x", "nothing like it")], "item_id string, text string")
+    rules = corpus_pipeline.apply_rules(spark, docs, "")
+    kept = without_passages(keep_first(rules), items)
+    assert rules.columns == kept.columns == docs.columns
+    assert {tuple(r[c] for c in CLASHES) for r in kept.collect()} == {("mine",) * len(CLASHES)}
+    for _, stage in (corpus_pipeline.STAGES[0], corpus_pipeline.STAGES[1], corpus_pipeline.STAGES[3]):
+        assert stage(spark, docs.limit(0), "").count() == 0
+
+
+def keep_first(docs):
+    return corpus_pipeline.keep_one_of_each_group(None, docs, "")

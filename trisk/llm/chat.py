@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from trisk.llm.common import null_safe_hash
+
 # One turn in the rendered text. Marks inside a turn's own text are broken up.
 TURN = "<|{role}|>\n{text}<|end|>\n"
 MARK, BROKEN_MARK = "<|", "< |"
@@ -26,9 +28,10 @@ def turn_prefixes(turns: DataFrame) -> DataFrame:
     """
     distinct = (turns.select(
         F.coalesce(F.concat(F.lit("id="), F.col("conv_id").cast("string")),
-                   F.concat(F.lit("row="), F.xxhash64("turn", "role", "text").cast("string")))
+                   F.concat(F.lit("row="), null_safe_hash(0, *map(F.col, ("turn", "role", "text"))).cast("string")))
         .alias("conversation"), "conv_id", "turn", "role",
-        F.xxhash64("role", "text").alias("said"), F.xxhash64(F.lit(1), "role", "text").alias("check"))
+        null_safe_hash(0, F.col("role"), F.col("text")).alias("said"),
+        null_safe_hash(1, F.col("role"), F.col("text")).alias("check"))
         .groupBy("conversation", "turn", "said")
         .agg(F.first("conv_id").alias("conv_id"), F.first("check").alias("check")))
     order = Window.partitionBy("conversation").orderBy(F.col("turn").asc_nulls_last(), "said")
@@ -69,9 +72,9 @@ def render_conversations(turns: DataFrame) -> DataFrame:
     """
     said = (turns.select(
         F.coalesce(F.concat(F.lit("id="), F.col("conv_id").cast("string")),
-                   F.concat(F.lit("row="), F.xxhash64("turn", "role", "text").cast("string")))
+                   F.concat(F.lit("row="), null_safe_hash(0, *map(F.col, ("turn", "role", "text"))).cast("string")))
         .alias("conversation"), "conv_id", "turn", "role", "text",
-        F.xxhash64("role", "text").alias("said")))
+        null_safe_hash(0, F.col("role"), F.col("text")).alias("said")))
     role = F.replace(F.coalesce("role", F.lit("unknown")), F.lit(MARK), F.lit(BROKEN_MARK))
     text = F.replace(F.coalesce("text", F.lit("")), F.lit(MARK), F.lit(BROKEN_MARK))
     head, middle, tail = TURN.replace("{role}", "\0").replace("{text}", "\0").split("\0")

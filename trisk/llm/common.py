@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 from trisk.runtime import fresh_dir
 
@@ -23,10 +24,29 @@ def with_columns(df: DataFrame, new: dict[str, Column]) -> DataFrame:
                      *[c.alias(name) for name, c in new.items()])
 
 
+def null_safe_hash(seed: int, *columns: Column) -> Column:
+    """64-bit hash of values and of which of them are null; Spark's own hash skips nulls."""
+    return F.xxhash64(F.lit(seed), *columns, *[c.isNull() for c in columns])
+
+
 def row_key(df: DataFrame) -> Column:
-    """128-bit hash of all columns; only rows that are equal throughout share it."""
-    columns = [F.col(f"`{c}`") for c in df.columns]
-    return F.struct(F.xxhash64(F.lit(1), *columns).alias("a"), F.xxhash64(F.lit(2), *columns).alias("b"))
+    """128-bit hash of all columns; rows that differ anywhere, also in where a null is, do not share it."""
+    # Inside a nested value nulls would be skipped, so its text is hashed.
+    columns = [F.col(f"`{f.name}`") if isinstance(f.dataType, AtomicType) else F.col(f"`{f.name}`").cast("string")
+               for f in df.schema]
+    return F.struct(null_safe_hash(1, *columns).alias("a"), null_safe_hash(2, *columns).alias("b"))
+
+
+def packed(df: DataFrame, *needed: str) -> DataFrame:
+    """Only the ``needed`` columns under their names, and all others in ``_others``, where no result can replace them."""
+    return df.select(*needed, F.struct(F.lit(0).alias("_"), *[F.col(f"`{c}`") for c in df.columns if c not in needed])
+                     .alias("_others"))
+
+
+def unpacked(df: DataFrame, columns: list[str]) -> DataFrame:
+    """The original ``columns`` of a table from :func:`packed`, in their order."""
+    others = df.schema["_others"].dataType.names
+    return df.select(*[F.col("_others").getField(c).alias(c) if c in others else F.col(c) for c in columns])
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:

@@ -10,10 +10,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trisk.llm.common import with_columns
+from trisk.llm.common import packed, unpacked, with_columns
 from trisk.llm.fingerprints import FOLD_ALNUM, window_hashes
 
 WINDOW = 10
+# A document is dropped for a passage of at least this many words.
+MIN_LEAK = 5
 # Benchmark text that one broadcast may hold; a larger benchmark is scanned in several passes.
 MAX_BROADCAST_BYTES = 32_000_000
 
@@ -129,7 +131,14 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text",
     return found
 
 
-def without_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
-    """The documents that share no window with any benchmark item, unchanged."""
-    return find_passages(docs, benchmark, text).where(F.size("hit_starts") == 0).select(
-        *[F.col(f"`{c}`") for c in docs.columns if c not in HITS])
+def without_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text",
+                     min_words: int = MIN_LEAK) -> DataFrame:
+    """The documents that hold no passage of a benchmark item, unchanged.
+
+    A passage has ``min_words`` words or more. Shorter items occur in ordinary
+    texts, so they give no reason to drop a document. Texts without words stay, and an empty
+    benchmark drops nothing. All columns are returned, whatever their names.
+    """
+    found = find_passages(packed(docs, text), benchmark, text)
+    leaks = F.exists(F.arrays_zip("hit_starts", "hit_ends"), lambda s: s["hit_ends"] - s["hit_starts"] >= min_words)
+    return unpacked(found.where(~leaks), docs.columns)

@@ -3,8 +3,8 @@
 1. Every distinct shingle set gets minhash keys. Sets that share a key and
    whose minhash signatures agree enough form candidate groups. Sets of
    similarity 0.75 are missed with a chance below 1e-8.
-2. Each candidate group is cut into tiles of bounded size, sorted by set size.
-   Within a tile, a set meets only sets of the size band that a link allows.
+2. Each candidate group is cut by hash into tiles of bounded size. Within a tile,
+   sets are sorted by size and meet only those of the size band that a link allows.
    Hashed bitmaps bound the overlap of two sets from above by bit counts, and
    only pairs that may reach the threshold are intersected exactly.
 3. Links between tiles: sets that did not join the main part of their group
@@ -23,8 +23,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trisk.llm.common import stored
-from trisk.llm.components import connected_components
 from trisk.llm.fingerprints import mixed, shingles
+from trisk.operators.components import connected_components
 
 SHINGLE = 5
 # A link needs 100 * intersection >= PERCENT * union.
@@ -268,7 +268,9 @@ def similar_sets(members: DataFrame, tile: int = TILE) -> DataFrame:
 
 def row_id() -> Column:
     """Identifies a row by its id and text."""
-    return F.unhex(F.md5(F.concat_ws("\t", F.col("doc_id").cast("string"), "text")))
+    # Missing parts leave the separators in place, so they cannot be taken for the other part.
+    text = F.when(F.col("text").isNull(), F.lit("")).otherwise(F.concat(F.lit("="), "text"))
+    return F.unhex(F.md5(F.concat(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.lit("\t"), text)))
 
 
 def similarity_groups(docs: DataFrame, tile: int = TILE) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trisk.llm.components import connected_components
+from trisk.operators.components import connected_components
 
 # Hashes per sketch, and runs of three of them that serve as keys.
 SKETCH, KEYS = 48, 16
@@ -21,10 +21,10 @@ PERCENT = 75
 # Of a long text, only hashes that are low enough to be among the smallest are sorted.
 SMALLEST = f"""
 transform(array(_words), w ->
-  transform(array(transform(sequence(0, greatest(size(w) - 5, 0)),
-      i -> hash(get(w, i), get(w, i + 1), get(w, i + 2), get(w, i + 3), get(w, i + 4)))), h ->
-    slice(sort_array(array_distinct(CASE WHEN size(h) <= {8 * SKETCH} THEN h ELSE
-      filter(h, x -> x < {4 * SKETCH} * 4294967296D / size(h) - 2147483648D) END)), 1, {SKETCH}))[0])[0]
+  transform(array(array_distinct(transform(sequence(0, greatest(size(w) - 5, 0)),
+      i -> hash(get(w, i), get(w, i + 1), get(w, i + 2), get(w, i + 3), get(w, i + 4))))), h ->
+    slice(sort_array(CASE WHEN size(h) <= {8 * SKETCH} THEN h ELSE
+      filter(h, x -> x < {4 * SKETCH} * 4294967296D / size(h) - 2147483648D) END), 1, {SKETCH}))[0])[0]
 """
 RUNS = f"""
 transform(sequence(0, least({KEYS}, size(sketch)) - 1),
