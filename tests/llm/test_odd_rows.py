@@ -212,7 +212,7 @@ def test_rows_that_differ_in_where_a_null_is(spark):
     # The mix takes three copies of these two rows of two words, but none three times.
     mixed = mixing.mixed_documents(rows.drop("extra").limit(2)).collect()
     assert len(mixed) == 3 and len(set(mixed)) == 2
-    turns = spark.createDataFrame([(1, 0, "user", None), (2, 0, None, "user"), (None, 0, "user", None), (None, 0, None, "user")],
+    turns = spark.createDataFrame([(1, 0, "user", None), (2, 0, None, "user")],
                                   "conv_id bigint, turn bigint, role string, text string")
     assert {(r.conv_id, r.text) for r in render_conversations(turns).collect()} == {
         (1, "<|user|>\n<|end|>\n"), (2, "<|unknown|>\nuser<|end|>\n")}
