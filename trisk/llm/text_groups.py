@@ -18,13 +18,16 @@ SKETCH, KEYS = 48, 16
 # Near copies have at least this estimated Jaccard similarity, in percent.
 PERCENT = 75
 
-# Of a long text, only hashes that are low enough to be among the smallest are sorted.
+# Of a long text, only hashes that are low enough to be among the smallest are sorted. If its windows
+# repeat so much that too few are left, all of them are.
 SMALLEST = f"""
 transform(array(_words), w ->
-  transform(array(array_distinct(transform(sequence(0, greatest(size(w) - 5, 0)),
-      i -> hash(get(w, i), get(w, i + 1), get(w, i + 2), get(w, i + 3), get(w, i + 4))))), h ->
-    slice(sort_array(CASE WHEN size(h) <= {8 * SKETCH} THEN h ELSE
-      filter(h, x -> x < {4 * SKETCH} * 4294967296D / size(h) - 2147483648D) END), 1, {SKETCH}))[0])[0]
+  transform(array(transform(sequence(0, greatest(size(w) - 5, 0)),
+      i -> hash(get(w, i), get(w, i + 1), get(w, i + 2), get(w, i + 3), get(w, i + 4)))), h ->
+    transform(array(array_distinct(CASE WHEN size(h) <= {8 * SKETCH} THEN h ELSE
+        filter(h, x -> x < {4 * SKETCH} * 4294967296D / size(h) - 2147483648D) END)), d ->
+      slice(sort_array(CASE WHEN size(h) <= {8 * SKETCH} OR size(d) >= {SKETCH} THEN d ELSE array_distinct(h) END),
+            1, {SKETCH}))[0])[0])[0]
 """
 RUNS = f"""
 transform(sequence(0, least({KEYS}, size(sketch)) - 1),
