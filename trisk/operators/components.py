@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trisk.runtime import stored
+from trisk.runtime import Scratch
 
 
 def connected_components(links: DataFrame, keys: list[str] | None = None) -> DataFrame:
@@ -19,22 +19,23 @@ def connected_components(links: DataFrame, keys: list[str] | None = None) -> Dat
     sides are then plain shuffles, in which Spark splits a node with very
     many links over several tasks.
     """
-    keys = keys or []
+    keys, scratch = keys or [], Scratch(links.sparkSession, "components")
 
     def smallest(found: DataFrame) -> DataFrame:
-        return stored(found.groupBy(*keys, "a").agg(F.min("b").alias("low")), "components")
+        return scratch.store(found.groupBy(*keys, "a").agg(F.min("b").alias("low")))
 
-    found = stored(links.where("a != b").select(*keys, F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-                   .distinct(), "components")
+    found = scratch.store(links.where("a != b").select(*keys, F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+                          .distinct())
     before = None
     while True:
         # Each link leads from the larger node `a` to the smaller node `b`.
         low = smallest(found).withColumnRenamed("a", "b")
-        found = stored(found.join(low, [*keys, "b"], "left")
-                       .select(*keys, "a", F.coalesce("low", "b").alias("b")).distinct(), "components")
+        found = scratch.store(found.join(low, [*keys, "b"], "left")
+                              .select(*keys, "a", F.coalesce("low", "b").alias("b")).distinct())
         ends = F.array(F.struct("a", F.col("low").alias("b")), F.struct(F.col("b").alias("a"), F.col("low").alias("b")))
-        found = stored(found.join(smallest(found), [*keys, "a"]).select(*keys, F.inline(ends))
-                       .where("a != b").distinct(), "components")
+        found = scratch.store(found.join(smallest(found), [*keys, "a"]).select(*keys, F.inline(ends))
+                              .where("a != b").distinct())
+        scratch.keep_last()
         now = found.agg(F.count("*"), F.sum(F.xxhash64(*keys, "a", "b").cast("decimal(20,0)"))).first()
         if now == before:
             break

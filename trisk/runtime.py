@@ -111,6 +111,28 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+class Scratch:
+    """Steps of one run in a new shared folder; each can be dropped once nothing reads it any more."""
+
+    def __init__(self, spark: SparkSession, job: str):
+        self.spark, self.folder, self.steps = spark, fresh_dir(spark, job), []
+
+    def store(self, df: DataFrame) -> DataFrame:
+        """Write a step and read it back."""
+        path = f"{self.folder}/{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        self.steps.append(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def keep_last(self) -> None:
+        """Remove all steps of this run but the last one."""
+        jvm, conf = self.spark.sparkContext._jvm, self.spark.sparkContext._jsc.hadoopConfiguration()
+        for step in self.steps[:-1]:
+            path = jvm.org.apache.hadoop.fs.Path(step)
+            path.getFileSystem(conf).delete(path, True)
+        self.steps = self.steps[-1:]
+
+
 def _versions(spark: SparkSession, out: str) -> list[tuple[int, str]]:
     folders = finished_folders(spark, f"{out}/version=*")
     return sorted((int(f.rsplit("version=", 1)[1].split("-")[0]), f) for f in folders)
