@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trisk.llm.common import packed, unpacked, with_columns
+from trisk.llm.common import packed, stored, unpacked, with_columns
 from trisk.llm.fingerprints import FOLD_ALNUM, window_hashes
 
 WINDOW = 10
@@ -128,6 +128,10 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text",
                      for c in kept], names=kept)
 
         found = found.mapInArrow(scan, schema)
+        if part < passes - 1:
+            # A pass is finished before the next one starts, so executors hold one set of windows at a time.
+            found = stored(found, "passages")
+            known.destroy()
     return found
 
 
