@@ -8,14 +8,15 @@ back to all documents that hold them.
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trisk.llm.common import join_spread, with_columns
-from trisk.runtime import path_exists
+from trisk.llm.common import join_spread, stored, with_columns
+from trisk.runtime import finished_folders, mark_finished
 
 RULES_VERSION = "1"
 KINDS = ("assign", "access", "hex")
@@ -59,29 +60,39 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def read_ledger(spark: SparkSession, ledger: str) -> DataFrame:
-    """Findings per content under the current rules; none before the first scan."""
-    if path_exists(spark, ledger):
-        rows = spark.read.schema(LEDGER).parquet(ledger)
-    else:
-        rows = spark.createDataFrame([], LEDGER)
+    """Findings per content under the current rules, from all finished runs; none before the first."""
+    runs = finished_folders(spark, f"{ledger}/run-*")
+    rows = spark.read.schema(LEDGER).parquet(*runs) if runs else spark.createDataFrame([], LEDGER)
     return rows.where(F.col("rules") == RULES_VERSION)
 
 
+def scan_unseen(texts: DataFrame, ledger: str) -> None:
+    """Scan the contents of ``texts`` (``blob, text``) that the ledger lacks, each once, and add them to it."""
+    spark = texts.sparkSession
+    known = read_ledger(spark, ledger).select("blob")
+    if not known.isEmpty():
+        # Only hashes are compared, so texts that were scanned before are not shuffled.
+        unseen = stored(texts.select("blob").distinct().join(known, "blob", "left_anti"), "unseen_blobs")
+        if unseen.isEmpty():
+            return
+        texts = texts.join(unseen, "blob", "left_semi")
+    run = f"{ledger}/run-{uuid.uuid4().hex}"
+    texts.groupBy("blob").agg(F.first("text").alias("text")).mapInArrow(_scan, LEDGER).write.parquet(run)
+    mark_finished(spark, run)
+
+
 def scan_versions(docs: DataFrame, ledger: str, text: str = "text") -> DataFrame:
     """Add ``blob`` and the findings ``kinds, starts, ends`` to every document.
 
-    ``ledger`` is a folder that the cluster shares. Its rows are complete
-    findings of one content, so a run that stops halfway leaves only valid
-    rows, and two runs at once merely store some of them twice. A null text
-    counts as empty. The text column is dropped from the result.
+    ``ledger`` is a folder that the cluster shares. Each run adds a folder of its own,
+    which counts once it is complete. So a run that stops halfway leaves no
+    findings, and runs at the same time do not disturb each other; they may
+    scan a content twice. A null text counts as empty. The text column is dropped from the result.
     """
     spark = docs.sparkSession
     content = F.coalesce(F.col(text), F.lit(""))
     blob = F.sha2(content.cast("binary"), 256)
-    unseen = (docs.select(blob.alias("blob"), content.alias("text"))
-              .groupBy("blob").agg(F.first("text").alias("text"))
-              .join(read_ledger(spark, ledger).select("blob"), "blob", "left_anti"))
-    unseen.mapInArrow(_scan, LEDGER).write.mode("append").parquet(ledger)
+    scan_unseen(docs.select(blob.alias("blob"), content.alias("text")), ledger)
     findings = (read_ledger(spark, ledger).drop("rules").where(F.size("kinds") > 0)
                 .dropDuplicates(["blob"]))
     # One content may be in very many documents, but few contents have findings.
