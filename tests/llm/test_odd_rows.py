@@ -3,6 +3,11 @@
 All texts, credentials and chat turns here are made up for the tests.
 """
 
+import random
+from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
+from itertools import combinations
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,10 +19,10 @@ from trisk.llm.common import row_key
 from trisk.llm.decontamination import find_passages, without_passages
 from trisk.llm.line_quality import apply_quality_rules
 from trisk.llm.quality_model import score_quality, train_quality_model
-from trisk.llm.secret_scan import scan_versions
+from trisk.llm.secret_scan import read_ledger, scan_versions
 from trisk.llm.text_groups import near_copy_groups, sketch
 from trisk.llm.toxicity import score_toxicity, train_toxicity_model
-from trisk.llm.url_rules import judge_urls
+from trisk.llm.url_rules import judge_urls, mine_rules
 
 # Names that the operators use for results or steps of their own.
 CLASHES = ["n_words", "score", "kept", "shard", "slot", "blob", "hit_starts", "copies", "node", "row"]
@@ -151,9 +156,22 @@ def test_secret_ledger(spark, docs, scratch):
     found = scan_versions(more, f"{scratch}/ledger").collect()
     assert len(found) == 12
     assert [(r.kinds, r.starts, r.ends) for r in found if r.kinds] == [(["assign"], [2], [22])]
-    stored = spark.read.parquet(f"{scratch}/ledger").count()
+    known = read_ledger(spark, f"{scratch}/ledger").count()
     assert scan_versions(docs, f"{scratch}/ledger").count() == 11
-    assert spark.read.parquet(f"{scratch}/ledger").count() == stored
+    assert read_ledger(spark, f"{scratch}/ledger").count() == known
+    added = docs.where("doc_id = 8").withColumn("text", F.lit("token=9f8e7d6c and more"))
+    assert [r.kinds for r in scan_versions(added, f"{scratch}/ledger").collect()] == [["assign"]]
+    assert read_ledger(spark, f"{scratch}/ledger").count() == known + 1
+
+
+def test_secret_scans_at_the_same_time(spark, scratch):
+    # The credentials are invented.
+    texts = spark.range(60).select("id", F.concat(F.lit("secret=abcdef"), "id").alias("text"))
+    with ThreadPoolExecutor(4) as pool:
+        runs = list(pool.map(lambda i: scan_versions(texts.where(F.col("id") >= i), f"{scratch}/ledger").collect(), range(4)))
+    assert [len(r) for r in runs] == [60, 59, 58, 57]
+    assert all(x.kinds == ["assign"] for r in runs for x in r)
+    assert read_ledger(spark, f"{scratch}/ledger").select("blob").distinct().count() == 60
 
 
 def test_models(spark, docs):
@@ -180,6 +198,31 @@ def test_mined_url_rules(spark):
     assert judge_urls(pages, labelled.limit(0)).where("rule IS NULL AND verdict = 'block'").count() == 0
 
 
+def test_mined_rules_equal_counting_all_combinations(spark):
+    # Invented hosts and paths. One URL is repeated very often.
+    draw = random.Random(5)
+    rows = []
+    for i in range(600):
+        host, path = draw.choice(["a", "b", "c"]), draw.sample(["p", "q", "r", "s"], draw.randint(0, 3))
+        bad = draw.random() < (0.95 if {"p", "q"} <= set(path) or (host == "a" and "r" in path) else 0.3)
+        rows.append((f"https://{host}/{'/'.join(path)}/{i}", bad))
+    rows += [("https://c/s/q/", True)] * 3000 + [("https://c/s/", False)] * 2000
+    urls, bad_urls = Counter(), Counter()
+    for url, bad in rows:
+        host, *path = url.split("//")[1].split("/")
+        tokens = [f"host={host}", *(f"path={x}" for x in path if x and not x.isdigit())]
+        for n in range(1, len(tokens) + 1):
+            for some in combinations(sorted(tokens), n):
+                urls[some] += 1
+                bad_urls[some] += bad
+    sure = {t: bad_urls[t] / urls[t] for t in urls if bad_urls[t] >= 20 and bad_urls[t] / urls[t] >= 0.8}
+    alone = {t for (t, *more) in sure if not more}
+    expected = {t: c for t, c in sure.items() if len(t) == 1 or (len(t) <= 4 and not alone & set(t))}
+    found = mine_rules(spark.createDataFrame(rows, "url string, bad boolean")).collect()
+    assert {tuple(sorted(r.tokens)): r.confidence for r in found} == pytest.approx(expected)
+    assert len(found) == len(expected) > 3 and all(r.key in r.tokens for r in found)
+
+
 def test_bad_hosts_are_found_among_any_number_of_labelled_urls(spark):
     # Invented hosts. Bad are: all pages of one, and of another those under /win/ alone.
     rows = ([(f"https://bets.org/{i}", True) for i in range(20)]

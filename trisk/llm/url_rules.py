@@ -1,8 +1,8 @@
 """URL filter: fixed host and path rules, and rules mined from labelled URLs.
 
 A URL becomes a set of tokens. FP-growth finds token combinations that are
-frequent among labelled URLs, and those that mean a bad page with enough
-confidence become rules. An inverted index on each rule's rarest token finds
+frequent among bad URLs, and those that are rare enough among good ones
+become rules. An inverted index on each rule's rarest token finds
 the rules that a URL may match.
 """
 
@@ -23,10 +23,11 @@ FIXED_RULES = [
     ("block", "net", "/fr/"),
 ]
 
-BAD = "label=bad"
 # A mined rule must hold for this many bad URLs, however many are labelled.
 MIN_URLS = 20
 MIN_CONFIDENCE = 0.8
+# Longer combinations are not considered as rules.
+MAX_TOKENS = 4
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 URL = r"(?s)^.*?://([^/?#]*)([^?#]*)"
@@ -60,50 +61,54 @@ def url_tokens(host: Column, path: Column) -> Column:
         F.transform(segments, lambda x: F.concat(F.lit("path="), x))))
 
 
-def mine_rules(labelled: DataFrame, min_urls: int = MIN_URLS,
-               min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
+def mine_rules(labelled: DataFrame, min_urls: int = MIN_URLS, min_confidence: float = MIN_CONFIDENCE,
+               max_tokens: int = MAX_TOKENS) -> DataFrame:
     """Token combinations that mean a bad URL: ``key, tokens, confidence``.
 
     ``labelled`` holds ``url`` and the boolean ``bad``; rows with a null in
-    either are left out. ``key`` is the rarest token of a rule. Combinations
-    are sought only among tokens that may add a rule: those in enough bad URLs
-    that are no rule by themselves.
+    either are left out. ``key`` is the rarest token of a rule. FP-growth looks for
+    combinations in the bad URLs only, among tokens that are frequent there and
+    no rule by themselves. Their confidence is then counted over all labelled URLs.
     """
-    sets = (labelled.where("url IS NOT NULL AND bad IS NOT NULL")
-            .select(url_tokens(host_of(F.col("url")), path_of(F.col("url"))).alias("tokens"), "bad")
-            .groupBy("tokens", "bad").agg(F.count("*").alias("urls")))
-    tokens = stored(sets.select(F.explode("tokens").alias("token"), "bad", "urls").groupBy("token")
-                    .agg(F.sum("urls").alias("freq"), F.sum(F.when(F.col("bad"), F.col("urls"))).alias("bad_urls"))
-                    .where(F.col("bad_urls") >= min_urls)
-                    .withColumn("confidence", F.col("bad_urls") / F.col("freq")), "url_tokens")
+    sets = stored(labelled.where("url IS NOT NULL AND bad IS NOT NULL")
+                  .select(url_tokens(host_of(F.col("url")), path_of(F.col("url"))).alias("tokens"), "bad")
+                  .groupBy("tokens").agg(F.count("*").alias("urls"), F.count_if("bad").alias("bad_urls")), "url_sets")
+    confidence = F.col("bad_urls") / F.col("urls")
+    counts = F.sum("urls").alias("urls"), F.sum("bad_urls").alias("bad_urls")
+    tokens = stored(sets.select(F.explode("tokens").alias("token"), "urls", "bad_urls").groupBy("token").agg(*counts)
+                    .where(F.col("bad_urls") >= min_urls).withColumn("confidence", confidence), "url_tokens")
     single = tokens.where(F.col("confidence") >= min_confidence).select(
-        F.array("token").alias("tokens"), "confidence", F.col("token").alias("key"))
-    mixed = tokens.where(F.col("confidence") < min_confidence).select("token", "freq")
-
-    baskets = stored(join_spread(sets.withColumn("token", F.explode("tokens")), mixed, "token")
-                     .where("freq IS NOT NULL").groupBy("tokens", "bad", "urls")
-                     .agg(F.collect_list("token").alias("items"))
-                     .select(F.when(F.col("bad"), F.array_append("items", F.lit(BAD))).otherwise(F.col("items"))
-                             .alias("items"), "urls"), "url_baskets")
-    total = baskets.agg(F.sum("urls")).first()[0] or 1
+        F.col("token").alias("key"), F.array("token").alias("tokens"), "confidence")
+    mixed = tokens.where(F.col("confidence") < min_confidence).select("token", F.col("urls").alias("freq"))
+
+    # A set that is in `min_urls` bad URLs is frequent, however many more there are, so it needs no more copies.
+    bad_sets = sets.where("bad_urls > 0").select("tokens", "bad_urls", F.explode("tokens").alias("token"))
+    baskets = stored(join_spread(bad_sets, mixed, "token").where("freq IS NOT NULL")
+                     .groupBy("tokens", "bad_urls").agg(F.sort_array(F.collect_list("token")).alias("items"))
+                     .where(F.size("items") > 1)
+                     .groupBy("items").agg(F.least(F.sum("bad_urls"), F.lit(min_urls)).alias("copies")), "url_baskets")
+    total = baskets.agg(F.sum("copies")).first()[0] or 1
     # Half a URL less, so that rounding cannot raise the limit.
-    model = FPGrowth(minSupport=min(1.0, (min_urls - 0.5) / total), minConfidence=min_confidence).fit(
-        baskets.select("items", F.explode(F.sequence(F.lit(1), F.col("urls")))))
-    combined = (model.associationRules
-                .where((F.size("consequent") == 1) & (F.col("consequent")[0] == BAD))
-                .select(F.col("antecedent").alias("tokens"), "confidence"))
-    return single.unionByName(
-        combined.withColumn("token", F.explode("tokens")).join(mixed, "token")
-        .groupBy("tokens", "confidence").agg(F.min_by("token", "freq").alias("key")))
+    model = FPGrowth(minSupport=min(1.0, (min_urls - 0.5) / total)).fit(
+        baskets.select("items", F.explode(F.sequence(F.lit(1), F.col("copies")))))
+    found = model.freqItemsets.where(F.size("items").between(2, max_tokens)).select(F.col("items").alias("needed"))
+    candidates = stored(found.withColumn("token", F.explode("needed")).join(mixed, "token")
+                        .groupBy("needed").agg(F.min_by("token", "freq").alias("key")), "url_candidates")
+    combined = (holding(sets, candidates).groupBy("key", "needed").agg(*counts)
+                .select("key", F.col("needed").alias("tokens"), confidence.alias("confidence"))
+                .where(F.col("confidence") >= min_confidence))
+    return single.unionByName(combined)
+
+
+def holding(token_sets: DataFrame, combinations: DataFrame) -> DataFrame:
+    """Every token set with each of the ``combinations`` (``key, needed``) that it holds, found by the key."""
+    return (token_sets.withColumn("key", F.explode("tokens")).join(combinations, "key")
+            .where(F.size(F.array_except("needed", "tokens")) == 0))
 
 
 def matching_sets(token_sets: DataFrame, rules: DataFrame) -> DataFrame:
     """The ``tokens`` of each distinct token set that holds all tokens of some rule."""
-    index = rules.select("key", F.col("tokens").alias("needed"))
-    return (token_sets.select("tokens", F.explode("tokens").alias("key"))
-            .join(index, "key")
-            .where(F.size(F.array_except("needed", "tokens")) == 0)
-            .select("tokens").distinct())
+    return holding(token_sets, rules.select("key", F.col("tokens").alias("needed"))).select("tokens").distinct()
 
 
 def judge_urls(pages: DataFrame, labelled: DataFrame, url: str = "url",
