@@ -40,6 +40,8 @@ GRAPHS = {
     3: list(itertools.combinations(range(5), 2)) + list(itertools.combinations(range(3, 7), 2)) + [(6, 9), (9, 6), (9, 9)],
     # Many triangles over one edge, none of which holds another.
     4: [(0, 1)] + [(i, j) for i in (0, 1) for j in range(2, 30)],
+    # Two cliques that share one vertex.
+    6: list(itertools.combinations(range(4), 2)) + list(itertools.combinations(range(3, 8), 2)),
 }
 
 
@@ -57,6 +59,29 @@ def test_trussness(spark, root):
     assert set(found[1].values()) == {6}
 
 
+def plain_communities(pairs):
+    """Join the edges of each k-truss through its triangles, one triangle at a time."""
+    trussness, found = plain_trussness(pairs), {}
+    for k in range(3, max(trussness.values()) + 1):
+        group = {e: e for e, t in trussness.items() if t >= k}
+        for a, b, c in itertools.combinations(sorted({v for e in group for v in e}), 3):
+            sides = [(a, b), (a, c), (b, c)]
+            if all(e in group for e in sides):
+                joined = {group[e] for e in sides}
+                group = {e: min(joined) if g in joined else g for e, g in group.items()}
+        found |= {(k, *e): g for e, g in group.items()}
+    return found
+
+
+def test_truss_communities(spark, root):
+    found = defaultdict(dict)
+    for r in communities.truss_communities(spark, root).collect():
+        found[r.graph_id][r.k, r.src, r.dst] = (r.community_src, r.community_dst)
+    expected = {g: plain_communities(pairs) for g, pairs in GRAPHS.items()}
+    assert found == {g: rows for g, rows in expected.items() if rows}
+    assert set(found[6].values()) == {(0, 1), (3, 4)}
+
+
 @settings(max_examples=4, deadline=None)
 @given(st.lists(st.tuples(st.integers(0, 9), st.integers(0, 9)), min_size=20, max_size=45))
 def test_trussness_of_any_graph(spark, tmp_path_factory, pairs):

@@ -13,6 +13,7 @@ import compare
 from trisk.plans import (
     communities,
     communities_sql,
+    compact,
     graphs,
     graphs_sql,
     ingest,
@@ -61,6 +62,7 @@ CASES = {
     "vertex_triangle_updates": (updates.vertex_triangle_updates, graphs_sql.VERTEX_TRIANGLE_UPDATES),
     "vertex_clustering": (communities.vertex_clustering, communities_sql.VERTEX_CLUSTERING),
     "connected_components": (communities.graph_components, communities_sql.GRAPH_COMPONENTS),
+    "compact_graph_export": (compact.compact_graph_export, communities_sql.COMPACT_GRAPH_EXPORT),
     "report_run_ledger": (ledger.report_run_ledger, ledger_sql.REPORT_RUN_LEDGER),
     "item_daily_movers": (items.item_daily_movers, items_sql.ITEM_DAILY_MOVERS),
     "items_in_range": (items.items_in_range, items_sql.ITEMS_IN_RANGE),

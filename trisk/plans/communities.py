@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from trisk.operators.components import connected_components
 from trisk.operators.graph import closing_lists
-from trisk.operators.truss import EDGE, support_levels, triangle_rows, vertex_triangles
+from trisk.operators.truss import EDGE, SIDES, support_levels, triangle_rows, vertex_triangles, with_lowest_side
 from trisk.plans.graphs import GraphJob
 from trisk.runtime import stored
 
@@ -46,6 +46,26 @@ def truss_decomposition(spark: SparkSession, root: str) -> DataFrame:
         *EDGE, (F.coalesce("value", F.lit(0)) + 2).cast("int").alias("trussness"))
 
 
+def truss_communities(spark: SparkSession, root: str) -> DataFrame:
+    """``graph_id, k, src, dst, community_src, community_dst`` of every edge in a k-truss, for each ``k`` from 3.
+
+    Edges of a k-truss are in one community if a chain of its triangles joins them, each sharing
+    an edge with the next. A community is named by its smallest edge. Communities may share vertices, so a
+    member of several circles is in each of them.
+    """
+    job = GraphJob(spark, root)
+    triangles = stored(triangle_rows(closing_lists(job.oriented, ["graph_id"], job.hot)), "triangles")
+    # A triangle lies in the k-truss if its weakest edge does.
+    ranked = with_lowest_side(triangles, support_levels(triangles))
+    ab, ac, bc = (F.struct(F.col(u).alias("src"), F.col(v).alias("dst")) for u, v in SIDES)
+    links = (ranked.select("graph_id", F.array(F.struct(ab.alias("a"), ac.alias("b")), F.struct(ab.alias("a"), bc.alias("b")))
+                           .alias("links"), F.explode(F.sequence(F.lit(3), F.col("lowest").cast("int") + 2)).alias("k"))
+             .select("graph_id", "k", F.inline("links")))
+    return connected_components(links, ["graph_id", "k"]).select(
+        "graph_id", "k", "node.src", "node.dst",
+        F.col("component.src").alias("community_src"), F.col("component.dst").alias("community_dst"))
+
+
 def graph_components(spark: SparkSession, root: str) -> DataFrame:
     """``graph_id, vertex, component, n_vertices``: the connected piece of every vertex.
 

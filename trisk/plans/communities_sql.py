@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the jobs in :mod:`trisk.plans.communities`."""
+"""Reference SQL (DuckDB dialect) for the jobs in :mod:`trisk.plans.communities` and :mod:`trisk.plans.compact`."""
 
 from trisk.plans.graphs_sql import GRAPH_ROWS
 
@@ -29,3 +29,16 @@ GRAPH_COMPONENTS = "WITH RECURSIVE" + GRAPH_ROWS.strip().removeprefix("WITH") +
 )
 SELECT graph_id, vertex, min(other) AS component, count(*)::BIGINT AS n_vertices FROM reached GROUP BY graph_id, vertex
 """
+
+COMPACT_GRAPH_EXPORT = GRAPH_ROWS + """
+, both_ways AS (
+    SELECT graph_id, src AS u, dst AS v FROM canon UNION ALL SELECT graph_id, dst, src FROM canon
+), numbers AS (
+    SELECT graph_id, u AS vertex, row_number() OVER (PARTITION BY graph_id ORDER BY u) - 1 AS no
+    FROM (SELECT DISTINCT graph_id, u FROM both_ways)
+)
+SELECT b.graph_id, (row_number() OVER (PARTITION BY b.graph_id ORDER BY s.no, d.no) - 1)::BIGINT AS position,
+       s.no::BIGINT AS src_no, d.no::BIGINT AS dst_no
+FROM both_ways b JOIN numbers s ON s.graph_id = b.graph_id AND s.vertex = b.u
+JOIN numbers d ON d.graph_id = b.graph_id AND d.vertex = b.v
+"""
