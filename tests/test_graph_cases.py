@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 
 import trisk.operators.graph as graph_ops
 from tables import draws_for, edge_rows, graph_row, triangle_run, write_root
+from trisk.operators.wedges import closed_wedges
 from trisk.plans import graphs as G
 
 WHEEL_N = 6
@@ -67,6 +68,38 @@ def test_exact_counts_with_hub_splitting(spark, root, monkeypatch):
     assert all(est[200 + g] == t for g, t in expected().items())
 
 
+def test_exact_counts_with_lists_sent_to_several_tasks(spark, root, monkeypatch):
+    monkeypatch.setattr(graph_ops, "HEAVY_MIN_ENTRIES", 1)
+    job = G.GraphJob(spark, root)
+    splits = {(r["graph_id"], r["vertex"]): r["splits"] for r in job.heavy.collect()}
+    # In the complete graph 1-2-3-4, vertex 2 receives 3, 4 from 1; vertex 3 receives 4 from 1 and 2.
+    assert {k: n for k, n in splits.items() if k[0] == 3} == {(3, 2): 2, (3, 3): 2}
+    for count in (G.triangle_count_exact(spark, root), job.exact):
+        assert {r["graph_id"]: r["triangles"] for r in count.collect()} == expected()
+    est = {r["run_id"]: r["estimate"] for r in G.triangle_estimate_median(spark, root).collect()}
+    assert all(est[200 + g] == t for g, t in expected().items())
+
+
+def test_all_wedges_give_the_exact_count(spark, root):
+    found = {r["graph_id"]: r for r in closed_wedges(G.GraphJob(spark, root).oriented, 1000, 1).collect()}
+    assert all(r["rate"] == 1 for r in found.values())
+    assert {g: found[g]["closed"] if g in found else 0 for g in expected()} == expected()
+
+
+def test_sampled_wedges_estimate_without_bias(spark, tmp_path):
+    # 40 vertices, linked unless their numbers add up to a multiple of three.
+    pairs = [(a, b) for a, b in itertools.combinations(range(40), 2) if (a + b) % 3]
+    root = write_root(spark, str(tmp_path), graphs=[graph_row(1)], edges=edge_rows(1, pairs))
+    oriented = G.GraphJob(spark, root).oriented.cache()
+    estimates = []
+    for seed in range(0, 60, 2):
+        row = closed_wedges(oriented, 300, seed).collect()[0]
+        assert row["rate"] < 0.1
+        estimates.append(row["closed"] / row["rate"])
+    oriented.unpersist()
+    assert abs(sum(estimates) / len(estimates) / brute_force(pairs) - 1) < 0.05
+
+
 def test_single_colour_is_exact(spark, root):
     want = expected()
     colour = {r["run_id"]: r["estimate"] for r in G.triangle_estimate_median(spark, root).collect()}

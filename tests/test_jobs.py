@@ -46,7 +46,7 @@ def test_heavy_hitters_bounds(spark, root):
 def test_approx_triangles_within_bound(spark, root):
     exact = {r[0]: r[1] for r in graphs.triangle_count_exact(spark, root).collect()}
     for job in (graphs.approx_triangle_count(spark, root),
-                graphs.approx_triangle_count(spark, root, rate=0.8)):
+                graphs.approx_triangle_count(spark, root, wedges=20_000)):
         for r in job.collect():
             want = exact[r["graph_id"]]
             assert abs(r["estimate"] - want) <= max(0.1 * want, 100)

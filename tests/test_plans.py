@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from trisk.operators.wedges import closed_wedges
 from trisk.plans import graphs, ingest, items
 
 # Plan nodes that mean Python evaluation or an unconditioned pairing of rows.
@@ -76,6 +77,16 @@ def test_large_tables_are_not_joined_by_graph_run_or_stream_alone(spark, data_di
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+def test_sampled_wedges_are_looked_up_by_vertex_pair(spark, data_dir):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = closed_wedges(graphs.GraphJob(spark, os.path.join(data_dir, "sf0.001")).oriented, 1000, 1)
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert not list(coarse_joins(df)) and not [node for node in FORBIDDEN if node in plan]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_coarse_joins_are_found(spark):
     rows = spark.range(100).selectExpr("id % 3 AS run_id", "id AS item")
     assert list(coarse_joins(rows.join(rows.withColumnRenamed("item", "other"), "run_id")))

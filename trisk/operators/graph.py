@@ -11,7 +11,7 @@ edge of every list sends nothing. Each triangle is found exactly once.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trisk.operators.skew import salted_join
@@ -24,6 +24,10 @@ from trisk.operators.skew import salted_join
 HOT_MAX_VERTICES = 100_000
 HOT_MIN_DEGREE = 1_000_000
 
+# The triangle counter sends neighbour lists to vertices. A vertex that receives
+# at least this many list entries is spread over several join tasks.
+HEAVY_MIN_ENTRIES = 16_000_000
+
 
 def canonical_edges(rows: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """One row per distinct unordered pair of distinct vertices: ``*keys, src, dst``.
@@ -98,8 +102,39 @@ def orient_edges(canon: DataFrame, degrees: DataFrame, hot: DataFrame | None) ->
         *extra)
 
 
-def closing_lists(oriented: DataFrame, keys: list[str], hot: DataFrame | None,
-                  payload: list[str] | None = None, sampled: Column | None = None) -> DataFrame:
+def may_have_heavy_targets(n_rows: int) -> bool:
+    """Whether ``n_rows`` edge rows can send :data:`HEAVY_MIN_ENTRIES` list entries to one vertex.
+
+    A vertex ``y`` of degree ``d`` receives at most ``d`` lists. They hold only vertices
+    of degree ``d`` or more, of which ``m`` edges allow ``2m / d``. So no vertex
+    receives more than ``2m`` entries.
+    """
+    return 2 * n_rows >= HEAVY_MIN_ENTRIES
+
+
+def heavy_targets(oriented: DataFrame, n_rows: int) -> DataFrame | None:
+    """Measure which vertices receive long or many lists: ``graph_id, vertex, splits``.
+
+    ``oriented`` is as in :func:`closing_lists`, for whole graphs; subgraphs of them send
+    each vertex no more than that. At most :data:`HOT_MAX_VERTICES` vertices are returned,
+    those with the most entries. Any other then receives less than that fraction of all
+    entries. Returns None when there is no such vertex.
+    """
+    if not may_have_heavy_targets(n_rows):
+        return None
+    ranked = oriented.groupBy("graph_id", "x").agg(F.sort_array(F.collect_list(F.struct("deg_y", "y"))).alias("out"))
+    entries = (ranked.select("graph_id", F.size("out").alias("n"), F.posexplode("out").alias("i", "e"))
+               .groupBy("graph_id", F.col("e.y").alias("vertex"))
+               .agg(F.sum(F.col("n") - F.col("i") - 1).alias("entries")))
+    heavy = (entries.where(F.col("entries") >= HEAVY_MIN_ENTRIES)
+             .orderBy(F.desc("entries"), "graph_id", "vertex").limit(HOT_MAX_VERTICES)
+             .select("graph_id", "vertex", F.ceil(F.col("entries") / HEAVY_MIN_ENTRIES).cast("int").alias("splits")))
+    found = heavy.collect()
+    return oriented.sparkSession.createDataFrame(found, heavy.schema) if found else None
+
+
+def closing_lists(oriented: DataFrame, keys: list[str], heavy: DataFrame | None,
+                  payload: list[str] | None = None) -> DataFrame:
     """For each oriented edge ``x -> y``, the two lists that share its closing vertices.
 
     ``oriented`` holds ``*keys, x, y, deg_y`` from :func:`orient_edges`, possibly
@@ -107,9 +142,8 @@ def closing_lists(oriented: DataFrame, keys: list[str], hot: DataFrame | None,
     its own subgraph. Returns ``*keys, x, y, behind, out_y``: the neighbours of
     ``x`` behind ``y``, and the forward list of ``y``. Edges with an empty list
     are left out. With ``payload``, lists hold structs ``(v, *payload)`` and the
-    edge's own payload columns are returned too. Forward lists reach the edges
-    of ``y`` through :func:`salted_join`, as hubs are the target of many edges.
-    ``sampled``, a condition on ``x`` and ``y``, limits the edges that are looked at.
+    edge's own payload columns are returned too. Vertices in ``heavy``, from
+    :func:`heavy_targets`, meet their lists in several tasks.
     """
     payload = payload or []
     ordered = F.sort_array(F.collect_list(F.struct("deg_y", F.col("y").alias("v"), *payload)))
@@ -122,19 +156,17 @@ def closing_lists(oriented: DataFrame, keys: list[str], hot: DataFrame | None,
     target = F.col("e.v") if payload else F.col("e")
     probes = edges.select(*keys, "x", target.alias("y"), *[F.col(f"e.{c}").alias(c) for c in payload],
                           F.slice("out", F.col("i") + 2, F.size("out")).alias("behind"))
-    if sampled is not None:
-        probes = probes.where(sampled)
     forward = adj.select(*keys, F.col("x").alias("y"), F.col("out").alias("out_y"))
-    return _join_vertices(probes, forward, keys + ["y"], hot, "y", ["x"])
+    return _join_vertices(probes, forward, keys + ["y"], heavy, "y", ["x"])
 
 
-def count_triangles(oriented: DataFrame, keys: list[str], hot: DataFrame | None) -> DataFrame:
+def count_triangles(oriented: DataFrame, keys: list[str], heavy: DataFrame | None) -> DataFrame:
     """Triangles per group: ``*keys, triangles``.
 
     ``oriented`` is as in :func:`closing_lists`. Groups without triangles may
     be missing, so callers left-join from their key grid.
     """
-    lists = closing_lists(oriented.select(*keys, "x", "y", "deg_y"), keys, hot)
+    lists = closing_lists(oriented.select(*keys, "x", "y", "deg_y"), keys, heavy)
     common = F.size(F.array_intersect("behind", "out_y"))
     return lists.groupBy(*keys).agg(F.sum(common).cast("bigint").alias("triangles"))
 

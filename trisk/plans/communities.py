@@ -25,7 +25,7 @@ def vertex_clustering(spark: SparkSession, root: str) -> DataFrame:
     between many. It is null for a vertex with one neighbour.
     """
     job = GraphJob(spark, root)
-    found = vertex_triangles(closing_lists(job.oriented, ["graph_id"], job.hot))
+    found = vertex_triangles(closing_lists(job.oriented, ["graph_id"], job.heavy))
     degree, triangles = F.col("degree"), F.coalesce("triangles", F.lit(0)).cast("bigint")
     pairs = degree.cast("double") * (degree - 1) / 2
     return job.degrees.join(found, ["graph_id", "vertex"], "left").select(
@@ -41,7 +41,7 @@ def truss_decomposition(spark: SparkSession, root: str) -> DataFrame:
     """
     job = GraphJob(spark, root)
     canon = stored(job.canon, "truss")
-    triangles = stored(triangle_rows(closing_lists(job.oriented, ["graph_id"], job.hot)), "triangles")
+    triangles = stored(triangle_rows(closing_lists(job.oriented, ["graph_id"], job.heavy)), "triangles")
     return canon.join(support_levels(triangles), EDGE, "left").select(
         *EDGE, (F.coalesce("value", F.lit(0)) + 2).cast("int").alias("trussness"))
 
@@ -54,7 +54,7 @@ def truss_communities(spark: SparkSession, root: str) -> DataFrame:
     member of several circles is in each of them.
     """
     job = GraphJob(spark, root)
-    triangles = stored(triangle_rows(closing_lists(job.oriented, ["graph_id"], job.hot)), "triangles")
+    triangles = stored(triangle_rows(closing_lists(job.oriented, ["graph_id"], job.heavy)), "triangles")
     # A triangle lies in the k-truss if its weakest edge does.
     ranked = with_lowest_side(triangles, support_levels(triangles))
     ab, ac, bc = (F.struct(F.col(u).alias("src"), F.col(v).alias("dst")) for u, v in SIDES)

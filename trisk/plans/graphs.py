@@ -27,13 +27,16 @@ from trisk.operators.graph import (
     canonical_edges,
     closing_lists,
     count_triangles,
+    heavy_targets,
     hot_vertices,
+    may_have_heavy_targets,
     orient_edges,
     vertex_degrees,
     zero_fill,
 )
+from trisk.operators.wedges import closed_wedges
 from trisk.plans.reports import stored_report, with_reason
-from trisk.runtime import fresh_dir, parameter_table
+from trisk.runtime import fresh_dir, parameter_table, stored
 from trisk.sources.edges import edge_line_rejects, graph_rows
 from trisk.sources.tables import read_table
 
@@ -42,6 +45,9 @@ from trisk.sources.tables import read_table
 EXACT, COLOR, GROUP = 0, 1, 2
 COUNT_KEYS = ["graph_id", "run_id", "kind", "rep", "part"]
 
+# Closed wedges that a sample needs: their count then has a standard error of 1 / sqrt(1600).
+ENOUGH_CLOSED = 1600
+
 
 class GraphJob:
     """Shared inputs of one graph query over the tables in ``root``.
@@ -97,7 +103,13 @@ class GraphJob:
 
     @cached_property
     def oriented(self) -> DataFrame:
-        return orient_edges(self.canon, self.degrees, self.hot)
+        """Canonical edges from lower to higher degree; large tables are stored, as they are measured and then counted."""
+        edges = orient_edges(self.canon, self.degrees, self.hot)
+        return stored(edges, "oriented_edges") if may_have_heavy_targets(self.raw_row_bound) else edges
+
+    @cached_property
+    def heavy(self) -> DataFrame | None:
+        return heavy_targets(self.oriented, self.raw_row_bound)
 
     @cached_property
     def runs(self) -> DataFrame:
@@ -195,7 +207,7 @@ class GraphJob:
         if kind not in self.kinds:
             raise ValueError(f"this job does not count kind {kind}")
         if kind not in self._counts:
-            self._counts[kind] = count_triangles(self.kind_edges(kind), COUNT_KEYS, self.hot)
+            self._counts[kind] = count_triangles(self.kind_edges(kind), COUNT_KEYS, self.heavy)
         return self._counts[kind]
 
     @cached_property
@@ -442,7 +454,7 @@ def triangles_by_color_triple(spark: SparkSession, root: str) -> DataFrame:
     shards partition the triangles without copying any edge C times.
     """
     job = GraphJob(spark, root)
-    closed = (closing_lists(job.oriented, ["graph_id"], job.hot)
+    closed = (closing_lists(job.oriented, ["graph_id"], job.heavy)
               .select("graph_id", "x", "y", F.explode(F.array_intersect("behind", "out_y")).alias("z")))
     runs = job.first_reps.select("run_id", "graph_id", "ha", "hb", "colors")
     colour = [affine_color(F.col(v), F.col("ha"), F.col("hb"), F.col("colors")) for v in ("x", "y", "z")]
@@ -542,8 +554,11 @@ def triangles_as_of_load(spark: SparkSession, root: str) -> DataFrame:
     firsts = (canonical_edges(edges.select("graph_id", "src", "dst", "loaded_at"),
                               ["graph_id", "loaded_at"])
               .groupBy("graph_id", "src", "dst").agg(F.min("loaded_at").alias("t")))
-    hot = hot_vertices(edges, edges.count())
-    lists = closing_lists(orient_edges(firsts, vertex_degrees(firsts), hot), ["graph_id"], hot, ["t"])
+    n_rows = edges.count()
+    oriented = orient_edges(firsts, vertex_degrees(firsts), hot_vertices(edges, n_rows))
+    if may_have_heavy_targets(n_rows):
+        oriented = stored(oriented, "oriented_edges")
+    lists = closing_lists(oriented, ["graph_id"], heavy_targets(oriented, n_rows), ["t"])
     # A closing vertex is in both lists, so sorting them together puts its two entries side by side.
     both = lists.select("graph_id", "t", F.sort_array(F.concat("behind", "out_y")).alias("both"))
     latest = F.transform("both", lambda e, i: F.when(
@@ -561,23 +576,24 @@ def triangles_as_of_load(spark: SparkSession, root: str) -> DataFrame:
                       F.sum("new_triangles").over(so_far).alias("triangles"))
 
 
-def approx_triangle_count(spark: SparkSession, root: str, rate: float = 0.7, seed: int = 42) -> DataFrame:
-    """Triangle estimate per graph from a sample of its edges: ``graph_id, estimate``.
+def approx_triangle_count(spark: SparkSession, root: str, wedges: int = 2_000_000, seed: int = 42) -> DataFrame:
+    """Triangle estimate per graph from a fixed number of sampled wedges: ``graph_id, estimate``.
 
-    Every triangle is found at one of its edges. A hash of the edge and
-    ``seed`` keeps the share ``rate`` of them, whatever the size of the graph,
-    and only these have their neighbour lists sent and compared. The estimate
-    is the triangles found, divided by ``rate``. Its variance is ``(1 - rate) /
-    rate`` times the sum of squared triangles per edge, so the relative error
-    falls as the graph grows, and very large graphs allow much lower rates.
+    A wedge is a pair of neighbours of one vertex; see :func:`closed_wedges`. A sample with
+    :data:`ENOUGH_CLOSED` closed wedges has a standard error of at most 2.5%. Graphs whose
+    sample has fewer hold too few triangles for their size to be estimated so, and
+    are counted exactly. Graphs with up to ``wedges`` wedges have all of them looked up.
     """
-    job = GraphJob(spark, root)
-    sampled = F.pmod(F.xxhash64(F.lit(seed), "x", "y"), F.lit(1_000_000)) < int(rate * 1_000_000)
-    lists = closing_lists(job.oriented, ["graph_id"], job.hot, sampled=sampled)
-    found = lists.groupBy("graph_id").agg(
-        (F.sum(F.size(F.array_intersect("behind", "out_y"))) / F.lit(rate)).alias("estimate"))
-    return (job.graphs.select("graph_id").join(found, "graph_id", "left")
-            .select("graph_id", F.coalesce("estimate", F.lit(0.0)).alias("estimate")))
+    job = GraphJob(spark, root, (EXACT,))
+    sampled = stored(closed_wedges(job.oriented, wedges, seed), "approx_triangle_count")
+    sparse = parameter_table(sampled.where((F.col("rate") < 1) & (F.col("closed") < ENOUGH_CLOSED)).select("graph_id"))
+    found = (job.graphs.select("graph_id").join(parameter_table(sampled), "graph_id", "left")
+             .select("graph_id", F.coalesce(F.col("closed") / F.col("rate"), F.lit(0.0)).alias("estimate")))
+    if sparse.isEmpty():
+        return found
+    job.exact_graphs = sparse
+    exact = job.exact.join(sparse, "graph_id", "left_semi").withColumn("triangles", F.col("triangles").cast("double"))
+    return found.join(sparse, "graph_id", "left_anti").unionByName(exact.withColumnRenamed("triangles", "estimate"))
 
 
 def triangle_estimate_physical_partitions(spark: SparkSession, root: str) -> DataFrame:
@@ -599,7 +615,7 @@ def triangle_estimate_physical_partitions(spark: SparkSession, root: str) -> Dat
     keys = ["graph_id", "run_id", "part"]
     canon = canonical_edges(rows, keys)
     oriented = orient_edges(canon, job.degrees, job.hot)
-    counts = count_triangles(oriented, keys, job.hot).groupBy("run_id").agg(
+    counts = count_triangles(oriented, keys, job.heavy).groupBy("run_id").agg(
         F.sum("triangles").alias("partition_triangles"))
     c = F.col("colors").cast("bigint")
     return (job.runs.select("run_id", "colors").join(counts, "run_id", "left")
