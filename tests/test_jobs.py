@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import compare
+from tables import edge_rows, graph_row, write_root
 from trisk.plans import graphs, graphs_sql, ingest, items
 from trisk.runtime import current_version
 
@@ -95,6 +96,26 @@ def test_merge_is_idempotent_and_resumable(spark, data_dir, scratch):
     assert after == commits
 
 
+def test_many_commits_are_folded_into_one(spark, scratch):
+    root, state = os.path.join(scratch, "tables"), os.path.join(scratch, "merge")
+    # Five daily loads of one edge; each day brings one more edge too.
+    days = [row for day in range(5) for row in edge_rows(1, [(1, 2), (9, day)], day)]
+
+    def merge(n_days):
+        write_root(spark, root, graphs=[graph_row(1)], edges=days[:2 * n_days])
+        spark.catalog.clearCache()
+        found = ingest.canonical_edge_merge(spark, root, state, loads_per_commit=1, max_commits=2)
+        read = {f.rsplit("commit=", 1)[1].split("/")[0] for f in found.inputFiles()}
+        return {(r["u"], r["v"]): (r["first_loaded_at"], r["n_rows"]) for r in found.collect()}, read
+
+    wanted = {(1, 2): (days[0][3], 5)} | {(day, 9): (days[2 * day][3], 1) for day in range(5)}
+    _, first = merge(3)
+    assert len(os.listdir(os.path.join(state, "replaced"))) > 0 and len(first) == 1
+    found, _ = merge(5)
+    assert found == wanted
+    assert merge(5)[0] == wanted
+
+
 def test_strict_ingest_names_first_bad_line(spark, data_dir, scratch):
     root = os.path.join(data_dir, "sf0.001")
     with pytest.raises(ingest.InvalidEdgeLine) as err:

@@ -71,36 +71,53 @@ def edge_file_validation(spark: SparkSession, root: str) -> DataFrame:
 
 
 LEDGER = "graph_id bigint, loaded_at timestamp, commit string"
+REPLACED = "replaced string, commit string"
 MERGED = "graph_id bigint, u bigint, v bigint, first_loaded_at timestamp, n_rows bigint"
 
 
 def canonical_edge_merge(spark: SparkSession, root: str, state: str | None = None,
-                         loads_per_commit: int | None = None) -> DataFrame:
+                         loads_per_commit: int | None = None, max_commits: int = 16) -> DataFrame:
     """Upsert daily loads of edge rows into one canonical edge table per graph.
 
     A load is the set of ``edges`` rows sharing ``(graph_id, loaded_at)``. The
     table holds ``graph_id, u, v, first_loaded_at, n_rows``. A commit reduces
     its loads to one row per edge, adds them as new files, and then records
     the loads in a ledger; earlier files stay as they are. Reading takes the
-    earliest load time and adds the row counts over all commits in the ledger,
+    earliest load time and adds the row counts over all current commits,
     so the order of merging does not matter. Loads in the ledger are skipped,
     and files of a commit that was stopped before its ledger entry are never
     read. ``loads_per_commit`` merges at most that many loads per commit, in
     load order; by default one commit merges all pending loads.
+
+    Once there are more than ``max_commits`` current commits, they are folded into one,
+    so reads do not slow down with the number of loads. The replaced files stay for readers
+    that are still busy with them. Run one merge at a time on the same ``state``.
     """
     state = state or job_dir(spark, "canonical_edge_merge", __version__, table_path(root, "edges"))
-    ledger_path, table = f"{state}/ledger", f"{state}/table"
+    ledger_path, replaced_path, table = f"{state}/ledger", f"{state}/replaced", f"{state}/table"
     edges = read_table(spark, root, "edges")
     loads = parameter_table(edges.select("graph_id", "loaded_at").distinct())
     load = ["graph_id", "loaded_at"]
 
-    def ledger() -> DataFrame:
-        if not path_exists(spark, ledger_path):
-            return spark.createDataFrame([], LEDGER)
-        return spark.read.schema(LEDGER).parquet(ledger_path)
+    def entries(path: str, schema: str) -> DataFrame:
+        return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
+
+    def record(rows: DataFrame, path: str) -> None:
+        # One file, so that the entry appears as a whole or not at all.
+        rows.coalesce(1).write.mode("append").parquet(path)
+
+    def current_commits() -> list[str]:
+        folds = entries(replaced_path, REPLACED)
+        known = entries(ledger_path, LEDGER).select("commit").union(folds.select("commit")).distinct()
+        return [r["commit"] for r in known.join(folds.select(F.col("replaced").alias("commit")), "commit", "left_anti").collect()]
+
+    def merged(commits: list[str]) -> DataFrame:
+        return (spark.read.schema(MERGED).parquet(*[f"{table}/commit={c}" for c in commits])
+                .groupBy("graph_id", "u", "v")
+                .agg(F.min("first_loaded_at").alias("first_loaded_at"), F.sum("n_rows").alias("n_rows")))
 
     while True:
-        todo = loads.join(ledger(), load, "left_anti")
+        todo = loads.join(entries(ledger_path, LEDGER), load, "left_anti")
         if loads_per_commit:
             todo = todo.orderBy("loaded_at", "graph_id").limit(loads_per_commit)
         todo = parameter_table(todo)
@@ -111,14 +128,16 @@ def canonical_edge_merge(spark: SparkSession, root: str, state: str | None = Non
          .groupBy("graph_id", F.least("src", "dst").alias("u"), F.greatest("src", "dst").alias("v"))
          .agg(F.min("loaded_at").alias("first_loaded_at"), F.count(F.lit(1)).alias("n_rows"))
          .write.parquet(f"{table}/commit={commit}"))
-        # One file, so that the entry appears as a whole or not at all.
-        todo.withColumn("commit", F.lit(commit)).coalesce(1).write.mode("append").parquet(ledger_path)
-    commits = parameter_table(ledger().select("commit").distinct())
-    if commits.isEmpty():
+        record(todo.withColumn("commit", F.lit(commit)), ledger_path)
+    commits = current_commits()
+    if not commits:
         return spark.createDataFrame([], MERGED)
-    return (spark.read.schema(f"{MERGED}, commit string").parquet(table)
-            .join(commits, "commit", "left_semi").groupBy("graph_id", "u", "v")
-            .agg(F.min("first_loaded_at").alias("first_loaded_at"), F.sum("n_rows").alias("n_rows")))
+    if len(commits) > max_commits:
+        folded = f"c{uuid.uuid4().hex}"
+        merged(commits).write.parquet(f"{table}/commit={folded}")
+        record(spark.createDataFrame([(c, folded) for c in commits], REPLACED), replaced_path)
+        commits = current_commits()
+    return merged(commits)
 
 
 def canonical_edge_export(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
