@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 
 from tables import edge_rows, graph_row, write_root
 from trisk.operators.components import connected_components
+from trisk.operators.truss import support_levels
 from trisk.plans import communities, graphs, updates
 
 HUGE = 2 ** 63 - 1
@@ -82,6 +83,25 @@ def test_truss_communities(spark, root):
     assert set(found[6].values()) == {(0, 1), (3, 4)}
 
 
+def test_settled_triangles_are_left_out_of_later_rounds(spark, root):
+    _, triangles = communities._edges_and_triangles(spark, root)
+    levels, strong = support_levels(triangles)
+    # The cliques of 6, 5, 4, 4 and 5 vertices stay; the 28 triangles over one edge do not.
+    assert triangles.count() == 20 + 10 + 4 + 28 + 4 + 10
+    assert strong.count() == 20 + 10 + 4 + 4 + 10 and levels.where("value < 1").isEmpty()
+
+
+def test_only_triangles_that_share_an_edge_are_linked(spark, scratch, monkeypatch):
+    apart = [pair for i in range(0, 60, 3) for pair in itertools.combinations(range(i, i + 3), 2)]
+    seen = []
+    monkeypatch.setattr(communities, "connected_components", lambda links, keys: (
+        seen.append(links.where("a != b").count()), connected_components(links, keys))[1])
+    root = write_root(spark, scratch, graphs=[graph_row(1)], edges=edge_rows(1, apart))
+    found = communities.truss_communities(spark, root)
+    assert found.count() == 60 and found.select("community_src").distinct().count() == 20
+    assert seen == [0]
+
+
 @settings(max_examples=4, deadline=None)
 @given(st.lists(st.tuples(st.integers(0, 9), st.integers(0, 9)), min_size=20, max_size=45))
 def test_trussness_of_any_graph(spark, tmp_path_factory, pairs):

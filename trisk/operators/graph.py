@@ -56,16 +56,18 @@ def hot_vertices(rows: DataFrame, n_rows: int) -> DataFrame | None:
     None when no vertex is hot; with fewer rows than the threshold none can
     be, and nothing is measured.
     """
+    return hot_degrees(vertex_degrees(rows.where(F.col("src").isNotNull() & F.col("dst").isNotNull())), n_rows)
+
+
+def hot_degrees(degrees: DataFrame, n_rows: int) -> DataFrame | None:
+    """Like :func:`hot_vertices`, from degrees that are known already."""
     cut = max(HOT_MIN_DEGREE, -(-2 * n_rows // HOT_MAX_VERTICES))
     if 2 * n_rows < cut:
         return None
-    ends = (rows.where(F.col("src").isNotNull() & F.col("dst").isNotNull())
-            .select("graph_id", F.explode(F.array("src", "dst")).alias("vertex")))
-    hot = (ends.groupBy("graph_id", "vertex").agg(F.count(F.lit(1)).alias("n"))
-           .where(F.col("n") >= cut)
-           .select("graph_id", "vertex", F.ceil(F.col("n") / F.lit(cut)).cast("int").alias("splits")))
+    hot = degrees.where(F.col("degree") >= cut).select(
+        "graph_id", "vertex", F.ceil(F.col("degree") / F.lit(cut)).cast("int").alias("splits"))
     found = hot.collect()
-    return rows.sparkSession.createDataFrame(found, hot.schema) if found else None
+    return degrees.sparkSession.createDataFrame(found, hot.schema) if found else None
 
 
 def _join_vertices(fact: DataFrame, dim: DataFrame, on: list[str], hot: DataFrame | None,
@@ -149,7 +151,8 @@ def closing_lists(oriented: DataFrame, keys: list[str], heavy: DataFrame | None,
     ordered = F.sort_array(F.collect_list(F.struct("deg_y", F.col("y").alias("v"), *payload)))
     entry = (lambda e: F.struct(e["v"].alias("v"), *[e[c].alias(c) for c in payload])) if payload else (
         lambda e: e["v"])
-    adj = (oriented.groupBy(*keys, "x").agg(ordered.alias("out"))
+    # The join below asks one of its sides for a known `x`. Asked of both, they are the same lists, shuffled once.
+    adj = (oriented.where("x IS NOT NULL").groupBy(*keys, "x").agg(ordered.alias("out"))
            .select(*keys, "x", F.transform("out", entry).alias("out")))
     edges = (adj.select(*keys, "x", "out", F.posexplode("out").alias("i", "e"))
              .where(F.col("i") < F.size("out") - 1))

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trisk.operators.graph import closing_lists
 from trisk.runtime import stored
 
 EDGE = ["graph_id", "src", "dst"]
-SIDES = [("a", "b"), ("a", "c"), ("b", "c")]
+SIDES = ["low", "mid", "high"]
 
 
 def vertex_triangles(lists: DataFrame) -> DataFrame:
@@ -26,48 +27,65 @@ def vertex_triangles(lists: DataFrame) -> DataFrame:
             .agg(F.sum("n").alias("triangles")))
 
 
-def triangle_rows(lists: DataFrame) -> DataFrame:
-    """Every triangle once: ``graph_id, a, b, c`` with ``a < b < c``."""
-    corners = F.sort_array(F.array("x", "y", "z"))
-    return (lists.select("graph_id", "x", "y", F.explode(F.array_intersect("behind", "out_y")).alias("z"))
-            .select("graph_id", corners.alias("v"))
-            .select("graph_id", *[F.get("v", F.lit(i)).alias(name) for i, name in enumerate("abc")]))
+def numbered_edges(canon: DataFrame) -> DataFrame:
+    """Store a canonical graph with a number for each edge: ``graph_id, src, dst, edge``.
+
+    Numbers ascend with ``graph_id, src, dst``, so the smallest number is the smallest edge.
+    """
+    return stored(canon.repartitionByRange(*EDGE).sortWithinPartitions(*EDGE)
+                  .withColumn("edge", F.monotonically_increasing_id()), "numbered_edges")
+
+
+def triangle_rows(oriented: DataFrame, heavy: DataFrame | None) -> DataFrame:
+    """Every triangle once, as the numbers of its edges in ascending order: ``low, mid, high``.
+
+    ``oriented`` is as in :func:`trisk.operators.graph.closing_lists`, with the ``edge`` of :func:`numbered_edges`.
+    """
+    lists = closing_lists(oriented, ["graph_id"], heavy, ["edge"])
+    # A closing vertex is in both lists, so sorting them together puts its two entries side by side.
+    both = lists.select("edge", F.sort_array(F.concat("behind", "out_y")).alias("both"))
+    sides = F.transform("both", lambda e, i: F.when(
+        F.get("both", i + 1)["v"] == e["v"], F.sort_array(F.array("edge", e["edge"], F.get("both", i + 1)["edge"]))))
+    return (both.select(F.explode(F.array_compact(sides)).alias("e"))
+            .select(*[F.get("e", F.lit(i)).alias(name) for i, name in enumerate(SIDES)]))
 
 
 def triangle_sides(triangles: DataFrame, *columns: str) -> DataFrame:
-    """The three edges of every triangle: ``graph_id, src, dst, *columns``."""
-    sides = F.array(*[F.struct(F.col(u).alias("src"), F.col(v).alias("dst")) for u, v in SIDES])
-    return triangles.select("graph_id", *columns, F.inline(sides)).select(*EDGE, *columns)
+    """The three edges of every triangle: ``edge, *columns``."""
+    return triangles.select(F.explode(F.array(*SIDES)).alias("edge"), *columns)
 
 
-def with_lowest_side(triangles: DataFrame, values: DataFrame) -> DataFrame:
-    """Add ``lowest``, the smallest ``value`` among the three edges of each triangle."""
-    for i, (u, v) in enumerate(SIDES):
-        side = values.select("graph_id", F.col("src").alias(u), F.col("dst").alias(v), F.col("value").alias(f"v{i}"))
-        triangles = triangles.join(side, ["graph_id", u, v])
-    return triangles.select("graph_id", "a", "b", "c", F.least("v0", "v1", "v2").alias("lowest"))
+def with_weakest_side(triangles: DataFrame, values: DataFrame) -> DataFrame:
+    """Add ``weakest``, the smallest ``value`` among the three edges; triangles with an edge without value are left out."""
+    triangles = triangles.select(*SIDES)
+    for side in SIDES:
+        triangles = triangles.join(values.select(F.col("edge").alias(side), F.col("value").alias(f"{side}_value")), side)
+    return triangles.select(*SIDES, F.least(*[f"{side}_value" for side in SIDES]).alias("weakest"))
 
 
-def support_levels(triangles: DataFrame) -> DataFrame:
-    """``graph_id, src, dst, value`` of every edge in a triangle; an edge's trussness is ``value + 2``.
+def support_levels(triangles: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``edge, value`` of every edge in a triangle, and ``low, mid, high, weakest`` of triangles without an edge at 1.
 
-    ``triangles`` is a stored table from :func:`triangle_rows`. An edge starts with
+    ``triangles`` is a stored table from :func:`triangle_rows`. An edge's trussness is ``value + 2``, and
+    ``weakest`` is the smallest value in a triangle. An edge starts with
     its number of triangles. In each round it takes the largest ``h`` such that ``h`` of its
     triangles have no edge below ``h``, until nothing changes. Values
-    only fall, so an unchanged sum ends the search. Triangles of one edge are
-    counted per value before they meet, so no task holds them one by one.
+    only fall, so an unchanged sum ends the search. No value falls below 1, so an edge at 1 is
+    settled, and its triangles can raise no other edge above 1: later rounds read only the rest. Triangles
+    of one edge are counted per value before they meet, so no task holds them one by one.
     """
-    values = stored(triangle_sides(triangles).groupBy(*EDGE).agg(F.count("*").alias("value")), "truss")
+    first = values = stored(triangle_sides(triangles).groupBy("edge").agg(F.count("*").alias("value")), "truss")
     total = None
-    while (now := values.agg(F.sum("value")).first()[0]) != total:
+    while (now := values.where("value > 1").agg(F.sum("value")).first()[0] or 0) != total:
         total = now
-        counts = (triangle_sides(with_lowest_side(triangles, values), "lowest").groupBy(*EDGE, "lowest")
-                  .agg(F.count("*").alias("n")))
+        triangles = stored(with_weakest_side(triangles, values.where("value > 1")), "truss")
+        counts = triangle_sides(triangles, "weakest").groupBy("edge", "weakest").agg(F.count("*").alias("n"))
         # From the highest value down, `n` counts the triangles so far.
         start = F.struct(F.lit(0).cast("bigint").alias("n"), F.lit(0).cast("bigint").alias("h"))
         level = F.aggregate(
-            F.sort_array(F.collect_list(F.struct("lowest", "n")), asc=False), start,
+            F.sort_array(F.collect_list(F.struct("weakest", "n")), asc=False), start,
             lambda so_far, x: F.struct((so_far["n"] + x["n"]).alias("n"), F.greatest(
-                so_far["h"], F.least(x["lowest"], so_far["n"] + x["n"])).alias("h")))
-        values = stored(counts.groupBy(*EDGE).agg(level["h"].alias("value")), "truss")
-    return values
+                so_far["h"], F.least(x["weakest"], so_far["n"] + x["n"])).alias("h")))
+        values = stored(counts.groupBy("edge").agg(level["h"].alias("value")), "truss")
+    higher = values.withColumnRenamed("value", "higher")
+    return first.join(higher, "edge", "left").select("edge", F.coalesce("higher", F.lit(1)).alias("value")), triangles

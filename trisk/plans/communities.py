@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from trisk.operators.components import connected_components
 from trisk.operators.graph import closing_lists
-from trisk.operators.truss import EDGE, SIDES, support_levels, triangle_rows, vertex_triangles, with_lowest_side
+from trisk.operators.truss import EDGE, numbered_edges, support_levels, triangle_rows, triangle_sides, vertex_triangles
 from trisk.plans.graphs import GraphJob
 from trisk.runtime import stored
 
@@ -33,16 +33,22 @@ def vertex_clustering(spark: SparkSession, root: str) -> DataFrame:
         F.when(degree > 1, triangles / pairs).alias("clustering"))
 
 
+def _edges_and_triangles(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """The numbered edges of every canonical graph and their triangles, found and stored once."""
+    job = GraphJob(spark, root)
+    job.stored_canon = numbered_edges(job.canon)
+    return job.stored_canon, stored(triangle_rows(job.oriented, job.heavy), "triangles")
+
+
 def truss_decomposition(spark: SparkSession, root: str) -> DataFrame:
     """``graph_id, src, dst, trussness`` of every canonical edge.
 
     Trussness is the highest ``k`` for which the edge is in a subgraph whose
-    edges all lie in at least ``k - 2`` of its triangles. Triangles are found and stored once.
+    edges all lie in at least ``k - 2`` of its triangles.
     """
-    job = GraphJob(spark, root)
-    canon = stored(job.canon, "truss")
-    triangles = stored(triangle_rows(closing_lists(job.oriented, ["graph_id"], job.heavy)), "triangles")
-    return canon.join(support_levels(triangles), EDGE, "left").select(
+    edges, triangles = _edges_and_triangles(spark, root)
+    levels, _ = support_levels(triangles)
+    return edges.join(levels, "edge", "left").select(
         *EDGE, (F.coalesce("value", F.lit(0)) + 2).cast("int").alias("trussness"))
 
 
@@ -53,17 +59,20 @@ def truss_communities(spark: SparkSession, root: str) -> DataFrame:
     an edge with the next. A community is named by its smallest edge. Communities may share vertices, so a
     member of several circles is in each of them.
     """
-    job = GraphJob(spark, root)
-    triangles = stored(triangle_rows(closing_lists(job.oriented, ["graph_id"], job.heavy)), "triangles")
-    # A triangle lies in the k-truss if its weakest edge does.
-    ranked = with_lowest_side(triangles, support_levels(triangles))
-    ab, ac, bc = (F.struct(F.col(u).alias("src"), F.col(v).alias("dst")) for u, v in SIDES)
-    links = (ranked.select("graph_id", F.array(F.struct(ab.alias("a"), ac.alias("b")), F.struct(ab.alias("a"), bc.alias("b")))
-                           .alias("links"), F.explode(F.sequence(F.lit(3), F.col("lowest").cast("int") + 2)).alias("k"))
-             .select("graph_id", "k", F.inline("links")))
-    return connected_components(links, ["graph_id", "k"]).select(
-        "graph_id", "k", "node.src", "node.dst",
-        F.col("component.src").alias("community_src"), F.col("component.dst").alias("community_dst"))
+    edges, triangles = _edges_and_triangles(spark, root)
+    _, strong = support_levels(triangles)
+    # A triangle lies in the k-truss if its weakest edge does, and all lie in the 3-truss.
+    levels = F.explode(F.sequence(F.lit(4), F.col("weakest").cast("int") + 2)).alias("k")
+    ranked = triangles.withColumn("k", F.lit(3)).unionByName(strong.select("low", "mid", "high", levels))
+    # A triangle goes by its smallest edge, and an edge by the smallest of its triangles' names. Only names are linked.
+    sides = triangle_sides(ranked, "k", F.col("low").alias("a"))
+    named = stored(sides.groupBy("k", "edge").agg(F.min("a").alias("b")), "communities")
+    links = sides.join(named, ["k", "edge"]).select("k", "a", "b")
+    found = connected_components(links, ["k"]).select("k", F.col("node").alias("b"), "component")
+    members = named.join(found, ["k", "b"], "left").select("k", "edge", F.coalesce("component", "b").alias("community"))
+    names = edges.select(F.col("edge").alias("community"), F.col("src").alias("community_src"), F.col("dst").alias("community_dst"))
+    return members.join(edges, "edge").join(names, "community").select(
+        "graph_id", "k", "src", "dst", "community_src", "community_dst")
 
 
 def graph_components(spark: SparkSession, root: str) -> DataFrame:

@@ -28,6 +28,7 @@ from trisk.operators.graph import (
     closing_lists,
     count_triangles,
     heavy_targets,
+    hot_degrees,
     hot_vertices,
     may_have_heavy_targets,
     orient_edges,
@@ -88,9 +89,14 @@ class GraphJob:
     def canon(self) -> DataFrame:
         return canonical_edges(self.rows)
 
+    @cached_property
+    def stored_canon(self) -> DataFrame:
+        """The canonical graph, written once for jobs that read it several times."""
+        return stored(self.canon, "canonical_edges")
+
     @cached_property
     def degrees(self) -> DataFrame:
-        return vertex_degrees(self.canon)
+        return stored(vertex_degrees(self.stored_canon), "vertex_degrees")
 
     @cached_property
     def raw_row_bound(self) -> int:
@@ -99,13 +105,12 @@ class GraphJob:
 
     @cached_property
     def hot(self) -> DataFrame | None:
-        return hot_vertices(self.rows, self.raw_row_bound)
+        return hot_degrees(self.degrees, self.raw_row_bound)
 
     @cached_property
     def oriented(self) -> DataFrame:
-        """Canonical edges from lower to higher degree; large tables are stored, as they are measured and then counted."""
-        edges = orient_edges(self.canon, self.degrees, self.hot)
-        return stored(edges, "oriented_edges") if may_have_heavy_targets(self.raw_row_bound) else edges
+        """Canonical edges from lower to higher degree; stored, as every count reads them."""
+        return stored(orient_edges(self.stored_canon, self.degrees, self.hot), "oriented_edges")
 
     @cached_property
     def heavy(self) -> DataFrame | None:
@@ -311,7 +316,7 @@ def canonical_edges_job(spark: SparkSession, root: str) -> DataFrame:
 
 def vertex_degrees_job(spark: SparkSession, root: str) -> DataFrame:
     """Degree of every vertex of each canonical graph: ``graph_id, vertex, degree``."""
-    return GraphJob(spark, root).degrees
+    return vertex_degrees(GraphJob(spark, root).canon)
 
 
 def triangle_count_exact(spark: SparkSession, root: str) -> DataFrame:
@@ -343,7 +348,7 @@ def edge_quality(spark: SparkSession, root: str) -> DataFrame:
     """Per graph: raw rows, invalid rows, self-loops, valid rows, canonical edges,
     vertices and maximum degree."""
     job = GraphJob(spark, root)
-    canon = job.canon.groupBy("graph_id").agg(F.count(F.lit(1)).alias("n_canonical_edges"))
+    canon = job.stored_canon.groupBy("graph_id").agg(F.count(F.lit(1)).alias("n_canonical_edges"))
     verts = job.degrees.groupBy("graph_id").agg(F.count(F.lit(1)).alias("n_vertices"),
                                                 F.max("degree").alias("max_degree"))
     out = zero_fill(row_quality(job), canon, ["graph_id"], ["n_canonical_edges"])
@@ -356,7 +361,7 @@ def edge_quality(spark: SparkSession, root: str) -> DataFrame:
 def vertex_colors(spark: SparkSession, root: str) -> DataFrame:
     """Colour of every vertex of a run's graph per repetition: ``run_id, rep, vertex, color``."""
     job = GraphJob(spark, root)
-    verts = job.degrees.select("graph_id", "vertex")
+    verts = vertex_degrees(job.canon).select("graph_id", "vertex")
     return (verts.join(job.run_reps, "graph_id")
             .select("run_id", "rep", "vertex",
                     affine_color(F.col("vertex"), F.col("ha"), F.col("hb"), F.col("colors"))
@@ -614,7 +619,8 @@ def triangle_estimate_physical_partitions(spark: SparkSession, root: str) -> Dat
             .select("graph_id", "run_id", "part", "src", "dst"))
     keys = ["graph_id", "run_id", "part"]
     canon = canonical_edges(rows, keys)
-    oriented = orient_edges(canon, job.degrees, job.hot)
+    # Copies of an edge may lie in several parts, so the raw rows are measured.
+    oriented = orient_edges(canon, job.degrees, hot_vertices(job.rows, job.raw_row_bound))
     counts = count_triangles(oriented, keys, job.heavy).groupBy("run_id").agg(
         F.sum("triangles").alias("partition_triangles"))
     c = F.col("colors").cast("bigint")
