@@ -6,6 +6,7 @@ import pytest
 
 from trisk.operators.wedges import closed_wedges
 from trisk.plans import graphs, ingest, items
+from trisk.streaming.items import covered_items
 
 # Plan nodes that mean Python evaluation or an unconditioned pairing of rows.
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"]
@@ -77,6 +78,17 @@ def test_large_tables_are_not_joined_by_graph_run_or_stream_alone(spark, data_di
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+def test_streamed_items_meet_their_runs_without_gathering_a_stream(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        counted = spark.range(100).selectExpr("id % 2 AS stream_id", "timestamp_seconds(id) AS second", "id AS item", "1L AS n")
+        runs = spark.range(2).selectExpr("id AS run_id", "id AS stream_id", "timestamp_seconds(9) AS stop_batch")
+        found = covered_items(counted, runs.join(runs.select("run_id"), "run_id"))
+        assert found.count() == 10 and not list(coarse_joins(found))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_sampled_wedges_are_looked_up_by_vertex_pair(spark, data_dir):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:

@@ -262,13 +262,22 @@ TOTALS = "stream_id bigint, n_items bigint, last_second timestamp"
 STOPS = "run_id bigint, stop_batch timestamp, ended boolean"
 
 
+def covered_items(counted: DataFrame, covered: DataFrame) -> DataFrame:
+    """Pair the counted items with the runs that cover them.
+
+    A stream may hold most of the items, so the runs are brought to them and no stream is gathered in one task.
+    """
+    return (counted.where("item IS NOT NULL").join(parameter_table(covered), "stream_id")
+            .where("second <= stop_batch"))
+
+
 def write_snapshot(counted: DataFrame, covered: DataFrame, draws: DataFrame, folder: str) -> None:
     """Write what runs cover of the counted items: ``progress``, ``histogram`` and ``sketch``.
 
     ``covered`` holds one row per run: ``run_id, stream_id, lo, hi, reached, stop_batch``.
     """
     spark = counted.sparkSession
-    items = counted.where("item IS NOT NULL").join(covered, "stream_id").where("second <= stop_batch")
+    items = covered_items(counted, covered)
     total = items.groupBy("run_id").agg(F.sum("n").alias("n_total"))
     zero_fill(covered, total, ["run_id"], ["n_total"]).select(
         "run_id", "n_total", "reached", "stop_batch").write.parquet(f"{folder}/progress")
