@@ -30,8 +30,7 @@ def connected_components(links: DataFrame, keys: list[str] | None = None) -> Dat
     while True:
         # Each link leads from the larger node `a` to the smaller node `b`.
         low = smallest(found).withColumnRenamed("a", "b")
-        found = scratch.store(found.join(low, [*keys, "b"], "left")
-                              .select(*keys, "a", F.coalesce("low", "b").alias("b")).distinct())
+        found = scratch.store(found.join(low, [*keys, "b"], "left").select(*keys, "a", F.coalesce("low", "b").alias("b")))
         ends = F.array(F.struct("a", F.col("low").alias("b")), F.struct(F.col("b").alias("a"), F.col("low").alias("b")))
         found = scratch.store(found.join(smallest(found), [*keys, "a"]).select(*keys, F.inline(ends))
                               .where("a != b").distinct())
