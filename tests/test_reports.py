@@ -66,3 +66,10 @@ def test_ledger_of_all_runs(spark, root, scratch):
     os.makedirs(os.path.join(out, "version=9-stopped", "ledger"))
     assert ledger.report_run_ledger(spark, root, out).count() == 5
     assert current_version(spark, out).split("version=")[1].startswith("2-")
+
+
+def test_ledger_builds_the_graph_once(spark, root, scratch, monkeypatch):
+    built, orient = [], graphs.orient_edges
+    monkeypatch.setattr(graphs, "orient_edges", lambda *args: built.append(1) or orient(*args))
+    ledger.report_run_ledger(spark, root, os.path.join(scratch, "ledger"))
+    assert built == [1]

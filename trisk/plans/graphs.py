@@ -76,6 +76,13 @@ class GraphJob:
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)
 
+    def sharing(self, other: GraphJob | None) -> GraphJob:
+        """This job with the stored graph of another one over the same tables, which is then built only once."""
+        if other is not None:
+            for name in ("raw_row_bound", "stored_canon", "degrees", "hot", "oriented", "heavy"):
+                setattr(self, name, getattr(other, name))
+        return self
+
     @cached_property
     def graphs(self) -> DataFrame:
         return parameter_table(self.table("graphs").select("graph_id", "fmt"))
@@ -506,12 +513,13 @@ def triangle_estimate_error(spark: SparkSession, root: str) -> DataFrame:
                       rel(F.col("partition_estimate")).alias("partition_rel_error"))
 
 
-def triangle_estimator_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def triangle_estimator_report(spark: SparkSession, root: str, out: str | None = None,
+                              graph: GraphJob | None = None) -> DataFrame:
     """Per run: edge rows, median colour estimate and edge-group estimate.
 
-    Stored as :func:`stored_triangle_report` says.
+    Stored as :func:`stored_triangle_report` says. ``graph`` is a job over the same tables whose stored graph is used.
     """
-    job = GraphJob(spark, root, (COLOR, GROUP))
+    job = GraphJob(spark, root, (COLOR, GROUP)).sharing(graph)
     report = (job.runs.select("run_id", "graph_id", "colors", "reps")
             .join(job.row_counts, "graph_id", "left")
             .join(job.median_estimates, "run_id")
@@ -523,16 +531,18 @@ def triangle_estimator_report(spark: SparkSession, root: str, out: str | None =
     return stored_triangle_report(spark, root, report, out or fresh_dir(spark, "triangle_estimator_report"))
 
 
-def triangle_count_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def triangle_count_report(spark: SparkSession, root: str, out: str | None = None,
+                          graph: GraphJob | None = None) -> DataFrame:
     """Per run: edge rows and either the median colour estimate (flag 0) or
     the exact count (any other flag).
 
     Only runs with flag 0 are colour-sampled, and only graphs of the other
-    runs are counted exactly. Stored as :func:`stored_triangle_report` says.
+    runs are counted exactly. Stored as :func:`stored_triangle_report` says. ``graph`` is a job
+    over the same tables whose stored graph is used.
     """
     runs = GraphJob(spark, root).runs
     job = GraphJob(spark, root, (EXACT, COLOR), color_runs=runs.where(F.col("flag") == 0),
-                   exact_graphs=runs.where(F.col("flag") != 0))
+                   exact_graphs=runs.where(F.col("flag") != 0)).sharing(graph)
     base = (job.runs.select("run_id", "graph_id", "colors", "reps", "flag")
             .join(job.row_counts, "graph_id", "left"))
     est = (base.where(F.col("flag") == 0).join(job.median_estimates, "run_id")

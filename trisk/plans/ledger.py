@@ -53,8 +53,9 @@ def report_run_ledger(spark: SparkSession, root: str, out: str | None = None) ->
     """
     out = out or job_dir(spark, "report_run_ledger", root)
     folder = next_version(spark, out)
-    triangle_estimator_report(spark, root, f"{folder}/triangle_estimates")
-    triangle_count_report(spark, root, f"{folder}/triangle_counts")
+    graph = GraphJob(spark, root)
+    triangle_estimator_report(spark, root, f"{folder}/triangle_estimates", graph)
+    triangle_count_report(spark, root, f"{folder}/triangle_counts", graph)
     frequency_report(spark, root, out=f"{folder}/frequencies")
     read_table(spark, root, "edges").where("src IS NULL OR dst IS NULL").write.parquet(f"{folder}/invalid_edges")
     ledger = run_ledger(spark, root)
