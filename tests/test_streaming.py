@@ -11,6 +11,7 @@ from trisk.plans import items as I
 from trisk.plans import items_sql
 from trisk.sources.items import read_item_stream
 from trisk.streaming import items as S
+from trisk.streaming.steps import Step, new_deliveries
 
 TABLES = ["graphs", "edges", "edge_lines", "streams", "triangle_runs", "hash_draws"]
 PARTS = 4
@@ -200,6 +201,13 @@ def test_replay_goes_on_after_a_stop(spark, source, tmp_path_factory, scratch, m
     assert len(os.listdir(os.path.join(scratch, "landed"))) == S.REPLAY_FILES
 
 
+def test_lines_are_spread_before_redeliveries_are_dropped(spark, source):
+    rows = new_deliveries(spark.read.parquet(f"{source}/item_lines.parquet"), Step(spark, None))
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    # Plans are printed from the result down to the scan.
+    assert 0 < plan.rindex("Aggregate(keys=[stream_id") < plan.rindex("Exchange hashpartitioning(stream_id")
+
+
 def test_repeated_and_unfinished_attempts_are_read_once(spark, scratch):
     path = os.path.join(scratch, "published")
     rows = spark.range(3)

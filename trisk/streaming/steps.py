@@ -72,9 +72,14 @@ def union_of(steps: list[Step], name: str, schema: str) -> DataFrame:
 
 
 def new_deliveries(batch: DataFrame, before: Step) -> DataFrame:
-    """``stream_id, second, seq, item`` of the lines that are no redeliveries; ``item`` is null for an invalid line."""
-    rows = batch.select("stream_id", utc_floor(F.col("recv_ts"), MICROS_PER_SECOND).alias("second"), "seq",
-                        strict_long(F.col("line")).alias("item")).dropDuplicates(["stream_id", "seq"])
+    """``stream_id, second, seq, item`` of the lines that are no redeliveries; ``item`` is null for an invalid line.
+
+    Nearly every line is new, so lines are spread before they are compared. Otherwise each
+    task would first hold all lines of its part of the input.
+    """
+    rows = (batch.select("stream_id", utc_floor(F.col("recv_ts"), MICROS_PER_SECOND).alias("second"), "seq",
+                         strict_long(F.col("line")).alias("item"))
+            .repartition("stream_id", "seq").dropDuplicates(["stream_id", "seq"]))
     return rows.join(before.table("last_rows", LAST_ROWS).drop("second"), ["stream_id", "seq"], "left_anti")
 
 
