@@ -201,6 +201,23 @@ def test_replay_goes_on_after_a_stop(spark, source, tmp_path_factory, scratch, m
     assert len(os.listdir(os.path.join(scratch, "landed"))) == S.REPLAY_FILES
 
 
+def test_lines_land_in_one_pass_however_many_files(spark, source, scratch):
+    jobs = []
+    for files in (3, 9):
+        folder = os.path.join(scratch, f"landed{files}")
+        spark.sparkContext.setJobGroup(folder, "landing")
+        S.land_in_order(spark, source, folder, files)
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(folder)))
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        parts = [spark.read.parquet(f"{folder}/file={n}") for n in range(files)]
+        spans = [p.agg(F.min("recv_ts"), F.max("recv_ts")).first() for p in parts]
+        assert all(last <= first for (_, last), (first, _) in zip(spans, spans[1:]))
+        assert sum(p.count() for p in parts) == spark.read.parquet(f"{source}/item_lines.parquet").count()
+        dates = [os.path.getmtime(f"{folder}/file={n}/lines.parquet") for n in range(files)]
+        assert dates == sorted(set(dates))
+    assert jobs[0] == jobs[1]
+
+
 def test_lines_are_spread_before_redeliveries_are_dropped(spark, source):
     rows = new_deliveries(spark.read.parquet(f"{source}/item_lines.parquet"), Step(spark, None))
     plan = rows._jdf.queryExecution().executedPlan().toString()

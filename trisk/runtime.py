@@ -6,6 +6,7 @@ import hashlib
 import os
 import re
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -63,13 +64,26 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def move(spark: SparkSession, written: str, to: str) -> None:
-    """Give a folder that this run wrote its final name, so that its files appear together."""
+    """Give a file or folder that this run wrote its final name, so that its data appears as a whole."""
     jvm = spark.sparkContext._jvm
-    source = jvm.org.apache.hadoop.fs.Path(written)
-    if not source.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).rename(source, jvm.org.apache.hadoop.fs.Path(to)):
+    source, target = jvm.org.apache.hadoop.fs.Path(written), jvm.org.apache.hadoop.fs.Path(to)
+    files = source.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files.mkdirs(target.getParent())
+    if not files.rename(source, target):
         raise OSError(f"cannot rename {written} to {to}")
 
 
+def date_in_order(spark: SparkSession, paths: list[str]) -> None:
+    """Date files that this run wrote one second apart, the last one now: a file stream takes the oldest first."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    now = int(time.time())
+    for age, path in enumerate(reversed(paths)):
+        file, date = jvm.org.apache.hadoop.fs.Path(path), (now - age) * 1000
+        file.getFileSystem(conf).setTimes(file, date, -1)
+        if file.getFileSystem(conf).getFileStatus(file).getModificationTime() != date:
+            raise OSError(f"cannot date {path}")
+
+
 FINISHED = "_FINISHED"
 
 

@@ -30,7 +30,7 @@ from trisk.operators.prefix import prefix_sum
 from trisk.operators.sketch import full_grid, sketch_cells, update_sketch
 from trisk.plans.items import ItemJob, rejected_sketch_runs
 from trisk.plans.reports import stored_report
-from trisk.runtime import finished_folders, fresh_dir, mark_finished, move, parameter_table, path_exists
+from trisk.runtime import date_in_order, finished_folders, fresh_dir, mark_finished, move, parameter_table, path_exists
 from trisk.sources.items import read_item_stream
 from trisk.sources.tables import read_table
 from trisk.streaming.steps import Step, Steps, last_rows, new_deliveries, union_of
@@ -444,23 +444,24 @@ REPLAY_FILES, REPLAY_LINES = 6, 20_000_000
 
 
 def land_in_order(spark: SparkSession, root: str, folder: str, files: int = REPLAY_FILES) -> None:
-    """Write ``item_lines`` as ``files`` or more files, one after the other in order of arrival.
+    """Write ``item_lines`` as ``files`` or more files, dated one after the other in order of arrival.
 
-    Cuts go by time alone, so a second may be split between two files. A file appears as a whole, and
-    those that exist are kept, so a replay that was stopped goes on after them.
+    Lines are dealt to all files in one pass. Cuts go by time alone, so a second may be split between two
+    files. They appear together, and those that exist are kept, so a replay that was stopped goes on with them.
     """
+    if path_exists(spark, folder):
+        return
     lines = read_table(spark, root, "item_lines")
-    arrived = lines.select(F.unix_micros("recv_ts").cast("double").alias("at"))
     files = max(files, -(-lines.count() // REPLAY_LINES))
-    cuts = arrived.approxQuantile("at", [i / files for i in range(1, files)], 0.001)
-    bounds = [None, *(F.timestamp_micros(F.lit(int(c))) for c in cuts), None]
-    for number, (low, high) in enumerate(zip(bounds, bounds[1:])):
-        part = lines if low is None else lines.where(F.col("recv_ts") >= low)
-        part = part if high is None else part.where(F.col("recv_ts") < high)
-        if not path_exists(spark, f"{folder}/file={number}"):
-            written = f"{folder}/written-{uuid.uuid4().hex}"
-            part.coalesce(1).write.parquet(written)
-            move(spark, written, f"{folder}/file={number}")
+    written, ready = f"{folder}-written-{uuid.uuid4().hex}", f"{folder}-ready-{uuid.uuid4().hex}"
+    lines.repartitionByRange(files, "recv_ts").write.parquet(written)
+    landed = []
+    # File names ascend with the parts that they hold.
+    for number, file in enumerate(sorted(spark.read.schema(lines.schema).parquet(written).inputFiles())):
+        landed.append(f"{ready}/file={number}/lines.parquet")
+        move(spark, file, landed[-1])
+    date_in_order(spark, landed)
+    move(spark, ready, folder)
 
 
 def stream_replay_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
