@@ -80,6 +80,16 @@ def test_exact_counts_with_lists_sent_to_several_tasks(spark, root, monkeypatch)
     assert all(est[200 + g] == t for g, t in expected().items())
 
 
+def test_degrees_can_rule_out_long_lists(spark, tmp_path, monkeypatch):
+    """The centre of a star has a large degree, but no vertex behind it, so no edge needs to be oriented to see that."""
+    monkeypatch.setattr(graph_ops, "HEAVY_MIN_ENTRIES", 16)
+    stars = write_root(spark, str(tmp_path), graphs=[graph_row(1)], edges=edge_rows(1, [(0, i) for i in range(1, 11)]))
+    job = G.GraphJob(spark, stars)
+    assert job.heavy is None and "oriented" not in vars(job)
+    whole = spark.createDataFrame([(1, v, 5) for v in range(6)], "graph_id bigint, vertex bigint, degree bigint")
+    assert graph_ops.degrees_allow_heavy_targets(whole)
+
+
 def test_all_wedges_give_the_exact_count(spark, root):
     found = {r["graph_id"]: r for r in closed_wedges(G.GraphJob(spark, root).oriented, 1000, 1).collect()}
     assert all(r["rate"] == 1 for r in found.values())

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from trisk.operators.skew import salted_join
 
@@ -114,6 +115,18 @@ def may_have_heavy_targets(n_rows: int) -> bool:
     return 2 * n_rows >= HEAVY_MIN_ENTRIES
 
 
+def degrees_allow_heavy_targets(degrees: DataFrame) -> bool:
+    """Whether some vertex can receive :data:`HEAVY_MIN_ENTRIES` list entries, by the degrees of whole graphs.
+
+    A vertex of degree ``d`` receives at most ``d`` lists. Each comes from a vertex of degree ``d`` or less, so it
+    has fewer than ``d`` entries, and holds only vertices that are behind in order of degree. Few vertices have
+    a degree that leaves this open, so this is much cheaper than :func:`heavy_targets`.
+    """
+    large = degrees.where(F.col("degree") * F.col("degree") >= HEAVY_MIN_ENTRIES)
+    behind = F.count(F.lit(1)).over(Window.partitionBy("graph_id").orderBy(F.desc("degree"))) - 1
+    return not large.withColumn("behind", behind).where(F.col("degree") * F.col("behind") >= HEAVY_MIN_ENTRIES).isEmpty()
+
+
 def heavy_targets(oriented: DataFrame, n_rows: int) -> DataFrame | None:
     """Measure which vertices receive long or many lists: ``graph_id, vertex, splits``.
 

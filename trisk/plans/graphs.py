@@ -27,6 +27,7 @@ from trisk.operators.graph import (
     canonical_edges,
     closing_lists,
     count_triangles,
+    degrees_allow_heavy_targets,
     heavy_targets,
     hot_degrees,
     hot_vertices,
@@ -121,6 +122,9 @@ class GraphJob:
 
     @cached_property
     def heavy(self) -> DataFrame | None:
+        """Vertices that receive very many list entries; the edges are only oriented and measured if there can be any."""
+        if not may_have_heavy_targets(self.raw_row_bound) or not degrees_allow_heavy_targets(self.degrees):
+            return None
         return heavy_targets(self.oriented, self.raw_row_bound)
 
     @cached_property
