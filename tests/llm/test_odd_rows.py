@@ -94,6 +94,13 @@ def test_near_duplicates(spark, docs):
     assert jaccard.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_a_chain_of_similar_sets_becomes_a_star():
+    names = [b"%03d" % i for i in range(200)]
+    chain = [(names[i], names[i - 1]) for i in range(199, 0, -1)] + [(b"y", b"x")]
+    links = jaccard.star_links(chain).to_pylist()
+    assert {(link["a"], link["b"]) for link in links} == {(name, b"000") for name in names[1:]} | {(b"y", b"x")}
+
+
 @pytest.mark.parametrize("tile", [400, 2000])
 def test_near_duplicates_in_divided_groups(spark, tile):
     """A chain of texts, each similar only to its neighbours, stays one group over many tiles."""

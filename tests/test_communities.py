@@ -11,6 +11,7 @@ from tables import edge_rows, graph_row, write_root
 from trisk.operators.components import connected_components
 from trisk.operators.truss import support_levels
 from trisk.plans import communities, graphs, updates
+from trisk.runtime import Scratch
 
 HUGE = 2 ** 63 - 1
 
@@ -128,6 +129,16 @@ def test_components_of_paths_and_stars(spark):
     assert connected_components(found.limit(0).selectExpr("node AS a", "component AS b")).count() == 0
 
 
+def test_stars_need_no_further_round(spark, monkeypatch):
+    stored, store = [], Scratch.store
+    monkeypatch.setattr(Scratch, "store", lambda self, df: (stored.append(df), store(self, df))[1])
+    stars = spark.createDataFrame([(i, i % 3) for i in range(3, 60)], "a bigint, b bigint")
+    found = connected_components(stars)
+    assert {tuple(r) for r in found.collect()} == {(i, i % 3) for i in range(60)}
+    # The links, each node's smallest neighbour, and where that one leads.
+    assert len(stored) == 3
+
+
 def test_triangle_updates_step_by_step(spark, scratch):
     """Loads that arrive later are added to what is stored; earlier rows are no longer needed."""
     days = [CLIQUE[:6], CLIQUE[4:11] + [(3, -5)], [], CLIQUE[10:]]

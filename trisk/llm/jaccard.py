@@ -104,9 +104,31 @@ def _groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
         yield pa.concat_tables(held)
 
 
+def star_links(links: list[tuple[bytes, bytes]]) -> pa.RecordBatch:
+    """Links ``a, b`` that connect the same nodes, each directly with the smallest one that it reaches.
+
+    Sets are compared one after the other, which gives long chains. The search for components needs more
+    rounds for those than for stars.
+    """
+    lower: dict[bytes, bytes] = {}
+
+    def lowest(node: bytes) -> bytes:
+        while lower.setdefault(node, node) != node:
+            lower[node] = lower[lower[node]]
+            node = lower[node]
+        return node
+
+    for a, b in links:
+        low, high = sorted((lowest(a), lowest(b)))
+        lower[high] = low
+    ends = [(node, lowest(node)) for node in lower if lower[node] != node]
+    return pa.RecordBatch.from_arrays([pa.array([a for a, _ in ends], pa.binary()),
+                                       pa.array([b for _, b in ends], pa.binary())], names=["a", "b"])
+
+
 def _agreeing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Links between the sets of one key whose signatures agree, enough to connect them."""
-    left, right = [], []
+    links = []
     for group in _groups(batches, "key"):
         if len(group) < 2:
             continue
@@ -120,15 +142,14 @@ def _agreeing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 near = np.asarray(near)[part[near] != part[i]]
                 for j in near[(rows[near] == rows[i]).mean(axis=1) >= AGREEMENT].tolist():
                     if part[j] != part[i]:
-                        left.append(nodes[i])
-                        right.append(nodes[j])
+                        links.append((nodes[i], nodes[j]))
                         part[part == part[i]] = part[j]
                 if (part[:i] == part[i]).all():
                     break
-        if len(left) > 10_000:
-            yield pa.RecordBatch.from_arrays([pa.array(left, pa.binary()), pa.array(right, pa.binary())], names=["a", "b"])
-            left, right = [], []
-    yield pa.RecordBatch.from_arrays([pa.array(left, pa.binary()), pa.array(right, pa.binary())], names=["a", "b"])
+        if len(links) > 10_000:
+            yield star_links(links)
+            links = []
+    yield star_links(links)
 
 
 def candidate_links(nodes: DataFrame) -> DataFrame:
@@ -161,7 +182,7 @@ def candidate_links(nodes: DataFrame) -> DataFrame:
     links = found[0]
     for more in found[1:]:
         links = links.unionByName(more)
-    return links.distinct()
+    return links
 
 
 def bitmaps(sets: list[np.ndarray]) -> np.ndarray:
@@ -215,9 +236,7 @@ def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         nodes = tile.column("node").to_pylist()
         sets = [shingles(t.as_py(), SHINGLE) for t in tile.column("text").cast(pa.binary())]
         links = tile_links(sets, tile.column("part").to_pylist())
-        yield pa.RecordBatch.from_arrays([pa.array([nodes[i] for i, _ in links], pa.binary()),
-                                          pa.array([nodes[j] for _, j in links], pa.binary())],
-                                         names=["a", "b"])
+        yield star_links([(nodes[i], nodes[j]) for i, j in links])
 
 
 def verified_links(tiles: DataFrame) -> DataFrame:
@@ -263,7 +282,8 @@ def similar_sets(members: DataFrame, tile: int = TILE) -> DataFrame:
                            F.col("block").alias("b"))
     second = as_rest.unionByName(as_any).dropDuplicates(["component", "r", "b", "node"]).withColumn(
         "tile", F.xxhash64("component", "r", "b"))
-    return links.unionByName(verified_links(second))
+    # The parts found so far are stars already.
+    return parts.select(F.col("node").alias("a"), F.col("part").alias("b")).unionByName(verified_links(second))
 
 
 def row_id() -> Column:

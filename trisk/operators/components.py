@@ -26,18 +26,17 @@ def connected_components(links: DataFrame, keys: list[str] | None = None) -> Dat
 
     found = scratch.store(links.where("a != b").select(*keys, F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                           .distinct())
-    before = None
     while True:
         # Each link leads from the larger node `a` to the smaller node `b`.
-        low = smallest(found).withColumnRenamed("a", "b")
-        found = scratch.store(found.join(low, [*keys, "b"], "left").select(*keys, "a", F.coalesce("low", "b").alias("b")))
+        low = smallest(found)
+        moved = scratch.store(found.join(low.withColumnRenamed("a", "b"), [*keys, "b"], "left").select(
+            *keys, "a", F.coalesce("low", "b").alias("b"), F.col("low").isNotNull().alias("further")))
+        # In a star, no link leads further, and each node but the smallest has one link.
+        if moved.where("further").isEmpty() and moved.count() == low.count():
+            break
         ends = F.array(F.struct("a", F.col("low").alias("b")), F.struct(F.col("b").alias("a"), F.col("low").alias("b")))
-        found = scratch.store(found.join(smallest(found), [*keys, "a"]).select(*keys, F.inline(ends))
+        found = scratch.store(moved.join(smallest(moved), [*keys, "a"]).select(*keys, F.inline(ends))
                               .where("a != b").distinct())
         scratch.keep_last()
-        now = found.agg(F.count("*"), F.sum(F.xxhash64(*keys, "a", "b").cast("decimal(20,0)"))).first()
-        if now == before:
-            break
-        before = now
     return found.select(*keys, F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
         found.select(*keys, F.col("b").alias("node"), F.col("b").alias("component")).distinct())
