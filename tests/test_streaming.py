@@ -1,6 +1,7 @@
 """Streaming jobs replayed in several micro-batches, with a restart in the middle."""
 
 import os
+import re
 import threading
 
 import pytest
@@ -11,6 +12,7 @@ from trisk.plans import items as I
 from trisk.plans import items_sql
 from trisk.sources.items import read_item_stream
 from trisk.streaming import items as S
+from trisk.streaming import steps
 from trisk.streaming.steps import Step, new_deliveries
 
 TABLES = ["graphs", "edges", "edge_lines", "streams", "triangle_runs", "hash_draws"]
@@ -225,6 +227,13 @@ def test_lines_are_spread_before_redeliveries_are_dropped(spark, source):
     assert 0 < plan.rindex("Aggregate(keys=[stream_id") < plan.rindex("Exchange hashpartitioning(stream_id")
 
 
+def test_more_lines_are_spread_over_more_tasks(spark, source, monkeypatch):
+    lines = spark.read.parquet(f"{source}/item_lines.parquet")
+    monkeypatch.setattr(steps, "LINES_PER_TASK", lines.count() // 20)
+    plan = new_deliveries(lines, Step(spark, None))._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"Exchange hashpartitioning\(stream_id#\d+L?, seq#\d+L?, 2[01]\)", plan)
+
+
 def test_repeated_and_unfinished_attempts_are_read_once(spark, scratch):
     path = os.path.join(scratch, "published")
     rows = spark.range(3)

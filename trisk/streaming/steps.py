@@ -22,6 +22,8 @@ from trisk.operators.frequency import MICROS_PER_SECOND, utc_floor
 from trisk.runtime import finished_folders, mark_finished, parameter_table
 
 LAST_ROWS = "stream_id bigint, second timestamp, seq bigint"
+# Lines that one task compares with each other, about 150 MB in memory.
+LINES_PER_TASK = 500_000
 
 
 class Step:
@@ -75,11 +77,13 @@ def new_deliveries(batch: DataFrame, before: Step) -> DataFrame:
     """``stream_id, second, seq, item`` of the lines that are no redeliveries; ``item`` is null for an invalid line.
 
     Nearly every line is new, so lines are spread before they are compared. Otherwise each
-    task would first hold all lines of its part of the input.
+    task would first hold all lines of its part of the input. A larger micro-batch is spread
+    over more tasks, so a task needs no more memory for it.
     """
+    parts = max(int(batch.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-batch.count() // LINES_PER_TASK))
     rows = (batch.select("stream_id", utc_floor(F.col("recv_ts"), MICROS_PER_SECOND).alias("second"), "seq",
                          strict_long(F.col("line")).alias("item"))
-            .repartition("stream_id", "seq").dropDuplicates(["stream_id", "seq"]))
+            .repartition(parts, "stream_id", "seq").dropDuplicates(["stream_id", "seq"]))
     return rows.join(before.table("last_rows", LAST_ROWS).drop("second"), ["stream_id", "seq"], "left_anti")
 
 
