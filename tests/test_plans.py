@@ -27,6 +27,18 @@ def test_plan_has_no_python_or_cross_join(spark, data_dir, job):
     assert not [node for node in FORBIDDEN if node in plan]
 
 
+def test_triangles_are_counted_without_gathering_neighbour_lists(spark, data_dir):
+    df = graphs.triangle_estimate_error(spark, os.path.join(data_dir, "sf0.001"))
+    assert "collect_list" not in df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_edge_groups_are_hashed_once(spark, data_dir):
+    """A filter on the group would compute it a second time for every edge."""
+    df = graphs.triangle_estimate_partitions(spark, os.path.join(data_dir, "sf0.001"))
+    plan = [node for node in nodes(df._jdf.queryExecution().optimizedPlan()) if node.nodeName() == "Filter"]
+    assert not [node for node in plan if "md5" in node.condition().toString()]
+
+
 def test_scan_reads_only_needed_columns(spark, data_dir):
     df = items.item_totals(spark, os.path.join(data_dir, "sf0.001"))
     plan = df._jdf.queryExecution().executedPlan().toString()

@@ -1,12 +1,11 @@
 """Simple undirected graphs and distributed triangle counting.
 
-Triangles are counted by adjacency intersection over a degree-ordered
-orientation: every canonical edge points from the endpoint with the smaller
-``(degree, id)`` to the larger one, so each vertex's forward list holds at
-most ``sqrt(2m)`` neighbours even when it is a hub. For each oriented edge
-``x -> y`` the vertices that close a triangle come after ``y`` in that order.
-So only the part of ``x``'s list behind ``y`` travels to ``y``, and the last
-edge of every list sends nothing. Each triangle is found exactly once.
+Triangles are found over a degree-ordered orientation: every canonical edge
+points from the endpoint with the smaller ``(degree, id)`` to the larger one, so
+each vertex has at most ``sqrt(2m)`` forward neighbours even when it is a hub.
+Each triangle is found exactly once, at its first vertex in that order.
+:func:`triangles` returns them as rows. Jobs that sum up per vertex use
+:func:`closing_lists`, which sends the part of ``x``'s neighbour list behind ``y`` to ``y``.
 """
 
 from __future__ import annotations
@@ -25,7 +24,7 @@ from trisk.operators.skew import salted_join
 HOT_MAX_VERTICES = 100_000
 HOT_MIN_DEGREE = 1_000_000
 
-# The triangle counter sends neighbour lists to vertices. A vertex that receives
+# :func:`closing_lists` sends neighbour lists to vertices. A vertex that receives
 # at least this many list entries is spread over several join tasks.
 HEAVY_MIN_ENTRIES = 16_000_000
 
@@ -91,7 +90,7 @@ def orient_edges(canon: DataFrame, degrees: DataFrame, hot: DataFrame | None) ->
     def attach(df: DataFrame, end: str, other: str) -> DataFrame:
         fact = df.withColumnRenamed(end, "vertex")
         joined = _join_vertices(fact, deg.withColumnRenamed("degree", f"deg_{end}"),
-                                ["graph_id", "vertex"], hot, "vertex", [other])
+                                ["vertex", "graph_id"], hot, "vertex", [other])
         return joined.withColumnRenamed("vertex", end)
 
     with_deg = attach(attach(canon, "src", "dst"), "dst", "src")
@@ -165,7 +164,8 @@ def closing_lists(oriented: DataFrame, keys: list[str], heavy: DataFrame | None,
     entry = (lambda e: F.struct(e["v"].alias("v"), *[e[c].alias(c) for c in payload])) if payload else (
         lambda e: e["v"])
     # The join below asks one of its sides for a known `x`. Asked of both, they are the same lists, shuffled once.
-    adj = (oriented.where("x IS NOT NULL").groupBy(*keys, "x").agg(ordered.alias("out"))
+    # Spark sorts fastest by a first column that tells rows apart, so vertices come before the keys.
+    adj = (oriented.where("x IS NOT NULL").groupBy("x", *keys).agg(ordered.alias("out"))
            .select(*keys, "x", F.transform("out", entry).alias("out")))
     edges = (adj.select(*keys, "x", "out", F.posexplode("out").alias("i", "e"))
              .where(F.col("i") < F.size("out") - 1))
@@ -173,18 +173,38 @@ def closing_lists(oriented: DataFrame, keys: list[str], heavy: DataFrame | None,
     probes = edges.select(*keys, "x", target.alias("y"), *[F.col(f"e.{c}").alias(c) for c in payload],
                           F.slice("out", F.col("i") + 2, F.size("out")).alias("behind"))
     forward = adj.select(*keys, F.col("x").alias("y"), F.col("out").alias("out_y"))
-    return _join_vertices(probes, forward, keys + ["y"], heavy, "y", ["x"])
+    return _join_vertices(probes, forward, ["y", *keys], heavy, "y", ["x"])
 
 
-def count_triangles(oriented: DataFrame, keys: list[str], heavy: DataFrame | None) -> DataFrame:
+def triangles(oriented: DataFrame, keys: list[str], payload: list[str] | None = None) -> DataFrame:
+    """Every triangle once: ``*keys, x, y, z``, and ``<column>_xy, <column>_xz, <column>_yz`` for each in ``payload``.
+
+    ``oriented`` holds ``*keys, x, y, deg_y`` from :func:`orient_edges`, possibly filtered to subgraphs;
+    each group is its own subgraph. Two edges ``x -> y`` and ``x -> z`` close a triangle if ``y -> z``
+    is an edge too. Pairs and edges are plain rows, which Spark sorts faster than neighbour lists. Both ends
+    of a pair decide its task, so no hub gathers its pairs in one.
+    """
+    payload = payload or []
+    edges = oriented.select("x", *keys, "y", "deg_y", *payload)
+    a, b = edges.alias("a"), edges.alias("b")
+    together = [F.col(f"a.{c}") == F.col(f"b.{c}") for c in ["x", *keys]]
+    in_order = (F.col("a.deg_y") < F.col("b.deg_y")) | (
+        (F.col("a.deg_y") == F.col("b.deg_y")) & (F.col("a.y") < F.col("b.y")))
+    pairs = a.join(b, [*together, in_order]).select(
+        "a.x", F.col("a.y").alias("y"), F.col("b.y").alias("z"), *[F.col(f"a.{c}") for c in keys],
+        *[F.col(f"{side}.{c}").alias(f"{c}_{name}") for c in payload for side, name in (("a", "xy"), ("b", "xz"))])
+    closing = edges.select(F.col("x").alias("y"), F.col("y").alias("z"), *keys,
+                           *[F.col(c).alias(f"{c}_yz") for c in payload])
+    return pairs.join(closing, ["y", "z", *keys])
+
+
+def count_triangles(oriented: DataFrame, keys: list[str]) -> DataFrame:
     """Triangles per group: ``*keys, triangles``.
 
-    ``oriented`` is as in :func:`closing_lists`. Groups without triangles may
+    ``oriented`` is as in :func:`triangles`. Groups without triangles may
     be missing, so callers left-join from their key grid.
     """
-    lists = closing_lists(oriented.select(*keys, "x", "y", "deg_y"), keys, heavy)
-    common = F.size(F.array_intersect("behind", "out_y"))
-    return lists.groupBy(*keys).agg(F.sum(common).cast("bigint").alias("triangles"))
+    return triangles(oriented, keys).groupBy(*keys).agg(F.count(F.lit(1)).alias("triangles"))
 
 
 def zero_fill(grid: DataFrame, counts: DataFrame, keys: list[str], cols: list[str]) -> DataFrame:

@@ -45,7 +45,7 @@ from trisk.sources.tables import read_table
 
 # Kinds of triangle counts that one plan can compute together.
 EXACT, COLOR, GROUP = 0, 1, 2
-COUNT_KEYS = ["graph_id", "run_id", "kind", "rep", "part"]
+COUNT_KEYS = {EXACT: ["graph_id"], COLOR: ["run_id", "rep", "color"], GROUP: ["run_id", "grp"]}
 
 # Closed wedges that a sample needs: their count then has a standard error of 1 / sqrt(1600).
 ENOUGH_CLOSED = 1600
@@ -80,7 +80,7 @@ class GraphJob:
     def sharing(self, other: GraphJob | None) -> GraphJob:
         """This job with the stored graph of another one over the same tables, which is then built only once."""
         if other is not None:
-            for name in ("raw_row_bound", "stored_canon", "degrees", "hot", "oriented", "heavy"):
+            for name in ("raw_row_bound", "stored_canon", "degrees", "hot", "oriented"):
                 setattr(self, name, getattr(other, name))
         return self
 
@@ -194,42 +194,33 @@ class GraphJob:
         return (paired.where(F.col("cu") == F.col("cv"))
                 .select("graph_id", "run_id", "rep", F.col("cu").alias("color"), "x", "y", "deg_y"))
 
-    def kind_edges(self, kind: int) -> DataFrame:
-        """Oriented edges of one kind of count: ``graph_id, run_id, kind, rep, part, x, y, deg_y``."""
-        if kind == EXACT:
-            edges = self.oriented
-            if self.exact_graphs is not None:
-                edges = edges.join(self.exact_graphs.select("graph_id"), "graph_id", "left_semi")
-            return edges.select("graph_id", F.lit(-1).cast("bigint").alias("run_id"),
-                                F.lit(EXACT).alias("kind"), F.lit(0).alias("rep"),
-                                F.lit(0).alias("part"), "x", "y", "deg_y")
-        if kind == COLOR:
-            return self.mono_oriented.select("graph_id", "run_id", F.lit(COLOR).alias("kind"),
-                                             "rep", F.col("color").alias("part"), "x", "y", "deg_y")
-        return self.grouped_oriented.select("graph_id", "run_id", F.lit(GROUP).alias("kind"),
-                                            F.lit(0).alias("rep"), F.col("grp").alias("part"),
-                                            "x", "y", "deg_y")
+    @cached_property
+    def exact_oriented(self) -> DataFrame:
+        """Oriented edges of the graphs that are counted exactly."""
+        if self.exact_graphs is None:
+            return self.oriented
+        return self.oriented.join(self.exact_graphs.select("graph_id"), "graph_id", "left_semi")
 
     @cached_property
     def _counts(self) -> dict:
         return {}
 
     def counts_of(self, kind: int) -> DataFrame:
-        """Triangles of one kind per group: ``graph_id, run_id, kind, rep, part, triangles``.
+        """Triangles of one kind per group, by the columns in :data:`COUNT_KEYS`: ``*keys, triangles``.
 
         Each kind runs its own pass of the counter; the passes share the
-        canonical graph and its orientation, whose exchanges Spark reuses.
+        canonical graph and its orientation, which are stored.
         """
         if kind not in self.kinds:
             raise ValueError(f"this job does not count kind {kind}")
         if kind not in self._counts:
-            self._counts[kind] = count_triangles(self.kind_edges(kind), COUNT_KEYS, self.heavy)
+            edges = {EXACT: "exact_oriented", COLOR: "mono_oriented", GROUP: "grouped_oriented"}[kind]
+            self._counts[kind] = count_triangles(getattr(self, edges), COUNT_KEYS[kind])
         return self._counts[kind]
 
     @cached_property
     def mono_triangles_by_color(self) -> DataFrame:
-        return self.counts_of(COLOR).select("graph_id", "run_id", "rep",
-                                            F.col("part").alias("color"), "triangles")
+        return self.counts_of(COLOR)
 
     @cached_property
     def color_estimates(self) -> DataFrame:
@@ -258,15 +249,15 @@ class GraphJob:
         """Oriented edges with their salted group per run: ``graph_id, run_id, grp, x, y, deg_y``."""
         paired = self.runs_on_edges(self.oriented, self.run_grid)
         grp = edge_group(F.col("salt"), F.least("x", "y"), F.greatest("x", "y"), F.col("colors"))
-        return paired.select("graph_id", "run_id", grp.alias("grp"), "x", "y", "deg_y")
+        # The group is never null. Spark is told so, as it would hash every edge a second time to check.
+        return paired.select("graph_id", "run_id", F.coalesce(grp, F.lit(0)).alias("grp"), "x", "y", "deg_y")
 
     @cached_property
     def group_triangles(self) -> DataFrame:
         """``run_id, grp, triangles`` for every run and group, zeros included."""
-        counts = self.counts_of(GROUP).select("run_id", F.col("part").alias("grp"), "triangles")
         grid = self.run_grid.select("run_id", F.explode(F.sequence(F.lit(0), F.col("colors") - 1))
                                     .alias("grp"))
-        return zero_fill(grid, counts, ["run_id", "grp"], ["triangles"])
+        return zero_fill(grid, self.counts_of(GROUP), ["run_id", "grp"], ["triangles"])
 
     @cached_property
     def partition_estimates(self) -> DataFrame:
@@ -287,8 +278,7 @@ class GraphJob:
     @cached_property
     def exact(self) -> DataFrame:
         """``graph_id, triangles`` for every graphs row (0 without edges)."""
-        counts = self.counts_of(EXACT).select("graph_id", "triangles")
-        return zero_fill(self.graphs.select("graph_id"), counts, ["graph_id"], ["triangles"])
+        return zero_fill(self.graphs.select("graph_id"), self.counts_of(EXACT), ["graph_id"], ["triangles"])
 
     @cached_property
     def row_counts(self) -> DataFrame:
@@ -489,7 +479,7 @@ def color_class_loads(spark: SparkSession, root: str) -> DataFrame:
              .groupBy("run_id", "rep", "color").agg(F.count(F.lit(1)).alias("n_vertices")))
     edges = (job.mono_oriented.groupBy("run_id", "rep", "color")
              .agg(F.count(F.lit(1)).alias("n_edges")))
-    tris = job.mono_triangles_by_color.drop("graph_id")
+    tris = job.mono_triangles_by_color
     grid = job.run_reps.select("run_id", "rep", F.explode(F.sequence(F.lit(0), F.col("colors") - 1))
                                .alias("color"))
     keys = ["run_id", "rep", "color"]
@@ -635,7 +625,7 @@ def triangle_estimate_physical_partitions(spark: SparkSession, root: str) -> Dat
     canon = canonical_edges(rows, keys)
     # Copies of an edge may lie in several parts, so the raw rows are measured.
     oriented = orient_edges(canon, job.degrees, hot_vertices(job.rows, job.raw_row_bound))
-    counts = count_triangles(oriented, keys, job.heavy).groupBy("run_id").agg(
+    counts = count_triangles(oriented, keys).groupBy("run_id").agg(
         F.sum("triangles").alias("partition_triangles"))
     c = F.col("colors").cast("bigint")
     return (job.runs.select("run_id", "colors").join(counts, "run_id", "left")
