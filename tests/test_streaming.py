@@ -1,5 +1,6 @@
 """Streaming jobs replayed in several micro-batches, with a restart in the middle."""
 
+import glob
 import os
 import re
 import threading
@@ -234,6 +235,14 @@ def test_more_lines_are_spread_over_more_tasks(spark, source, monkeypatch):
     assert re.search(r"Exchange hashpartitioning\(stream_id#\d+L?, seq#\d+L?, 2[01]\)", plan)
 
 
+def test_counts_are_spread_over_as_many_tasks_as_their_lines(spark, source, scratch, monkeypatch):
+    lines = spark.read.parquet(f"{source}/item_lines.parquet").count()
+    monkeypatch.setattr(steps, "LINES_PER_TASK", lines // 20)
+    S.bounded_runs(spark, source, read_item_stream(spark, source), scratch)
+    # Every task writes one file.
+    assert len(glob.glob(f"{scratch}/steps/batch_id=0/attempt=*/counted/*.parquet")) >= 16
+
+
 def test_repeated_and_unfinished_attempts_are_read_once(spark, scratch):
     path = os.path.join(scratch, "published")
     rows = spark.range(3)

@@ -33,7 +33,7 @@ from trisk.plans.reports import stored_report
 from trisk.runtime import date_in_order, finished_folders, fresh_dir, mark_finished, move, parameter_table, path_exists
 from trisk.sources.items import read_item_stream
 from trisk.sources.tables import read_table
-from trisk.streaming.steps import Step, Steps, last_rows, new_deliveries, union_of
+from trisk.streaming.steps import Step, Steps, last_rows, new_deliveries, tasks_for, union_of
 
 
 def deduplicated(lines: DataFrame) -> DataFrame:
@@ -310,7 +310,9 @@ def bounded_runs(spark: SparkSession, root: str, lines: DataFrame, out: str,
         before, step = steps.before(batch_id), steps.begin(batch_id)
         rows = new_deliveries(batch, before).persist()
         try:
-            rows.groupBy("stream_id", "second", "item").agg(F.count(F.lit(1)).alias("n")).write.parquet(
+            # Few lines of one second are equal, so their counts need as many tasks as the lines.
+            spread = rows.repartition(tasks_for(rows), "stream_id", "second", "item")
+            spread.groupBy("stream_id", "second", "item").agg(F.count(F.lit(1)).alias("n")).write.parquet(
                 f"{step.folder}/counted")
             last_rows(rows, before).write.parquet(f"{step.folder}/last_rows")
         finally:

@@ -73,6 +73,11 @@ def union_of(steps: list[Step], name: str, schema: str) -> DataFrame:
     return steps[0].spark.read.schema(schema).parquet(*[f"{s.folder}/{name}" for s in steps])
 
 
+def tasks_for(lines: DataFrame) -> int:
+    """Number of tasks among which ``lines`` are spread, so that none compares more than :data:`LINES_PER_TASK`."""
+    return max(int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-lines.count() // LINES_PER_TASK))
+
+
 def new_deliveries(batch: DataFrame, before: Step) -> DataFrame:
     """``stream_id, second, seq, item`` of the lines that are no redeliveries; ``item`` is null for an invalid line.
 
@@ -80,10 +85,9 @@ def new_deliveries(batch: DataFrame, before: Step) -> DataFrame:
     task would first hold all lines of its part of the input. A larger micro-batch is spread
     over more tasks, so a task needs no more memory for it.
     """
-    parts = max(int(batch.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-batch.count() // LINES_PER_TASK))
     rows = (batch.select("stream_id", utc_floor(F.col("recv_ts"), MICROS_PER_SECOND).alias("second"), "seq",
                          strict_long(F.col("line")).alias("item"))
-            .repartition(parts, "stream_id", "seq").dropDuplicates(["stream_id", "seq"]))
+            .repartition(tasks_for(batch), "stream_id", "seq").dropDuplicates(["stream_id", "seq"]))
     return rows.join(before.table("last_rows", LAST_ROWS).drop("second"), ["stream_id", "seq"], "left_anti")
 
 
