@@ -6,10 +6,11 @@ from collections import defaultdict
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tables import edge_rows, graph_row, write_root
 from trisk.operators.components import connected_components
-from trisk.operators.truss import support_levels
+from trisk.operators.truss import support_levels, triangle_rows
 from trisk.plans import communities, graphs, updates
 from trisk.runtime import Scratch
 
@@ -61,6 +62,11 @@ def test_trussness(spark, root):
     assert set(found[1].values()) == {6}
 
 
+def test_triangles_are_listed_without_gathering_neighbour_lists(spark, root):
+    found = triangle_rows(graphs.GraphJob(spark, root).oriented.withColumn("edge", F.xxhash64("x", "y")))
+    assert "collect_list" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def plain_communities(pairs):
     """Join the edges of each k-truss through its triangles, one triangle at a time."""
     trussness, found = plain_trussness(pairs), {}

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trisk.operators.graph import closing_lists
+from trisk.operators.graph import triangles
 from trisk.runtime import stored
 
 EDGE = ["graph_id", "src", "dst"]
@@ -36,17 +36,13 @@ def numbered_edges(canon: DataFrame) -> DataFrame:
                   .withColumn("edge", F.monotonically_increasing_id()), "numbered_edges")
 
 
-def triangle_rows(oriented: DataFrame, heavy: DataFrame | None) -> DataFrame:
+def triangle_rows(oriented: DataFrame) -> DataFrame:
     """Every triangle once, as the numbers of its edges in ascending order: ``low, mid, high``.
 
-    ``oriented`` is as in :func:`trisk.operators.graph.closing_lists`, with the ``edge`` of :func:`numbered_edges`.
+    ``oriented`` is as in :func:`trisk.operators.graph.triangles`, with the ``edge`` of :func:`numbered_edges`.
     """
-    lists = closing_lists(oriented, ["graph_id"], heavy, ["edge"])
-    # A closing vertex is in both lists, so sorting them together puts its two entries side by side.
-    both = lists.select("edge", F.sort_array(F.concat("behind", "out_y")).alias("both"))
-    sides = F.transform("both", lambda e, i: F.when(
-        F.get("both", i + 1)["v"] == e["v"], F.sort_array(F.array("edge", e["edge"], F.get("both", i + 1)["edge"]))))
-    return (both.select(F.explode(F.array_compact(sides)).alias("e"))
+    sides = F.sort_array(F.array("edge_xy", "edge_xz", "edge_yz")).alias("e")
+    return (triangles(oriented, ["graph_id"], ["edge"]).select(sides)
             .select(*[F.get("e", F.lit(i)).alias(name) for i, name in enumerate(SIDES)]))
 
 

@@ -37,7 +37,7 @@ def _edges_and_triangles(spark: SparkSession, root: str) -> tuple[DataFrame, Dat
     """The numbered edges of every canonical graph and their triangles, found and stored once."""
     job = GraphJob(spark, root)
     job.stored_canon = numbered_edges(job.canon)
-    return job.stored_canon, stored(triangle_rows(job.oriented, job.heavy), "triangles")
+    return job.stored_canon, stored(triangle_rows(job.oriented), "triangles")
 
 
 def truss_decomposition(spark: SparkSession, root: str) -> DataFrame:
