@@ -32,6 +32,16 @@ def test_triangles_are_counted_without_gathering_neighbour_lists(spark, data_dir
     assert "collect_list" not in df._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.mark.parametrize("job, unused", [(graphs.triangle_count_exact, "deg_y"), (graphs.triangle_estimate_colors, "color")],
+                         ids=["degree", "colour"])
+def test_rows_joined_into_triangles_are_narrow(spark, data_dir, job, unused):
+    df = job(spark, os.path.join(data_dir, "sf0.001"))
+    joins = [node for node in nodes(df._jdf.queryExecution().optimizedPlan()) if node.nodeName() == "Join"]
+    sides = [{a.name() for a in members(side.output())} for node in joins for side in members(node.children())]
+    edges = [columns for columns in sides if "x" in columns]
+    assert edges and not [columns for columns in edges if unused in columns]
+
+
 def test_edge_groups_are_hashed_once(spark, data_dir):
     """A filter on the group would compute it a second time for every edge."""
     df = graphs.triangle_estimate_partitions(spark, os.path.join(data_dir, "sf0.001"))

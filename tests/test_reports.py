@@ -73,3 +73,14 @@ def test_ledger_builds_the_graph_once(spark, root, scratch, monkeypatch):
     monkeypatch.setattr(graphs, "orient_edges", lambda *args: built.append(1) or orient(*args))
     ledger.report_run_ledger(spark, root, os.path.join(scratch, "ledger"))
     assert built == [1]
+
+
+def test_ledger_samples_colours_once(spark, root, scratch, monkeypatch):
+    counted, count = [], graphs.count_triangles
+    monkeypatch.setattr(graphs, "count_triangles", lambda edges, keys: counted.append("rep" in keys) or count(edges, keys))
+    out = os.path.join(scratch, "ledger")
+    ledger.report_run_ledger(spark, root, out)
+    assert counted.count(True) == 1
+    folder = current_version(spark, out)
+    for job, stored in ((graphs.triangle_estimator_report, "triangle_estimates"), (graphs.triangle_count_report, "triangle_counts")):
+        assert spark.read.parquet(f"{current_version(spark, f'{folder}/{stored}')}/report").collect() == job(spark, root).collect()

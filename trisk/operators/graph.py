@@ -180,20 +180,18 @@ def triangles(oriented: DataFrame, keys: list[str], payload: list[str] | None =
     """Every triangle once: ``*keys, x, y, z``, and ``<column>_xy, <column>_xz, <column>_yz`` for each in ``payload``.
 
     ``oriented`` holds ``*keys, x, y, deg_y`` from :func:`orient_edges`, possibly filtered to subgraphs;
-    each group is its own subgraph. Two edges ``x -> y`` and ``x -> z`` close a triangle if ``y -> z``
-    is an edge too. Pairs and edges are plain rows, which Spark sorts faster than neighbour lists. Both ends
-    of a pair decide its task, so no hub gathers its pairs in one.
+    each group is its own subgraph. Two edges ``x -> y`` and ``x -> z`` with ``y < z`` close a triangle if ``y`` and
+    ``z`` are linked too, in either direction; so no row needs a degree. Pairs and edges are plain rows, which Spark
+    sorts faster than neighbour lists. Both ends of a pair decide its task, so no hub gathers its pairs in one.
     """
     payload = payload or []
-    edges = oriented.select("x", *keys, "y", "deg_y", *payload)
+    edges = oriented.select("x", *keys, "y", *payload)
     a, b = edges.alias("a"), edges.alias("b")
     together = [F.col(f"a.{c}") == F.col(f"b.{c}") for c in ["x", *keys]]
-    in_order = (F.col("a.deg_y") < F.col("b.deg_y")) | (
-        (F.col("a.deg_y") == F.col("b.deg_y")) & (F.col("a.y") < F.col("b.y")))
-    pairs = a.join(b, [*together, in_order]).select(
+    pairs = a.join(b, [*together, F.col("a.y") < F.col("b.y")]).select(
         "a.x", F.col("a.y").alias("y"), F.col("b.y").alias("z"), *[F.col(f"a.{c}") for c in keys],
         *[F.col(f"{side}.{c}").alias(f"{c}_{name}") for c in payload for side, name in (("a", "xy"), ("b", "xz"))])
-    closing = edges.select(F.col("x").alias("y"), F.col("y").alias("z"), *keys,
+    closing = edges.select(F.least("x", "y").alias("y"), F.greatest("x", "y").alias("z"), *keys,
                            *[F.col(c).alias(f"{c}_yz") for c in payload])
     return pairs.join(closing, ["y", "z", *keys])
 

@@ -78,10 +78,11 @@ class GraphJob:
         return read_table(self.spark, self.root, name)
 
     def sharing(self, other: GraphJob | None) -> GraphJob:
-        """This job with the stored graph of another one over the same tables, which is then built only once."""
+        """This job with the stored graph and median estimates of another one over the same tables, which are then built only once."""
         if other is not None:
             for name in ("raw_row_bound", "stored_canon", "degrees", "hot", "oriented"):
                 setattr(self, name, getattr(other, name))
+            self.median_estimates = other.stored_medians
         return self
 
     @cached_property
@@ -225,8 +226,9 @@ class GraphJob:
     @cached_property
     def color_estimates(self) -> DataFrame:
         """``run_id, rep, mono_triangles, estimate`` for every run and rep."""
-        per_rep = (self.mono_triangles_by_color.groupBy("run_id", "rep")
-                   .agg(F.sum("triangles").alias("mono_triangles")))
+        # Edges of different colours share no vertex, so triangles are found without comparing colours.
+        per_rep = (count_triangles(self.mono_oriented, ["run_id", "rep"])
+                   .withColumnRenamed("triangles", "mono_triangles"))
         reps = self.run_reps if self.family == "affine" else self.poly_reps
         grid = reps.select("run_id", "rep", "colors")
         filled = zero_fill(grid, per_rep, ["run_id", "rep"], ["mono_triangles"])
@@ -242,6 +244,11 @@ class GraphJob:
         return (self.runs.select("run_id").join(med, "run_id", "left")
                 .select("run_id", F.coalesce("estimate", F.lit(0.0)).alias("estimate")))
 
+    @cached_property
+    def stored_medians(self) -> DataFrame:
+        """The median estimates, written once for jobs that share them."""
+        return stored(self.median_estimates, "median_estimates")
+
     # -- edge groups --------------------------------------------------------
 
     @cached_property
@@ -511,7 +518,8 @@ def triangle_estimator_report(spark: SparkSession, root: str, out: str | None =
                               graph: GraphJob | None = None) -> DataFrame:
     """Per run: edge rows, median colour estimate and edge-group estimate.
 
-    Stored as :func:`stored_triangle_report` says. ``graph`` is a job over the same tables whose stored graph is used.
+    Stored as :func:`stored_triangle_report` says. ``graph`` is a job over the same tables whose stored graph
+    and median estimates are used.
     """
     job = GraphJob(spark, root, (COLOR, GROUP)).sharing(graph)
     report = (job.runs.select("run_id", "graph_id", "colors", "reps")
@@ -532,7 +540,7 @@ def triangle_count_report(spark: SparkSession, root: str, out: str | None = None
 
     Only runs with flag 0 are colour-sampled, and only graphs of the other
     runs are counted exactly. Stored as :func:`stored_triangle_report` says. ``graph`` is a job
-    over the same tables whose stored graph is used.
+    over the same tables whose stored graph and median estimates are used.
     """
     runs = GraphJob(spark, root).runs
     job = GraphJob(spark, root, (EXACT, COLOR), color_runs=runs.where(F.col("flag") == 0),
