@@ -1,6 +1,8 @@
 """Cores, clustering and pieces of small graphs, against plain versions."""
 
+import datetime as dt
 import itertools
+import random
 from collections import defaultdict
 
 import pytest
@@ -8,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tables import edge_rows, graph_row, write_root
+from tables import T0, edge_rows, graph_row, write_root
 from trisk.operators.components import connected_components
 from trisk.operators.truss import support_levels, triangle_rows
 from trisk.plans import communities, graphs, updates
@@ -157,3 +159,26 @@ def test_triangle_updates_step_by_step(spark, scratch):
         found = updates.vertex_triangle_updates(spark, part, f"{scratch}/daily")
     assert sorted(found.collect()) == expected
     assert sum(r.gained for r in expected) == 3 * 20
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_new_triangles_are_found_once(spark, seed):
+    """Any mix of known and new edges gives each triangle with a new edge once, also at ends of equal degree."""
+    draw = random.Random(seed)
+    pairs = [pair for pair in itertools.combinations(range(-6, 6), 2) if draw.random() < 0.7]
+    day = {pair: draw.randrange(4) for pair in pairs}
+    known, fresh = ([(1, *p, T0 + dt.timedelta(days=day[p])) for p in pairs if (day[p] > 1) == new] for new in (False, True))
+    found = updates.new_triangles(spark.createDataFrame(known, updates.EDGES), spark.createDataFrame(fresh, updates.EDGES))
+    latest = {abc: max(day[p] for p in itertools.combinations(abc, 2)) for abc in itertools.combinations(range(-6, 6), 3)
+              if all(p in day for p in itertools.combinations(abc, 2))}
+    assert sorted((tuple(sorted((r.x, r.y, r.z))), (r.loaded_at - T0).days) for r in found.collect()) == sorted(
+        (abc, last) for abc, last in latest.items() if last > 1)
+
+
+def test_degrees_are_not_broadcast_for_new_triangles(spark, monkeypatch):
+    """Their file is small, but they grow with the graph."""
+    plans, orient = [], updates.orient_edges
+    monkeypatch.setattr(updates, "orient_edges", lambda *args: plans.append(orient(*args)) or plans[-1])
+    star = spark.createDataFrame([(1, 0, leaf, T0) for leaf in range(1, 50)], updates.EDGES)
+    assert updates.new_triangles(star.limit(0), star).isEmpty()
+    assert "BroadcastHashJoin" not in plans[0]._jdf.queryExecution().executedPlan().toString()

vertex_triangle_updates: pair new edges only where they start

Symptom: over ten times the sf0.1 tables, 557 MB were written to shuffles and 591 MB read for 0.03 GB of input.
Evidence: each new edge met all neighbours of its end, so most pairs of new edges were built several times; 7.0 million wide rows looked for their third edge, and degrees were counted twice.
Fix: new edges point to their end with more neighbours and meet only new edges with the same start, and known edges; one exchange serves both sides, and degrees are stored once and never broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1233 -> 1011 s, shuffle 6.35 -> 3.82 GB, spill 0.00 -> 0.00 GB, read 1.88 -> 1.52 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 6427 -> 4784 s, shuffle 37.56 -> 22.87 GB, spill 3.52 -> 1.75 GB, read 11.30 -> 9.24 GB, longest task 58 -> 61 s, peak JVM execution memory of a task 1476 -> 1476 MB; with hot keys, at 1 GB of input CPU 1458 -> 1058 s, shuffle 5.91 -> 3.51 GB, spill 0.00 -> 0.00 GB, read 1.74 -> 1.42 GB, longest task 19 -> 13 s, peak JVM execution memory of a task 470 -> 805 MB.

@@ -48,15 +48,17 @@ def vertex_degrees(canon: DataFrame) -> DataFrame:
     return ends.groupBy("graph_id", "vertex").agg(F.count(F.lit(1)).alias("degree"))
 
 
-def hot_vertices(rows: DataFrame, n_rows: int) -> DataFrame | None:
+def hot_vertices(rows: DataFrame, n_rows: int, degrees: DataFrame | None = None) -> DataFrame | None:
     """Measure which vertices need several join tasks: ``graph_id, vertex, splits``.
 
     ``n_rows`` is the number of edge rows of all graphs, or a bound on it.
     Endpoint counts over the raw rows bound every degree from above. Returns
     None when no vertex is hot; with fewer rows than the threshold none can
-    be, and nothing is measured.
+    be, and nothing is measured. ``degrees``, if known already, are not counted again.
     """
-    return hot_degrees(vertex_degrees(rows.where(F.col("src").isNotNull() & F.col("dst").isNotNull())), n_rows)
+    if degrees is None:
+        degrees = vertex_degrees(rows.where(F.col("src").isNotNull() & F.col("dst").isNotNull()))
+    return hot_degrees(degrees, n_rows)
 
 
 def hot_degrees(degrees: DataFrame, n_rows: int) -> DataFrame | None:

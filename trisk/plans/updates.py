@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from trisk import __version__
 from trisk.operators.graph import canonical_edges, hot_vertices, orient_edges, vertex_degrees
-from trisk.runtime import finished_folders, job_dir, mark_finished, parameter_table
+from trisk.runtime import finished_folders, job_dir, mark_finished, parameter_table, stored
 from trisk.sources.tables import read_table, table_path
 
 LOAD = ["graph_id", "loaded_at"]
@@ -21,26 +21,36 @@ def new_triangles(known: DataFrame, fresh: DataFrame) -> DataFrame:
     """Triangles with an edge of ``fresh``: ``graph_id, loaded_at, x, y, z``.
 
     Both tables hold canonical edges with the load that brought them; ``known``
-    has none of ``fresh``. Each new edge looks at the neighbours of its end with fewer
-    of them, so the work follows the new edges, not the graph. A triangle with several
-    new edges is kept at the smallest one. ``loaded_at`` is the load of its latest edge.
+    has none of ``fresh``. Each new edge points to its end with more neighbours. At its start it is paired
+    with the known edges there and with the new ones that start there too, so the work follows the new edges,
+    not the graph. A pair is a triangle if its far ends are linked. ``loaded_at`` is the load of its latest edge.
     """
-    edges = known.withColumn("new", F.lit(False)).unionByName(fresh.withColumn("new", F.lit(True)))
-    hot = hot_vertices(edges, edges.count())
-    probes = orient_edges(fresh, vertex_degrees(edges), hot).drop("deg_y")
+    edges = known.unionByName(fresh)
+    # Small as a file, but its rows grow with the graph, so it must not be broadcast.
+    degrees = stored(vertex_degrees(edges), "vertex_degrees").hint("merge")
+    hot = hot_vertices(edges, edges.count(), degrees)
+    starts = stored(orient_edges(fresh, degrees, hot).select("graph_id", "x", "y", "loaded_at"), "oriented_edges")
+    # Some joins below ask for a known `y`. Asked of all, they read the same rows, shuffled once.
+    starts = starts.where("graph_id IS NOT NULL AND x IS NOT NULL AND y IS NOT NULL")
+
+    a, b = starts.alias("a"), starts.alias("b")
+    both_new = a.join(b, [F.col("a.graph_id") == F.col("b.graph_id"), F.col("a.x") == F.col("b.x"), F.col("a.y") < F.col("b.y")]).select(
+        "a.graph_id", "a.x", F.col("a.y").alias("src"), F.col("b.y").alias("dst"),
+        F.greatest("a.loaded_at", "b.loaded_at").alias("t2"), F.lit(None).cast("boolean").alias("skip"))
+    # Two new edges with a common end and a known edge between their starts are paired at both starts.
+    # The pair at the larger start x is skipped if the third edge starts at z; `skip` says whether z is its smaller end.
     ends = F.array(F.struct(F.col("src").alias("x"), F.col("dst").alias("z")),
                    F.struct(F.col("dst").alias("x"), F.col("src").alias("z")))
-    neighbours = edges.select("graph_id", F.col("loaded_at").alias("t2"), F.col("new").alias("new2"), F.inline(ends))
-    corners = (probes.join(neighbours, ["graph_id", "x"]).where("z != y")
-               .withColumn("src", F.least("y", "z")).withColumn("dst", F.greatest("y", "z")))
-    closed = corners.join(edges.select("graph_id", "src", "dst", F.col("loaded_at").alias("t3"), F.col("new").alias("new3")),
-                          ["graph_id", "src", "dst"])
-
-    def edge(u: str, v: str):
-        return F.struct(F.least(u, v), F.greatest(u, v))
+    one_new = starts.join(known.select("graph_id", F.inline(ends), F.col("loaded_at").alias("t2")), ["graph_id", "x"]).select(
+        "graph_id", "x", F.least("y", "z").alias("src"), F.greatest("y", "z").alias("dst"),
+        F.greatest("loaded_at", "t2").alias("t2"), F.when(F.col("x") > F.col("z"), F.col("z") < F.col("y")).alias("skip"))
 
-    first = (~F.col("new2") | (edge("x", "y") < edge("x", "z"))) & (~F.col("new3") | (edge("x", "y") < edge("y", "z")))
-    return closed.where(first).select("graph_id", F.greatest("loaded_at", "t2", "t3").alias("loaded_at"), "x", "y", "z")
+    links = known.select("graph_id", "src", "dst", "loaded_at", F.lit(None).cast("boolean").alias("from_src")).unionByName(
+        starts.select("graph_id", F.least("x", "y").alias("src"), F.greatest("x", "y").alias("dst"), "loaded_at",
+                      (F.col("x") < F.col("y")).alias("from_src")))
+    return (both_new.unionByName(one_new).join(links, ["graph_id", "src", "dst"])
+            .where(F.coalesce(F.col("skip") != F.col("from_src"), F.lit(True)))
+            .select("graph_id", F.greatest("loaded_at", "t2").alias("loaded_at"), "x", F.col("src").alias("y"), F.col("dst").alias("z")))
 
 
 def vertex_triangle_updates(spark: SparkSession, root: str, state: str | None = None,
