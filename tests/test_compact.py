@@ -1,6 +1,7 @@
 """Numbered adjacency arrays lead back to the graph they were made from."""
 
 from tables import edge_rows, graph_row, write_root
+from trisk.plans import compact
 from trisk.plans.compact import VERTICES, compact_graph_export
 from trisk.plans.graphs import canonical_edges_job
 from trisk.runtime import current_version
@@ -27,3 +28,16 @@ def test_arrays_give_the_edges_back(spark, scratch):
                 near = array[v.first_position:v.first_position + v.degree]
                 assert near == sorted(near)
                 assert {ids[g, n] for n in near} == {b for h, a, b in back if (h, a) == (g, v.vertex)}
+
+
+def test_entries_are_built_from_the_stored_graph(spark, scratch, monkeypatch):
+    read, number = [], compact.numbered
+    monkeypatch.setattr(compact, "numbered", lambda df, *args: read.extend(df.inputFiles()) or number(df, *args))
+    monkeypatch.setattr(compact, "VERTEX_BLOCK", 2)
+    # Repeats, a self-loop and a missing end.
+    pairs = [(7, 3), (3, 7), (7, 7), (None, 3), (3, 9), (9, -2), (-2, 3)]
+    root = write_root(spark, f"{scratch}/in", graphs=[graph_row(1)], edges=edge_rows(1, pairs))
+    assert compact_graph_export(spark, root, f"{scratch}/out").count() == 8
+    assert read and not [file for file in read if f"{scratch}/in/" in file]
+    vertices = spark.read.parquet(f"{current_version(spark, f'{scratch}/out')}/vertices").orderBy("vertex_no")
+    assert [(v.vertex, v.first_position, v.degree) for v in vertices.collect()] == [(-2, 0, 2), (3, 2, 3), (7, 5, 1), (9, 6, 2)]

compact_graph_export: number edges from the stored graph

Symptom: over ten times the sf0.1 tables, 45.9 million rows were read to write 6.1 million entries.
Evidence: the canonical graph was stored and then built from the raw rows a second time, each edge was doubled before its two ends were looked up, and all written entries were read again for the first position of each vertex.
Fix: the stored graph is used, edges get both numbers before they are doubled, and first positions are summed up from the degrees.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1181 -> 970 s, shuffle 4.43 -> 3.20 GB, spill 0.00 -> 0.00 GB, read 3.50 -> 3.21 GB, longest task 10 -> 16 s, peak JVM execution memory of a task 554 -> 503 MB; at 6 GB of input CPU 6722 -> 5179 s, shuffle 26.46 -> 18.97 GB, spill 1.99 -> 1.98 GB, read 20.93 -> 19.22 GB, longest task 65 -> 64 s, peak JVM execution memory of a task 2080 -> 1242 MB; with hot keys, at 1 GB of input CPU 1340 -> 957 s, shuffle 4.09 -> 2.95 GB, spill 0.00 -> 0.00 GB, read 3.40 -> 3.11 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 570 -> 503 MB.

@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trisk.operators.prefix import numbered
+from trisk.operators.prefix import numbered, prefix_sum
 from trisk.plans.graphs import GraphJob
 from trisk.runtime import job_dir, mark_finished, next_version
 
 ENTRIES = "graph_id bigint, position bigint, src_no bigint, dst_no bigint"
 VERTICES = "graph_id bigint, vertex_no bigint, vertex bigint, first_position bigint, degree bigint"
+# Vertices whose degrees one window sums up.
+VERTEX_BLOCK = 1 << 16
 
 
 def compact_graph_export(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -24,19 +26,21 @@ def compact_graph_export(spark: SparkSession, root: str, out: str | None = None)
     job = GraphJob(spark, root)
     vertices = numbered(job.degrees.select("graph_id", "vertex", "degree"), "graph_id", ["vertex"], "vertex_no")
 
-    ends = F.array(F.struct("src", "dst"), F.struct(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    entries = job.canon.select("graph_id", F.inline(ends))
+    edges = job.stored_canon
     for end in ("src", "dst"):
         numbers = vertices.select("graph_id", F.col("vertex").alias(end), F.col("vertex_no").alias(f"{end}_no"))
-        entries = entries.join(numbers, ["graph_id", end])
-    placed = numbered(entries.select("graph_id", "src_no", "dst_no"), "graph_id", ["src_no", "dst_no"], "position")
+        edges = edges.join(numbers, ["graph_id", end])
+    # Edges get their numbers first, and are doubled then.
+    ways = F.array(F.struct("src_no", "dst_no"), F.struct(F.col("dst_no").alias("src_no"), F.col("src_no").alias("dst_no")))
+    entries = edges.select("graph_id", F.inline(ways))
+    placed = numbered(entries, "graph_id", ["src_no", "dst_no"], "position")
 
     folder = next_version(spark, out)
     (placed.select("graph_id", "position", "src_no", "dst_no").repartitionByRange("graph_id", "position")
      .sortWithinPartitions("graph_id", "position").write.parquet(f"{folder}/entries"))
-    written = spark.read.schema(ENTRIES).parquet(f"{folder}/entries")
-    first = written.groupBy("graph_id", F.col("src_no").alias("vertex_no")).agg(F.min("position").alias("first_position"))
-    (vertices.join(first, ["graph_id", "vertex_no"]).select("graph_id", "vertex_no", "vertex", "first_position", "degree")
+    # A vertex has as many entries as neighbours, so the degrees up to it say where they end.
+    summed = prefix_sum(vertices, ["graph_id"], "vertex_no", F.col("degree"), "end", F.floor(F.col("vertex_no") / F.lit(VERTEX_BLOCK)))
+    (summed.select("graph_id", "vertex_no", "vertex", (F.col("end") - F.col("degree")).alias("first_position"), "degree")
      .write.parquet(f"{folder}/vertices"))
     mark_finished(spark, folder)
-    return written
+    return spark.read.schema(ENTRIES).parquet(f"{folder}/entries")
